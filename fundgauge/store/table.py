@@ -15,6 +15,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundgauge.functions.sql import literal
@@ -126,6 +127,12 @@ class Table:
             return self._scan(current, current.writes_by_partition)
         return self._scan(current, self._partitions_near(current, rows) or ())
 
+    def read_fund(self, symbol: str) -> DataFrame:
+        """The rows of one fund, read from its bucket only."""
+        column = self.spec.bucketed_by
+        wanted = small_frame(self._spark, [(symbol,)], StructType([self.spec.schema[column]]))
+        return self.read_near(wanted).where(F.col(column) == symbol)
+
     def append(self, rows: DataFrame, once: Once | None = None) -> None:
         """Add ``rows`` as they are."""
         self._write(self._current(), rows, once)
