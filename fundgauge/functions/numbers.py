@@ -1,6 +1,9 @@
 """Arithmetic in which every undefined result is null, whether or not ANSI mode is on."""
 
-from pyspark.sql.types import DataType, DecimalType
+import math
+from decimal import Decimal
+
+from pyspark.sql.types import DataType, DecimalType, LongType
 
 GUARD_DECIMALS = 9
 NOISE = 1e-12
@@ -42,9 +45,16 @@ def correlation(covariance: str, variance_a: str, variance_b: str) -> str:
     return f"CASE WHEN abs({value}) > 1 THEN signum({value}) ELSE {value} END"
 
 
+def fits(value: str, kind: DataType) -> str:
+    """Whether a double can be stored as this decimal type, or as a bigint; null for null."""
+    if isinstance(kind, DecimalType):
+        return f"(abs({value}) < {_overflow_from(kind)!r}D)"
+    return f"({value} >= -{2**63}D AND {value} < {2**63}D)"
+
+
 def truncated(value: str) -> str:
     """A double cut toward zero to a bigint; null if it is not finite or needs over 64 bits."""
-    return f"CASE WHEN {value} >= -{2**63}D AND {value} < {2**63}D THEN bigint({value}) END"
+    return f"CASE WHEN {fits(value, LongType())} THEN bigint({value}) END"
 
 
 def rounded(value: str, kind: DecimalType) -> str:
@@ -54,10 +64,18 @@ def rounded(value: str, kind: DecimalType) -> str:
     whatever order its terms were added in.
     """
     digits = kind.precision - kind.scale + GUARD_DECIMALS
-    guarded = f"try_cast({value} AS decimal({digits},{GUARD_DECIMALS}))"
-    return f"try_cast({guarded} AS {kind.simpleString()})"
+    guarded = f"cast({value} AS decimal({digits},{GUARD_DECIMALS}))"
+    return f"CASE WHEN {fits(value, kind)} THEN cast({guarded} AS {kind.simpleString()}) END"
 
 
 def stored_as(value: str, kind: DataType) -> str:
     """A double in a stored type: rounded to a decimal or truncated to a bigint."""
     return rounded(value, kind) if isinstance(kind, DecimalType) else truncated(value)
+
+
+def _overflow_from(kind: DecimalType) -> float:
+    """The smallest double that the two roundings carry beyond the type's largest value."""
+    halves = sum(Decimal(5).scaleb(-decimals - 1) for decimals in (kind.scale, GUARD_DECIMALS))
+    edge = 10 ** (kind.precision - kind.scale) - halves
+    nearest = float(edge)
+    return nearest if Decimal(repr(nearest)) >= edge else math.nextafter(nearest, math.inf)

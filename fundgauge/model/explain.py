@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
+from fundgauge.functions.numbers import denoised
 from fundgauge.functions.ratings import brier_score
 from fundgauge.functions.sql import exprs, literal, over
 from fundgauge.model.forest import RatingModel, importance_ranks
@@ -142,8 +143,9 @@ def explain_ratings(model: RatingModel | None, rows: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "p[0] AS baseline_confidence",
-            "aggregate(zip_with(p, weights, (a, b) -> a * b), 0D, (a, b) -> a + b) AS contribution",
+            "aggregate(zip_with(p, weights, (a, b) -> a * b), 0D, (a, b) -> a + b) AS effect",
         )
+        .selectExpr("*", f"{denoised('effect')} AS contribution")
         .selectExpr("*", f"row_number() {by_size} AS contribution_rank")
         .selectExpr(*EXPLANATION_SCHEMA.names)
     )

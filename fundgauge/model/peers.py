@@ -43,11 +43,9 @@ def fund_clusters(rows: DataFrame, clusters: int = CLUSTERS, seed: int = 42) ->
     points, funds = _points(rows)
     if not funds:
         return small_frame(rows.sparkSession, [], CLUSTER_SCHEMA)
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors)
-    members = k_means.transform(vectors).drop("features")
+    members = _k_means(points, clusters, seed)
 
-    # K-means can leave a cluster empty; the point farthest from its mean then founds a new one.
+    # While a cluster is missing, the point farthest from its own cluster's mean founds a new one.
     while len(summary := _summarize(members).collect()) < clusters:
         farthest = (
             _with_distances(members, summary)
@@ -63,6 +61,16 @@ def fund_clusters(rows: DataFrame, clusters: int = CLUSTERS, seed: int = 42) ->
     return _with_distances(members, summary).selectExpr(*CLUSTER_SCHEMA.names)
 
 
+def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # MLlib fails if its seeding finds fewer centres than clusters. That cannot happen with more
+    # distinct points than clusters and one seeding step for each cluster.
+    if points.select("point").distinct().limit(clusters + 1).count() <= clusters:
+        return points.selectExpr("*", "0 AS cluster")
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed, predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
 def _summarize(members: DataFrame) -> DataFrame:
     return members.groupBy("cluster").agg(
         *exprs(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundgauge.functions.numbers import correlation, denoised, ratio
 from fundgauge.functions.ratings import CLASSES
-from fundgauge.functions.sql import exprs, literal, over
+from fundgauge.functions.sql import SO_FAR, exprs, literal, over
 from fundgauge.operators.features import engineered_features, training_rows
 from fundgauge.operators.ordered import SLICE, in_slices, split_by_weight, with_running_totals
 from fundgauge.operators.skew import heavy_key_test, lookup
@@ -55,23 +55,42 @@ def label_distribution(training: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def feature_correlations(training: DataFrame) -> DataFrame:
-    """Pearson's correlation of every two of the features and the future return, in one pass."""
-    pairs = list(combinations(VARIABLES, 2))
-    moments = training.selectExpr(
-        "count(*) AS training_rows",
-        *(f"CASE WHEN min({v}) < max({v}) THEN var_pop({v}) END AS {v}" for v in VARIABLES),
-        *(f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs),
+    """Pearson's correlation of every two of the features and the future return, in one pass.
+
+    One aggregate per pair would be too wide for Spark to compile. Each variable is aggregated with
+    the half of the others that follow it in a circle instead, which covers every pair.
+    """
+    size = len(VARIABLES)
+    steps = range(1, size // 2 + 1)
+    partners = [f"covar_pop(value, all[(place + {step}) % {size}])" for step in steps]
+    per_variable = (
+        training.selectExpr(f"array({', '.join(VARIABLES)}) AS all")
+        .selectExpr("all", "posexplode(all) AS (place, value)")
+        .groupBy("place")
+        .agg(
+            *exprs(
+                "count(*) AS size",
+                "CASE WHEN min(value) < max(value) THEN var_pop(value) END AS variance",
+                f"array({', '.join(partners)}) AS covariances",
+            )
+        )
     )
-    cells = ", ".join(f"'{a}', '{b}', {a}_with_{b}, {a}, {b}" for a, b in pairs)
-    return moments.selectExpr(
-        f"stack({len(pairs)}, {cells}) AS (variable_a, variable_b, covariance, var_a, var_b)",
-        "training_rows",
-    ).selectExpr(
-        "variable_a",
-        "variable_b",
-        "training_rows",
-        f"{correlation('covariance', 'var_a', 'var_b')} AS correlation",
+    moments = per_variable.selectExpr(
+        "coalesce(max(size), 0) AS training_rows",
+        "sort_array(collect_list(struct(place, variance, covariances))) AS moments",
     )
+    pairs = [
+        f"'{VARIABLES[a]}', '{VARIABLES[b]}', " + (f"{a}, {b}" if b - a in steps else f"{b}, {a}")
+        for a, b in combinations(range(size), 2)
+    ]
+    pearson = correlation(
+        f"get(moments, one).covariances[pmod(other - one, {size}) - 1]",
+        "get(moments, one).variance",
+        "get(moments, other).variance",
+    )
+    return moments.selectExpr(
+        "*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (variable_a, variable_b, one, other)"
+    ).selectExpr("variable_a", "variable_b", "training_rows", f"{pearson} AS correlation")
 
 
 def feature_quantiles(training: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
@@ -117,16 +136,21 @@ def feature_drift(metrics: DataFrame, baseline_end: date) -> DataFrame:
     months = sizes.where(f"NOT {is_baseline}").join(baselines, "feature")
 
     # The baseline's made-up month sorts first, so its copies of a value precede the months' own.
-    weight = f"if({is_baseline}, copies, 0)"
-    steps = with_running_totals(counts, ["feature"], ["value", "month_start"], baseline_to=weight)
-    steps = steps.selectExpr("*", f"sum({weight}) {over(['feature', SLICE, 'value'])} AS baseline_at")
+    order = ["value", "month_start"]
+    last_in_baseline = f"last(CASE WHEN {is_baseline} THEN struct(value, copies) END, true)"
+    steps = counts.selectExpr(
+        "*", f"{last_in_baseline} {over(['feature', SLICE], order, SO_FAR)} AS near"
+    ).selectExpr("* EXCEPT (near)", "if(near.value = value, near.copies, 0) AS baseline_at")
+    steps = with_running_totals(
+        steps, ["feature"], order, baseline_to=f"if({is_baseline}, copies, 0)"
+    )
     steps = with_running_totals(
         steps.where(f"NOT {is_baseline}"), ["feature", "month_start"], ["value"], month_to="copies"
     )
     at_value = "abs(baseline_to / baseline_rows - month_to / month_rows)"
     below = "abs((baseline_to - baseline_at) / baseline_rows - (month_to - copies) / month_rows)"
     return (
-        steps.join(months.hint("broadcast"), ["feature", "month_start"])
+        steps.join(months, ["feature", "month_start"])
         .groupBy("feature", "month_start", *summary)
         .agg(*exprs(f"max(greatest({at_value}, {below})) AS ks_distance"))
     )

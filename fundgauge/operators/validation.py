@@ -11,13 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from fundgauge.functions.numbers import is_finite, stored_as
+from fundgauge.functions.numbers import fits, is_finite, stored_as
 from fundgauge.functions.sql import exprs, names_where
 from fundgauge.operators.bars import HAS_KEY
 from fundgauge.operators.skew import lookup
 from fundgauge.schemas import BAR_KEY, METRIC_TYPES, PRICE, TEXT_LIMITS
 
 VERDICT = ("origin", "reason", "record")
+_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 LISTING_RULES = {
     "missing_value": "symbol IS NULL OR name IS NULL",
@@ -51,29 +52,28 @@ def check(
     The doubles named in ``types`` take on those types; a finite one that does not fit makes its
     row out_of_range. The columns ``origin`` identify a row.
     """
-    rules, types = dict(rules or {}), types or {}
-    if types:
-        rules["out_of_range"] = _misfit({name: f"stored_{name}" for name in types})
-    converted = [f"{stored_as(name, kind)} AS stored_{name}" for name, kind in types.items()]
-    identity = ", ".join(f"string({name})" for name in origin)
-    record = f"to_json(struct({', '.join(rows.columns)}), {_JSON_OPTIONS})"
-    return (
-        rows.selectExpr("*", *converted)
-        .selectExpr("*", f"{names_where(rules)} AS reason")
-        .selectExpr(
-            *(f"stored_{name} AS {name}" if name in types else name for name in rows.columns),
-            f"CASE WHEN reason IS NOT NULL THEN concat_ws(' ', {identity}) END AS origin",
-            "reason",
-            f"CASE WHEN reason IS NOT NULL THEN {record} END AS record",
-        )
-    )
+    rules = {**(rules or {}), **(_range_rule(types) if types else {})}
+    judged = rows.selectExpr("*", f"{names_where(rules)} AS reason")
+    return _with_verdict(judged, origin, types or {})
 
 
-_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+def _range_rule(types: Mapping[str, DataType]) -> dict[str, str]:
+    faults = [f"(NOT {fits(name, kind)} AND {is_finite(name)})" for name, kind in types.items()]
+    return {"out_of_range": " OR ".join(faults)}
 
 
-def _misfit(stored: Mapping[str, str]) -> str:
-    return " OR ".join(f"({is_finite(name)} AND {value} IS NULL)" for name, value in stored.items())
+def _with_verdict(
+    judged: DataFrame, origin: Sequence[str], types: Mapping[str, DataType]
+) -> DataFrame:
+    columns = [name for name in judged.columns if name != "reason"]
+    identity = ", ".join(f"string({name})" for name in origin)
+    record = f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"
+    return judged.selectExpr(
+        *(f"{stored_as(c, types[c])} AS {c}" if c in types else c for c in columns),
+        f"CASE WHEN reason IS NOT NULL THEN concat_ws(' ', {identity}) END AS origin",
+        "reason",
+        f"CASE WHEN reason IS NOT NULL THEN {record} END AS record",
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def check_metrics(metrics: DataFrame) -> DataFrame:
     """Round computed metrics of catalogued funds, and check that they fit their columns."""
-    return check(metrics, BAR_KEY, types=METRIC_TYPES)
+    decimals = {name: kind for name, kind in METRIC_TYPES.items() if name != "volume"}
+    return check(metrics, BAR_KEY, types=decimals)
 
 
 def check_metric_updates(updates: DataFrame, funds: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def check_metric_batches(updates: DataFrame, funds: DataFrame) -> DataFrame:
 
     A row's reason lists the faults of its whole batch.
     """
-    rules = {**METRIC_KEY_RULES, "out_of_range": _out_of_range(METRIC_TYPES)}
+    rules = {**METRIC_KEY_RULES, **_range_rule(METRIC_TYPES)}
     per_key = (
         with_fund_name(updates, funds)
         .groupBy("batch_id", *BAR_KEY)
@@ -124,18 +125,7 @@ def check_metric_batches(updates: DataFrame, funds: DataFrame) -> DataFrame:
         .groupBy("batch_id")
         .agg(*exprs(f"{names_where({name: f'any({name})' for name in faults})} AS reason"))
     )
-    record = f"to_json(struct({', '.join(updates.columns)}), {_JSON_OPTIONS})"
-    return lookup(updates, faulty, ["batch_id"], "left").selectExpr(
-        *(name for name in updates.columns if name not in METRIC_TYPES),
-        *(f"{stored_as(name, kind)} AS {name}" for name, kind in METRIC_TYPES.items()),
-        "string(update_id) AS origin",
-        "reason",
-        f"CASE WHEN reason IS NOT NULL THEN {record} END AS record",
-    )
-
-
-def _out_of_range(types: Mapping[str, DataType]) -> str:
-    return _misfit({name: stored_as(name, kind) for name, kind in types.items()})
+    return _with_verdict(lookup(updates, faulty, ["batch_id"], "left"), ["update_id"], METRIC_TYPES)
 
 
 def constraint_violations(
@@ -147,13 +137,13 @@ def constraint_violations(
         _count_violations(
             "metric_updates",
             with_fund_name(updates, funds),
-            {**METRIC_KEY_RULES, "out_of_range": _out_of_range(METRIC_TYPES)},
+            {**METRIC_KEY_RULES, **_range_rule(METRIC_TYPES)},
             unique=["batch_id", *BAR_KEY],
         ),
         _count_violations(
             "pending_scores",
             with_fund_name(scores, funds),
-            {**SCORE_KEY_RULES, "out_of_range": _out_of_range({"current_price": PRICE})},
+            {**SCORE_KEY_RULES, **_range_rule({"current_price": PRICE})},
         ),
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -18,6 +18,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and forests cost far more per byte than Spark assumes when it merges partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The indicator plan alone compiles nearly as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

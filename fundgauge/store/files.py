@@ -80,17 +80,22 @@ class Versions:
         self._folder = folder
         self._known: tuple[int, dict | None] = (0, None)
 
-    def latest(self) -> tuple[int, dict | None]:
-        """The number and content of the last version; 0 and None before the first."""
+    def last_number(self) -> int:
+        """The number of the last version, or 0. Probing is cheaper than listing a long history."""
         number, step = self._known[0], 1
         while step:
             if self._folder.exists(self._name(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return number
+
+    def latest(self) -> dict | None:
+        """The content of the last version; None before the first."""
+        number = self.last_number()
         if number != self._known[0]:
             self._known = (number, self._folder.read_json(self._name(number)))
-        return self._known
+        return self._known[1]
 
     def publish(self, number: int, content: dict) -> None:
         """Publish version ``number``, which fails if someone else has done so."""

@@ -288,7 +288,7 @@ class Table:
         self._notify(f"{self.spec.name} published")
 
     def _current(self) -> _Version:
-        _, content = self._versions.latest()
+        content = self._versions.latest()
         current = _Version(**content) if content else self._blank
         if current.schema != self._blank.schema:
             raise TypeError(f"{self._folder.path} holds {current.schema}, not {self._blank.schema}")

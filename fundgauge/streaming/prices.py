@@ -117,7 +117,8 @@ def watch_feed(store: Store, fetches: DataFrame) -> StreamJob:
 
     def apply(changed: DataFrame, once: Once) -> None:
         # Spark saves a partition's state only when it is read to its end, on a replay as well.
-        if changed.count():
+        with cached(changed):
+            changed.count()
             store.table(tables.FETCH_HEALTH).upsert(changed, once=once)
 
     return StreamJob(store, "watch_feed", health, apply, output_mode="update")
