@@ -25,7 +25,7 @@ def exprs(*texts: str) -> list[Column]:
 def literal(value: float | date | datetime) -> str:
     """A double, date or zoneless timestamp that reads the same in every session time zone."""
     if isinstance(value, datetime):
-        return f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'"
+        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"double('{float(value)!r}')"

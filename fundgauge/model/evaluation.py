@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType
 
 from fundgauge.functions.ratings import CLASSES, brier_score
 from fundgauge.functions.sql import literal
-from fundgauge.model.forest import DEFAULT_FOREST, ForestSettings, RatingModel, fit_model
+from fundgauge.model.forest import DEFAULT_FOREST, Examples, ForestSettings, RatingModel, fit_model
 from fundgauge.model.saved import SavedModel
 from fundgauge.schemas import DATE, DOUBLE, INT, LONG, struct
 from fundgauge.session import cached, in_parallel
@@ -61,13 +61,6 @@ def evaluate(model: RatingModel, scored: DataFrame) -> Scores | None:
     return Scores(model.training_rows, **result.asDict()) if result.test_rows else None
 
 
-def _fit_and_test(
-    train: DataFrame, test: DataFrame, settings: ForestSettings
-) -> tuple[RatingModel, Scores] | None:
-    model = None if test.isEmpty() else fit_model(train, settings)
-    return None if model is None else (model, evaluate(model, model.score(test)))
-
-
 def walk_forward(
     rows: DataFrame,
     fold_starts: Sequence[date],
@@ -79,8 +72,8 @@ def walk_forward(
     def run_fold(start: date) -> tuple | None:
         train, later = split_at(rows, start)
         test = later.where(f"date < add_months({literal(start)}, {months})")
-        result = _fit_and_test(train, test, settings)
-        return None if result is None else (start, *result[1])
+        model = None if test.isEmpty() else fit_model(train, settings)
+        return None if model is None else (start, *evaluate(model, model.score(test)))
 
     spark = rows.sparkSession
     with cached(rows):
@@ -100,15 +93,18 @@ def tune_forest(
 
     The simpler forest wins a tie.
     """
+
+    def trial(depth: int, leaf: int) -> tuple[RatingModel, Scores]:
+        model = examples.fit(replace(settings, max_depth=depth, min_leaf_rows=leaf))
+        return model, evaluate(model, model.score(test))
+
     spark = rows.sparkSession
-    grid = [replace(settings, max_depth=d, min_leaf_rows=n) for d, n in product(depths, leaf_rows)]
     with cached(rows):
         train, test = split_at(rows, test_start)
-        results = in_parallel(spark, *(partial(_fit_and_test, train, test, each) for each in grid))
-    ranked = sorted(
-        filter(None, results),
-        key=lambda r: (r[1].brier, r[0].settings.max_depth, -r[0].settings.min_leaf_rows),
-    )
+        examples = None if test.isEmpty() else Examples.prepare(train)
+        simplest_first = product(sorted(depths), sorted(leaf_rows, reverse=True)) if examples else ()
+        trials = in_parallel(spark, *(partial(trial, *shape) for shape in simplest_first))
+    ranked = sorted(trials, key=lambda result: result[1].brier)
     if ranked:
         best_model.save(ranked[0][0])
     table = [

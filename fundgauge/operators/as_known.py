@@ -4,17 +4,21 @@ An audit is a row of ``fund_symbol, week_start, known_at``. It sees the fund's b
 ``week_start``, each in the last version fetched up to ``known_at``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.numbers import finite, relative_change
-from fundgauge.functions.sql import SO_FAR, exprs, over
+from fundgauge.functions.sql import ALL_ROWS, SO_FAR, exprs, literal, over
 from fundgauge.operators.bars import DELIVERY_ORDER, keyed_deliveries
 from fundgauge.operators.indicators import STANDARD_INDICATORS
-from fundgauge.operators.series import BY_DATE, TO_DATE, as_of_join
+from fundgauge.operators.series import BY_DATE, as_of_join
 from fundgauge.operators.skew import lookup, newest
 from fundgauge.schemas import BAR_KEY, RATING_KEY
 from fundgauge.session import materialize
 
+_BY_VERSION = over(BAR_KEY, ["known_from"])
+
 
 def audits_of(recommendations: DataFrame) -> DataFrame:
     """One audit per rated fund and run date, as of the last time that it was rated."""
@@ -26,21 +30,31 @@ def bar_versions(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
     """The versions of each bar that some audit can see: key, ``known_from`` and ``close``.
 
     Deliveries between two audit times collapse to the last one, so a bar has no more versions than
-    its fund has audits, however often it was fetched.
+    its fund has audits, however often it was fetched. A delivery finds its span between two audits
+    among those that overlap its month.
     """
+    start = literal(audits.selectExpr("min(known_at)").first()[0] or datetime.min)
+    months = f"sequence({_month(f'coalesce(audit_before, {start})')}, {_month('known_from')})"
     spans = audits.selectExpr(
         "fund_symbol",
         f"lag(known_at) {over(['fund_symbol'], ['known_at'])} AS audit_before",
         "known_at AS known_from",
+    ).selectExpr("*", f"explode({months}) AS month")
+    fetched = keyed_deliveries(deliveries).selectExpr(
+        "*", f"{_month(f'greatest(fetched_at, {start})')} AS month"
     )
     placed = (
-        lookup(keyed_deliveries(deliveries), spans, ["fund_symbol"])
+        lookup(fetched, spans, ["fund_symbol", "month"])
         .where("fetched_at <= known_from AND (audit_before IS NULL OR fetched_at > audit_before)")
-        .drop("audit_before", "volume")
+        .selectExpr(*BAR_KEY, "known_from", "close", *DELIVERY_ORDER)
     )
     return newest(placed, [*BAR_KEY, "known_from"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
+def _month(time: str) -> str:
+    return f"(year({time}) * 12 + month({time}))"
+
+
 def latest_as_known(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
     """Each audit's bar count, last price, weekly return and 50-bar average."""
     week, span = STANDARD_INDICATORS["returns_1w"].bars, STANDARD_INDICATORS["sma_50"].bars
@@ -75,42 +89,50 @@ def _newest_known_bars(versions: DataFrame, audits: DataFrame, depth: int, week:
     has a close that is old enough to stand in for it. ``gapless_number`` is a bar's place in the
     history if the audit knows every bar before it, which lets the left-out bars be counted.
     """
+
+    def ahead(value: str, bars: int) -> str:
+        frame = f"RANGE BETWEEN {bars} FOLLOWING AND {bars} FOLLOWING"
+        return f"max({value}) {over(['fund_symbol'], ['bar_number'], frame)}"
+
+    all_versions = over(BAR_KEY, ["known_from"], ALL_ROWS)
     bars = (
         versions.repartition("fund_symbol")
-        .groupBy(*BAR_KEY)
-        .agg(
-            *exprs(
-                "min(known_from) AS first_known",
-                "every(close IS NOT NULL) AS always_priced",
-                "collect_list(struct(known_from, close)) AS versions",
-            )
+        .selectExpr(
+            "*",
+            f"lead(known_from) {_BY_VERSION} AS known_until",
+            f"min(known_from) {all_versions} AS first_known",
+            f"every(close IS NOT NULL) {all_versions} AS always_priced",
         )
         .selectExpr(
             "*",
-            f"row_number() {BY_DATE} AS bar_number",
-            f"max(first_known) {TO_DATE} AS gapless_from",
-            f"count_if(always_priced) {TO_DATE} AS priced_bars",
+            f"dense_rank() {BY_DATE} AS bar_number",
+            f"max(first_known) {BY_DATE} AS gapless_from",
+            f"count_if(always_priced AND known_until IS NULL) {BY_DATE} AS priced_bars",
         )
         .selectExpr(
             "*",
-            f"lead(date, {depth}) {BY_DATE} AS buried_on",
-            f"lead(gapless_from, {depth}) {BY_DATE} AS buried_from",
-            f"lead(priced_bars, {depth - week}) {BY_DATE} > priced_bars AS has_stand_in",
+            f"{ahead('date', depth)} AS buried_on",
+            f"{ahead('gapless_from', depth)} AS buried_from",
+            f"{ahead('priced_bars', depth - week)} > priced_bars AS has_stand_in",
         )
         .withColumnRenamed("fund_symbol", "bar_symbol")
     )
     matters = exprs(
-        "bar_symbol = fund_symbol AND date <= week_start AND first_known <= known_at",
+        f"bar_symbol = fund_symbol AND date <= week_start AND {_current_at('known_at')}",
         "(buried_on <= week_start AND buried_from <= known_at AND has_stand_in) IS NOT TRUE",
     )
     return audits.join(bars.hint("merge"), matters, "left").selectExpr(
         *audits.columns,
         "date",
         "CASE WHEN gapless_from <= known_at THEN bar_number END AS gapless_number",
-        "array_max(filter(versions, v -> v.known_from <= known_at)).close AS close",
+        "close",
     )
 
 
+def _current_at(time: str) -> str:
+    return f"known_from <= {time} AND (known_until IS NULL OR known_until > {time})"
+
+
 def vintages(deliveries: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct price histories that the audits saw, and the audits pointed at them.
 
@@ -121,12 +143,11 @@ def vintages(deliveries: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataF
     In both results ``fund_symbol`` names the vintage, so every per-fund operator applies to them.
     The audits keep their fund as ``symbol`` and see their vintage up to ``last_date``.
     """
-    by_version = over(BAR_KEY, ["known_from"])
     versions = materialize(
         bar_versions(deliveries, audits)
-        .selectExpr("*", f"lag(struct(close)) {by_version} <=> struct(close) AS unchanged")
+        .selectExpr("*", f"lag(struct(close)) {_BY_VERSION} <=> struct(close) AS unchanged")
         .where("NOT unchanged")
-        .selectExpr("* EXCEPT (unchanged)", f"lead(known_from) {by_version} AS known_until")
+        .selectExpr("* EXCEPT (unchanged)", f"lead(known_from) {_BY_VERSION} AS known_until")
     )
     by_arrival = over(["fund_symbol"], ["known_from"])
     so_far = over(["fund_symbol"], ["known_from"], SO_FAR)
@@ -140,7 +161,7 @@ def vintages(deliveries: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataF
     ends = arrivals.groupBy("fund_symbol", "vintage").agg(*exprs("max(known_from) AS ends"))
     bars = (
         versions.join(ends, "fund_symbol")
-        .where("known_from <= ends AND (known_until IS NULL OR known_until > ends)")
+        .where(_current_at("ends"))
         .selectExpr("vintage AS fund_symbol", "date", "close", "bigint(NULL) AS volume")
     )
     timeline = arrivals.selectExpr("fund_symbol", "known_from AS date", "vintage", "known_through")

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from fundgauge.functions.sql import literal
 from fundgauge.sources.inputs import small_frame
 from fundgauge.store.files import Folder, Versions
 
+# The most appends that a partition is read from before they are joined.
+MAX_WRITES = 64
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -61,6 +64,10 @@ class _Version:
     def has_applied(self, once: Once | None) -> bool:
         return once is not None and self.applied.get(once.writer, -1) >= once.sequence
 
+    def without(self, partitions: Collection[str]) -> Self:
+        kept = {name: w for name, w in self.writes_by_partition.items() if name not in partitions}
+        return replace(self, writes_by_partition=kept)
+
 
 class Table:
     """One stored table. It takes one writer at a time and any number of readers."""
@@ -134,8 +141,13 @@ class Table:
         return self.read_near(wanted).where(F.col(column) == symbol)
 
     def append(self, rows: DataFrame, once: Once | None = None) -> None:
-        """Add ``rows`` as they are."""
-        self._write(self._current(), rows, once)
+        """Add ``rows`` as they are. A partition of many small appends is rewritten as one."""
+        current = self._current()
+        crowded = [name for name, w in current.writes_by_partition.items() if len(w) >= MAX_WRITES]
+        if crowded:
+            earlier = self._scan(replace(current, attached=None), crowded)
+            rows = rows.selectExpr(*self._columns_from(rows)).unionByName(earlier)
+        self._write(current.without(crowded), rows, once)
 
     def replace(self, rows: DataFrame, once: Once | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -168,8 +180,7 @@ class Table:
             merged = self._merged(self._scan(current, touched), rows, newer_by, delete_when)
         else:
             merged = rows.where(f"({delete_when}) IS NOT TRUE")
-        kept = {name: w for name, w in current.writes_by_partition.items() if name not in touched}
-        self._write(replace(current, writes_by_partition=kept, attached=None), merged, once)
+        self._write(replace(current.without(touched), attached=None), merged, once)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, from older or stopped writes."""

@@ -31,7 +31,7 @@ class StreamJob:
         return (
             self.stream.writeStream.foreachBatch(self._apply_batch)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.folder.path_of(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self.store.folder.path_of(self._checkpoint))
             .trigger(**trigger)
             .start()
         )
@@ -40,8 +40,14 @@ class StreamJob:
         """Process everything that has arrived and return."""
         self.start().awaitTermination()
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"checkpoints/{self.name}"
+
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, Once(f"stream {self.name}", batch_id))
+        # Batch numbers start again with a new checkpoint, and so does the query's id.
+        query_id = self.store.folder.read_json(f"{self._checkpoint}/metadata")["id"]
+        self.apply(batch, Once(f"stream {self.name} {query_id}", batch_id))
 
 
 def rows_of(table: Table, keys: DataFrame) -> DataFrame:

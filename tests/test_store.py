@@ -99,6 +99,14 @@ def test_a_named_write_happens_once(store, readings):
     assert store.read(SPEC).count() == 4
 
 
+def test_many_small_appends_are_joined(store, readings, monkeypatch):
+    monkeypatch.setattr("fundgauge.store.table.MAX_WRITES", 3)
+    for number in range(5):
+        store.table(SPEC).append(readings((f"F{number}", WINTER, number)))
+    assert column(store.read(SPEC), "value") == [0, 1, 2, 3, 4]
+    assert len(store.read(SPEC).inputFiles()) == 2
+
+
 def test_the_slower_of_two_writers_fails(store, readings):
     def write_in_between(event):
         if event == "readings written":
