@@ -11,10 +11,10 @@ from fundgauge.functions.dates import DEFAULT_PERIOD
 from fundgauge.model.forest import DEFAULT_FOREST, ForestSettings, RatingModel, feature_importance
 from fundgauge.operators.metrics import RECENT_ROWS, newest_metrics
 from fundgauge.operators.ratings import latest_recommendations, report_lines
-from fundgauge.plans import collection, prices, rating, setup, training, weekly
+from fundgauge.plans import collection, prices, rating, setup, training, upkeep, weekly
 from fundgauge.queries.catalog import QUERIES
 from fundgauge.session import build_session
-from fundgauge.sources.inputs import input_path, read_input, read_inputs, stream_input
+from fundgauge.sources.inputs import input_path, read_input, stream_input
 from fundgauge.sources.price_files import read_price_files
 from fundgauge.sources.universe import default_listings
 from fundgauge.store import tables
@@ -58,7 +58,7 @@ OPTIONS = {
     "--newest-rows": {"type": int, "help": "train on only this many of the newest metric rows"},
     "--symbol": {"help": "one fund; default: all"},
     "--rows": {"type": int, "default": RECENT_ROWS, "help": "how many of the newest rows"},
-    "--every": {"help": "keep polling at this interval, such as '1 minute'; default: catch up once"},
+    "--every": {"help": "poll at this interval, such as '1 minute'; default: catch up once"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 50, "help": "rows of the result to print"},
     "symbol": {"help": "the fund's exact symbol"},
@@ -115,7 +115,7 @@ def _setup(spark: SparkSession, args: Arguments) -> DataFrame:
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register funds and upsert the indicators of a period of prices."""
     store = _store(spark, args)
-    inputs = read_inputs(spark, args.input, "fund_listings", "price_bars")
+    inputs = collection.collection_inputs(store, args.input)
     collection.collect_metrics(store, *inputs, args.as_of, args.period)
     return store.read(tables.COLLECTED_ROWS).orderBy("fund_symbol")
 
@@ -185,7 +185,8 @@ def _funds(spark: SparkSession, args: Arguments) -> DataFrame:
 def _metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the newest stored metric rows."""
     table = _store(spark, args).table(tables.FUND_METRICS)
-    return newest_metrics(table.read_fund(args.symbol) if args.symbol else table.read(), rows=args.rows)
+    metrics = table.read_fund(args.symbol) if args.symbol else table.read()
+    return newest_metrics(metrics, rows=args.rows)
 
 
 @_command("latest", "--store")
@@ -195,6 +196,19 @@ def _latest(spark: SparkSession, args: Arguments) -> DataFrame:
     return latest_recommendations(rating.rating_history(store), store.read(tables.FUNDS)).drop("id")
 
 
+@_command("quarantine", "--store")
+def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the rejected rows by source and reason."""
+    return upkeep.quarantine_summary(_store(spark, args))
+
+
+@_command("superseded", "--store")
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the data folders that may be deleted while no job is running."""
+    for folder in upkeep.superseded_folders(_store(spark, args)):
+        print(folder)
+
+
 @_command("stream", "job", "--input", "--store", "--every", "--buckets", "--trees")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a stored table current from arriving input files."""

@@ -67,7 +67,7 @@ def walk_forward(
     settings: ForestSettings = DEFAULT_FOREST,
     months: int = 3,
 ) -> DataFrame:
-    """Refit before each fold and test on its ``months``; a fold that lacks either set is skipped."""
+    """Refit before each fold and test on its ``months``; skip a fold that lacks either set."""
 
     def run_fold(start: date) -> tuple | None:
         train, later = split_at(rows, start)
@@ -102,8 +102,9 @@ def tune_forest(
     with cached(rows):
         train, test = split_at(rows, test_start)
         examples = None if test.isEmpty() else Examples.prepare(train)
-        simplest_first = product(sorted(depths), sorted(leaf_rows, reverse=True)) if examples else ()
-        trials = in_parallel(spark, *(partial(trial, *shape) for shape in simplest_first))
+        simplest_first = product(sorted(depths), sorted(leaf_rows, reverse=True))
+        jobs = [partial(trial, *shape) for shape in simplest_first] if examples else []
+        trials = in_parallel(spark, *jobs)
     ranked = sorted(trials, key=lambda result: result[1].brier)
     if ranked:
         best_model.save(ranked[0][0])

@@ -55,12 +55,11 @@ def permutation_importance(model: RatingModel | None, test: DataFrame, seed: int
     if model is None:
         return small_frame(spark, [], PERMUTATION_SCHEMA)
     names = ", ".join(f"'{name}'" for name in ("intact", *FEATURES))
+    values = [f"if(variant = '{name}', shuffled.{name}, {name}) AS {name}" for name in FEATURES]
     variants = (
         with_shuffled_features(test, seed)
         .selectExpr("*", f"explode(array({names})) AS variant")
-        .selectExpr(
-            "variant", "label", *(f"if(variant = '{f}', shuffled.{f}, {f}) AS {f}" for f in FEATURES)
-        )
+        .selectExpr("variant", "label", *values)
     )
     # Decimal sums do not depend on their order, so a feature without effect scores exactly 0.
     error = f"cast({brier_score('probabilities', 'label')} AS decimal(18,16))"
@@ -86,7 +85,8 @@ def _reveal_weights() -> list[Counter]:
     each place equally often, and precedes each other feature half of the time. Sets are bit masks.
     """
     size = len(FEATURES)
-    orders = [[(first + way * i) % size for i in range(size)] for first in range(size) for way in (1, -1)]
+    rotations = [[(first + step) % size for step in range(size)] for first in range(size)]
+    orders = rotations + [rotation[::-1] for rotation in rotations]
     weights = [Counter() for _ in FEATURES]
     for order in orders:
         revealed = 0
@@ -129,7 +129,9 @@ def explain_ratings(model: RatingModel | None, rows: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            "fund_symbol", "own.*", "transform(blends, b -> b.probabilities[own.predicted_label]) AS p"
+            "fund_symbol",
+            "own.*",
+            "transform(blends, b -> b.probabilities[own.predicted_label]) AS p",
         )
     )
     cells = ", ".join(

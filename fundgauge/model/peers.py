@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs, literal, over
@@ -67,8 +67,8 @@ def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     if points.select("point").distinct().limit(clusters + 1).count() <= clusters:
         return points.selectExpr("*", "0 AS cluster")
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed, predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+    return k_means.setPredictionCol("cluster").fit(vectors).transform(vectors).drop("features")
 
 
 def _summarize(members: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _summarize(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_distances(members: DataFrame, summary: list) -> DataFrame:
+def _with_distances(members: DataFrame, summary: list[Row]) -> DataFrame:
     ordered = sorted(summary, key=lambda row: row.first_symbol)
     numbered = small_frame(
         members.sparkSession,

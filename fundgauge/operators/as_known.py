@@ -60,13 +60,14 @@ def latest_as_known(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
     week, span = STANDARD_INDICATORS["returns_1w"].bars, STANDARD_INDICATORS["sma_50"].bars
     recency = f"row_number() {over(RATING_KEY, ['date DESC'])} AS recency"
     newest_close = "min_by(close, CASE WHEN close IS NOT NULL AND recency > {} THEN recency END)"
+    after_gap = "count(date) FILTER (WHERE gapless_number IS NULL)"
     return (
         _newest_known_bars(bar_versions(deliveries, audits), audits, span, week)
         .selectExpr("*", recency)
         .groupBy(*audits.columns)
         .agg(
             *exprs(
-                "coalesce(max(gapless_number), 0) + count(date) - count(gapless_number) AS known_bars",
+                f"coalesce(max(gapless_number), 0) + {after_gap} AS known_bars",
                 "max(date) AS last_date",
                 f"{newest_close.format(0)} AS last_close",
                 f"{newest_close.format(week)} AS week_before",

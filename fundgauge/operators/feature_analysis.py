@@ -95,10 +95,10 @@ def feature_correlations(training: DataFrame) -> DataFrame:
 
 def feature_quantiles(training: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """Approximate percentiles of each feature and the future return, from mergeable summaries."""
-    shares = ", ".join(f"{level / 100}D" for level in levels)
+    shares = f"array({', '.join(f'{level / 100}D' for level in levels)})"
     summaries = training.selectExpr(
         "count(*) AS training_rows",
-        *(f"percentile_approx({v}, array({shares}), {QUANTILE_ACCURACY}) AS {v}" for v in VARIABLES),
+        *(f"percentile_approx({v}, {shares}, {QUANTILE_ACCURACY}) AS {v}" for v in VARIABLES),
     )
     by_level = f"map_from_arrays(array({', '.join(map(str, levels))}), quantiles)"
     return (
@@ -192,7 +192,8 @@ def _ranks_by_window(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("*", f"{mean_rank(['date'], 'future_return')} AS return_rank")
         .selectExpr("date", "return_rank", _one_row_each(FEATURES, "feature", "value"))
-        .selectExpr("* EXCEPT (value)", f"{mean_rank(['date', 'feature'], 'value')} AS feature_rank")
+        .selectExpr("*", f"{mean_rank(['date', 'feature'], 'value')} AS feature_rank")
+        .drop("value")
     )
 
 

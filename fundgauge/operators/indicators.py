@@ -197,8 +197,6 @@ def smoothed_indicators(
         BY_DATE,
         {name: 1 - share for name, (*_, share) in averages.items()},
     )
-    return smoothed.selectExpr(
-        *BAR_KEY,
-        *(f"CASE WHEN bar_number >= {n} THEN {finite(f'ema_{n}')} END AS ema_{n}" for n in ema_bars),
-        f"100 * {ratio('mean_gain', 'mean_gain + mean_loss')} AS wilder_rsi_{rsi_bars}",
-    )
+    emas = [f"if(bar_number >= {n}, {finite(f'ema_{n}')}, NULL) AS ema_{n}" for n in ema_bars]
+    rsi = f"100 * {ratio('mean_gain', 'mean_gain + mean_loss')} AS wilder_rsi_{rsi_bars}"
+    return smoothed.selectExpr(*BAR_KEY, *emas, rsi)

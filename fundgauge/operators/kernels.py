@@ -85,7 +85,7 @@ def local_groups(pairs: pd.DataFrame) -> pd.DataFrame:
 
 
 def curve_keys(curves: pd.Series, points: pd.Series) -> pd.Series:
-    """Each point's place on a Z-order curve, in a space turned and shifted by the curve's number."""
+    """Each point's place on a Z-order curve, whose number seeds a turn and shift of the space."""
     coordinates = np.stack(points.to_list())
     size = coordinates.shape[1]
     for curve in curves.unique():

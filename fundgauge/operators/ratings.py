@@ -37,7 +37,7 @@ _SCORE_RULES = {**SCORE_KEY_RULES, "unusable_probabilities": "confidence IS NULL
 
 
 def _rated_scores(scores: DataFrame, funds: DataFrame, as_of: date) -> DataFrame:
-    """Every score with its fund's name and the rating it implies, null if its lists are unusable."""
+    """Every score with its fund's name and its rating, which is null for unusable lists."""
     name = class_name("predicted")
     return (
         with_fund_name(scores, funds)
@@ -114,7 +114,7 @@ def latest_run(recommendations: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def report_lines(ratings: DataFrame) -> DataFrame:
-    """The three lines of the weekly report for each rating; a line that lacks its number is null."""
+    """The weekly report's three lines for each rating; a line that lacks its number is null."""
     return ratings.selectExpr(
         *RATING_KEY,
         f"concat({padded('fund_symbol', 8)}, ' - ', fund_name) AS title_line",
@@ -140,7 +140,7 @@ def compacted(recommendations: DataFrame) -> DataFrame:
 
 
 def settled_ratings(recommendations: DataFrame) -> DataFrame:
-    """Per fund and run date, the last row that names one of the five classes, as ``rated_class``."""
+    """Per fund and run date, the last row that names a class, with it as ``rated_class``."""
     rows = recommendations.selectExpr(
         *RATING_KEY, f"{class_number('recommendation')} AS rated_class", "confidence", *RERUN_ORDER
     )

@@ -48,18 +48,16 @@ def rsi_episodes(
         )
         .where("rsi_zone IS NOT NULL")
         .selectExpr("*", f"max(CASE WHEN enters THEN date END) {TO_DATE} AS start_date")
-        .groupBy("fund_symbol", "start_date", "rsi_zone")
+        .groupBy("fund_symbol", "start_date")
         .agg(
             *exprs(
                 "max(date) AS end_date",
+                "max(rsi_zone) AS rsi_zone",
                 "int(count(*)) AS bar_count",
-                "if(rsi_zone = 'overbought', max(rsi_14), min(rsi_14)) AS extreme_rsi",
+                "if(max(rsi_zone) = 'overbought', max(rsi_14), min(rsi_14)) AS extreme_rsi",
                 "any(is_newest) AS ongoing",
             )
         )
-        .selectExpr(
-            "fund_symbol", "start_date", "end_date", "rsi_zone", "bar_count", "extreme_rsi", "ongoing"
-        )
     )
 
 

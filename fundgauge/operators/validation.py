@@ -114,10 +114,11 @@ def check_metric_batches(updates: DataFrame, funds: DataFrame) -> DataFrame:
     A row's reason lists the faults of its whole batch.
     """
     rules = {**METRIC_KEY_RULES, **_range_rule(METRIC_TYPES)}
+    broken = [f"any({test}) AS {name}" for name, test in rules.items()]
     per_key = (
         with_fund_name(updates, funds)
         .groupBy("batch_id", *BAR_KEY)
-        .agg(*exprs("count(*) > 1 AS duplicate_key", *(f"any({t}) AS {n}" for n, t in rules.items())))
+        .agg(*exprs("count(*) > 1 AS duplicate_key", *broken))
     )
     faults = [*rules, "duplicate_key"]
     faulty = (

@@ -59,8 +59,9 @@ def incremental_indicator_refresh(
     """Store the indicators as of ``last_refresh``, apply later deliveries, return what changed."""
     store = scratch_store(spark, folder)
     deliveries = read_input(spark, folder, "price_bars")
-    build_indicator_table(store, deliveries.where(f"fetched_at < {literal(last_refresh)}"))
-    return refresh_indicator_table(store, deliveries.where(f"fetched_at >= {literal(last_refresh)}"))
+    cut = literal(last_refresh)
+    build_indicator_table(store, deliveries.where(f"fetched_at < {cut}"))
+    return refresh_indicator_table(store, deliveries.where(f"fetched_at >= {cut}"))
 
 
 def indicators_as_known(spark: SparkSession, folder: str) -> DataFrame:

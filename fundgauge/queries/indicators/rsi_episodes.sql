@@ -1,6 +1,7 @@
 WITH zoned AS (
     SELECT fund_symbol, date, rsi_14, max(date) OVER (PARTITION BY fund_symbol) AS newest,
-           CASE WHEN rsi_14 >= 70 THEN 'overbought' WHEN rsi_14 <= 30 THEN 'oversold' END AS rsi_zone
+           CASE WHEN rsi_14 >= 70 THEN 'overbought'
+                WHEN rsi_14 <= 30 THEN 'oversold' END AS rsi_zone
     FROM fund_metrics
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY fund_symbol ORDER BY date)

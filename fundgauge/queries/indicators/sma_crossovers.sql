@@ -4,7 +4,8 @@ WITH crossings AS (
            sma_50, sma_200
     FROM fund_metrics
     WHERE sma_50 <> sma_200
-    QUALIFY (sma_50 > sma_200) <> lag(sma_50 > sma_200) OVER (PARTITION BY fund_symbol ORDER BY date)
+    QUALIFY (sma_50 > sma_200)
+        <> lag(sma_50 > sma_200) OVER (PARTITION BY fund_symbol ORDER BY date)
 )
 SELECT crossings.*, lag(date) OVER (PARTITION BY fund_symbol ORDER BY date) AS previous_crossover,
        future_return

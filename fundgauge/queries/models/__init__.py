@@ -18,6 +18,7 @@ from fundgauge.model.forest import (
 )
 from fundgauge.operators.bars import catalogued
 from fundgauge.operators.features import latest_complete_rows, training_rows
+from fundgauge.operators.metrics import TRAINING_WINDOW_ROWS, newest_metrics
 from fundgauge.plans import rating, training
 from fundgauge.queries.workspace import AS_OF, BENCHMARK_FUND, RUN_TIME, saved_model, scratch_store
 from fundgauge.schemas import BAR_KEY
@@ -51,6 +52,18 @@ def train_model(
     return feature_importance(spark, model)
 
 
+def quick_retrain(
+    spark: SparkSession,
+    folder: str,
+    rows: int = TRAINING_WINDOW_ROWS,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Fit and save a model on only the newest metric rows of all funds, and rank its features."""
+    recent = newest_metrics(_metrics(spark, folder), rows=rows)
+    saved = training.model_of(scratch_store(spark, folder))
+    return feature_importance(spark, training.train_model(saved, recent, settings))
+
+
 def model_load_or_train(
     spark: SparkSession, folder: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -74,7 +87,9 @@ def generate_recommendations(
     return rating.generate_recommendations(store, lambda: _model(spark, folder), as_of)
 
 
-def predict_single_fund(spark: SparkSession, folder: str, symbol: str = BENCHMARK_FUND) -> DataFrame:
+def predict_single_fund(
+    spark: SparkSession, folder: str, symbol: str = BENCHMARK_FUND
+) -> DataFrame:
     """Rate one fund on request with the saved model, storing nothing."""
     return rating.rate_fund(_model(spark, folder), _metrics(spark, folder), symbol)
 

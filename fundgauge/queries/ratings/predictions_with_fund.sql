@@ -9,6 +9,7 @@ SELECT score_id, fund_symbol, name AS fund_name, date,
        CASE WHEN isfinite(current_price) THEN current_price END AS current_price,
        DATE '2025-06-28' AS week_start,
        ['STRONG_SELL', 'SELL', 'HOLD', 'BUY', 'STRONG_BUY'][
-           1 + list_min([c FOR c, i IN classes IF probabilities[i] = confidence])] AS recommendation,
+           1 + list_min([c FOR c, i IN classes IF probabilities[i] = confidence])
+       ] AS recommendation,
        confidence
 FROM usable JOIN funds ON symbol = fund_symbol

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.functions.dates import DEFAULT_PERIOD
 from fundgauge.operators import metrics, validation
-from fundgauge.plans import collection, setup
+from fundgauge.plans import collection, prices, rating, setup, upkeep
 from fundgauge.queries.workspace import AS_OF, BENCHMARK_FUND, RUN_TIME, scratch_store
 from fundgauge.sources.inputs import read_input, read_inputs
 from fundgauge.sources.universe import default_listings
-from fundgauge.store.tables import FUND_METRICS, FUNDS
+from fundgauge.store.tables import COLLECTED_ROWS, FUND_METRICS, FUNDS
 
 
 def table_setup(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +45,19 @@ def collect_metrics(
 ) -> DataFrame:
     """The stored metrics after funds are registered and a period of raw prices is collected."""
     store = scratch_store(spark, folder, FUNDS, FUND_METRICS, run_time=run_time)
-    listings, deliveries = read_inputs(spark, folder, "fund_listings", "price_bars")
-    collection.collect_metrics(store, listings, deliveries, as_of, period)
+    collection.collect_metrics(store, *collection.collection_inputs(store, folder), as_of, period)
     return store.read(FUND_METRICS)
 
 
+def collection_summary(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, period: str = DEFAULT_PERIOD
+) -> DataFrame:
+    """How many metric rows a collection stores per fund and, without a symbol, in total."""
+    store = scratch_store(spark, folder, FUNDS)
+    collection.collect_metrics(store, *collection.collection_inputs(store, folder), as_of, period)
+    return store.read(COLLECTED_ROWS)
+
+
 def metrics_backfill(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """An empty metrics store filled from the whole price history of all catalogued funds."""
     store = scratch_store(spark, folder, FUNDS, run_time=run_time)
@@ -70,6 +78,16 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return validation.constraint_violations(*read_inputs(spark, folder, *names))
 
 
+def quarantine_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """What ends up in quarantine, and why, when all waiting input is loaded into a store."""
+    store = scratch_store(spark, folder, FUNDS)
+    collection.apply_metric_batches(store, read_input(spark, folder, "metric_updates"))
+    rating.append_scores(store, read_input(spark, folder, "pending_scores"), as_of)
+    prices.load_price_lines(store, read_input(spark, folder, "price_lines"))
+    collection.register_funds(store, read_input(spark, folder, "fund_listings"))
+    return upkeep.quarantine_summary(store)
+
+
 def recent_metrics(spark: SparkSession, folder: str, rows: int = metrics.RECENT_ROWS) -> DataFrame:
     """The newest stored metric rows of every fund at once."""
     return metrics.recent_metrics(read_input(spark, folder, "fund_metrics"), rows)

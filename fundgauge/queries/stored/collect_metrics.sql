@@ -1,11 +1,5 @@
--- with: funds_upsert, rounded_metrics
-WITH incoming AS (
-    SELECT * EXCLUDE (fits)
-    FROM rounded_metrics
-    WHERE fits AND fund_symbol IN (SELECT symbol FROM funds_upsert)
-      AND date > DATE '2023-06-28' AND date <= DATE '2025-06-28'
-)
-SELECT incoming.*, coalesce(created_at, TIMESTAMP '2025-06-28 06:00:00') AS created_at
-FROM incoming LEFT JOIN fund_metrics USING (fund_symbol, date)
+-- with: collected_metrics
+SELECT collected_metrics.*, coalesce(created_at, TIMESTAMP '2025-06-28 06:00:00') AS created_at
+FROM collected_metrics LEFT JOIN fund_metrics USING (fund_symbol, date)
 UNION ALL
-SELECT * FROM fund_metrics ANTI JOIN incoming USING (fund_symbol, date)
+SELECT * FROM fund_metrics ANTI JOIN collected_metrics USING (fund_symbol, date)

@@ -22,7 +22,7 @@ def weekly_run(
     run_time: datetime = RUN_TIME,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Register funds, collect metrics, retrain, rate every fund, and store and report the ratings."""
+    """Register funds, collect metrics, retrain, rate every fund, store and report the ratings."""
     store = scratch_store(spark, folder, *CORE_TABLES, run_time=run_time)
     return weekly.weekly_run(spark, folder, store.folder.path, as_of, run_time, settings=settings)
 

@@ -20,7 +20,7 @@ BENCHMARK_FUND = "ZQH000"
 def scratch_store(
     spark: SparkSession, folder: str, *starting_tables: TableSpec, run_time: datetime = RUN_TIME
 ) -> Store:
-    """A new store whose ``starting_tables`` begin with the rows of the same tables in ``folder``."""
+    """A new store whose ``starting_tables`` begin as the same tables in ``folder``."""
     buckets = buckets_for(spark, input_path(folder, "price_bars"))
     store = Store(spark, scratch_path(spark, "store"), run_time, buckets=buckets)
     for spec in starting_tables:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,16 +56,18 @@ class Folder:
 
     def publish_json(self, name: str, content: dict) -> None:
         """Create a small JSON file that readers see whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._locate(draft), False)
-        try:
-            stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name, which must still be free."""
+        with self.publishing(name) as draft:
+            stream = self._system.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(bytearray(json.dumps(content).encode()))
+            finally:
+                stream.close()
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """Lend a hidden path to write to, then rename it to ``name``, which must still be free."""
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        yield self.path_of(draft)
         target = self._locate(name)
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._locate(draft), target):

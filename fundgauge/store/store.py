@@ -47,9 +47,11 @@ class Store:
         on_event: Callable[[str], None] | None = None,
     ) -> None:
         run_time = run_time or utc_now()
+        if run_time.tzinfo:
+            run_time = run_time.astimezone(UTC).replace(tzinfo=None)
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.run_time = run_time.astimezone(UTC).replace(tzinfo=None) if run_time.tzinfo else run_time
+        self.run_time = run_time
         self.run_id = f"{self.run_time:%Y%m%dT%H%M%S.%f}"
         self.buckets = buckets
         self._on_event = on_event

@@ -2,7 +2,7 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job dies
 halfway. Every write here goes to a new folder, and then one small version file makes it current.
-A stopped write therefore changes nothing, and an upsert rewrites only the partitions it touches::
+A stopped write therefore changes nothing, and an upsert rewrites only the partitions it changes::
 
     <table>/data/<write>/quarter=2025-04-01/bucket=3/*.parquet
     <table>/versions/0000000007.json
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundgauge.functions.sql import literal
+from fundgauge.operators.merge import DELETES, Merge
+from fundgauge.session import cached
 from fundgauge.sources.inputs import small_frame
 from fundgauge.store.files import Folder, Versions
 
@@ -68,6 +70,9 @@ class _Version:
         kept = {name: w for name, w in self.writes_by_partition.items() if name not in partitions}
         return replace(self, writes_by_partition=kept)
 
+    def emptied(self) -> Self:
+        return replace(self, writes_by_partition={}, attached=None)
+
 
 class Table:
     """One stored table. It takes one writer at a time and any number of readers."""
@@ -141,17 +146,12 @@ class Table:
         return self.read_near(wanted).where(F.col(column) == symbol)
 
     def append(self, rows: DataFrame, once: Once | None = None) -> None:
-        """Add ``rows`` as they are. A partition of many small appends is rewritten as one."""
-        current = self._current()
-        crowded = [name for name, w in current.writes_by_partition.items() if len(w) >= MAX_WRITES]
-        if crowded:
-            earlier = self._scan(replace(current, attached=None), crowded)
-            rows = rows.selectExpr(*self._columns_from(rows)).unionByName(earlier)
-        self._write(current.without(crowded), rows, once)
+        """Add ``rows`` as they are."""
+        self._write(self._current(), rows, once)
 
     def replace(self, rows: DataFrame, once: Once | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(replace(self._current(), writes_by_partition={}, attached=None), rows, once)
+        self._write(self._current().emptied(), rows, once)
 
     def upsert(
         self,
@@ -165,22 +165,28 @@ class Table:
 
         An incoming row replaces all stored values, with nulls too, but ``created_at`` stays that
         of the first insert. It is ignored if the columns ``newer_by`` show it to be older, and it
-        removes its key where the SQL test ``delete_when`` holds. Nothing is written if there are
-        no rows. They are evaluated twice, so cache them if they are costly.
+        removes its key where the SQL test ``delete_when`` holds.
+
+        Only partitions in which a stored row changes are rewritten. New rows are appended to the
+        others, and nothing is written if nothing changes. Cache ``rows`` if they are costly.
         """
         current = self._current()
-        if current.has_applied(once):
-            return
-        touched = self._partitions_near(current, rows)
-        if touched is None:
+        if current.has_applied(once) or (near := self._partitions_near(current, rows)) is None:
             return
+        set_once = {"created_at"}.intersection(self.spec.schema.names).difference(newer_by)
+        merge = Merge(self.spec.key, newer_by, list(set_once))
+        rows = rows.selectExpr(*self._columns_from(rows), f"({delete_when}) IS TRUE AS {DELETES}")
         if current.attached:
-            touched = set(current.writes_by_partition)
-        if touched or current.attached:
-            merged = self._merged(self._scan(current, touched), rows, newer_by, delete_when)
+            everything = self._scan(current, current.writes_by_partition)
+            self._write(current.emptied(), merge.apply(everything, rows), once)
+        elif not near:
+            self._write(current, rows.where(f"NOT {DELETES}"), once)
         else:
-            merged = rows.where(f"({delete_when}) IS NOT TRUE")
-        self._write(replace(current.without(touched), attached=None), merged, once)
+            with cached(merge.effective(self._scan(current, near), rows)) as changes:
+                touched = self._partitions_near(current, changes.where("matched")) or ()
+                if touched or not changes.isEmpty():
+                    merged = merge.apply(self._scan(current, touched), changes)
+                    self._write(current.without(touched), merged, once)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, from older or stopped writes."""
@@ -192,29 +198,6 @@ class Table:
             if write not in current.writes_by_partition.get(partition, ())
         ]
 
-    def _merged(
-        self, stored: DataFrame, rows: DataFrame, newer_by: Sequence[str], delete_when: str
-    ) -> DataFrame:
-        key = list(self.spec.key)
-        old = stored.selectExpr(*key, "struct(*) AS old")
-        new = rows.selectExpr(
-            *key, f"struct({', '.join(self._columns_from(rows))}) AS new", f"{delete_when} AS deletes"
-        )
-        wins = "new IS NOT NULL"
-        if newer_by:
-            new_age, old_age = (", ".join(f"{s}.{c}" for c in newer_by) for s in ("new", "old"))
-            wins += f" AND (old IS NULL OR struct({new_age}) >= struct({old_age}))"
-        values = {name: f"if(wins, new.{name}, old.{name})" for name in self.spec.schema.names}
-        values |= {name: name for name in key}
-        if "created_at" in values and "created_at" not in newer_by:
-            values["created_at"] = "if(old IS NULL, new.created_at, old.created_at)"
-        return (
-            old.join(new, key, "full")
-            .selectExpr("*", f"{wins} AS wins")
-            .where("(wins AND deletes) IS NOT TRUE")
-            .selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-        )
-
     def _columns_from(self, rows: DataFrame) -> list[str]:
         """The table's columns out of ``rows``, where ``created_at`` defaults to the run time."""
         given = dict(rows.dtypes)
@@ -252,7 +235,7 @@ class Table:
         return {
             partition
             for partition in version.writes_by_partition
-            if tuple(step for step in partition.split("/") if step.split("=")[0] in layout) in wanted
+            if tuple(s for s in partition.split("/") if s.partition("=")[0] in layout) in wanted
         }
 
     def _partitions_of(self, version: _Version, write: str) -> list[str]:
@@ -281,8 +264,12 @@ class Table:
         """Write ``rows`` to a new folder and publish them together with what ``base`` keeps."""
         if base.has_applied(once):
             return
+        rows = rows.selectExpr(*self._columns_from(rows))
+        if crowded := [p for p, w in base.writes_by_partition.items() if len(w) >= MAX_WRITES]:
+            rows = rows.unionByName(self._scan(replace(base, attached=None), crowded))
+            base = base.without(crowded)
         layout = self._layout(base, self.spec.schema.names)
-        rows = rows.selectExpr(*self._columns_from(rows), *(f"{v} AS {n}" for n, v in layout.items()))
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
         # Rebalancing joins small partitions into few files and splits large ones over many tasks.
         rows = rows.hint("rebalance", *layout)
         if self.spec.key:

@@ -20,6 +20,8 @@ from fundgauge.schemas import (
 )
 from fundgauge.store.table import TableSpec
 
+QUARANTINE = "quarantine"
+
 
 def _per_fund_and_day(name: str, key: tuple[str, str] = BAR_KEY, **values: T.DataType) -> TableSpec:
     symbol, day = key
@@ -29,7 +31,7 @@ def _per_fund_and_day(name: str, key: tuple[str, str] = BAR_KEY, **values: T.Dat
 
 def quarantine_of(source: str) -> TableSpec:
     """Where the rejected rows of ``source`` are kept, as they came and with the reason."""
-    return TableSpec(f"quarantine/{source}", struct(origin=STRING, reason=STRING, record=STRING))
+    return TableSpec(f"{QUARANTINE}/{source}", struct(origin=STRING, reason=STRING, record=STRING))
 
 
 # The three tables that every store has.
@@ -81,7 +83,9 @@ UNUSABLE_RESPONSES = TableSpec(
 
 FILE_BARS = TableSpec(
     "file_bars",
-    struct(fund_symbol=STRING, date=DATE, close=DOUBLE, volume=LONG, file_name=STRING, line_no=LONG),
+    struct(
+        fund_symbol=STRING, date=DATE, close=DOUBLE, volume=LONG, file_name=STRING, line_no=LONG
+    ),
     dated_by="date",
 )
 
@@ -151,7 +155,12 @@ LABEL_PRICES = _per_fund_and_day("label_prices", close_price=PRICE, created_at=T
 
 LABELS = _per_fund_and_day("labels", exit_date=DATE, future_return=DOUBLE, label=INT)
 
-_SETTLED_RATING = {"rated_class": INT, "confidence": CONFIDENCE, "created_at": TIMESTAMP, "id": LONG}
+_SETTLED_RATING = {
+    "rated_class": INT,
+    "confidence": CONFIDENCE,
+    "created_at": TIMESTAMP,
+    "id": LONG,
+}
 
 SETTLED_RATINGS = _per_fund_and_day("settled_ratings", RATING_KEY, **_SETTLED_RATING)
 

@@ -21,7 +21,7 @@ from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store, utc_now
 from fundgauge.store.table import Once
-from fundgauge.streaming.runner import StreamJob, replace_funds, rows_of
+from fundgauge.streaming.runner import StreamJob, rows_of
 
 
 def _created_now(rows: DataFrame) -> DataFrame:
@@ -47,10 +47,11 @@ def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
             )
             with cached(check_metrics(rows)) as checked:
                 unfit = "warming_up OR reason IS NOT NULL"
+                misfits = rejected(checked.where("NOT warming_up"))
                 in_parallel(
                     store.spark,
                     partial(metrics.upsert, _created_now(checked), delete_when=unfit, once=once),
-                    partial(store.quarantine, "fund_metrics", rejected(checked.where("NOT warming_up"))),
+                    partial(store.quarantine, "fund_metrics", misfits),
                 )
             # The bars go last: until they are stored, a replay finds the same changes again.
             bars.upsert(arrived, newer_by=DELIVERY_ORDER, once=once)
@@ -92,8 +93,8 @@ def maintain_labels(store: Store, metrics: DataFrame) -> StreamJob:
         prices = store.table(tables.LABEL_PRICES)
         prices.upsert(newest(batch, BAR_KEY, ["created_at"]), newer_by=["created_at"], once=once)
         funds = batch.select("fund_symbol").distinct()
-        labels = labelled_metrics(rows_of(prices, funds)).where("label IS NOT NULL")
-        replace_funds(store.table(tables.LABELS), funds, labels)
+        with cached(labelled_metrics(rows_of(prices, funds))) as labels:
+            store.table(tables.LABELS).upsert(labels, delete_when="label IS NULL", once=once)
 
     needed = metrics.selectExpr(*tables.LABEL_PRICES.schema.names)
     return StreamJob(store, "maintain_labels", needed, apply)

@@ -54,7 +54,7 @@ def roll_up_weeks(store: Store, deliveries: DataFrame) -> StreamJob:
         week = f"{monday_of('date')} AS week_monday"
         weeks = batch.where(HAS_KEY).selectExpr("fund_symbol", week).distinct()
         # A week can straddle two partitions.
-        ends = weeks.selectExpr("fund_symbol", "explode(array(week_monday, week_monday + 6)) AS date")
+        ends = weeks.selectExpr("*", "explode(array(week_monday, week_monday + 6)) AS date")
         days = daily.read_near(ends).selectExpr("*", week).join(weeks, weeks.columns, "left_semi")
         with cached(weekly_bars(days.drop("week_monday"))) as rebuilt:
             store.table(tables.WEEKLY_BARS).upsert(rebuilt, once=once)

@@ -8,7 +8,7 @@ from fundgauge.functions.numbers import is_finite, ratio
 from fundgauge.model.forest import RatingModel, score_rows
 from fundgauge.operators.bars import DELIVERY_ORDER, winning_deliveries
 from fundgauge.operators.features import ROW_FEATURES
-from fundgauge.operators.outcomes import closed, rating_outcomes
+from fundgauge.operators.outcomes import rating_outcomes
 from fundgauge.operators.ratings import RERUN_ORDER, current_ratings, settled_ratings
 from fundgauge.operators.skew import newest
 from fundgauge.operators.validation import (
@@ -23,7 +23,7 @@ from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store
 from fundgauge.store.table import Once
-from fundgauge.streaming.runner import StreamJob, replace_funds, rows_of
+from fundgauge.streaming.runner import StreamJob, rows_of
 
 _NEEDED_TO_SCORE = ("close_price", *INDICATORS, *(ratio(*each) for each in TREND_RATIOS.values()))
 _SCORING_RULES = {
@@ -47,7 +47,7 @@ def serve_current_ratings(store: Store, recommendations: DataFrame) -> StreamJob
 
 
 def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFrame) -> StreamJob:
-    """Settle ratings against prices, whichever comes first, and revise or withdraw an outcome later.
+    """Settle ratings against prices, whichever comes first; revise or withdraw them later.
 
     A stream-stream join cannot take a row back, so both streams feed one query that stores them
     and works out the outcomes of the funds that either one touched.
@@ -66,14 +66,15 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
             partial(bars.upsert, new_bars, newer_by=DELIVERY_ORDER, once=once),
         )
         funds = batch.select("fund_symbol").distinct()
-        outcomes = closed(rating_outcomes(rows_of(ratings, funds), rows_of(bars, funds)))
-        replace_funds(store.table(tables.OUTCOMES), funds, outcomes)
+        with cached(rating_outcomes(rows_of(ratings, funds), rows_of(bars, funds))) as outcomes:
+            waiting = "realized_return IS NULL"
+            store.table(tables.OUTCOMES).upsert(outcomes, delete_when=waiting, once=once)
 
     return StreamJob(store, "settle_outcomes", events, apply)
 
 
 def score_metric_records(store: Store, updates: DataFrame, model: RatingModel | None) -> StreamJob:
-    """Rate each metric record on its own values as it arrives, and set aside those that lack one."""
+    """Rate each metric record on its own values as it arrives; set aside those that lack one."""
 
     def apply(batch: DataFrame, once: Once) -> None:
         records = with_fund_name(batch, store.read(tables.FUNDS))

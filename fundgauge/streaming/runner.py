@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they are started, and how they revise a derived table."""
+"""What all streaming jobs share: how they are started, and how they find stored rows."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fundgauge.session import cached
 from fundgauge.store.store import Store
 from fundgauge.store.table import Once, Table
 
@@ -26,7 +25,7 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the job, to poll at an ``interval`` such as "1 minute" or else to catch up and end."""
+        """Start polling at an ``interval`` such as "1 minute"; without one, catch up and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self._apply_batch)
@@ -53,21 +52,3 @@ class StreamJob:
 def rows_of(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that match one of the distinct ``keys``, read from their partitions only."""
     return table.read_near(keys).join(keys, keys.columns, "left_semi")
-
-
-def replace_funds(table: Table, funds: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that ``table`` holds for these ``funds``.
-
-    Only rows that differ are upserted or removed, so partitions without a change stay as they are.
-    """
-    if table.is_blank():
-        table.append(rows)
-        return
-    key, whole = list(table.spec.key), f"struct({', '.join(table.spec.schema.names)})"
-    before = rows_of(table, funds).selectExpr(*key, f"{whole} AS before")
-    compared = rows.selectExpr("*", f"{whole} AS after").join(before, key, "full")
-    differences = compared.where("NOT before <=> after").selectExpr(
-        *rows.columns, "after IS NULL AS withdrawn"
-    )
-    with cached(differences):
-        table.upsert(differences, delete_when="withdrawn")

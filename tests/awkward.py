@@ -14,6 +14,7 @@ SATURDAYS = [date(2025, 6, 21) - timedelta(weeks=n) for n in (66, 40, 14, 13, 9,
 
 # The last two sort one way by code point and the other way as UTF-16.
 TRADED = ["ZQH000", "TWIN", "TRIPLET", "LONER", "O'HARE", "ALL", "", "ＦＵＬＬ", "𝐁OLD"]
+TRACKERS = set(TRADED) - {"O'HARE", ""}
 SPECIAL = ["FLAT", "RAMP", "ZERO", "TINY", "NEGATIVE", "SHORT", "HALTED", "BLANK", "OLD", "NONE"]
 STRANGERS = ["twin", " TWIN ", "straße", "UNKNOWN_AND_LONG"]
 
@@ -69,7 +70,7 @@ def _histories(random: Random) -> dict[str, dict[date, float | None]]:
     market = [random.gauss(0, 0.015) for _ in DAYS]
     closes = {}
     for symbol in TRADED + ["ZERO", "TINY", "NEGATIVE", "HALTED", "twin"]:
-        own = 0.002 if symbol in ("ZQH000", "TWIN", "TRIPLET", "LONER", "ALL", *TRADED[-2:]) else 0.02
+        own = 0.002 if symbol in TRACKERS else 0.02
         price, closes[symbol] = 50.0, {}
         for day, move in zip(DAYS, market):
             price *= 1 + move + random.gauss(0, own)
@@ -174,7 +175,8 @@ def _metrics(random: Random) -> list:
         days = DAYS[-12:-8] if symbol == "SHORT" else DAYS[:-6]
         for n, day in enumerate(days):
             row = {name: round(random.gauss(0, 0.1), 2) for name in MEASURES}
-            row |= {name: random.choice([97, 99, 100, 101, 103]) for name in METRIC_TYPES if name not in row}
+            for name in ("close_price", "volume", "sma_50", "sma_200"):
+                row[name] = random.choice([97, 99, 100, 101, 103])
             row["rsi_14"] = random.choice([0, 30, 30.0001, 50, 70, 70, 100])
             row["returns_6m"] = 0.1
             for name in row:

@@ -34,8 +34,8 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Ta
     for column in schema:
         if isinstance(column.dataType, DecimalType):
             for record in records:
-                if record.get(column.name) is not None:
-                    record[column.name] = Decimal(f"{record[column.name]:.{column.dataType.scale}f}")
+                if (value := record.get(column.name)) is not None:
+                    record[column.name] = Decimal(f"{value:.{column.dataType.scale}f}")
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
@@ -59,13 +59,6 @@ def bars_of(spark: SparkSession, **closes: Iterable[float | None]) -> DataFrame:
     return frame(spark, BARS, rows)
 
 
-def deliveries_of(spark: SparkSession, **closes: Iterable[float | None]) -> DataFrame:
-    """One delivery for each of those bars."""
-    return bars_of(spark, **closes).selectExpr(
-        "xxhash64(fund_symbol, date) AS bar_id", "*", "timestamp_ntz '2020-01-01' AS fetched_at"
-    )
-
-
 def funds_of(spark: SparkSession, *symbols: str, category: str | None = "Equity") -> DataFrame:
     """A catalogue of these symbols."""
     return frame(spark, schemas.FUNDS, [(s, f"{s} fund", category, LONG_AGO) for s in symbols])

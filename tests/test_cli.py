@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -38,3 +39,17 @@ def test_from_an_empty_store_to_ratings(run, tiny, tmp_path):
     assert "2031-01-04" in run("latest", *store)
     run("stream", "scores", *store, "--input", tiny)
     assert (tmp_path / "store" / "live_ratings").is_dir()
+
+
+def test_loading_commands_and_upkeep(run, tiny, tmp_path):
+    store = ("--store", tmp_path / "store")
+    last_week = ("--as-of", "2025-06-28", "--period", "5d")
+    assert "ZQH000" in run("collect", *store, "--input", tiny, *last_week)
+    assert run("superseded", *store) == ""
+    for command in ("backfill", "apply-updates", "append-scores"):
+        run(command, *store, "--input", tiny)
+    assert "metric_updates" in run("quarantine", *store)
+    for folder in run("superseded", *store).splitlines():
+        shutil.rmtree(folder)
+    assert run("superseded", *store) == ""
+    assert run("metrics", *store, "--symbol", "ZQH000", "--show", 999).count("ZQH000") == 365

@@ -8,14 +8,15 @@ from fundgauge.operators.bars import settled_bars
 from fundgauge.operators.indicators import with_indicators
 from fundgauge.plans import collection, prices, setup
 from fundgauge.plans.weekly import RunStopped, stop_at
-from fundgauge.queries.stored import fund_universe
+from fundgauge.queries.stored import fund_universe, quarantine_summary
 from fundgauge.schemas import METRIC_UPDATES
 from fundgauge.sources.inputs import input_path, read_input
 from fundgauge.sources.price_files import HEADER, read_price_files
 from fundgauge.sources.universe import DEFAULT_FUNDS
 from fundgauge.store import tables
 from fundgauge.store.store import Store
-from tests.builders import LONG_AGO, column, day, deliveries_of, frame, listings_of, tuples
+from tests.awkward import awkward_tables
+from tests.builders import LONG_AGO, bars_of, column, day, frame, listings_of, tuples
 from tests.compare import assert_same_rows, stated
 
 RAMP = [99.0 + n for n in range(1, 301)]
@@ -43,8 +44,8 @@ def test_rejected_submissions_are_kept_with_their_reasons(spark, store, awkward)
 def test_a_collection_reports_quarantines_and_can_be_repeated(spark, store):
     listings = listings_of(spark, "RAMP", "SPIKE", "BLANK", "ENDED", "ABSENT")
     closes = {"RAMP": RAMP, "SPIKE": [*RAMP[:-1], 1e9], "BLANK": [None] * 300, "ENDED": RAMP[:9]}
-    deliveries = deliveries_of(spark, STRANGER=RAMP, **closes)
-    collection.collect_metrics(store, listings, deliveries, day(300), period="48d")
+    bars = bars_of(spark, STRANGER=RAMP, **closes)
+    collection.collect_metrics(store, listings, bars, day(300), period="48d")
     first = tuples(store.read(tables.FUND_METRICS))
 
     assert tuples(store.read(tables.COLLECTED_ROWS)) == [(None, 95), ("RAMP", 48), ("SPIKE", 47)]
@@ -57,7 +58,7 @@ def test_a_collection_reports_quarantines_and_can_be_repeated(spark, store):
     assert column(store.read(tables.FUND_METRICS), "returns_1y")[0] == Decimal("2.52")
 
     later = Store(spark, store.folder.path, datetime(2025, 7, 5))
-    collection.collect_metrics(later, listings, deliveries, day(300), period="48d")
+    collection.collect_metrics(later, listings, bars, day(300), period="48d")
     assert tuples(store.read(tables.FUND_METRICS)) == first
     assert tuples(quarantined(store, "fund_metrics"), "origin", "reason") == [
         (f"SPIKE {day(300)}", "out_of_range")
@@ -65,11 +66,23 @@ def test_a_collection_reports_quarantines_and_can_be_repeated(spark, store):
 
 
 def test_no_metrics_are_written_if_none_were_collected(spark, store):
-    deliveries = deliveries_of(spark, SHORT=RAMP[:5])
-    collection.collect_metrics(store, listings_of(spark, "SHORT"), deliveries, day(5), "max")
+    bars = bars_of(spark, SHORT=RAMP[:5])
+    collection.collect_metrics(store, listings_of(spark, "SHORT"), bars, day(5), "max")
     assert not store.folder.exists("fund_metrics")
 
 
+def test_csv_files_alone_are_collected_for_the_default_funds(store, tmp_path):
+    # Made-up prices, with one deliberately broken line.
+    lines = [f"{symbol},{day(n)},1,1,1,{n},1" for symbol in ("SPY", "OTHER") for n in range(1, 7)]
+    (tmp_path / "price_files").mkdir()
+    (tmp_path / "price_files" / "a.csv").write_text("\n".join([HEADER, *lines, "broken"]))
+    (tmp_path / "price_files" / "b.csv").write_text(f"SPY,{day(6)},1,1,1,3,1")
+    collection.collect_metrics(store, *collection.collection_inputs(store, tmp_path), day(6))
+    assert store.read(tables.FUNDS).count() == len(DEFAULT_FUNDS)
+    assert tuples(store.read(tables.FUND_METRICS), "fund_symbol", "returns_1w") == [("SPY", 2)]
+    assert tuples(quarantined(store, "price_lines"), "record") == [("broken",)]
+
+
 def test_a_stopped_backfill_resumes_after_its_finished_steps(spark, store, awkward):
     def backfill(on_event):
         resumed = Store(spark, store.folder.path, store.run_time, buckets=3, on_event=on_event)
@@ -100,6 +113,17 @@ def test_one_fault_rejects_its_whole_batch(spark, store):
     assert reasons == ["unknown_fund"] * 2 + ["duplicate_key"] * 2
 
 
+def test_the_quarantine_holds_every_row_that_was_not_stored(spark, awkward):
+    summary = quarantine_summary(spark, awkward)
+    totals = dict(tuples(summary.groupBy("source").sum("rejected_rows")))
+    given = {name: len(rows) for name, rows in awkward_tables().items()}
+    appended = stated("recommendations_append", awkward).num_rows - given["recommendations"]
+    assert totals["pending_scores"] == given["pending_scores"] - appended
+    assert totals["price_lines"] == sum(stated("parsed_price_lines", awkward)["bad"].to_pylist())
+    assert totals.keys() == {"pending_scores", "price_lines", "fund_listings", "metric_updates"}
+    assert ("price_lines", "bad_close", 2, "a.csv:25") in tuples(summary)
+
+
 def test_a_refreshed_table_equals_a_full_recomputation(spark, store, awkward):
     deliveries = read_input(spark, awkward, "price_bars")
     collection.build_indicator_table(store, deliveries.where("fetched_at < '2025-06-10'"))
@@ -125,10 +149,11 @@ def test_failed_and_empty_responses_are_listed(spark, store, awkward):
     assert reasons == ["failed"] * 4 + ["empty"] * 2
 
 
-def test_files_keep_their_line_numbers_across_splits_and_load_once(spark, store, configure, tmp_path):
+def test_split_files_keep_their_line_numbers_and_load_once(spark, store, configure, tmp_path):
     # Made-up price files; the third line of the long one is deliberately cut off.
+    good = [f"A,{day(n)},1,1,1,{n}.5,7" for n in range(300)]
     files = {
-        "long 100%+.csv": [HEADER, "", "A,2025", *(f"A,{day(n)},1,1,1,{n}.5,7" for n in range(300))],
+        "long 100%+.csv": [HEADER, "", "A,2025", *good],
         "short.csv": ["B,2025-01-02,1,1,1,2,3"],
     }
     (tmp_path / "csv").mkdir()

@@ -24,11 +24,14 @@ def test_gaps_take_the_older_value_and_never_another_funds(spark):
 def test_a_ratio_is_never_formed_across_rows(spark):
     metrics = metrics_of(spark, A={"close_price": [10, 20, None], "sma_50": [5, None, 4]})
     assert column(features.engineered_features(metrics), "price_to_sma50") == [2, 2, 2]
-    assert tuples(features.latest_complete_rows(metrics), "close_price", "price_to_sma50") == [(20, 2)]
+    latest = features.latest_complete_rows(metrics)
+    assert tuples(latest, "close_price", "price_to_sma50") == [(20, 2)]
 
 
 def test_a_label_looks_five_rows_ahead_in_its_own_fund(spark):
-    metrics = metrics_of(spark, A={"close_price": [100] * 5 + [110] * 7}, B={"close_price": [200] * 6})
+    metrics = metrics_of(
+        spark, A={"close_price": [100] * 5 + [110] * 7}, B={"close_price": [200] * 6}
+    )
     expected = [4, 4, 4, 4, 4, 2, 2, *[None] * 5, 2, *[None] * 5]
     assert column(features.return_labels(metrics), "label") == expected
 
@@ -40,7 +43,9 @@ def test_horizon_thresholds_and_the_unknown_label_can_be_chosen(spark):
 
 
 def test_a_feature_may_come_from_the_newest_300_rows_only(spark):
-    metrics = metrics_of(spark, IN={"rsi_14": [7] + [None] * 299}, OUT={"rsi_14": [7] + [None] * 300})
+    metrics = metrics_of(
+        spark, IN={"rsi_14": [7] + [None] * 299}, OUT={"rsi_14": [7] + [None] * 300}
+    )
     assert tuples(features.latest_complete_rows(metrics), "fund_symbol", "rsi_14") == [("IN", 7)]
     funds = funds_of(spark, "IN", "OUT", "NEW")
     unscorable = features.unscorable_funds(funds, features.newest_values(metrics))
@@ -48,23 +53,25 @@ def test_a_feature_may_come_from_the_newest_300_rows_only(spark):
         ("NEW", "no_metrics", 0),
         ("OUT", "incomplete_features", 300),
     ]
-    probes = frame(spark, "fund_symbol string, asked date", [("OUT", day(n)) for n in (0, 300, 301)])
+    asked = [("OUT", day(n)) for n in (0, 300, 301)]
+    probes = frame(spark, "fund_symbol string, asked date", asked)
     found = features.complete_rows_as_of(probes, metrics, on="asked")
     assert tuples(found, "asked", "rsi_14") == [(day(300), 7)]
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
-    rows = features.row_features(metrics_of(spark, A={"rsi_14": [1, 2, 3], "returns_1w": [0.1] * 3}))
-    scores = Scaler.fit(rows).z_scores()
-    scaled = rows.selectExpr("fund_symbol", "date", *(f"{z} AS {name}" for name, z in scores.items()))
+    metrics = metrics_of(spark, A={"rsi_14": [1, 2, 3], "returns_1w": [0.1] * 3})
+    rows = features.row_features(metrics)
+    scores = [f"{score} AS {name}" for name, score in Scaler.fit(rows).z_scores().items()]
+    scaled = rows.selectExpr("fund_symbol", "date", *scores)
     assert column(scaled, "rsi_14") == pytest.approx([-1.224745, 0, 1.224745])
     assert column(scaled, "returns_1w") == [0, 0, 0]
 
 
 @pytest.mark.parametrize(
     ("symbol", "expected"),
-    [("B", ["B", "B"]), ("b", []), ("B' OR '1' = '1", []), ("", ["A", "A", "B"]), (None, ["A", "A", "B"])],
+    [("B", "BB"), ("b", ""), ("B' OR '1' = '1", ""), ("", "AAB"), (None, "AAB")],
 )
 def test_newest_metrics_of_one_fund_or_of_all(spark, symbol, expected):
     metrics = metrics_of(spark, A={"volume": [1, 2]}, B={"volume": [1, 2]})
-    assert column(newest_metrics(metrics, symbol, rows=3), "fund_symbol") == expected
+    assert column(newest_metrics(metrics, symbol, rows=3), "fund_symbol") == list(expected)

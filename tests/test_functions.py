@@ -44,7 +44,8 @@ def test_halves_round_away_from_zero(spark):
 @pytest.mark.parametrize("kind", [PRICE, MEASURE, CONFIDENCE])
 def test_the_range_check_agrees_with_rounding_on_every_double_near_the_edge(spark, kind):
     edge = 10 ** (kind.precision - kind.scale) - 0.5 * 10**-kind.scale - 0.5e-9
-    values = [sign * nextafter(edge, to, steps=n) for sign in (1, -1) for to in (0, inf) for n in range(9)]
+    values = [nextafter(edge, toward, steps=n) for toward in (0, inf) for n in range(9)]
+    values += [-value for value in values]
     expected = [round_twice(value, kind) for value in values]
     assert None in expected and any(expected)
     assert evaluate(spark, numbers.rounded("x", kind), values) == expected
@@ -81,7 +82,8 @@ def test_the_lowest_class_wins_a_tie(spark):
 def test_a_period_ends_on_its_date_and_excludes_the_same_day_a_period_ago(spark, period, first_day):
     days = spark.sql("SELECT explode(sequence(DATE '2020-01-01', DATE '2025-01-01')) AS day")
     inside = days.where(dates.in_period("day", date(2024, 3, 31), period))
-    assert inside.selectExpr("string(min(day))", "string(max(day))").first() == (first_day, "2024-03-31")
+    ends = inside.selectExpr("string(min(day))", "string(max(day))").first()
+    assert ends == (first_day, "2024-03-31")
 
 
 @pytest.mark.parametrize("period", ["", "0y", "2 years", "-1d"])
@@ -104,4 +106,5 @@ def test_report_text(spark):
 
 def test_the_names_of_true_conditions_are_joined(spark):
     names = names_where({"positive": "x > 0", "large": "x > 5"})
-    assert evaluate(spark, names, [9.0, 1.0, -1.0, None]) == ["positive,large", "positive", None, None]
+    expected = ["positive,large", "positive", None, None]
+    assert evaluate(spark, names, [9.0, 1.0, -1.0, None]) == expected

@@ -25,7 +25,7 @@ SERIES = {
     "DOUBLING": [2.0**n for n in range(300)],
     "HUGE": [1e-300, 1e308, -1e308] * 100,
 }
-SHOWN = ("returns_1w", "returns_1y", "volatility_30d", "sharpe_ratio", "rsi_14", "sma_50", "sma_200")
+SHOWN = ("returns_1w", *INDICATORS[INDICATORS.index("returns_1y") :])
 
 
 def walk(count, seed=1):
@@ -91,12 +91,14 @@ def test_any_window_length_agrees_with_direct_computation(spark):
     closes = walk(400)
     closes[3] = 1e-9
     lengths = [1, 2, 7, 8, 49, 97, 344]
-    for row in window_sweep(bars_of(spark, A=closes), lengths).where(f"date > '{day(390)}'").collect():
+    swept = window_sweep(bars_of(spark, A=closes), lengths)
+    for row in swept.where(f"date > '{day(390)}'").collect():
         end, n = (row.date - day(0)).days, row.window_bars
         steps = list(zip(closes[end - n - 1 : end], closes[end - n : end]))
         volatility = statistics.stdev(b / a - 1 for a, b in steps) * sqrt(252) if n > 1 else None
         rsi = 100 * sum(max(b - a, 0) for a, b in steps) / sum(abs(b - a) for a, b in steps)
-        expected = (closes[end - 1] / steps[0][0] - 1, volatility, statistics.mean(closes[end - n : end]), rsi)
+        mean = statistics.mean(closes[end - n : end])
+        expected = (closes[end - 1] / steps[0][0] - 1, volatility, mean, rsi)
         assert list(row[3:]) == [value and pytest.approx(value, rel=1e-12) for value in expected]
 
 
@@ -125,7 +127,8 @@ def test_smoothing_remembers_the_whole_history(spark):
         ema += 2 / 201 * (close - ema) if n > 200 else 0
     smoothed = smoothed_indicators(bars_of(spark, A=closes)).where(f"date = '{day(3100)}'")
     assert column(smoothed, "ema_200") == pytest.approx([ema], rel=1e-12)
-    assert column(smoothed, "wilder_rsi_14") == pytest.approx([100 * gain / (gain + loss)], rel=1e-9)
+    rsi = 100 * gain / (gain + loss)
+    assert column(smoothed, "wilder_rsi_14") == pytest.approx([rsi], rel=1e-9)
 
 
 @pytest.mark.parametrize(("kind", "bars"), [("sma", 0), ("median", 5)])

@@ -32,10 +32,8 @@ def test_only_shared_days_count_however_wild_the_others_are():
         "FLAT": [*[0.1] * 10, *range(20)],
     }
     # After the ten shared days, every fund has days of its own.
-    tile = pd.DataFrame(
-        {"symbol": s, "category": "c", "block": 0, "returns": r, "days": [d + 100 * n * (d > 9) for d in range(len(r))]}
-        for n, (s, r) in enumerate(returns.items())
-    )
+    tile = pd.DataFrame(returns.items(), columns=["symbol", "returns"]).assign(category="", block=0)
+    tile["days"] = [[d + 100 * n * (d > 9) for d in range(len(r))] for n, r in tile.returns.items()]
     found = kernels.correlated_pairs(tile, (0, 0), min_days=10, threshold=0.95)
     alike = combinations(sorted(returns.keys() - {"OTHER", "FLAT"}), 2)
     expected = {(a, b): np.corrcoef(returns[a][:10], returns[b][:10])[0, 1] for a, b in alike}

@@ -36,7 +36,8 @@ def check_clusters(result, values):
     assert list(found.cluster_funds) == list(np.bincount(numbers)[numbers])
     means = np.stack([points[numbers == number].mean(axis=0) for number in range(count)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
-    assert list(found.distance) == pytest.approx(distances[np.arange(len(points)), numbers], abs=1e-9)
+    to_own_mean = distances[np.arange(len(points)), numbers]
+    assert list(found.distance) == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == numbers).mean() >= 0.95
 
 
@@ -46,7 +47,7 @@ def recall(result, values):
     assert list(found.position) == list(range(1, wanted + 1)) * len(points)
     assert found.equals(found.sort_values(["fund_symbol", "distance", "similar_symbol"]))
     assert not found.duplicated(["fund_symbol", "similar_symbol"]).any()
-    own, other = (found.fund_symbol.unique().searchsorted(found[c]) for c in ("fund_symbol", "similar_symbol"))
+    own, other = found.fund_symbol.unique().searchsorted([found.fund_symbol, found.similar_symbol])
     distances = np.stack([np.linalg.norm(points - point, axis=1) for point in points])
     np.fill_diagonal(distances, np.inf)
     assert list(found.distance) == pytest.approx(distances[own, other], abs=1e-9)

@@ -44,7 +44,7 @@ def test_coverage_is_within_five_percent(spark, folder):
 def crowd(spark):
     """Far more symbols than the sketches hold; A has 1% of the rows and B just under 0.5%."""
     return spark.range(0, 200_000, numPartitions=1).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'A' WHEN id % 201 = 1 THEN 'B' ELSE string(id) END AS fund_symbol",
+        "if(id % 100 = 0, 'A', if(id % 201 = 1, 'B', string(id))) AS fund_symbol",
         "DATE '2025-01-01' AS date",
         "timestamp_ntz '2025-01-01' + make_ym_interval(0, int(id % 3)) AS fetched_at",
     )
@@ -52,8 +52,8 @@ def crowd(spark):
 
 def test_repeating_and_reordering_rows_changes_no_estimate(crowd):
     repeated = crowd.union(crowd).repartition(7)
-    once, twice = (tuples(price_audit.fetch_coverage(r).drop("raw_rows")) for r in (crowd, repeated))
-    assert once == twice
+    once, twice = (price_audit.fetch_coverage(rows).drop("raw_rows") for rows in (crowd, repeated))
+    assert tuples(once) == tuples(twice)
 
 
 def test_frequent_symbols_are_found_among_very_many(crowd):
@@ -67,7 +67,8 @@ def test_frequent_symbols_of_the_tables(spark, folder):
     exact = dict(counted.fetchall())
     total = sum(exact.values())
     found = tuples(prices.most_fetched_symbols_approx(spark, folder))
-    assert {symbol for symbol, rows in exact.items() if rows >= total / 100} <= {r[0] for r in found}
+    frequent = {symbol for symbol, rows in exact.items() if rows >= total / 100}
+    assert frequent <= {row[0] for row in found}
     for symbol, estimate, rows in found:
         assert rows == total and exact[symbol] >= total / 200
         assert abs(estimate - exact[symbol]) <= total / 200

@@ -19,7 +19,7 @@ def largest_share(rows, task="spark_partition_id()"):
 @pytest.fixture
 def lopsided(spark):
     """600,000 rows, a third of them exact copies with the key 0."""
-    return spark.range(0, 600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key")
+    return spark.range(600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key")
 
 
 def test_only_a_heavy_key_is_found(spark, lopsided):
@@ -45,7 +45,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, configure, lopsided, how):
 
 def test_slices_split_a_group_and_give_what_a_window_gives(spark, configure):
     configure(NO_COALESCING)
-    rows = spark.range(3000).selectExpr("id", "greatest(id % 9, 6) AS part", "nullif(id % 4, 0) AS x")
+    rows = spark.range(3000).selectExpr(
+        "id", "greatest(id % 9, 6) AS part", "nullif(id % 4, 0) AS x"
+    )
     sliced = ordered.in_slices(rows, ["part", "id"])
     assert largest_share(sliced, ordered.SLICE) < 0.2
 
@@ -73,7 +75,7 @@ def test_slices_split_a_group_and_give_what_a_window_gives(spark, configure):
         "lookalike_fund_groups",
     ],
 )
-def test_queries_give_the_same_rows_on_their_split_plans(spark, configure, monkeypatch, awkward, name):
+def test_split_plans_give_the_same_rows(spark, configure, monkeypatch, awkward, name):
     # Half of all keys count as heavy, so that both plans run and their results are combined.
     def half_of_the_keys(rows, keys):
         return f"xxhash64({', '.join(keys)}) > 0"

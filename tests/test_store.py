@@ -67,6 +67,17 @@ def test_only_the_touched_partition_is_rewritten_or_read(store, readings):
     assert superseded in (before - after).pop()
 
 
+def test_new_rows_are_appended_and_unchanged_ones_not_written_at_all(store, readings):
+    table = store.table(SPEC)
+    table.upsert(readings(("A", WINTER, 1), ("B", WINTER, None)))
+    files = set(table.read().inputFiles())
+    unchanged = readings(("A", WINTER, 1), ("B", WINTER, None), ("ABSENT", WINTER, 9))
+    reopened(store, on_event=pytest.fail).table(SPEC).upsert(unchanged, delete_when="value = 9")
+    table.upsert(readings(("A", WINTER, 1), ("C", WINTER, 3)))
+    assert files < set(table.read().inputFiles())
+    assert column(table.read(), "value") == [1, None, 3]
+
+
 def test_an_upsert_of_nothing_writes_nothing(store, readings):
     store.table(SPEC).upsert(readings())
     assert not store.folder.exists()
@@ -158,7 +169,8 @@ def test_the_last_of_many_versions_is_found(spark, tmp_path):
     writer = Versions(Folder(spark, tmp_path))
     for number in range(1, 14):
         writer.publish(number, {"n": number})
-        assert Versions(Folder(spark, tmp_path)).latest() == (number, {"n": number})
+        reader = Versions(Folder(spark, tmp_path))
+        assert (reader.last_number(), reader.latest()) == (number, {"n": number})
 
 
 def test_a_store_may_lie_at_a_uri_with_spaces(spark, readings, tmp_path):
