@@ -33,6 +33,11 @@ EXPLANATION_SCHEMA = struct(
 )
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """One partition per core. Spark would merge so few bytes, blind to the scoring ahead."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *BAR_KEY)
+
+
 def with_shuffled_features(rows: DataFrame, seed: int) -> DataFrame:
     """Add ``shuffled``: the features of another row, each row's being handed out exactly once.
 
@@ -57,7 +62,7 @@ def permutation_importance(model: RatingModel | None, test: DataFrame, seed: int
     names = ", ".join(f"'{name}'" for name in ("intact", *FEATURES))
     values = [f"if(variant = '{name}', shuffled.{name}, {name}) AS {name}" for name in FEATURES]
     variants = (
-        with_shuffled_features(test, seed)
+        _spread(with_shuffled_features(test, seed))
         .selectExpr("*", f"explode(array({names})) AS variant")
         .selectExpr("variant", "label", *values)
     )
@@ -108,9 +113,8 @@ def explain_ratings(model: RatingModel | None, rows: DataFrame) -> DataFrame:
         return small_frame(rows.sparkSession, [], EXPLANATION_SCHEMA)
     weights = _reveal_weights()
     masks = sorted({mask for weight in weights for mask in weight})
-    blends = rows.selectExpr(
-        "*", f"explode(array({', '.join(map(str, masks))})) AS mask"
-    ).selectExpr(
+    copies = _spread(rows).selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask")
+    blends = copies.selectExpr(
         "fund_symbol",
         "mask",
         *(

@@ -105,14 +105,9 @@ def similar_funds(
     grows with their number, even where many are equal. Up to one block, the search is exact.
     """
     points, funds = _points(rows)
-    blocks = max(math.ceil(funds / max(block_funds, 2 * neighbours + 2)), 1)
-    curves = 1 if blocks == 1 else MIN_CURVES + math.ceil(math.log2(blocks))
-    on_curves = points.selectExpr(
-        "fund_symbol", "point", f"explode(sequence(1, {curves})) AS curve"
-    ).withColumn("curve_key", F.pandas_udf(curve_keys, "binary")("curve", "point"))
+    blocks = math.ceil(funds / max(block_funds, 2 * neighbours + 2))
     candidates = (
-        with_position(on_curves, ["curve"], ["curve_key", "fund_symbol"])
-        .selectExpr("fund_symbol", "point", "curve", f"position * {blocks} DIV group_rows AS block")
+        _in_blocks(points, blocks)
         .groupBy("curve", "block")
         .applyInPandas(
             lambda block: nearest_in_block(block, neighbours),
@@ -126,3 +121,16 @@ def similar_funds(
         .selectExpr("fund_symbol", position, "similar_symbol", "distance")
         .where(f"position <= {int(neighbours)}")
     )
+
+
+def _in_blocks(points: DataFrame, blocks: int) -> DataFrame:
+    """Each fund once per ``curve``, with the ``block`` of it that the fund falls in."""
+    if blocks <= 1:
+        return points.selectExpr("fund_symbol", "point", "1 AS curve", "0 AS block")
+    curves = MIN_CURVES + math.ceil(math.log2(blocks))
+    keyed = points.selectExpr(
+        "fund_symbol", "point", f"explode(sequence(1, {curves})) AS curve"
+    ).withColumn("curve_key", F.pandas_udf(curve_keys, "binary")("curve", "point"))
+    return with_position(keyed, ["curve"], ["curve_key", "fund_symbol"]).selectExpr(
+        "fund_symbol", "point", "curve", f"position * {blocks} DIV group_rows AS block"
+    )

@@ -1,6 +1,7 @@
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -67,6 +68,14 @@ def test_only_the_touched_partition_is_rewritten_or_read(store, readings):
     assert superseded in (before - after).pop()
 
 
+def test_files_are_sorted_by_key(store, readings):
+    rows = [(f"F{n}", WINTER + timedelta(days), n) for n in range(30) for days in (1, 0, 100)]
+    store.table(SPEC).upsert(readings(*reversed(rows)))
+    for path in Path(store.folder.path).rglob("*.parquet"):
+        keys = pq.ParquetFile(path).read(BAR_KEY)
+        assert keys == keys.sort_by([(name, "ascending") for name in BAR_KEY])
+
+
 def test_new_rows_are_appended_and_unchanged_ones_not_written_at_all(store, readings):
     table = store.table(SPEC)
     table.upsert(readings(("A", WINTER, 1), ("B", WINTER, None)))
