@@ -1,4 +1,4 @@
-"""Honest tests of the model: always fitted on the past and judged on later rows.
+"""Honest tests of the model: always fitted on the past and measured on later rows.
 
 The rows given here should come from ``training_rows(metrics, lookahead=False)``.
 """

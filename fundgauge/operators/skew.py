@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs
+from fundgauge.session import shuffle_width
 
 PROBE_FRACTION = 0.001
 MIN_HEAVY_ROWS = 50_000
@@ -31,12 +32,6 @@ def newest(
     return winners.selectExpr(*columns, *aggregates)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL test for the keys that have more rows than an average task; None if there are none.
 

@@ -17,7 +17,7 @@ from fundgauge.operators.bars import HAS_KEY
 from fundgauge.operators.skew import lookup
 from fundgauge.schemas import BAR_KEY, METRIC_TYPES, PRICE, TEXT_LIMITS
 
-VERDICT = ("origin", "reason", "record")
+FINDING = ("origin", "reason", "record")
 _JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 LISTING_RULES = {
@@ -47,14 +47,14 @@ def check(
     rules: Mapping[str, str] | None = None,
     types: Mapping[str, DataType] | None = None,
 ) -> DataFrame:
-    """Judge each row by ``rules``, which map a reason to the SQL test of a fault.
+    """Test each row against ``rules``, which map a reason to the SQL test of a fault.
 
     The doubles named in ``types`` take on those types; a finite one that does not fit makes its
     row out_of_range. The columns ``origin`` identify a row.
     """
     rules = {**(rules or {}), **(_range_rule(types) if types else {})}
-    judged = rows.selectExpr("*", f"{names_where(rules)} AS reason")
-    return _with_verdict(judged, origin, types or {})
+    marked = rows.selectExpr("*", f"{names_where(rules)} AS reason")
+    return _in_stored_form(marked, origin, types or {})
 
 
 def _range_rule(types: Mapping[str, DataType]) -> dict[str, str]:
@@ -62,13 +62,13 @@ def _range_rule(types: Mapping[str, DataType]) -> dict[str, str]:
     return {"out_of_range": " OR ".join(faults)}
 
 
-def _with_verdict(
-    judged: DataFrame, origin: Sequence[str], types: Mapping[str, DataType]
+def _in_stored_form(
+    marked: DataFrame, origin: Sequence[str], types: Mapping[str, DataType]
 ) -> DataFrame:
-    columns = [name for name in judged.columns if name != "reason"]
+    columns = [name for name in marked.columns if name != "reason"]
     identity = ", ".join(f"string({name})" for name in origin)
     record = f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"
-    return judged.selectExpr(
+    return marked.selectExpr(
         *(f"{stored_as(c, types[c])} AS {c}" if c in types else c for c in columns),
         f"CASE WHEN reason IS NOT NULL THEN concat_ws(' ', {identity}) END AS origin",
         "reason",
@@ -78,12 +78,12 @@ def _with_verdict(
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that passed a check."""
-    return checked.where("reason IS NULL").drop(*VERDICT)
+    return checked.where("reason IS NULL").drop(*FINDING)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """``origin, reason, record`` of the rows that failed a check."""
-    return checked.where("reason IS NOT NULL").selectExpr(*VERDICT)
+    return checked.where("reason IS NOT NULL").selectExpr(*FINDING)
 
 
 def check_listings(listings: DataFrame) -> DataFrame:
@@ -126,7 +126,8 @@ def check_metric_batches(updates: DataFrame, funds: DataFrame) -> DataFrame:
         .groupBy("batch_id")
         .agg(*exprs(f"{names_where({name: f'any({name})' for name in faults})} AS reason"))
     )
-    return _with_verdict(lookup(updates, faulty, ["batch_id"], "left"), ["update_id"], METRIC_TYPES)
+    marked = lookup(updates, faulty, ["batch_id"], "left")
+    return _in_stored_form(marked, ["update_id"], METRIC_TYPES)
 
 
 def constraint_violations(

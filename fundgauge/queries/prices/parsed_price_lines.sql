@@ -7,7 +7,7 @@ WITH fields AS (
     SELECT *, trim(f[1], ' ') AS s, trim(f[6], ' ') AS c, trim(f[7], ' ') AS v,
            TRY_CAST(regexp_extract(trim(f[2], ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS d
     FROM fields
-), judged AS (
+), marked AS (
     SELECT *, coalesce(len(f) = 7 AND s <> '' AND d >= DATE '0001-01-01'
                        AND regexp_full_match(c, '|NaN|-?[0-9]{1,18}(\.[0-9]+)?')
                        AND regexp_full_match(v, '|NaN|-?[0-9]{1,18}(\.[0-9]+)?'), false) AS good
@@ -18,4 +18,4 @@ SELECT file_name, line_no, line_text, skipped, good, NOT skipped AND NOT good AS
        CASE WHEN good THEN d END AS date,
        CASE WHEN good AND c <> 'NaN' THEN TRY_CAST(c AS DOUBLE) END AS close,
        CASE WHEN good THEN TRY_CAST(split_part(v, '.', 1) AS BIGINT) END AS volume
-FROM judged
+FROM marked

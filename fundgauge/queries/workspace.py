@@ -12,6 +12,7 @@ from fundgauge.store.files import Folder
 from fundgauge.store.store import Store, buckets_for
 from fundgauge.store.table import TableSpec
 
+# The run that the queries describe unless told otherwise, and the fund that they look up.
 AS_OF = date(2025, 6, 28)
 RUN_TIME = datetime(2025, 6, 28, 6)
 BENCHMARK_FUND = "ZQH000"
@@ -28,7 +29,7 @@ def scratch_store(
     return store
 
 
-def saved_model(spark: SparkSession, folder: str, purpose: str = "rating") -> SavedModel:
+def saved_model(spark: SparkSession, folder: str) -> SavedModel:
     """Where this application saves its model of the metrics in ``folder``.
 
     A query that uses the saved model finds here what an earlier query trained. The place changes
@@ -37,4 +38,4 @@ def saved_model(spark: SparkSession, folder: str, purpose: str = "rating") -> Sa
     metrics = Folder(spark, input_path(folder, "fund_metrics"))
     identity = f"{metrics.path} {metrics.size()} {metrics.modified()}"
     digest = hashlib.sha256(identity.encode()).hexdigest()
-    return SavedModel(spark, f"{shared_folder(spark)}/{purpose}-model-{digest}")
+    return SavedModel(spark, f"{shared_folder(spark)}/model-{digest}")

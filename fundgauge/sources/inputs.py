@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundgauge import schemas
+from fundgauge.session import shuffle_width
 
 INPUT_SCHEMAS = {
     "funds": schemas.FUNDS,
@@ -22,7 +23,7 @@ INPUT_SCHEMAS = {
     "pending_scores": schemas.PENDING_SCORES,
 }
 
-MICRO_BATCH_BYTES_PER_CORE = 256 << 20
+BATCH_BYTES_PER_TASK = 256 << 20
 
 
 def input_path(folder: str, name: str) -> str:
@@ -45,14 +46,13 @@ def stream_input(
 ) -> DataFrame:
     """Read an input table as a stream of its files, present and future.
 
-    A micro-batch takes ``files_per_batch`` files or, by default, a volume that suits the cluster.
+    A micro-batch takes ``files_per_batch`` files or, by default, as much as one shuffle handles.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * MICRO_BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", shuffle_width(spark) * BATCH_BYTES_PER_TASK)
     # A file that is moved in keeps its old modification time and must not be ignored for it.
     reader = reader.option("maxFileAge", "36500d")
     # The file source refuses a path to a single file but takes a pattern that matches one.

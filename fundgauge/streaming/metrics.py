@@ -13,6 +13,7 @@ from fundgauge.operators.bars import (
 )
 from fundgauge.operators.features import labelled_metrics
 from fundgauge.operators.indicators import with_indicators
+from fundgauge.operators.series import ALL_DATES
 from fundgauge.operators.skew import newest
 from fundgauge.operators.validation import accepted, check_metric_updates, check_metrics, rejected
 from fundgauge.plans.collection import UPDATE_ORDER
@@ -20,8 +21,8 @@ from fundgauge.schemas import BAR_KEY
 from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store, utc_now
-from fundgauge.store.table import Once
-from fundgauge.streaming.runner import StreamJob, rows_of
+from fundgauge.store.table import Once, Table
+from fundgauge.streaming.runner import StreamJob, first_changes
 
 
 def _created_now(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
     """Keep the stored indicators of catalogued funds right as new, late and corrected bars arrive.
 
     A fund is recomputed from its first changed bar on. A stored row that no longer has a weekly
-    return, or no longer fits its columns, is removed.
+    return, or no longer fits its columns, is removed. Bars count only if their fund is catalogued
+    when they arrive.
     """
 
     def apply(batch: DataFrame, once: Once) -> None:
@@ -92,9 +94,21 @@ def maintain_labels(store: Store, metrics: DataFrame) -> StreamJob:
     def apply(batch: DataFrame, once: Once) -> None:
         prices = store.table(tables.LABEL_PRICES)
         prices.upsert(newest(batch, BAR_KEY, ["created_at"]), newer_by=["created_at"], once=once)
-        funds = batch.select("fund_symbol").distinct()
-        with cached(labelled_metrics(rows_of(prices, funds))) as labels:
-            store.table(tables.LABELS).upsert(labels, delete_when="label IS NULL", once=once)
+        with cached(first_changes(batch)) as funds, cached(_revised_labels(prices, funds)) as rows:
+            store.table(tables.LABELS).upsert(rows, delete_when="label IS NULL", once=once)
 
     needed = metrics.selectExpr(*tables.LABEL_PRICES.schema.names)
     return StreamJob(store, "maintain_labels", needed, apply)
+
+
+def _revised_labels(prices: Table, funds: DataFrame) -> DataFrame:
+    """The label rows that reach a changed date. A fund's first price fills all rows before it."""
+    priced_before = f"any(close_price IS NOT NULL AND date < changed_from) {ALL_DATES}"
+    history = (
+        prices.read_near(funds)
+        .join(funds, "fund_symbol")
+        .selectExpr("*", f"{priced_before} AS priced_before")
+    )
+    return labelled_metrics(history, "changed_from", "priced_before").where(
+        "exit_date >= changed_from OR NOT priced_before"
+    )

@@ -23,7 +23,10 @@ from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store
 from fundgauge.store.table import Once
-from fundgauge.streaming.runner import StreamJob, rows_of
+from fundgauge.streaming.runner import StreamJob, first_changes, rows_of
+
+# An outcome depends on no date after its exit or, without an entry bar, after its rating.
+_REACHES_CHANGE = "(if(entry_date IS NULL, week_start, exit_date) < changed_from) IS NOT TRUE"
 
 _NEEDED_TO_SCORE = ("close_price", *INDICATORS, *(ratio(*each) for each in TREND_RATIOS.values()))
 _SCORING_RULES = {
@@ -65,10 +68,12 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
             partial(ratings.upsert, new_ratings, newer_by=RERUN_ORDER, once=once),
             partial(bars.upsert, new_bars, newer_by=DELIVERY_ORDER, once=once),
         )
-        funds = batch.select("fund_symbol").distinct()
-        with cached(rating_outcomes(rows_of(ratings, funds), rows_of(bars, funds))) as outcomes:
-            waiting = "realized_return IS NULL"
-            store.table(tables.OUTCOMES).upsert(outcomes, delete_when=waiting, once=once)
+        with cached(first_changes(batch, "coalesce(rating.week_start, delivery.date)")) as changes:
+            funds = changes.select("fund_symbol")
+            outcomes = rating_outcomes(rows_of(ratings, funds), rows_of(bars, funds))
+            with cached(outcomes.join(changes, "fund_symbol").where(_REACHES_CHANGE)) as revised:
+                waiting = "realized_return IS NULL"
+                store.table(tables.OUTCOMES).upsert(revised, delete_when=waiting, once=once)
 
     return StreamJob(store, "settle_outcomes", events, apply)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fundgauge.functions.sql import exprs
 from fundgauge.store.store import Store
 from fundgauge.store.table import Once, Table
 
@@ -52,3 +53,8 @@ class StreamJob:
 def rows_of(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that match one of the distinct ``keys``, read from their partitions only."""
     return table.read_near(keys).join(keys, keys.columns, "left_semi")
+
+
+def first_changes(batch: DataFrame, day: str = "date") -> DataFrame:
+    """Each fund of a micro-batch, with the earliest ``day`` that it touches as ``changed_from``."""
+    return batch.groupBy("fund_symbol").agg(*exprs(f"min({day}) AS changed_from"))

@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +56,20 @@ def test_an_upsert_can_ignore_older_rows_and_remove_keys(store, readings):
     assert tuples(table.read(), "fund_symbol", "value") == [("A", 5), ("B", 6)]
 
 
+def test_random_upserts_agree_with_a_dictionary(store, readings, monkeypatch):
+    monkeypatch.setattr("fundgauge.store.table.MAX_WRITES", 2)
+    table, random, expected = reopened(store, buckets=2).table(SPEC), Random(1), {}
+    keys = [(symbol, day) for symbol in "ABCDEFGH" for day in (WINTER, SPRING, SUMMER)]
+    for _ in range(8):
+        incoming = {key: random.randrange(20) for key in random.sample(keys, 6)}
+        rows = readings(*((*key, value) for key, value in incoming.items()))
+        table.upsert(rows, newer_by=["value"], delete_when="value % 4 = 0")
+        expected |= {key: value for key, value in incoming.items() if value >= expected.get(key, 0)}
+        expected = {key: value for key, value in expected.items() if value % 4}
+        stored = tuples(table.read(), *BAR_KEY, "value")
+        assert stored == sorted((*key, value) for key, value in expected.items())
+
+
 def test_only_the_touched_partition_is_rewritten_or_read(store, readings):
     table = reopened(store, buckets=4).table(SPEC)
     table.append(readings(*((f"F{n}", day, n) for n in range(40) for day in (WINTER, SPRING))))
