@@ -116,46 +116,66 @@ def feature_drift(metrics: DataFrame, baseline_end: date) -> DataFrame:
     functions are farthest apart at, or just below, one of the month's own values, so the baseline
     is never repeated for each month.
     """
-    period = f"if(date < {literal(baseline_end)}, {literal(date.min)}, trunc(date, 'month'))"
-    is_baseline = f"month_start = {literal(date.min)}"
+    month = f"CASE WHEN date >= {literal(baseline_end)} THEN trunc(date, 'month') END"
     counts = (
         engineered_features(metrics)
-        .selectExpr(f"{period} AS month_start", _one_row_each(FEATURES, "feature", "value"))
+        .selectExpr(f"{month} AS month_start", _one_row_each(FEATURES, "feature", "value"))
         .where("value IS NOT NULL")
         .groupBy("feature", "value", "month_start")
-        .agg(*exprs("count(*) AS copies"))
+        .agg(*exprs("count(*) AS copies", "count_if(month_start IS NULL) AS in_baseline"))
     )
     counts = in_slices(counts, ["feature", "value"])
-    sizes = counts.groupBy("feature", "month_start").agg(
-        *exprs("sum(copies) AS month_rows", "sum(value * copies) / sum(copies) AS month_mean")
-    )
-    baselines = sizes.where(is_baseline).selectExpr(
-        "feature", "month_rows AS baseline_rows", "month_mean AS baseline_mean"
+    cell = ["feature", SLICE, "month_start"]
+
+    # The baseline has no month and sorts first, so its copies of a value precede the months' own.
+    pooled = over(["feature", SLICE], ["value", "month_start"], SO_FAR)
+    steps = (
+        counts.selectExpr(
+            "*",
+            f"sum(in_baseline) {pooled} AS baseline_to",
+            f"last(if(month_start IS NULL, struct(value, copies), NULL), true) {pooled} AS near",
+        )
+        .where("month_start IS NOT NULL")
+        .selectExpr("*", f"sum(copies) {over(cell, ['value'], SO_FAR)} AS month_to")
     )
+
+    def gap(baseline: str, month: str) -> str:
+        shares = f"(baseline_before + {baseline}) / baseline_rows"
+        return f"abs({shares} - (month_before + {month}) / month_rows)"
+
+    at_value = gap("baseline_to", "month_to")
+    below = gap("baseline_to - if(near.value = value, near.copies, 0)", "month_to - copies")
     summary = ("baseline_rows", "month_rows", "baseline_mean", "month_mean")
-    months = sizes.where(f"NOT {is_baseline}").join(baselines, "feature")
-
-    # The baseline's made-up month sorts first, so its copies of a value precede the months' own.
-    order = ["value", "month_start"]
-    last_in_baseline = f"last(CASE WHEN {is_baseline} THEN struct(value, copies) END, true)"
-    steps = counts.selectExpr(
-        "*", f"{last_in_baseline} {over(['feature', SLICE], order, SO_FAR)} AS near"
-    ).selectExpr("* EXCEPT (near)", "if(near.value = value, near.copies, 0) AS baseline_at")
-    steps = with_running_totals(
-        steps, ["feature"], order, baseline_to=f"if({is_baseline}, copies, 0)"
-    )
-    steps = with_running_totals(
-        steps.where(f"NOT {is_baseline}"), ["feature", "month_start"], ["value"], month_to="copies"
-    )
-    at_value = "abs(baseline_to / baseline_rows - month_to / month_rows)"
-    below = "abs((baseline_to - baseline_at) / baseline_rows - (month_to - copies) / month_rows)"
     return (
-        steps.join(months, ["feature", "month_start"])
+        steps.join(_slice_totals(counts), cell)
         .groupBy("feature", "month_start", *summary)
         .agg(*exprs(f"max(greatest({at_value}, {below})) AS ks_distance"))
     )
 
 
+def _slice_totals(counts: DataFrame) -> DataFrame:
+    """Per feature, slice and month: the values in earlier slices, and overall sizes and means."""
+    feature, month = ["feature"], ["feature", "month_start"]
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sums = ("sum(copies) AS size", "sum(in_baseline) AS base", "sum(value * copies) AS total")
+    return (
+        counts.groupBy(*month, SLICE)
+        .agg(*exprs(*sums))
+        .selectExpr(
+            *month,
+            SLICE,
+            f"coalesce(sum(base) {over(feature, [SLICE], earlier)}, 0) AS baseline_before",
+            f"coalesce(sum(size) {over(month, [SLICE], earlier)}, 0) AS month_before",
+            f"sum(base) {over(feature)} AS baseline_rows",
+            f"sum(size) {over(month)} AS month_rows",
+            f"sum(if(base > 0, total, 0)) {over(feature)} AS baseline_sum",
+            f"sum(total) {over(month)} AS month_sum",
+        )
+        .where("baseline_rows > 0")
+        .selectExpr("*", *(f"{of}_sum / {of}_rows AS {of}_mean" for of in ("baseline", "month")))
+    )
+
+
 def feature_rank_correlation(metrics: DataFrame) -> DataFrame:
     """Per date and feature, Spearman's correlation across funds with the return that followed.
 

@@ -21,27 +21,37 @@ class Merge:
     newer_by: Sequence[str] = ()
     set_once: Sequence[str] = ()
 
-    def apply(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The stored rows after the merge."""
-        values = {name: f"if(wins, new.{name}, old.{name})" for name in stored.columns}
-        values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in self.set_once}
-        values |= {name: name for name in self.key}
+    def merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """All stored rows after the merge, in one pass."""
         return (
             self._paired(stored, incoming, "full")
             .where(f"NOT (wins AND new.{DELETES})")
-            .selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+            .selectExpr(*self._resulting(stored.columns))
         )
 
-    def effective(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The incoming rows that would change anything; ``matched`` if their key is stored."""
+    def changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Only the rows that the merge adds, alters or ``deletes``; ``matched`` if stored."""
         compared = [name for name in stored.columns if name not in self.set_once]
         differs = f"NOT {_fields('new', compared)} <=> {_fields('old', compared)}"
         return (
             self._paired(stored, incoming, "left")
             .where(f"wins AND if(new.{DELETES}, old IS NOT NULL, {differs})")
-            .selectExpr("new.*", "old IS NOT NULL AS matched")
+            .selectExpr(
+                *self._resulting(stored.columns), f"new.{DELETES}", "old IS NOT NULL AS matched"
+            )
         )
 
+    def patched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows with :meth:`changes` made. Few changes need no shuffle of the rows."""
+        kept = stored.join(changes, list(self.key), "left_anti")
+        return kept.unionByName(changes.where(f"NOT {DELETES}").selectExpr(*stored.columns))
+
+    def _resulting(self, columns: Sequence[str]) -> list[str]:
+        values = {name: f"if(wins, new.{name}, old.{name})" for name in columns}
+        values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in self.set_once}
+        values |= {name: name for name in self.key}
+        return [f"{value} AS {name}" for name, value in values.items()]
+
     def _paired(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
         wins = "new IS NOT NULL"
         if self.newer_by:

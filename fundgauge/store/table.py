@@ -178,15 +178,15 @@ class Table:
         rows = rows.selectExpr(*self._columns_from(rows), f"({delete_when}) IS TRUE AS {DELETES}")
         if current.attached:
             everything = self._scan(current, current.writes_by_partition)
-            self._write(current.emptied(), merge.apply(everything, rows), once)
+            self._write(current.emptied(), merge.merged(everything, rows), once)
         elif not near:
             self._write(current, rows.where(f"NOT {DELETES}"), once)
         else:
-            with cached(merge.effective(self._scan(current, near), rows)) as changes:
+            with cached(merge.changes(self._scan(current, near), rows)) as changes:
                 touched = self._partitions_near(current, changes.where("matched")) or ()
                 if touched or not changes.isEmpty():
-                    merged = merge.apply(self._scan(current, touched), changes)
-                    self._write(current.without(touched), merged, once)
+                    patched = merge.patched(self._scan(current, touched), changes)
+                    self._write(current.without(touched), patched, once)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, from older or stopped writes."""

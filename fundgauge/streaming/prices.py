@@ -14,12 +14,14 @@ from fundgauge.sources.feed import EMPTY, FAILED
 from fundgauge.sources.price_files import BAD, GOOD, SKIPPED, parse_price_lines, rejected_lines
 from fundgauge.store import tables
 from fundgauge.store.store import Store
-from fundgauge.store.table import Once
+from fundgauge.store.table import Once, Table
 from fundgauge.streaming.runner import StreamJob, rows_of
 
 HEALTH_WINDOW = "24 hours"
 HEALTH_STEP = "6 hours"
 
+_WEEK = f"{monday_of('date')} AS week_monday"
+
 # Each ledger column: how parts of a file combine, and what a single line contributes.
 _LEDGER = {
     "skipped_lines": ("sum", f"bigint({SKIPPED})"),
@@ -51,17 +53,19 @@ def roll_up_weeks(store: Store, deliveries: DataFrame) -> StreamJob:
     def apply(batch: DataFrame, once: Once) -> None:
         daily = store.table(tables.BARS_FOR_WEEKS)
         daily.upsert(winning_deliveries(batch), newer_by=DELIVERY_ORDER, once=once)
-        week = f"{monday_of('date')} AS week_monday"
-        weeks = batch.where(HAS_KEY).selectExpr("fund_symbol", week).distinct()
-        # A week can straddle two partitions.
-        ends = weeks.selectExpr("*", "explode(array(week_monday, week_monday + 6)) AS date")
-        days = daily.read_near(ends).selectExpr("*", week).join(weeks, weeks.columns, "left_semi")
-        with cached(weekly_bars(days.drop("week_monday"))) as rebuilt:
+        touched = batch.where(HAS_KEY).selectExpr("fund_symbol", _WEEK).distinct()
+        with cached(touched) as weeks, cached(weekly_bars(_days_of(daily, weeks))) as rebuilt:
             store.table(tables.WEEKLY_BARS).upsert(rebuilt, once=once)
 
     return StreamJob(store, "roll_up_weeks", deliveries, apply)
 
 
+def _days_of(daily: Table, weeks: DataFrame) -> DataFrame:
+    # A week can straddle two partitions.
+    ends = weeks.selectExpr("*", "explode(array(week_monday, week_monday + 6)) AS date")
+    return daily.read_near(ends).selectExpr("*", _WEEK).join(weeks, weeks.columns, "left_semi")
+
+
 def ingest_price_files(store: Store, lines: DataFrame) -> StreamJob:
     """Store good lines as bars, quarantine bad ones, and keep a ledger of each file's lines."""
 
