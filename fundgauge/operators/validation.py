@@ -25,7 +25,7 @@ LISTING_RULES = {
     "too_long": " OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()),
 }
 
-# These two read the column that with_fund_name adds.
+# These rules read the column that with_fund_name adds.
 UNKNOWN_FUND = "fund_symbol IS NOT NULL AND fund_name IS NULL"
 METRIC_KEY_RULES = {
     "missing_value": f"NOT ({HAS_KEY})",

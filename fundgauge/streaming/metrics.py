@@ -33,8 +33,8 @@ def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
     """Keep the stored indicators of catalogued funds right as new, late and corrected bars arrive.
 
     A fund is recomputed from its first changed bar on. A stored row that no longer has a weekly
-    return, or no longer fits its columns, is removed. Bars count only if their fund is catalogued
-    when they arrive.
+    return, or no longer fits its columns, is removed. The stream must therefore carry each fund's
+    whole price history, and bars count only if their fund is catalogued when they arrive.
     """
 
     def apply(batch: DataFrame, once: Once) -> None:

@@ -47,8 +47,13 @@ def test_shuffles_and_no_python_or_nested_loops(spark, tiny, query, shuffles):
     assert not [node for node in found if re.search("Python|Pandas|Cartesian|NestedLoop", node)]
 
 
-def test_deliveries_are_reduced_before_their_first_shuffle(spark, tiny):
-    found = nodes(indicators.technical_indicators(spark, tiny))
+@pytest.mark.parametrize(
+    "query",
+    [indicators.technical_indicators, indicators.latest_indicators, prices.price_history_scan],
+)
+def test_deliveries_are_reduced_before_their_first_shuffle(spark, configure, tiny, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = nodes(query(spark, tiny))
     assert "SortAggregate" in found[: found.index("Exchange")]
 
 
