@@ -63,13 +63,16 @@ class Lexicon(NamedTuple):
 
 @cache
 def folding_table() -> np.ndarray:
-    """What each code point folds to: its plain lower-case letter, a blank, or nothing."""
+    """What each code point folds to: its plain lower-case letter, a blank, or nothing.
+
+    Accented letters stay as they are, since they tell words apart in most languages.
+    """
     plain = {other: letter for letter, others in LOOKALIKES.items() for other in others}
 
     def folded(character: str) -> int:
         if unicodedata.category(character) in ("Mn", "Me", "Cf"):
             return _INVISIBLE
-        base = unicodedata.normalize("NFKD", character)[0]
+        base = unicodedata.normalize("NFKC", character)[0]
         base = CAPITAL_LOOKALIKES.get(base, base.lower()[0])
         if base in plain or (base.isascii() and base.isalnum()) or base in INNER_SIGNS:
             return ord(plain.get(base, base))
@@ -80,17 +83,14 @@ def folding_table() -> np.ndarray:
 
 def fold(texts: Sequence[str], table: np.ndarray) -> list[str]:
     """Each text as its folded words, with one blank before, between and after them."""
-    raw, bounds = code_points(texts)
+    raw, bounds = code_points([unicodedata.normalize("NFC", text) for text in texts])
     codes = np.where(raw < len(table), table.take(raw, mode="clip"), raw)
     codes, bounds = without(codes, bounds, codes == _INVISIBLE)
-    signs = {letter: [] for letter in INNER_SIGNS.values()}
-    for sign, letter in INNER_SIGNS.items():
-        signs[letter].append(places := np.flatnonzero(codes == ord(sign)))
-        codes[places] = 32
-    blank = codes == 32
-    for letter, found in signs.items():
-        places = np.concatenate(found)
-        codes[places[~blank[places - 1] & ~blank[places + 1]]] = ord(letter)
+    signs = {sign: np.flatnonzero(codes == ord(sign)) for sign in INNER_SIGNS}
+    codes[np.concatenate(list(signs.values()))] = 32
+    letter = codes != 32
+    for sign, places in signs.items():
+        codes[places[letter[places - 1] & letter[places + 1]]] = ord(INNER_SIGNS[sign])
     codes, bounds = squeeze(codes, bounds)
     joined = codes.tobytes().decode("utf-32-le")
     return [joined[first:end] for first, end in zip(bounds, bounds[1:])]

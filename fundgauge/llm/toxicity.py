@@ -21,6 +21,7 @@ from fundgauge.llm.lexicon import (
     pattern,
     weigher,
 )
+from fundgauge.llm.text import sorted_set
 
 # Common English insults, words that insult only at times, and harmless phrases with them.
 INSULTS = (
@@ -46,11 +47,11 @@ HARMLESS_PHRASES = (
 )
 ENGLISH = Lexicon(dict.fromkeys(INSULTS, 1.0) | dict.fromkeys(MILD_INSULTS, 0.5), HARMLESS_PHRASES)
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
-# A term may be learned if it is so many times likelier in a toxic document, and then has full
-# weight from the second ratio on.
-MIN_RATIO, FULL_RATIO = 20, 200
+# A term may be learned if it is so many times denser in toxic documents than in clean ones, and
+# has full weight from the second ratio on. The clean ones get a little density for granted.
+MIN_RATIO, FULL_RATIO, PRIOR_DENSITY = 12, 100, 0.05
 # A toxic document counts as unexplained by exp(-evidence / EXPLAINING_EVIDENCE), and a term must
 # explain at least MIN_GAIN documents.
 EXPLAINING_EVIDENCE, MIN_GAIN = 0.25, 0.3
@@ -76,14 +77,18 @@ def fit_lexicon(
     if len(totals) < 2:
         return base
 
-    ratio = f"(toxic / {totals[True]}) / ((clean + 0.5D) / {totals[False]})"
-    weight = f"least(1, log({FULL_RATIO}, greatest({ratio}, 1)))"
-    terms = staged(_term_counts(examples).selectExpr("*", f"{ratio} AS ratio", f"{weight} AS weight"))
+    terms = staged(
+        _term_densities(examples).selectExpr(
+            "*",
+            f"toxic / (clean + {PRIOR_DENSITY}) * {totals[False]} / {totals[True]} AS ratio",
+            f"least(1, log({FULL_RATIO}, greatest(ratio, 1))) AS weight",
+        )
+    )
 
     weights = dict(zip(fold_terms(list(base.weights), table.value), base.weights.values()))
     for row in terms.where(F.col("term").isin(list(weights))).collect():
-        weights[row.term] = row.weight if row.clean > 1 else max(row.weight, weights[row.term])
-    candidates = terms.where(f"toxic > 1 AND ratio >= {MIN_RATIO}").orderBy(F.desc("toxic"), "term")
+        weights[row.term] = row.weight if row.clean else max(row.weight, weights[row.term])
+    candidates = terms.where(f"ratio >= {MIN_RATIO}").orderBy(F.desc("toxic"), "term")
     candidates = dict(candidates.select("term", "weight").take(max_terms))
     weights = {term: weight for term, weight in weights.items() if weight > 0}
     lexicon = base._replace(weights=_explaining_terms(examples.where("toxic"), weights, candidates))
@@ -101,10 +106,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """The rows that score under 0.5, with all their columns."""
-    others = F.struct(F.isnull("text").alias("text"), *map(docs.colRegex, [r"`(?!text$).*`"]))
-    rows = _with_scores(docs.select(others.alias("row"), F.expr(TEXT)), lexicon, keep_text=True)
+    # The text travels beside the packed row, whose own field only notes whether it was null.
+    packed = F.struct("*").withField("text", F.isnull("text")).alias("row")
+    rows = _with_scores(docs.select(packed, F.expr(TEXT)), lexicon, keep_text=True)
     row = F.col("row").withField("text", F.expr("if(row.text, NULL, text)"))
-    return rows.where("score < 0.5").select(*(row[name].alias(name) for name in docs.columns))
+    return rows.where("score < 0.5").select(row.alias("row")).select("row.*")
 
 
 def _with_scores(rows: DataFrame, lexicon: Lexicon, keep_text: bool = False) -> DataFrame:
@@ -143,31 +149,41 @@ def _folded_examples(
     return staged(examples.groupBy("text").agg(*exprs("any(toxic) AS toxic")))
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many toxic and clean examples each word and stem occurs, if in more than one."""
+def _term_densities(examples: DataFrame) -> DataFrame:
+    """For words and stems of three or more examples: their distinct matches, scaled by length."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        overall, in_toxic = Counter(), Counter()
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = {word for word in set(text.split()) if len(word) <= LONGEST_TERM}
-            terms = words | {f"{w[:n]}*" for n in STEM_LENGTHS for w in words if len(w) >= n}
-            overall.update(terms)
-            if toxic:
-                in_toxic.update(terms)
+        texts = batch["text"].to_pylist()
+        vocabularies = pa.array([list(set(text.split())) for text in texts], pa.list_(pa.string()))
+        words = vocabularies.flatten().dictionary_encode()
+        terms = pa.array(map(_terms_of, words.dictionary.to_pylist()), pa.list_(pa.string()))
+        names = terms.flatten().dictionary_encode()
+        uses = pa.ListArray.from_arrays(terms.offsets, names.indices).take(words.indices)
+        example = vocabularies.value_parent_indices().take(uses.value_parent_indices()).to_numpy()
+        term = uses.flatten().to_numpy().astype(np.int64)
+        density = 1 / np.array([length_scale(text) for text in texts])
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         return {
-            "term": list(overall),
-            "overall": list(overall.values()),
-            "toxic": [in_toxic.get(term, 0) for term in overall],
+            "term": names.dictionary,
+            "examples": np.bincount(sorted_set(term * len(texts) + example) // len(texts)),
+            "toxic": np.bincount(term, (density * toxic)[example]),
+            "clean": np.bincount(term, (density * ~toxic)[example]),
         }
 
+    schema = "term string, examples long, toxic double, clean double"
     return (
-        map_texts(examples, lambda: count, "term string, overall long, toxic long", 1 << 23)
+        map_texts(examples, lambda: count, schema, slice_bytes=1 << 22)
         .groupBy("term")
-        .agg(*exprs("sum(toxic) AS toxic", "sum(overall - toxic) AS clean"))
-        .where("toxic + clean > 1")
+        .agg(*exprs("sum(examples) AS examples", "sum(toxic) AS toxic", "sum(clean) AS clean"))
+        .where("examples >= 3")
     )
 
 
+def _terms_of(word: str) -> list[str]:
+    stems = [f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)]
+    return [word, *stems] if len(word) <= LONGEST_TERM else stems
+
+
 def _explaining_terms(
     toxic: DataFrame, given: Mapping[str, float], candidates: Mapping[str, float]
 ) -> dict[str, float]:
@@ -186,8 +202,9 @@ def _explaining_terms(
             columns = {"terms": [], "evidence": []}
             for text in batch["text"].to_pylist():
                 counts, scale = Counter(term for *_, term in matches(text)), length_scale(text)
+                evidence = [weights[terms[term]] * n / scale for term, n in counts.items()]
                 columns["terms"].append(list(counts))
-                columns["evidence"].append([weights[terms[t]] * n / scale for t, n in counts.items()])
+                columns["evidence"].append(evidence)
             return columns | {"order": batch["order"]}
 
         return weigh
