@@ -5,11 +5,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundgauge.llm.embedding_dedup import link_embeddings
 from fundgauge.llm.exact_dedup import exact_duplicates
 from fundgauge.llm.frames import HELD_OUT
+from fundgauge.llm.html_extraction import extract_main_text
+from fundgauge.llm.language import fit_languages, identify_languages
 from fundgauge.llm.mixing import replicate, source_rates
 from fundgauge.llm.near_dedup import near_duplicates
 from fundgauge.llm.packing import pack
+from fundgauge.llm.substring_dedup import remove_repeats
 from fundgauge.llm.tokens import token_pieces
 from fundgauge.llm.toxicity import fit_lexicon, score_toxicity
 
@@ -37,6 +41,18 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's article, without the menus, adverts, comments and markup around it."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    texts = pages.selectExpr("page_id", "url", "array_join(blocks, ' ') AS text")
+    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the long paragraphs and passages that an earlier one has too."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A shuffled mix in which each source's share follows the square root of its characters."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
@@ -59,3 +75,15 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest id among its near copies, direct or through others."""
     return near_duplicates(read_table(spark, sf_dir, "documents")).drop("row_key")
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector with its number of near copies and the smallest id among them."""
+    return link_embeddings(read_table(spark, sf_dir, "embeddings")).vectors
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model fitted to the documents that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    predictions = identify_languages(docs, fit_languages(docs.where(f"NOT ({HELD_OUT})")))
+    return predictions.selectExpr("doc_id", _HELD_OUT, "lang_pred", "score")
