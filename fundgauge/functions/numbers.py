@@ -7,6 +7,8 @@ from pyspark.sql.types import DataType, DecimalType, LongType
 
 GUARD_DECIMALS = 9
 NOISE = 1e-12
+# A double holds this many decimal digits exactly.
+_EXACT_DIGITS = 15
 
 
 def is_finite(value: str) -> str:
@@ -69,7 +71,15 @@ def rounded(value: str, kind: DecimalType) -> str:
     # Spark casts a double to a decimal by way of its text. An interval is a whole number of
     # millionths, which it rounds in integer arithmetic, over ten times as fast.
     seconds = f"INTERVAL '0.000001' SECOND * ({billionths} DIV 1000)"
-    return f"CASE WHEN {fits(value, kind)} THEN cast({seconds} AS {kind.simpleString()}) END"
+    name, whole_digits = kind.simpleString(), _EXACT_DIGITS - GUARD_DECIMALS
+    if kind.precision - kind.scale <= whole_digits:
+        return f"CASE WHEN {fits(value, kind)} THEN cast({seconds} AS {name}) END"
+    # Larger values have no exact billionths, so they do go by way of their text.
+    guarded = f"cast({value} AS decimal(18, {GUARD_DECIMALS}))"
+    return (
+        f"CASE WHEN abs({value}) < 1e{whole_digits} THEN cast({seconds} AS {name})"
+        f" WHEN {fits(value, kind)} THEN cast({guarded} AS {name}) END"
+    )
 
 
 def stored_as(value: str, kind: DataType) -> str:

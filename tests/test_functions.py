@@ -58,6 +58,12 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, values):
     assert evaluate(spark, numbers.rounded("x", MEASURE), values) == expected
 
 
+def test_half_cents_round_up_at_every_size_of_price(spark):
+    values = [sign * float(f"{int(1.01**n)}.{n % 100:02}5") for n in range(1850) for sign in (1, -1)]
+    expected = [round_twice(value, PRICE) for value in values]
+    assert evaluate(spark, numbers.rounded("x", PRICE), values) == expected
+
+
 def test_a_boundary_return_belongs_to_the_class_farther_from_hold(spark):
     returns = [-0.03, -0.0299, -0.01, -0.0099, 0.0099, 0.01, 0.0299, 0.03, None]
     assert evaluate(spark, ratings.return_class("x"), returns) == [0, 1, 1, 2, 2, 3, 3, 4, None]
