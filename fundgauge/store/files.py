@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DRAFTS = "_drafts"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed, so the write can be repeated."""
@@ -66,7 +68,8 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Lend a hidden path to write to, then rename it to ``name``, which must still be free."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
+        draft = f"{DRAFTS}/{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(DRAFTS))
         yield self.path_of(draft)
         target = self._locate(name)
         self._system.mkdirs(target.getParent())
@@ -92,6 +95,10 @@ class Versions:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        if not number and self._folder.names_in("versions"):
+            if not self._folder.exists(self._name(1)):
+                raise FileNotFoundError(f"{self._folder.path_of(self._name(1))} has been lost")
+            return self.last_number()
         return number
 
     def latest(self) -> dict | None:
