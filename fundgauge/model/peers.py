@@ -102,10 +102,10 @@ def similar_funds(
 
     Funds are sorted along several randomly turned Z-order curves, which keep close points close.
     Each curve is cut into even blocks and searched only inside them, so the work per fund hardly
-    grows with their number, even where many are equal. Up to one block, the search is exact.
+    grows with their number, even where many are equal.
     """
     points, funds = _points(rows)
-    blocks = math.ceil(funds / max(block_funds, 2 * neighbours + 2))
+    blocks = max(1, math.ceil(funds / max(block_funds, 2 * neighbours + 2)))
     candidates = (
         _in_blocks(points, blocks)
         .groupBy("curve", "block")
@@ -125,8 +125,6 @@ def similar_funds(
 
 def _in_blocks(points: DataFrame, blocks: int) -> DataFrame:
     """Each fund once per ``curve``, with the ``block`` of it that the fund falls in."""
-    if blocks <= 1:
-        return points.selectExpr("fund_symbol", "point", "1 AS curve", "0 AS block")
     curves = MIN_CURVES + math.ceil(math.log2(blocks))
     keyed = points.selectExpr(
         "fund_symbol", "point", f"explode(sequence(1, {curves})) AS curve"

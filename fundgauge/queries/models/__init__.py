@@ -18,7 +18,7 @@ from fundgauge.model.forest import (
 )
 from fundgauge.operators.bars import catalogued
 from fundgauge.operators.features import latest_complete_rows, training_rows
-from fundgauge.operators.metrics import TRAINING_WINDOW_ROWS, newest_metrics
+from fundgauge.operators.metrics import TRAINING_WINDOW_ROWS
 from fundgauge.plans import rating, training
 from fundgauge.queries.workspace import AS_OF, BENCHMARK_FUND, RUN_TIME, saved_model, scratch_store
 from fundgauge.schemas import BAR_KEY
@@ -58,10 +58,10 @@ def quick_retrain(
     rows: int = TRAINING_WINDOW_ROWS,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Fit and save a model on only the newest metric rows of all funds, and rank its features."""
-    recent = newest_metrics(_metrics(spark, folder), rows=rows)
+    """Fit and save a model on the newest ``rows`` labelled rows, and rank its features."""
     saved = training.model_of(scratch_store(spark, folder))
-    return feature_importance(spark, training.train_model(saved, recent, settings))
+    model = training.train_model(saved, _metrics(spark, folder), settings, newest_rows=rows)
+    return feature_importance(spark, model)
 
 
 def model_load_or_train(
@@ -159,6 +159,9 @@ def fund_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return peers.fund_clusters(latest_complete_rows(_metrics(spark, folder)))
 
 
-def similar_funds_approx(spark: SparkSession, folder: str) -> DataFrame:
+def similar_funds_approx(
+    spark: SparkSession, folder: str, block_funds: int = peers.BLOCK_FUNDS
+) -> DataFrame:
     """For every scorable fund, the five funds whose current indicators are most alike."""
-    return peers.similar_funds(latest_complete_rows(_metrics(spark, folder)))
+    rows = latest_complete_rows(_metrics(spark, folder))
+    return peers.similar_funds(rows, block_funds=block_funds)

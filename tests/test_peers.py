@@ -75,6 +75,11 @@ def test_neighbours_within_one_block_are_exact(spark, small):
     assert recall(models.similar_funds_approx(spark, small), sample_values(small)) == 1
 
 
+def test_the_query_finds_the_true_neighbours_over_several_blocks(spark, small):
+    found = models.similar_funds_approx(spark, small, block_funds=24)
+    assert len(sample_values(small)) > 3 * 24 and recall(found, sample_values(small)) >= 0.9
+
+
 def test_neighbours_across_many_blocks_are_mostly_the_true_ones(spark):
     values = cloud(3000)
     values[:, 3] = 0.1
