@@ -14,6 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A variance below this share of the sum of squares has lost too many digits to be trusted.
 _WELL_CONDITIONED = 1e-4
+_PAIRS_AT_ONCE = 4096
+
+# The numbers of missing days for which angles are bounded. A last step stands for any number.
+GAP_STEPS = (0, 2, 4, 8, 12, 16, 24, 32)
 
 # Coordinates are cut to 20 bits before the point and 20 after. A z-score of n values is below
 # the square root of n, so the cube holds any realistic number of funds.
@@ -48,8 +52,10 @@ def correlated_pairs(
     eligible = (shared >= min_days) & (squares_x != 0) & (squares_y != 0)
     if blocks[0] == blocks[1]:
         eligible = np.triu(eligible, 1)
-    for i, j in np.argwhere(eligible & ~precise):
-        pearson[i, j] = _pearson(returns[[left[i], right[j]]])
+    doubtful = np.argwhere(eligible & ~precise)
+    for first in range(0, len(doubtful), _PAIRS_AT_ONCE):
+        i, j = doubtful[first : first + _PAIRS_AT_ONCE].T
+        pearson[i, j] = _pearson(np.stack([returns[left[i]], returns[right[j]]]))
     i, j = np.nonzero(eligible & (pearson >= threshold))
     one, other = symbols[left[i]], symbols[right[j]]
     return pd.DataFrame(
@@ -63,12 +69,41 @@ def correlated_pairs(
     )
 
 
-def _pearson(pair: np.ndarray) -> float:
-    """The correlation of two rows over the columns that both have; NaN if one is constant there."""
-    pair = pair[:, ~np.isnan(pair).any(axis=0)]
-    if (pair.min(axis=1) == pair.max(axis=1)).any():
-        return np.nan
-    return np.corrcoef(pair / np.abs(pair).max(axis=1, keepdims=True))[0, 1]
+def _pearson(pairs: np.ndarray) -> np.ndarray:
+    """Each pair's correlation over the days that both rows have; NaN if one is constant there."""
+    pairs = np.where(np.isnan(pairs).any(axis=0), np.nan, pairs)
+    with np.errstate(all="ignore"):
+        pairs /= np.fmax.reduce(np.abs(pairs), axis=2, keepdims=True)
+        days = (~np.isnan(pairs)).sum(axis=2, keepdims=True)
+        x, y = np.nan_to_num(pairs - np.nansum(pairs, axis=2, keepdims=True) / days)
+        return (x * y).sum(axis=1) / np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+
+
+def angle_bounds(returns: pd.Series, market: pd.Series) -> pd.DataFrame:
+    """How small and how large each fund's angle to the market can get when days are left out.
+
+    The angle is the arc cosine of the absolute correlation. Its squared sine is the share of the
+    fund's scatter that a line through the market's returns leaves unexplained. Leaving out m days
+    lowers either sum of squares by at most its m largest terms, over one minus their leverage.
+    There is an entry for each of ``GAP_STEPS``, and a last one that says nothing.
+    """
+    steps, bounds = np.array(GAP_STEPS), []
+
+    def largest(terms: np.ndarray) -> np.ndarray:
+        return np.r_[0, np.cumsum(-np.sort(-terms))].take(steps, mode="clip")
+
+    for own, other in zip(returns, market, strict=True):
+        with np.errstate(all="ignore"):
+            x, y = (z - z.mean() for z in (own / abs(own).max(), other / abs(other).max()))
+            trusted = np.minimum(x @ x, y @ y) > _WELL_CONDITIONED
+            residual = (x - y * (x @ y) / (y @ y)) ** 2
+            share, leverage = steps / len(x), largest(1 / len(x) + y**2 / (y @ y))
+            least_residual = residual.sum() - largest(residual) / np.maximum(1 - leverage, 0)
+            least_scatter = x @ x - largest(x**2) / np.maximum(1 - share, 0)
+            low = np.where(trusted & (least_residual > 0), least_residual / (x @ x), 0)
+            high = np.where(trusted & (least_scatter > 1e-9), residual.sum() / least_scatter, 1)
+        bounds.append([np.arcsin(np.sqrt(np.r_[v, end].clip(0, 1))) for v, end in ((low, 0), (high, 1))])
+    return pd.DataFrame(bounds, columns=["low", "high"])
 
 
 def local_groups(pairs: pd.DataFrame) -> pd.DataFrame:

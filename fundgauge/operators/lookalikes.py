@@ -3,23 +3,35 @@
 No pair may be missed, and each pair is compared on its own shared dates, which rules out hashing
 funds into candidate buckets. A category is cut into blocks of bounded size instead, and each tile
 of two blocks is one matrix product in one task. Only pairs that qualify ever become rows.
+
+Two funds that correlate have nearly the same angle to their category's market series. Blocks hold
+funds of similar angles, and a tile is skipped if its blocks' angles lie too far apart, whichever
+dates a pair may fail to share.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import in_period
 from fundgauge.functions.sql import exprs
 from fundgauge.operators.components import connected_components
 from fundgauge.operators.indicators import with_daily_changes
-from fundgauge.operators.kernels import correlated_pairs, local_groups
+from fundgauge.operators.kernels import GAP_STEPS, angle_bounds, correlated_pairs, local_groups
+from fundgauge.operators.ordered import with_position
 from fundgauge.operators.skew import lookup
 from fundgauge.session import materialize
 
+# Returns are clipped to this size in the market series, so that a wild price cannot dominate it.
+MARKET_CLIP = 0.05
+# Radians allowed for rounding in the bounds.
+ANGLE_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -75,25 +87,61 @@ def _pair_finder(likeness: Likeness) -> Callable[[tuple, pd.DataFrame], pd.DataF
 
 
 def _tiles(bars: DataFrame, funds: DataFrame, likeness: Likeness) -> GroupedData:
-    """Each fund's returns in the period, sent to every tile that its block takes part in."""
-    series = (
+    """Each fund's returns in the period, sent to every open tile that its block takes part in."""
+    series = series_in_blocks(bars, funds, likeness)
+    return (
+        series.drop("angles", "gap_step")
+        .join(open_tiles(series, likeness), ["category", "block"])
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .groupBy("category", "low", "high")
+    )
+
+
+def series_in_blocks(bars: DataFrame, funds: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each fund's returns, the bounds of its ``angles``, its ``gap_step`` and its ``block``."""
+    series = materialize(
         with_daily_changes(bars)
         .where(f"daily_return IS NOT NULL AND {in_period('date', likeness.as_of, likeness.period)}")
         .groupBy(*exprs("fund_symbol AS symbol"))
         .agg(*exprs("collect_list(struct(unix_date(date) AS day, daily_return)) AS entries"))
         .where(f"size(entries) >= {likeness.min_shared_days}")
         .selectExpr("symbol", "entries.day AS days", "entries.daily_return AS returns")
+        .join(funds.where("category IS NOT NULL").select("symbol", "category"), "symbol")
     )
-    members = funds.where("category IS NOT NULL").select("symbol", "category")
-    blocks = members.groupBy("category").agg(
-        *exprs(f"int(ceil(count(*) / {likeness.block_funds})) AS blocks")
+    markets = materialize(
+        series.selectExpr("category", "inline(arrays_zip(days, returns)) AS (day, value)")
+        .groupBy("category", "day")
+        .agg(*exprs(f"avg(greatest(-{MARKET_CLIP}, least({MARKET_CLIP}, value))) AS value"))
+        .groupBy("category")
+        .agg(*exprs("map_from_entries(collect_list(struct(day, value))) AS market"))
     )
-    placed = lookup(members, blocks, ["category"]).selectExpr(
-        "*", "int(pmod(xxhash64(symbol), blocks)) AS block"
+    bounds = F.pandas_udf(angle_bounds, "low array<double>, high array<double>")
+    steps = f"array({', '.join(map(str, GAP_STEPS))})"
+    measured = materialize(
+        lookup(series, markets, ["category"]).select(
+            *series.columns,
+            bounds("returns", F.expr("transform(days, day -> market[day])")).alias("angles"),
+            F.expr(f"size(filter({steps}, step -> step < size(market) - size(days))) AS gap_step"),
+        )
+    )
+    ordered = measured.selectExpr("*", f"gap_step = {len(GAP_STEPS)} AS sparse", "angles.low[0] angle")
+    return with_position(ordered, ["category"], ["sparse", "angle", "symbol"]).selectExpr(
+        *measured.columns, f"int(position DIV {likeness.block_funds}) AS block"
     )
+
+
+def open_tiles(series: DataFrame, likeness: Likeness) -> DataFrame:
+    """``category, block, partner`` for the blocks that may hold a qualifying pair, both ways."""
+
+    def extremes(function: str, side: str) -> str:
+        values = (f"{function}(angles.{side}[{step}])" for step in range(len(GAP_STEPS) + 1))
+        return f"array({', '.join(values)}) AS {side}"
+
+    span = f"struct(max(gap_step) AS step, {extremes('min', 'low')}, {extremes('max', 'high')})"
+    blocks = series.groupBy("category", "block").agg(*exprs(f"{span} AS a"))
+    apart = "greatest(a.low[b.step] - b.high[a.step], b.low[a.step] - a.high[b.step])"
     return (
-        series.join(placed, "symbol")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .groupBy("category", "low", "high")
+        blocks.join(blocks.toDF("category", "partner", "b"), "category")
+        .where(f"{apart} <= {math.acos(likeness.min_correlation) + ANGLE_MARGIN}")
+        .select("category", "block", "partner")
     )

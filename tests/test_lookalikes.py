@@ -10,7 +10,7 @@ from fundgauge.operators.bars import settled_bars
 from fundgauge.operators.components import connected_components
 from fundgauge.queries.workspace import AS_OF
 from fundgauge.sources.inputs import read_inputs
-from tests.builders import bars_of, day, frame, funds_of, tuples
+from tests.builders import BARS, bars_of, day, frame, funds_of, tuples
 from tests.compare import assert_same_rows, stated
 
 
@@ -40,6 +40,37 @@ def test_only_shared_days_count_however_wild_the_others_are():
     assert dict(found.set_index(["symbol_a", "symbol_b"]).correlation) == pytest.approx(expected)
 
 
+def test_no_choice_of_left_out_days_moves_an_angle_beyond_its_bounds():
+    random = np.random.default_rng(2)
+    market = random.standard_t(3, 16)
+    funds = [market + noise * random.standard_t(2, 16) for noise in (0.05, 0.3, 1, 5)]
+    bounds = kernels.angle_bounds(pd.Series(funds), pd.Series([market] * len(funds)))
+    for step, gaps in enumerate(kernels.GAP_STEPS[:3]):
+        for own, low, high in zip(funds, bounds.low, bounds.high):
+            kept = map(list, combinations(range(16), 16 - gaps))
+            angles = np.arccos([abs(np.corrcoef(own[days], market[days])[0, 1]) for days in kept])
+            assert low[step] - 1e-6 <= angles.min() and angles.max() <= high[step] + 1e-6
+
+
+def test_skipped_tiles_lose_no_pair_of_funds_with_different_holidays(spark):
+    random, rows = np.random.default_rng(3), []
+    market = random.normal(0, 0.01, 250)
+    for n in range(120):
+        style = np.random.default_rng(100 + n // 3).normal(0, 0.03 * (n // 30 % 2), 250)
+        closes = np.cumprod(1 + market + style + random.normal(0, 0.002, 250))
+        holidays = random.choice(250, n % 4)
+        rows += [(f"F{n:03}", day(d + 1), closes[d], 1) for d in range(250) if d not in holidays]
+    table = pd.DataFrame(rows, columns=BARS.names)
+    table["change"] = table.groupby("fund_symbol").close.pct_change()
+    matrix = table.pivot(index="date", columns="fund_symbol", values="change").corr()
+    expected = [(a, b) for a, b in combinations(matrix.index, 2) if matrix[a][b] >= 0.95]
+
+    likeness = lookalikes.Likeness(day(250), block_funds=10)
+    inputs = (frame(spark, BARS, rows), funds_of(spark, *matrix.index), likeness)
+    assert tuples(lookalikes.correlated_fund_pairs(*inputs), "symbol_a", "symbol_b") == expected
+    assert lookalikes.open_tiles(lookalikes.series_in_blocks(*inputs), likeness).count() == 12 * 6
+
+
 def test_a_chain_of_lookalikes_is_one_group(spark):
     # Each fund's returns are turned 15 degrees from the last, so only neighbours reach 0.95.
     symbols = list("GCEAFBD")
