@@ -9,12 +9,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.numbers import finite, relative_change
-from fundgauge.functions.sql import ALL_ROWS, SO_FAR, exprs, literal, over
+from fundgauge.functions.sql import SO_FAR, exprs, literal, over
 from fundgauge.operators.bars import DELIVERY_ORDER, keyed_deliveries
-from fundgauge.operators.indicators import STANDARD_INDICATORS
-from fundgauge.operators.series import BY_DATE, as_of_join
+from fundgauge.operators.indicators import (
+    CONTEXT_BARS,
+    STANDARD_INDICATORS,
+    as_metrics,
+    with_indicators,
+)
+from fundgauge.operators.series import BY_DATE, TO_DATE, as_of_join
 from fundgauge.operators.skew import lookup, newest
-from fundgauge.schemas import BAR_KEY, RATING_KEY
+from fundgauge.operators.validation import accepted, check_metrics
+from fundgauge.schemas import BAR_KEY, INDICATORS, RATING_KEY
 from fundgauge.session import materialize
 
 _BY_VERSION = over(BAR_KEY, ["known_from"])
@@ -27,7 +33,7 @@ def audits_of(recommendations: DataFrame) -> DataFrame:
 
 
 def bar_versions(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
-    """The versions of each bar that some audit can see: key, ``known_from`` and ``close``.
+    """The versions of each bar that some audit can see: key, ``close`` and when it held.
 
     Deliveries between two audit times collapse to the last one, so a bar has no more versions than
     its fund has audits, however often it was fetched. A delivery finds its span between two audits
@@ -48,7 +54,13 @@ def bar_versions(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
         .where("fetched_at <= known_from AND (audit_before IS NULL OR fetched_at > audit_before)")
         .selectExpr(*BAR_KEY, "known_from", "close", *DELIVERY_ORDER)
     )
-    return newest(placed, [*BAR_KEY, "known_from"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    unchanged = f"lag(struct(close)) {_BY_VERSION} <=> struct(close) AS unchanged"
+    return materialize(
+        newest(placed, [*BAR_KEY, "known_from"], DELIVERY_ORDER)
+        .selectExpr(*BAR_KEY, "close", "known_from", unchanged)
+        .where("NOT unchanged")
+        .selectExpr("* EXCEPT (unchanged)", f"lead(known_from) {_BY_VERSION} AS known_until")
+    )
 
 
 def _month(time: str) -> str:
@@ -60,14 +72,14 @@ def latest_as_known(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
     week, span = STANDARD_INDICATORS["returns_1w"].bars, STANDARD_INDICATORS["sma_50"].bars
     recency = f"row_number() {over(RATING_KEY, ['date DESC'])} AS recency"
     newest_close = "min_by(close, CASE WHEN close IS NOT NULL AND recency > {} THEN recency END)"
-    after_gap = "count(date) FILTER (WHERE gapless_number IS NULL)"
+    views = audits.selectExpr("*", "week_start AS since", "week_start AS until")
     return (
-        _newest_known_bars(bar_versions(deliveries, audits), audits, span, week)
+        _bars_in_view(bar_versions(deliveries, audits), views, span)
         .selectExpr("*", recency)
         .groupBy(*audits.columns)
         .agg(
             *exprs(
-                f"coalesce(max(gapless_number), 0) + {after_gap} AS known_bars",
+                "coalesce(max(skipped_bars), 0) + count(date) AS known_bars",
                 "max(date) AS last_date",
                 f"{newest_close.format(0)} AS last_close",
                 f"{newest_close.format(week)} AS week_before",
@@ -83,94 +95,105 @@ def latest_as_known(deliveries: DataFrame, audits: DataFrame) -> DataFrame:
     )
 
 
-def _newest_known_bars(versions: DataFrame, audits: DataFrame, depth: int, week: int) -> DataFrame:
-    """Pair each audit with about ``depth`` of its bars, instead of its fund's whole history.
+def _bars_in_view(versions: DataFrame, views: DataFrame, depth: int) -> DataFrame:
+    """Pair each view with the bars known at its ``known_at``, dated ``since`` to ``until``.
 
-    A bar is left out once the audit knows all bars up to ``depth`` later ones, and one of those
-    has a close that is old enough to stand in for it. ``gapless_number`` is a bar's place in the
-    history if the audit knows every bar before it, which lets the left-out bars be counted.
+    It also gets at least ``depth`` bars before those, back to one with a close, and the number of
+    older ``skipped_bars``. A view without bars keeps one row. Views and versions meet by fund and
+    month, so none is compared with its fund's whole history.
     """
-
-    def ahead(value: str, bars: int) -> str:
-        frame = f"RANGE BETWEEN {bars} FOLLOWING AND {bars} FOLLOWING"
-        return f"max({value}) {over(['fund_symbol'], ['bar_number'], frame)}"
-
-    all_versions = over(BAR_KEY, ["known_from"], ALL_ROWS)
-    bars = (
-        versions.repartition("fund_symbol")
-        .selectExpr(
-            "*",
-            f"lead(known_from) {_BY_VERSION} AS known_until",
-            f"min(known_from) {all_versions} AS first_known",
-            f"every(close IS NOT NULL) {all_versions} AS always_priced",
-        )
+    place = f"struct(date, row_number() {BY_DATE} - 1 AS skipped_bars)"
+    priced = "if(always_priced OR place.skipped_bars = 0, place, NULL)"
+    contexts = materialize(
+        versions.groupBy(*BAR_KEY)
+        .agg(*exprs("min(known_from) AS first_known", "every(close IS NOT NULL) AS always_priced"))
+        .selectExpr("*", f"{place} AS place", f"max(first_known) {TO_DATE} AS gapless_from")
+        .selectExpr("*", f"last({priced}, true) {TO_DATE} AS priced")
         .selectExpr(
-            "*",
-            f"dense_rank() {BY_DATE} AS bar_number",
-            f"max(first_known) {BY_DATE} AS gapless_from",
-            f"count_if(always_priced AND known_until IS NULL) {BY_DATE} AS priced_bars",
+            "fund_symbol",
+            # Null sorts first, so every view finds at least the fund's first bar.
+            *(f"if(place.skipped_bars > 0, {c}, NULL) AS {c}" for c in ("date", "gapless_from")),
+            f"coalesce(lag(priced, {depth}) {BY_DATE}, first(place) {TO_DATE}) AS context",
         )
-        .selectExpr(
-            "*",
-            f"{ahead('date', depth)} AS buried_on",
-            f"{ahead('gapless_from', depth)} AS buried_from",
-            f"{ahead('priced_bars', depth - week)} > priced_bars AS has_stand_in",
-        )
-        .withColumnRenamed("fund_symbol", "bar_symbol")
     )
-    matters = exprs(
-        f"bar_symbol = fund_symbol AND date <= week_start AND {_current_at('known_at')}",
-        "(buried_on <= week_start AND buried_from <= known_at AND has_stand_in) IS NOT TRUE",
+    # Bars are counted back from the last one up to which the view knows every bar.
+    by_date = contexts.selectExpr(*BAR_KEY, "context AS by_date")
+    by_time = contexts.groupBy("fund_symbol", *exprs("gapless_from AS date")).agg(
+        *exprs("max(context) AS by_time")
     )
-    return audits.join(bars.hint("merge"), matters, "left").selectExpr(
-        *audits.columns,
-        "date",
-        "CASE WHEN gapless_from <= known_at THEN bar_number END AS gapless_number",
-        "close",
+    months = f"sequence({_month('least(context.date, until)')}, {_month('until')})"
+    spans = (
+        as_of_join(as_of_join(views, by_date, on="since"), by_time, on="known_at")
+        .selectExpr(*views.columns, "least(by_date, by_time) AS context")
+        .selectExpr("*", f"explode_outer({months}) AS month")
+    )
+    bars = versions.selectExpr(
+        "fund_symbol AS bar_symbol", f"{_month('date')} AS bar_month", "* EXCEPT (fund_symbol)"
+    )
+    in_view = exprs(
+        "bar_symbol = fund_symbol AND bar_month = month AND date BETWEEN context.date AND until",
+        "known_from <= known_at AND (known_until IS NULL OR known_until > known_at)",
+    )
+    return spans.join(bars, in_view, "left").selectExpr(
+        *views.columns, "context.skipped_bars", "date", "close"
     )
 
 
-def _current_at(time: str) -> str:
-    return f"known_from <= {time} AND (known_until IS NULL OR known_until > {time})"
-
-
-def vintages(deliveries: DataFrame, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct price histories that the audits saw, and the audits pointed at them.
+def metric_revisions(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
+    """The metric rows that a series of collections would store, each with the runs that it lasts.
 
-    While only newer bars arrive, each audit sees a beginning of one and the same history. A late
-    or corrected bar starts a new one, a vintage. Trailing indicators therefore need computing once
-    per vintage, not once per audit.
+    ``runs`` are audits with a rising ``run_no`` in the order of their times, and the
+    ``period_start`` from which they store. A row stands from the run ``stored_from`` until just
+    before ``stored_until``, which is null if no later run overwrites it.
 
-    In both results ``fund_symbol`` names the vintage, so every per-fund operator applies to them.
-    The audits keep their fund as ``symbol`` and see their vintage up to ``last_date``.
+    While only newer bars arrive, a fund's runs see beginnings of one and the same history, a
+    vintage, whose indicators are computed once. A late or corrected bar starts the next vintage,
+    which is computed from that bar on.
     """
-    versions = materialize(
-        bar_versions(deliveries, audits)
-        .selectExpr("*", f"lag(struct(close)) {_BY_VERSION} <=> struct(close) AS unchanged")
-        .where("NOT unchanged")
-        .selectExpr("* EXCEPT (unchanged)", f"lead(known_from) {_BY_VERSION} AS known_until")
+    versions = bar_versions(deliveries, runs)
+    runs = materialize(_in_vintages(runs, versions))
+    views = runs.groupBy("fund_symbol", "vintage").agg(
+        *exprs("max(known_at) AS known_at", "min(first_date) AS since", "max(last_date) AS until")
     )
-    by_arrival = over(["fund_symbol"], ["known_from"])
-    so_far = over(["fund_symbol"], ["known_from"], SO_FAR)
-    arrivals = (
-        versions.groupBy("fund_symbol", "known_from")
-        .agg(*exprs("min(date) AS oldest", "max(date) AS newest"))
-        .selectExpr("*", f"max(newest) {so_far} AS known_through")
-        .selectExpr("*", f"oldest <= lag(known_through) {by_arrival} AS rewrites")
-        .selectExpr("*", f"concat(fund_symbol, '#', count_if(rewrites) {so_far}) AS vintage")
+    bars = _bars_in_view(versions, views, CONTEXT_BARS).where("date IS NOT NULL")
+    # With the vintage in the place of the fund, the per-fund operators apply to it.
+    bars = bars.selectExpr("vintage AS fund_symbol", "date", "close", "since")
+    metrics = accepted(check_metrics(as_metrics(with_indicators(bars, start="since"))))
+    writers = runs.selectExpr(
+        "vintage AS fund_symbol",
+        "first_date AS date",
+        "struct(fund_symbol, run_no, last_date) AS writer",
     )
-    ends = arrivals.groupBy("fund_symbol", "vintage").agg(*exprs("max(known_from) AS ends"))
-    bars = (
-        versions.join(ends, "fund_symbol")
-        .where(_current_at("ends"))
-        .selectExpr("vintage AS fund_symbol", "date", "close", "bigint(NULL) AS volume")
+    next_write = f"lead(stored_from) {over(BAR_KEY, ['stored_from'])}"
+    return (
+        as_of_join(metrics, writers, on="date")
+        .where("date <= writer.last_date")
+        .selectExpr(
+            "writer.fund_symbol", "date", "close_price", *INDICATORS, "writer.run_no AS stored_from"
+        )
+        .selectExpr("*", f"{next_write} AS stored_until")
     )
-    timeline = arrivals.selectExpr("fund_symbol", "known_from AS date", "vintage", "known_through")
-    pointed = as_of_join(audits, timeline, on="known_at").where("vintage IS NOT NULL")
-    return bars, pointed.selectExpr(
-        "vintage AS fund_symbol",
-        "fund_symbol AS symbol",
-        "week_start",
-        "known_at",
-        "least(week_start, known_through) AS last_date",
+
+
+def _in_vintages(runs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The runs that store anything new, with their ``vintage`` and the dates of what is new."""
+    arrivals = versions.groupBy("fund_symbol", *exprs("known_from AS known_at")).agg(
+        *exprs("min(date) AS oldest", "max(date) AS newest")
+    )
+    in_turn, so_far = (over(["fund_symbol"], ["run_no"], frame) for frame in ("", SO_FAR))
+    went_on = f"week_start >= lag(week_start) {in_turn}"
+    return (
+        runs.join(arrivals, ["fund_symbol", "known_at"], "left")
+        .selectExpr("*", f"max(newest) {so_far} AS known_through")
+        .where("known_through IS NOT NULL")
+        .selectExpr("*", "least(week_start, known_through) AS last_date")
+        .selectExpr("*", f"if({went_on}, lag(last_date) {in_turn} + 1, NULL) AS next_date")
+        .selectExpr("*", f"count_if(next_date IS NULL OR oldest < next_date) {so_far} AS number")
+        .selectExpr(
+            *runs.columns,
+            "concat(fund_symbol, '#', number) AS vintage",
+            "greatest(period_start, if(oldest < next_date, oldest, next_date)) AS first_date",
+            "last_date",
+        )
+        .where("first_date <= last_date")
     )

@@ -155,22 +155,6 @@ def latest_complete_rows(metrics: DataFrame, rows: int = SCORING_ROWS) -> DataFr
     return newest_values(metrics, rows).where(COMPLETE).drop("metric_rows")
 
 
-def complete_rows_as_of(
-    probes: DataFrame, metrics: DataFrame, on: str, rows: int = SCORING_ROWS
-) -> DataFrame:
-    """For each probe, the row that :func:`latest_complete_rows` would have given on date ``on``."""
-    history = (
-        row_features(metrics)
-        .selectExpr("*", "date AS metric_date", f"row_number() {BY_DATE} AS row_no")
-        .selectExpr("*", *(f"if({name} IS NULL, NULL, row_no) AS {name}_row" for name in FEATURES))
-    )
-    return (
-        as_of_join(probes, history, on)
-        .where(" AND ".join(f"row_no - {name}_row < {rows}" for name in FEATURES))
-        .selectExpr(*probes.columns, "metric_date AS date", "close_price", *FEATURES)
-    )
-
-
 def unscorable_funds(funds: DataFrame, newest: DataFrame) -> DataFrame:
     """The catalogued funds that lack a feature in their :func:`newest_values`, and which ones."""
     missing = names_where({name: f"{name} IS NULL" for name in FEATURES})

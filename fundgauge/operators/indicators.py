@@ -56,6 +56,9 @@ STANDARD_INDICATORS = {
     "sma_200": Indicator("sma", 200),
 }
 
+# How many bars before its own a stored indicator can depend on.
+CONTEXT_BARS = max(indicator.bars for indicator in STANDARD_INDICATORS.values())
+
 
 def with_daily_changes(bars: DataFrame, series: str = "fund_symbol") -> DataFrame:
     """Add ``bar_number, padded_close, daily_return, gain, loss``. An unknown change counts as 0."""

@@ -12,7 +12,7 @@ from fundgauge.queries.workspace import AS_OF, RUN_TIME, scratch_store
 from fundgauge.sources.inputs import read_inputs
 from fundgauge.store.tables import CORE_TABLES
 
-RUNS_PER_QUARTER = 13
+REPLAY_TRAINING_ROWS = 10_000
 
 
 def weekly_run(
@@ -44,12 +44,13 @@ def weekly_run_restart(
 def weekly_run_replay(
     spark: SparkSession,
     folder: str,
-    refit_every: int = RUNS_PER_QUARTER,
+    max_training_rows: int | None = REPLAY_TRAINING_ROWS,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Every past run's ratings rebuilt from the prices known then, beside the stored ones.
 
-    The model is refitted once a quarter; ``refit_every=1`` refits it for every single run.
+    Each run fits its own model, on at most ``max_training_rows`` labelled rows sampled from all
+    that its store holds. With None, it is fitted on every one of them.
     """
     inputs = read_inputs(spark, folder, "funds", "price_bars", "recommendations")
-    return replay_runs(*inputs, refit_every=refit_every, settings=settings)
+    return replay_runs(*inputs, max_training_rows=max_training_rows, settings=settings)

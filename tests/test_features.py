@@ -53,10 +53,6 @@ def test_a_feature_may_come_from_the_newest_300_rows_only(spark):
         ("NEW", "no_metrics", 0),
         ("OUT", "incomplete_features", 300),
     ]
-    asked = [("OUT", day(n)) for n in (0, 300, 301)]
-    probes = frame(spark, "fund_symbol string, asked date", asked)
-    found = features.complete_rows_as_of(probes, metrics, on="asked")
-    assert tuples(found, "asked", "rsi_14") == [(day(300), 7)]
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
