@@ -14,7 +14,7 @@ from fundgauge.operators.ratings import latest_recommendations, report_lines
 from fundgauge.plans import collection, prices, rating, setup, training, upkeep, weekly
 from fundgauge.queries.catalog import QUERIES
 from fundgauge.session import build_session
-from fundgauge.sources.inputs import input_path, read_input, stream_input
+from fundgauge.sources.inputs import input_path, read_input, read_inputs, stream_input
 from fundgauge.sources.price_files import read_price_files
 from fundgauge.sources.universe import default_listings
 from fundgauge.store import tables
@@ -55,7 +55,7 @@ OPTIONS = {
     "--buckets": {"type": int, "help": "fund buckets of new tables; default: by the input's size"},
     "--import-from": {"help": "folder whose funds, metrics and recommendations are copied in"},
     "--default-funds": {"action": "store_true", "help": "register the fifteen default ETFs"},
-    "--newest-rows": {"type": int, "help": "train on only this many of the newest metric rows"},
+    "--newest-rows": {"type": int, "help": "train on only this many of the newest labelled rows"},
     "--symbol": {"help": "one fund; default: all"},
     "--rows": {"type": int, "default": RECENT_ROWS, "help": "how many of the newest rows"},
     "--every": {"help": "poll at this interval, such as '1 minute'; default: catch up once"},
@@ -82,6 +82,8 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     buckets = vars(args).get("buckets")
     if buckets is None and "input" in args:
         buckets = buckets_for(spark, input_path(args.input, "price_bars"))
+    if buckets is None and vars(args).get("import_from"):
+        buckets = buckets_for(spark, input_path(args.import_from, "fund_metrics"))
     return Store(spark, args.store, args.run_time, buckets=buckets or 1)
 
 
@@ -120,6 +122,15 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read(tables.COLLECTED_ROWS).orderBy("fund_symbol")
 
 
+@_command("collect-feed", "--input", "--store", "--as-of", "--run-time", "--period")
+def _collect_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Collect from landed bars, fresh feed responses and CSV lines together."""
+    store = _store(spark, args)
+    inputs = read_inputs(spark, args.input, *collection.FEED_INPUTS)
+    collection.collect_from_feed(store, *inputs, args.as_of, args.period)
+    return store.read(tables.COLLECTED_ROWS).orderBy("fund_symbol")
+
+
 @_command("backfill", "--input", "--store", "--buckets", "--run-time")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the indicators of the catalogued funds' whole price history."""
@@ -151,10 +162,8 @@ def _load_files(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit and save the model on the stored metrics, and rank the features."""
     store = _store(spark, args)
-    metrics = store.read(tables.FUND_METRICS)
-    if args.newest_rows:
-        metrics = newest_metrics(metrics, rows=args.newest_rows)
-    model = training.train_model(training.model_of(store), metrics, ForestSettings(args.trees))
+    metrics, settings = store.read(tables.FUND_METRICS), ForestSettings(args.trees)
+    model = training.train_model(training.model_of(store), metrics, settings, args.newest_rows)
     return feature_importance(spark, model).orderBy("importance_rank")
 
 

@@ -12,6 +12,7 @@ from fundgauge.schemas import BAR_KEY, RATING_KEY
 
 # A rating can only be bought at a price that is at most this many days old.
 MAX_ENTRY_AGE_DAYS = 7
+TRADABLE = "close > 0"
 
 
 def rating_outcomes(ratings: DataFrame, bars: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def rating_outcomes(ratings: DataFrame, bars: DataFrame) -> DataFrame:
     Only bars with a positive close count. Whatever lacks its bar is null.
     """
     trades = (
-        bars.where("close > 0")
+        bars.where(TRADABLE)
         .selectExpr(
             "*",
             f"lead(date, {HORIZON_BARS}) {BY_DATE} AS exit_date",

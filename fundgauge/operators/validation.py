@@ -57,6 +57,11 @@ def check(
     return _in_stored_form(marked, origin, types or {})
 
 
+def origin_of(columns: Sequence[str]) -> str:
+    """The SQL of the text by which the quarantine knows a row with these identifying columns."""
+    return f"concat_ws(' ', {', '.join(f'string({name})' for name in columns)})"
+
+
 def _range_rule(types: Mapping[str, DataType]) -> dict[str, str]:
     faults = [f"(NOT {fits(name, kind)} AND {is_finite(name)})" for name, kind in types.items()]
     return {"out_of_range": " OR ".join(faults)}
@@ -66,11 +71,10 @@ def _in_stored_form(
     marked: DataFrame, origin: Sequence[str], types: Mapping[str, DataType]
 ) -> DataFrame:
     columns = [name for name in marked.columns if name != "reason"]
-    identity = ", ".join(f"string({name})" for name in origin)
     record = f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS})"
     return marked.selectExpr(
         *(f"{stored_as(c, types[c])} AS {c}" if c in types else c for c in columns),
-        f"CASE WHEN reason IS NOT NULL THEN concat_ws(' ', {identity}) END AS origin",
+        f"CASE WHEN reason IS NOT NULL THEN {origin_of(origin)} END AS origin",
         "reason",
         f"CASE WHEN reason IS NOT NULL THEN {record} END AS record",
     )

@@ -39,9 +39,13 @@ def unpack_responses(store: Store, fetches: DataFrame) -> DataFrame:
 def merge_price_sources(
     store: Store, deliveries: DataFrame, fetches: DataFrame, lines: DataFrame
 ) -> None:
-    """Store one price history made of landed deliveries, feed responses and CSV lines."""
-    parsed = parse_price_lines(lines)
-    merged = merge_sources(deliveries, fetched_bars(fetches), parsed.where(GOOD))
+    """Store one price history made of landed deliveries, feed responses and CSV lines.
+
+    The lines that earlier loads of price files stored count too.
+    """
+    parsed, loaded = parse_price_lines(lines), store.read(tables.FILE_BARS)
+    file_bars = parsed.where(GOOD).select(*loaded.columns).union(loaded)
+    merged = merge_sources(deliveries, fetched_bars(fetches), file_bars)
     in_parallel(
         store.spark,
         partial(store.table(tables.MERGED_PRICES).replace, merged),

@@ -49,6 +49,20 @@ def collect_metrics(
     return store.read(FUND_METRICS)
 
 
+def collect_from_feed(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    run_time: datetime = RUN_TIME,
+    period: str = DEFAULT_PERIOD,
+) -> DataFrame:
+    """The stored metrics after a collection from landed bars, feed responses and CSV lines."""
+    store = scratch_store(spark, folder, FUNDS, FUND_METRICS, run_time=run_time)
+    inputs = read_inputs(spark, folder, *collection.FEED_INPUTS)
+    collection.collect_from_feed(store, *inputs, as_of, period)
+    return store.read(FUND_METRICS)
+
+
 def collection_summary(
     spark: SparkSession, folder: str, as_of: date = AS_OF, period: str = DEFAULT_PERIOD
 ) -> DataFrame:

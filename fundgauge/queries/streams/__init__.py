@@ -34,7 +34,7 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and empty feed responses, counted in sliding one-day windows."""
     store = scratch_store(spark, folder)
     prices.watch_feed(store, stream_input(spark, folder, "price_fetches")).catch_up()
-    return store.read(tables.FETCH_HEALTH)
+    return prices.feed_health(store)
 
 
 def stream_collect_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def buckets_for(spark: SparkSession, prices_path: str) -> int:
-    """A number of fund buckets that suits a store fed from the prices at this path."""
-    wanted = math.ceil(Folder(spark, prices_path).size() / BYTES_PER_BUCKET)
+def buckets_for(spark: SparkSession, source_path: str) -> int:
+    """A number of fund buckets that suits a store fed from the prices or metrics at this path."""
+    wanted = math.ceil(Folder(spark, source_path).size() / BYTES_PER_BUCKET)
     return min(max(wanted, 1), MAX_BUCKETS)
 
 

@@ -11,7 +11,7 @@ A stopped write therefore changes nothing, and an upsert rewrites only the parti
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,11 @@ class _Version:
         return replace(self, writes_by_partition={}, attached=None)
 
 
+def _place_of(partition: str) -> dict[str, str]:
+    """The quarter and bucket in a partition's name. A table with one bucket does not name it."""
+    return {"bucket": "0"} | dict(step.split("=") for step in partition.split("/") if step)
+
+
 class Table:
     """One stored table. It takes one writer at a time and any number of readers."""
 
@@ -114,11 +119,6 @@ class Table:
         """The number of hash buckets, which is fixed when the table is created."""
         return self._current().buckets
 
-    def in_buckets(self, buckets: Collection[int]) -> str:
-        """A SQL test for the rows that belong in these buckets."""
-        bucket = self._layout(self._current(), self.spec.schema.names).get("bucket", "0")
-        return f"{bucket} IN ({', '.join(map(str, buckets))})"
-
     def is_blank(self) -> bool:
         """Whether the table has no files at all."""
         return self._current().is_blank
@@ -132,6 +132,45 @@ class Table:
         current = self._current()
         return self._scan(current, current.writes_by_partition)
 
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows dated ``first`` to ``last``. No other quarter's folder is listed or opened."""
+        current = self._current()
+        start = date(first.year, first.month - (first.month - 1) % 3, 1)
+        partitions = [
+            partition
+            for partition in current.writes_by_partition
+            if start <= date.fromisoformat(_place_of(partition)["quarter"]) <= last
+        ]
+        within = f"{self.spec.dated_by} BETWEEN {literal(first)} AND {literal(last)}"
+        return self._scan(current, partitions).where(within)
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """Each fund's rows from its own date on. ``starts`` has a row per fund, with ``since``.
+
+        A bucket is read only from the earliest quarter that one of its funds asks for.
+        """
+        current, fund, day = self._current(), self.spec.bucketed_by, self.spec.dated_by
+        starts, earliest = starts.select(fund, "since"), {}
+        if current.writes_by_partition:
+            bucket = self._layout(current, [fund]).get("bucket", "0")
+            by_bucket = starts.groupBy(F.expr(f"string({bucket})"))
+            earliest = dict(by_bucket.agg(F.trunc(F.min("since"), "quarter")).collect())
+        places = {partition: _place_of(partition) for partition in current.writes_by_partition}
+        partitions = [
+            partition
+            for partition, place in places.items()
+            if date.fromisoformat(place["quarter"]) >= (earliest.get(place["bucket"]) or date.max)
+        ]
+        rows = self._scan(current, partitions).join(starts, fund)
+        return rows.where(f"{day} >= since").select(*self.spec.schema.names)
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of these buckets only."""
+        current = self._current()
+        wanted = [p for p in current.writes_by_partition if int(_place_of(p)["bucket"]) in buckets]
+        bucket = self._layout(current, self.spec.schema.names).get("bucket", "0")
+        return self._scan(current, wanted).where(F.expr(bucket).isin(*buckets))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` fall in, by whichever layout columns they have."""
         current = self._current()

@@ -31,7 +31,15 @@ def _per_fund_and_day(name: str, key: tuple[str, str] = BAR_KEY, **values: T.Dat
 
 def quarantine_of(source: str) -> TableSpec:
     """Where the rejected rows of ``source`` are kept, as they came and with the reason."""
-    return TableSpec(f"{QUARANTINE}/{source}", struct(origin=STRING, reason=STRING, record=STRING))
+    schema = struct(origin=STRING, reason=STRING, record=STRING)
+    return TableSpec(f"{QUARANTINE}/{source}", schema, key=["origin"])
+
+
+def _tally_of(history: TableSpec) -> TableSpec:
+    """How many bars each fund has in each quarter of ``history``, and how many with a price."""
+    schema = struct(fund_symbol=STRING, quarter_start=DATE, last_date=DATE, bars=LONG, priced=LONG)
+    key = ["fund_symbol", "quarter_start"]
+    return TableSpec(f"{history.name}_tally", schema, key, bucketed_by="fund_symbol")
 
 
 # The three tables that every store has.
@@ -91,6 +99,8 @@ FILE_BARS = TableSpec(
 
 MERGED_PRICES = _per_fund_and_day("merged_prices", close=DOUBLE, volume=LONG, source_table=STRING)
 
+BACKFILL_BARS = _per_fund_and_day("backfill_bars", close=DOUBLE, volume=LONG)
+
 RAW_INDICATORS = _per_fund_and_day(
     "raw_indicators", close=DOUBLE, volume=LONG, **dict.fromkeys(INDICATORS, DOUBLE)
 )
@@ -109,6 +119,8 @@ SETTLED_BARS = _per_fund_and_day("settled_bars", **_DELIVERY)
 BARS_FOR_WEEKS = _per_fund_and_day("bars_for_weeks", **_DELIVERY)
 BARS_FOR_METRICS = _per_fund_and_day("bars_for_metrics", **_DELIVERY)
 BARS_FOR_OUTCOMES = _per_fund_and_day("bars_for_outcomes", **_DELIVERY)
+BARS_FOR_METRICS_TALLY = _tally_of(BARS_FOR_METRICS)
+BARS_FOR_OUTCOMES_TALLY = _tally_of(BARS_FOR_OUTCOMES)
 
 WEEKLY_BARS = _per_fund_and_day(
     "weekly_bars",
@@ -145,13 +157,24 @@ FETCH_HEALTH = TableSpec(
         empty_fetches=LONG,
         delivered_bars=LONG,
         failed_funds=LONG,
+        day=DATE,
     ),
     key=["window_start"],
+    dated_by="day",
+)
+
+FAILED_FUNDS = TableSpec(
+    "failed_funds",
+    struct(window_start=TIMESTAMP, fund_symbol=STRING, day=DATE),
+    key=["window_start", "fund_symbol"],
+    dated_by="day",
+    bucketed_by="fund_symbol",
 )
 
 METRIC_SOURCES = _per_fund_and_day("metric_sources", sent_at=TIMESTAMP, update_id=LONG)
 
 LABEL_PRICES = _per_fund_and_day("label_prices", close_price=PRICE, created_at=TIMESTAMP)
+LABEL_PRICES_TALLY = _tally_of(LABEL_PRICES)
 
 LABELS = _per_fund_and_day("labels", exit_date=DATE, future_return=DOUBLE, label=INT)
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fundgauge.functions.ratings import HORIZON_BARS
 from fundgauge.functions.sql import literal
 from fundgauge.operators.bars import (
     DELIVERY_ORDER,
@@ -12,16 +13,23 @@ from fundgauge.operators.bars import (
     winning_deliveries,
 )
 from fundgauge.operators.features import labelled_metrics
-from fundgauge.operators.indicators import with_indicators
+from fundgauge.operators.indicators import CONTEXT_BARS, with_indicators
 from fundgauge.operators.series import ALL_DATES
 from fundgauge.operators.skew import newest
-from fundgauge.operators.validation import accepted, check_metric_updates, check_metrics, rejected
+from fundgauge.operators.validation import (
+    accepted,
+    check_metric_updates,
+    check_metrics,
+    origin_of,
+    rejected,
+)
 from fundgauge.plans.collection import UPDATE_ORDER
 from fundgauge.schemas import BAR_KEY
 from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store, utc_now
 from fundgauge.store.table import Once, Table
+from fundgauge.streaming.history import History
 from fundgauge.streaming.runner import StreamJob, first_changes
 
 
@@ -32,31 +40,40 @@ def _created_now(rows: DataFrame) -> DataFrame:
 def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
     """Keep the stored indicators of catalogued funds right as new, late and corrected bars arrive.
 
-    A fund is recomputed from its first changed bar on. A stored row that no longer has a weekly
-    return, or no longer fits its columns, is removed. The stream must therefore carry each fund's
-    whole price history, and bars count only if their fund is catalogued when they arrive.
+    A fund is recomputed from its first changed bar on, and only the stored bars that its windows
+    need are read. A stored row that no longer has a weekly return, or no longer fits its columns,
+    is removed, and one that fits after a correction leaves the quarantine. The stream must carry
+    each fund's whole price history, and bars count only if their fund is catalogued on arrival.
     """
 
-    def apply(batch: DataFrame, once: Once) -> None:
-        bars, metrics = store.table(tables.BARS_FOR_METRICS), store.table(tables.FUND_METRICS)
-        with cached(catalogued(winning_deliveries(batch), store.read(tables.FUNDS))) as arrived:
-            stored = bars.read_near(arrived.select("fund_symbol"))
-            histories = revised_histories(stored, arrived, DELIVERY_ORDER)
-            rows = with_indicators(histories, start="changed_from").selectExpr(
-                "* EXCEPT (close, change_type, changed_from)",
-                "close AS close_price",
-                "returns_1w IS NULL AS warming_up",
+    def store_metrics(histories: DataFrame, once: Once) -> None:
+        rows = with_indicators(histories, start="changed_from").selectExpr(
+            "* EXCEPT (close, change_type, changed_from)",
+            "close AS close_price",
+            "returns_1w IS NULL AS warming_up",
+        )
+        metrics = store.table(tables.FUND_METRICS)
+        quarantine = store.table(tables.quarantine_of("fund_metrics"))
+        unfit, cleared = "warming_up OR reason IS NOT NULL", "warming_up OR reason IS NULL"
+        with cached(check_metrics(rows)) as checked:
+            findings = checked.selectExpr("* EXCEPT (origin)", f"{origin_of(BAR_KEY)} AS origin")
+            in_parallel(
+                store.spark,
+                partial(metrics.upsert, _created_now(checked), delete_when=unfit, once=once),
+                partial(quarantine.upsert, findings, delete_when=cleared, once=once),
             )
-            with cached(check_metrics(rows)) as checked:
-                unfit = "warming_up OR reason IS NOT NULL"
-                misfits = rejected(checked.where("NOT warming_up"))
-                in_parallel(
-                    store.spark,
-                    partial(metrics.upsert, _created_now(checked), delete_when=unfit, once=once),
-                    partial(store.quarantine, "fund_metrics", misfits),
-                )
+
+    def apply(batch: DataFrame, once: Once) -> None:
+        specs = (tables.BARS_FOR_METRICS, tables.BARS_FOR_METRICS_TALLY)
+        bars = History(*map(store.table, specs), has_price="close IS NOT NULL")
+        with (
+            cached(catalogued(winning_deliveries(batch), store.read(tables.FUNDS))) as arrived,
+            cached(bars.with_context(first_changes(arrived), CONTEXT_BARS)) as funds,
+        ):
+            stored = bars.rows.read_since(funds)
+            store_metrics(revised_histories(stored, arrived, DELIVERY_ORDER), once)
             # The bars go last: until they are stored, a replay finds the same changes again.
-            bars.upsert(arrived, newer_by=DELIVERY_ORDER, once=once)
+            bars.upsert(arrived, DELIVERY_ORDER, once)
 
     return StreamJob(store, "collect_continuously", deliveries, apply)
 
@@ -92,9 +109,13 @@ def maintain_labels(store: Store, metrics: DataFrame) -> StreamJob:
     """Label each metric row once its fifth later row is known, and relabel around a late one."""
 
     def apply(batch: DataFrame, once: Once) -> None:
-        prices = store.table(tables.LABEL_PRICES)
-        prices.upsert(newest(batch, BAR_KEY, ["created_at"]), newer_by=["created_at"], once=once)
-        with cached(first_changes(batch)) as funds, cached(_revised_labels(prices, funds)) as rows:
+        specs = (tables.LABEL_PRICES, tables.LABEL_PRICES_TALLY)
+        prices = History(*map(store.table, specs), has_price="close_price IS NOT NULL")
+        prices.upsert(newest(batch, BAR_KEY, ["created_at"]), ("created_at",), once)
+        with (
+            cached(prices.with_context(first_changes(batch), HORIZON_BARS)) as funds,
+            cached(_revised_labels(prices.rows, funds)) as rows,
+        ):
             store.table(tables.LABELS).upsert(rows, delete_when="label IS NULL", once=once)
 
     needed = metrics.selectExpr(*tables.LABEL_PRICES.schema.names)
@@ -105,7 +126,7 @@ def _revised_labels(prices: Table, funds: DataFrame) -> DataFrame:
     """The label rows that reach a changed date. A fund's first price fills all rows before it."""
     priced_before = f"any(close_price IS NOT NULL AND date < changed_from) {ALL_DATES}"
     history = (
-        prices.read_near(funds)
+        prices.read_since(funds)
         .join(funds, "fund_symbol")
         .selectExpr("*", f"{priced_before} AS priced_before")
     )

@@ -32,6 +32,14 @@ _LEDGER = {
     "last_date": ("max", "date"),
 }
 
+# What one response adds to the counts of a window.
+_HEALTH = {
+    "fetches": "1L",
+    "failed_fetches": f"bigint({FAILED})",
+    "empty_fetches": f"bigint({EMPTY})",
+    "delivered_bars": f"if({FAILED} OR bars IS NULL, 0L, size(bars))",
+}
+
 
 def settle_bars(store: Store, deliveries: DataFrame) -> StreamJob:
     """Keep the winning delivery of every fund and date. An older one never replaces a newer."""
@@ -94,35 +102,43 @@ def ingest_price_files(store: Store, lines: DataFrame) -> StreamJob:
 def watch_feed(store: Store, fetches: DataFrame) -> StreamJob:
     """Keep counts of failed and empty responses in sliding one-day windows.
 
-    The state is one row per window and one per failed fund in it; the bars themselves are not kept.
+    The counts and each window's failed funds lie in tables partitioned by date. The stream holds
+    no state, and a response may be any amount late.
     """
-    counts = {
-        "fetches": "1",
-        "failed_fetches": f"int({FAILED})",
-        "empty_fetches": f"int({EMPTY})",
-        "delivered_bars": f"if({FAILED} OR bars IS NULL, 0, size(bars))",
-    }
-    windowed = fetches.withColumn(
-        "span", F.window("fetched_at", HEALTH_WINDOW, HEALTH_STEP)
-    ).selectExpr(
-        "span.start AS window_start", "fund_symbol", *(f"{v} AS {n}" for n, v in counts.items())
-    )
-    first_failures = (
-        windowed.where("failed_fetches = 1")
-        .select("window_start", "fund_symbol")
-        .distinct()
-        .selectExpr("window_start", "1 AS failed_funds")
-    )
-    health = (
-        windowed.unionByName(first_failures, allowMissingColumns=True)
-        .groupBy("window_start")
-        .agg(*exprs(*(f"coalesce(sum({n}), 0) AS {n}" for n in (*counts, "failed_funds"))))
+    window = ["window_start", "day"]
+
+    def apply(batch: DataFrame, once: Once) -> None:
+        health, failures = store.table(tables.FETCH_HEALTH), store.table(tables.FAILED_FUNDS)
+        failed = batch.where("failed_fetches = 1 AND fund_symbol IS NOT NULL")
+        failures.upsert(failed.select(*window, "fund_symbol").distinct(), once=once)
+        with cached(batch.select(*window).distinct()) as windows:
+            days = windows.selectExpr("min(day)", "max(day)").first()
+            if days[0] is None:
+                return
+            earlier, funds = (
+                table.read_between(*days).join(windows, window, "left_semi")
+                for table in (health, failures)
+            )
+            totals = (f"coalesce(sum({n}), 0) AS {n}" for n in (*_HEALTH, "failed_funds"))
+            counts = (
+                batch.drop("fund_symbol")
+                .unionByName(earlier.drop("failed_funds"))
+                .unionByName(funds.selectExpr(*window, "1L AS failed_funds"), True)
+                .groupBy(*window)
+                .agg(*exprs(*totals))
+            )
+            health.upsert(counts, once=once)
+
+    spans = fetches.withColumn("span", F.window("fetched_at", HEALTH_WINDOW, HEALTH_STEP))
+    windowed = spans.selectExpr(
+        "span.start AS window_start",
+        "date(span.start) AS day",
+        "fund_symbol",
+        *(f"{value} AS {name}" for name, value in _HEALTH.items()),
     )
+    return StreamJob(store, "watch_feed", windowed, apply)
 
-    def apply(changed: DataFrame, once: Once) -> None:
-        # Spark saves a partition's state only when it is read to its end, on a replay as well.
-        with cached(changed):
-            changed.count()
-            store.table(tables.FETCH_HEALTH).upsert(changed, once=once)
 
-    return StreamJob(store, "watch_feed", health, apply, output_mode="update")
+def feed_health(store: Store) -> DataFrame:
+    """The counts of every window that :func:`watch_feed` has seen a response in."""
+    return store.read(tables.FETCH_HEALTH).drop("day")

@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.numbers import is_finite, ratio
+from fundgauge.functions.ratings import HORIZON_BARS
+from fundgauge.functions.sql import exprs
 from fundgauge.model.forest import RatingModel, score_rows
 from fundgauge.operators.bars import DELIVERY_ORDER, winning_deliveries
 from fundgauge.operators.features import ROW_FEATURES
-from fundgauge.operators.outcomes import rating_outcomes
+from fundgauge.operators.outcomes import MAX_ENTRY_AGE_DAYS, TRADABLE, rating_outcomes
 from fundgauge.operators.ratings import RERUN_ORDER, current_ratings, settled_ratings
 from fundgauge.operators.skew import newest
 from fundgauge.operators.validation import (
@@ -23,7 +25,8 @@ from fundgauge.session import cached, in_parallel
 from fundgauge.store import tables
 from fundgauge.store.store import Store
 from fundgauge.store.table import Once
-from fundgauge.streaming.runner import StreamJob, first_changes, rows_of
+from fundgauge.streaming.history import History
+from fundgauge.streaming.runner import StreamJob, rows_of
 
 # An outcome depends on no date after its exit or, without an entry bar, after its rating.
 _REACHES_CHANGE = "(if(entry_date IS NULL, week_start, exit_date) < changed_from) IS NOT TRUE"
@@ -53,14 +56,16 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
     """Settle ratings against prices, whichever comes first; revise or withdraw them later.
 
     A stream-stream join cannot take a row back, so both streams feed one query that stores them
-    and works out the outcomes of the funds that either one touched.
+    and works out the outcomes that either one can have changed.
     """
     events = recommendations.selectExpr("fund_symbol", "struct(*) AS rating").unionByName(
         deliveries.selectExpr("fund_symbol", "struct(*) AS delivery"), allowMissingColumns=True
     )
 
     def apply(batch: DataFrame, once: Once) -> None:
-        ratings, bars = store.table(tables.SETTLED_RATINGS), store.table(tables.BARS_FOR_OUTCOMES)
+        ratings = store.table(tables.SETTLED_RATINGS)
+        specs = (tables.BARS_FOR_OUTCOMES, tables.BARS_FOR_OUTCOMES_TALLY)
+        bars = History(*map(store.table, specs), has_price=TRADABLE, is_bar=TRADABLE)
         new_ratings = settled_ratings(batch.selectExpr("rating.*"))
         new_bars = winning_deliveries(batch.selectExpr("delivery.*"))
         in_parallel(
@@ -68,9 +73,8 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
             partial(ratings.upsert, new_ratings, newer_by=RERUN_ORDER, once=once),
             partial(bars.upsert, new_bars, newer_by=DELIVERY_ORDER, once=once),
         )
-        with cached(first_changes(batch, "coalesce(rating.week_start, delivery.date)")) as changes:
-            funds = changes.select("fund_symbol")
-            outcomes = rating_outcomes(rows_of(ratings, funds), rows_of(bars, funds))
+        with cached(_changes(batch, bars)) as changes:
+            outcomes = rating_outcomes(ratings.read_since(changes), bars.rows.read_since(changes))
             with cached(outcomes.join(changes, "fund_symbol").where(_REACHES_CHANGE)) as revised:
                 waiting = "realized_return IS NULL"
                 store.table(tables.OUTCOMES).upsert(revised, delete_when=waiting, once=once)
@@ -78,6 +82,21 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
     return StreamJob(store, "settle_outcomes", events, apply)
 
 
+def _changes(batch: DataFrame, bars: History) -> DataFrame:
+    """Per fund, the first date touched and the date ``since`` which outcomes can depend on it.
+
+    A bar reaches the ratings entered up to five bars earlier; a rating needs only its entry bar.
+    """
+    firsts = batch.groupBy("fund_symbol").agg(
+        *exprs("min(delivery.date) AS changed_from", "min(rating.week_start) AS rated_from")
+    )
+    return bars.with_context(firsts, HORIZON_BARS).selectExpr(
+        "fund_symbol",
+        "least(changed_from, rated_from) AS changed_from",
+        f"least(since, rated_from - {MAX_ENTRY_AGE_DAYS}) AS since",
+    )
+
+
 def score_metric_records(store: Store, updates: DataFrame, model: RatingModel | None) -> StreamJob:
     """Rate each metric record on its own values as it arrives; set aside those that lack one."""
 

@@ -23,14 +23,12 @@ class StreamJob:
     name: str
     stream: DataFrame
     apply: Callable[[DataFrame, Once], None]
-    output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start polling at an ``interval`` such as "1 minute"; without one, catch up and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self._apply_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", self.store.folder.path_of(self._checkpoint))
             .trigger(**trigger)
             .start()
@@ -55,6 +53,6 @@ def rows_of(table: Table, keys: DataFrame) -> DataFrame:
     return table.read_near(keys).join(keys, keys.columns, "left_semi")
 
 
-def first_changes(batch: DataFrame, day: str = "date") -> DataFrame:
-    """Each fund of a micro-batch, with the earliest ``day`` that it touches as ``changed_from``."""
-    return batch.groupBy("fund_symbol").agg(*exprs(f"min({day}) AS changed_from"))
+def first_changes(batch: DataFrame) -> DataFrame:
+    """Each fund of a micro-batch, with the earliest date that it touches as ``changed_from``."""
+    return batch.groupBy("fund_symbol").agg(*exprs("min(date) AS changed_from"))

@@ -4,6 +4,8 @@ from datetime import date
 import pytest
 
 from fundgauge import cli
+from fundgauge.store.store import Store
+from fundgauge.store.tables import FUND_METRICS
 from tests.compare import assert_same_rows, stated
 
 
@@ -41,12 +43,18 @@ def test_from_an_empty_store_to_ratings(run, tiny, tmp_path):
     assert (tmp_path / "store" / "live_ratings").is_dir()
 
 
+def test_a_new_store_is_sized_by_the_tables_that_it_imports(spark, run, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundgauge.store.store.BYTES_PER_BUCKET", 10_000)
+    run("setup", "--store", tmp_path, "--import-from", tiny)
+    assert Store(spark, tmp_path).table(FUND_METRICS).buckets > 1
+
+
 def test_loading_commands_and_upkeep(run, tiny, tmp_path):
     store = ("--store", tmp_path / "store")
     last_week = ("--as-of", "2025-06-28", "--period", "5d")
     assert "ZQH000" in run("collect", *store, "--input", tiny, *last_week)
     assert run("superseded", *store) == ""
-    for command in ("backfill", "apply-updates", "append-scores"):
+    for command in ("backfill", "collect-feed", "apply-updates", "append-scores"):
         run(command, *store, "--input", tiny)
     assert "metric_updates" in run("quarantine", *store)
     for folder in run("superseded", *store).splitlines():

@@ -9,7 +9,7 @@ from fundgauge.operators.indicators import with_indicators
 from fundgauge.plans import collection, prices, setup
 from fundgauge.plans.weekly import RunStopped, stop_at
 from fundgauge.queries.stored import fund_universe, quarantine_summary
-from fundgauge.schemas import METRIC_UPDATES
+from fundgauge.schemas import METRIC_UPDATES, PRICE_BARS, PRICE_FETCHES, PRICE_LINES
 from fundgauge.sources.inputs import input_path, read_input
 from fundgauge.sources.price_files import HEADER, read_price_files
 from fundgauge.sources.universe import DEFAULT_FUNDS
@@ -100,6 +100,30 @@ def test_a_stopped_backfill_resumes_after_its_finished_steps(spark, store, awkwa
     assert 0 < len(origins) == len(set(origins))
 
 
+def test_a_backfill_reads_the_raw_prices_only_in_its_first_step(spark, store, awkward):
+    deliveries = read_input(spark, awkward, "price_bars")
+    store.table(tables.FUNDS).attach(input_path(awkward, "funds"))
+    stop = stop_at("backfill-settle done")
+    with pytest.raises(RunStopped):
+        stopping = Store(spark, store.folder.path, store.run_time, buckets=3, on_event=stop)
+        collection.backfill_metrics(stopping, deliveries, steps=3)
+    collection.backfill_metrics(store, deliveries.limit(0), steps=3)
+    assert_same_rows(store.read(tables.FUND_METRICS), stated("metrics_backfill", awkward))
+
+
+def test_bars_found_only_in_a_response_or_a_loaded_file_reach_the_metrics(spark, store):
+    landed = frame(spark, PRICE_BARS, [(n, "A", day(n), 10.0, 1, LONG_AGO) for n in range(1, 6)])
+    bars = [{"ts": datetime(2024, 1, 6), "close": 12.0, "volume": 1.0}]
+    responses = [(1, "A", LONG_AGO, None, None, bars), (2, "A", LONG_AGO, None, "refused", None)]
+    lines = frame(spark, PRICE_LINES, [("a.csv", 1, f"A,{day(7)},1,1,1,13,1")])
+    prices.load_price_lines(store, lines)
+    inputs = (listings_of(spark, "A"), landed, frame(spark, PRICE_FETCHES, responses))
+    for _ in range(2):
+        collection.collect_from_feed(store, *inputs, lines.limit(0), day(7))
+    assert column(store.read(tables.FUND_METRICS), "returns_1w") == [Decimal("0.2"), Decimal("0.3")]
+    assert tuples(store.read(tables.UNUSABLE_RESPONSES), "fetch_id", "reason") == [(2, "failed")]
+
+
 def test_one_fault_rejects_its_whole_batch(spark, store):
     collection.register_funds(store, listings_of(spark, "A"))
     records = [(1, "A", 1), (2, "A", 2), (2, "B", 2), (3, "A", 3), (3, "A", 3)]

@@ -197,6 +197,27 @@ def test_the_last_of_many_versions_is_found(spark, tmp_path):
         assert (reader.last_number(), reader.latest()) == (number, {"n": number})
 
 
+def test_a_table_that_lost_its_first_version_is_an_error_and_not_empty(store, readings):
+    for value in (1, 2):
+        store.table(SPEC).append(readings(("A", WINTER, value)))
+    min(Path(store.folder.path, "readings", "versions").glob("0*.json")).unlink()
+    with pytest.raises(FileNotFoundError, match="lost"):
+        reopened(store).read(SPEC)
+
+
+def test_reads_by_date_or_bucket_open_no_other_folder(spark, store, readings):
+    table = reopened(store, buckets=64).table(SPEC)
+    table.append(readings(*((s, d, 1) for s in "AB" for d in (WINTER, SPRING, SUMMER))))
+    starts = frame(spark, "fund_symbol string, since date", [("A", SUMMER), ("B", SPRING)])
+    for rows, expected in (
+        (table.read_between(SPRING, date(2025, 6, 30)), [("A", SPRING), ("B", SPRING)]),
+        (table.read_since(starts), [("A", SUMMER), ("B", SPRING), ("B", SUMMER)]),
+    ):
+        assert (tuples(rows, *BAR_KEY), len(rows.inputFiles())) == (expected, len(expected))
+    assert table.read_between(SPRING + timedelta(1), SUMMER - timedelta(1)).count() == 0
+    assert sorted(len(table.read_buckets([n]).inputFiles()) for n in range(64))[-3:] == [0, 3, 3]
+
+
 def test_a_store_may_lie_at_a_uri_with_spaces(spark, readings, tmp_path):
     store = Store(spark, f"file:{tmp_path}/my store")
     store.table(SPEC).append(readings(("A", WINTER, 1)))
