@@ -6,6 +6,7 @@ from fundgauge.functions.sql import exprs, over
 from fundgauge.operators.features import labelled_metrics
 from fundgauge.operators.series import BY_DATE, TO_DATE
 from fundgauge.schemas import BAR_KEY
+from fundgauge.session import materialize
 
 OVERBOUGHT_RSI = 70
 OVERSOLD_RSI = 30
@@ -67,7 +68,7 @@ def category_leaders(funds: DataFrame, metrics: DataFrame, leaders: int = LEADER
     Each task passes on only its own best funds of a category, so a large one stays spread out.
     """
     values = ("sharpe_ratio", "returns_1y", "volatility_30d")
-    ranked = (
+    ranked = materialize(
         metrics.groupBy("fund_symbol")
         .agg(*exprs("max(date) AS date", *(f"max_by({name}, date) AS {name}" for name in values)))
         .where("sharpe_ratio IS NOT NULL")

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from fundgauge.queries import features, indicators, prices, ratings, stored
+from fundgauge.queries import features, indicators, prices, ratings, risk, stored
 
 
 def plan(rows):
@@ -37,6 +37,7 @@ def nodes(rows):
         (ratings.predictions_with_fund, 0),
         (ratings.latest_recommendations, 0),
         (ratings.rating_periods, 2),
+        (risk.fund_drawdowns, 2),
         (stored.metrics_by_symbol, 0),
         (stored.training_window, 0),
     ],
@@ -79,6 +80,11 @@ def test_a_large_category_is_cut_down_before_its_shuffle(spark, tiny):
     assert re.search(r"row_number\(\), 5, Partial", plan(indicators.category_leaders(spark, tiny)))
 
 
+def test_audits_meet_bar_versions_by_fund_and_month(spark, tiny):
+    keys = re.findall(r"Left keys.*", plan(indicators.indicators_as_known(spark, tiny)))
+    assert len(keys) == 1 and re.search(r"fund_symbol#\d+, month#", keys[0])
+
+
 def test_a_catalogue_beyond_the_limit_is_not_broadcast(spark, configure, tiny):
     assert "BroadcastExchange" in nodes(ratings.predictions_with_fund(spark, tiny))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
