@@ -1,12 +1,17 @@
 """Near-duplicate vectors by a robust-pruned graph over overlapping cluster shards.
 
-Every vector joins the shards of its nearest centroids. Each shard builds a graph, a vector's
-adjacency lists are united, and every vector then searches its shards' part of that graph. What it
-finds is verified in double precision and counted in the task, so pairs never become rows. A shard
-that is too large for one task is cut into blocks, and its vectors search every one of them.
+Every vector descends a tree of k-means centroids and joins its nearest few shards. Each shard
+builds a graph, a vector's adjacency lists are united, and every vector then searches its shards'
+part of that graph. What it finds is verified in double precision and counted in the task, so pairs
+never become rows. A shard that is too large for one task is cut into blocks, and its vectors search
+every one of them.
+
+A huge crowd of near copies would make that quadratic. Vectors within half the linking angle of a
+crowd's centre form a ball; the triangle inequality links them all, so they are only counted.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fundgauge.functions.sql import exprs
-from fundgauge.llm.frames import arrow_schema, ragged, staged
-from fundgauge.llm.proximity_graph import Graph, centroids, nearest, robust_edges
+from fundgauge.functions.sql import exprs, over
+from fundgauge.llm.frames import arrow_schema, ragged, staged, uniform
+from fundgauge.llm.proximity_graph import Graph, centroids, nearest, robust_edges, spread_out
 from fundgauge.operators.components import connected_components
 from fundgauge.operators.skew import lookup
 from fundgauge.session import shuffle_width
@@ -27,6 +32,7 @@ log = logging.getLogger(__name__)
 
 # The search goes on through points that are this much less similar than a link must be.
 RANGE_SLACK = 0.03
+NO_BALL = -1
 
 
 class IndexSettings(NamedTuple):
@@ -38,7 +44,8 @@ class IndexSettings(NamedTuple):
     degree: int = 16
     alpha: float = 1.2
     beam: int = 8
-    centroid_sample: int = 65_536
+    fan_out: int = 512
+    sample_per_centroid: int = 32
     audit_sample: int = 2_048
     min_recall: float = 0.98
 
@@ -75,12 +82,14 @@ def link_embeddings(
         .agg(*exprs("first(unit) AS unit", "count(*) AS copies", "min(vec_id) AS first_id"))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    probes, true_links = _audit_sample(nodes, cosine, settings.audit_sample)
+    true_links, crowds = _audit(nodes, cosine, settings)
+    nodes = _with_balls(nodes, crowds, cosine)
     for _ in range(4):
-        found = staged(_search(_indexed(_blocks(nodes, settings), settings), cosine, settings))
-        seen = found.where(F.col("node").isin(probes)).agg(F.sum("linked_nodes")).first()[0]
-        recall = min(1.0, (seen or 0) / true_links) if true_links else 1.0
-        log.info("Found %.4f of %d audited links", recall, true_links)
+        blocks = _blocks(nodes, _shards(nodes, cosine, settings), settings.block_size)
+        found = staged(_search(_indexed(blocks, settings), cosine, settings))
+        found = found.unionByName(_links_in_balls(nodes))
+        recall = _recall(found, true_links)
+        log.info("The recall is %.4f for %d audited vectors with links", recall, len(true_links))
         if recall >= settings.min_recall:
             return Links(_per_vector(rows, nodes, found), recall)
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -113,57 +122,153 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["unit"]).to_numpy().reshape(len(table), -1)
 
 
-def _sample(nodes: DataFrame, size: int) -> pa.Table:
-    """The ``size`` nodes with the smallest digests. Only their ids meet in one task."""
-    chosen = F.broadcast(nodes.orderBy("digest").select("node").limit(size))
-    return nodes.join(chosen, "node").select("node", "unit", "digest.low").toArrow().sort_by("low")
-
-
-def _audit_sample(nodes: DataFrame, cosine: float, size: int) -> tuple[list[int], int]:
-    """Some nodes, and how many links to other nodes they have by brute force."""
-    sample = _sample(nodes, size)
-    probes = {dimension: _matrix(part) for dimension, part in _by_dimension(sample)}
-    probes = nodes.sparkSession.sparkContext.broadcast(probes)
+def _audit(
+    nodes: DataFrame, cosine: float, settings: IndexSettings
+) -> tuple[dict[int, int], dict[int, np.ndarray]]:
+    """By brute force: the links of sampled nodes, and per dimension the centres of their crowds."""
+    chosen = F.broadcast(nodes.orderBy("digest").select("node").limit(settings.audit_sample))
+    sample = nodes.join(chosen, "node").select("node", "unit").toArrow()
+    probes = nodes.sparkSession.sparkContext.broadcast(
+        {size: (part["node"].to_numpy(), _matrix(part)) for size, part in _by_dimension(sample)}
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = 0
-        for batch in batches:
-            for first in range(0, len(batch), 1024):
-                for dimension, part in _by_dimension(pa.table(batch.slice(first, 1024))):
-                    if dimension in probes.value:
-                        matches += int((_matrix(part) @ probes.value[dimension].T >= cosine).sum())
-        yield pa.record_batch({"matches": [matches]})
-
-    counts = nodes.select("unit").mapInArrow(count, "matches long")
-    with_themselves = counts.agg(F.sum("matches")).first()[0] or 0
-    return sample["node"].to_pylist(), max(0, with_themselves - len(sample))
-
-
-def _blocks(nodes: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Each node once for every one of its ``shards``, with its ``block`` there."""
-    wanted = nodes.count() * DEFAULT_SETTINGS.overlap / settings.shard_size
-    sample = _sample(nodes, min(settings.centroid_sample, 64 * int(wanted + 1)))
-    centres = {
-        dimension: centroids(_matrix(part), 1 + int(len(part) * min(wanted / len(sample), 1 / 8)))
-        for dimension, part in _by_dimension(sample)
-    }
-    centres = nodes.sparkSession.sparkContext.broadcast(centres)
-    schema = "node long, copies long, unit array<double>, shards array<long>"
-    fields = arrow_schema(schema)
+        links = {size: np.zeros(len(ids), np.int64) for size, (ids, _) in probes.value.items()}
+        for size, part in _chunks(batches):
+            if size in links:
+                ids, points = probes.value[size]
+                is_other = part["node"].to_numpy()[:, None] != ids
+                links[size] += ((_matrix(part) @ points.T >= cosine) & is_other).sum(axis=0)
+        for size, counts in links.items():
+            yield pa.record_batch({"node": probes.value[size][0], "links": counts})
+
+    counts = nodes.select("node", "unit").mapInArrow(count, "node long, links long")
+    true_links = dict(counts.where("links > 0").groupBy("node").sum("links").collect())
+    crowds = {}
+    for size, (ids, points) in probes.value.items():
+        crowded = points[[true_links.get(node, 0) >= settings.block_size for node in ids]]
+        if len(crowded):
+            sums = (spread_out(crowded, cosine) @ points.T >= cosine) @ points
+            crowds[size] = spread_out(sums / np.linalg.norm(sums, axis=1, keepdims=True), cosine)
+    return true_links, crowds
+
+
+def _recall(found: DataFrame, true_links: dict[int, int]) -> float:
+    """The share of audited links found, or the mean share per vector if that is lower."""
+    if not true_links:
+        return 1.0
+    audited = found.where(f"node IN ({', '.join(map(str, true_links))})")
+    seen = dict(audited.groupBy("node").sum("linked_nodes").collect())
+    got, wanted = np.array([(seen.get(node, 0), links) for node, links in true_links.items()]).T
+    return float(min(1, got.sum() / wanted.sum(), (got / wanted).mean()))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for first in range(0, len(batch), 1024):
+            yield from _by_dimension(pa.table(batch.slice(first, 1024)))
+
+
+def _with_balls(nodes: DataFrame, crowds: dict[int, np.ndarray], cosine: float) -> DataFrame:
+    """Add the ``ball`` of each node that is within half the linking angle of a crowd's centre."""
+    if not crowds:
+        return nodes.selectExpr("*", f"{NO_BALL}L AS ball")
+    centres = nodes.sparkSession.sparkContext.broadcast(crowds)
+    half_angle = math.sqrt((1 + cosine) / 2) + 1e-12
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dimension, part in _by_dimension(pa.table(batch)):
-                own = centres.value.get(dimension, np.zeros((1, dimension)))
-                shards = (dimension << 32) + nearest(_matrix(part), own, settings.overlap)
-                lists = ragged(shards.ravel(), np.full(len(part), shards.shape[1]))
-                yield from part.append_column("shards", lists).cast(fields).to_batches()
+        for size, part in _chunks(batches):
+            cosines = _matrix(part) @ centres.value.get(size, np.zeros((1, size))).T
+            balls = np.where(cosines.max(1) >= half_angle, (size << 32) + cosines.argmax(1), NO_BALL)
+            yield from part.append_column("ball", pa.array(balls)).to_batches()
+
+    return staged(nodes.mapInArrow(assign, f"{nodes.schema.toDDL()}, ball long"))
+
+
+def _links_in_balls(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(f"ball != {NO_BALL}").select("ball", "node", "copies")
+    totals = exprs("count(*) AS nodes", "sum(copies) AS rows", "min(node) AS root")
+    # There is at most one ball for each audited vector.
+    return members.join(F.broadcast(members.groupBy("ball").agg(*totals)), "ball").selectExpr(
+        "node", "nodes - 1 AS linked_nodes", "rows - copies AS linked_rows", "root"
+    )
+
 
-    placed = staged(nodes.select("node", "copies", "unit").mapInArrow(assign, schema))
-    placed = placed.selectExpr("*", "explode(shards) AS shard")
-    sizes = placed.groupBy("shard").agg(*exprs(f"ceil(count(*) / {settings.block_size}) AS blocks"))
-    blocks = lookup(placed, staged(sizes), ["shard"])
-    return staged(blocks.selectExpr("*", "pmod(xxhash64(unit), blocks) AS block"))
+def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFrame:
+    """``node, shard`` for the nearest leaves of a k-means tree, descended along several paths."""
+    leaves = max(2, DEFAULT_SETTINGS.overlap * nodes.count() / settings.shard_size)
+    levels = math.ceil(math.log(leaves, settings.fan_out))
+    children = math.ceil(leaves ** (1 / levels))
+    sampled = children * settings.sample_per_centroid
+
+    def fit(sample: pa.Table) -> pa.Table:
+        centres = centroids(_matrix(sample.sort_by("lot")), children, 2 * cosine**2 - 1)
+        return sample.select(["shard", "parts"])[:1].append_column("centres", [[centres.tobytes()]])
+
+    def descend(rows: pa.Table, parent: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({})
+        points = _matrix(rows)
+        centres = np.frombuffer(parent["centres"][0].as_py()).reshape(-1, points.shape[1])
+        best = nearest(points, centres, settings.overlap)
+        closeness = np.einsum("pd,pcd->pc", points, centres[best])
+        rows = rows.select(["node", "shard"]).take(np.arange(len(rows)).repeat(best.shape[1]))
+        rows = rows.append_column("child", [best.ravel()])
+        return rows.append_column("closeness", [closeness.ravel()])
+
+    vectors = nodes.select("node", "unit")
+    rows = vectors.selectExpr("*", "bigint(size(unit)) AS shard")
+    for _ in range(levels):
+        rows = rows.selectExpr("*", f"{uniform('unit', 'shard')} AS lot")
+        sizes = rows.groupBy("shard").agg(
+            *exprs(
+                f"greatest(min(lot), {sampled} / count(*)) AS share",
+                f"ceil(count(*) / {settings.block_size}) AS parts",
+            )
+        )
+        rows = lookup(rows, staged(sizes), ["shard"])
+        parents = staged(
+            rows.where("lot <= share")
+            .groupBy("shard")
+            .applyInArrow(fit, "shard long, parts long, centres binary")
+        ).selectExpr("shard", "explode(sequence(0, parts - 1)) AS part", "centres")
+        placed = staged(
+            rows.selectExpr("shard", "pmod(xxhash64(node), parts) AS part", "node", "unit")
+            .groupBy("shard", "part")
+            .cogroup(parents.groupBy("shard", "part"))
+            .applyInArrow(descend, "node long, shard long, child long, closeness double")
+            .selectExpr("node", "xxhash64(shard, child) AS shard", "closeness")
+            .selectExpr("*", f"row_number() {over(['node'], ['closeness DESC', 'shard'])} AS place")
+            .where(f"place <= {settings.overlap}")
+            .select("node", "shard")
+        )
+        rows = placed.join(vectors, "node")
+    return placed
+
+
+def _blocks(nodes: DataFrame, shards: DataFrame, block_size: int) -> DataFrame:
+    """Each node once for every one of its ``shards``, with its ``block`` among the ``blocks`` there.
+
+    A ball has blocks of its own, ``own_blocks`` in a row from ``first_block``.
+    """
+    placed = shards.join(nodes.select("node", "ball"), "node")
+    layout = (
+        placed.groupBy("shard", "ball")
+        .agg(*exprs(f"ceil(count(*) / {block_size}) AS own_blocks"))
+        .selectExpr(
+            "*",
+            f"sum(own_blocks) {over(['shard'], ['ball'])} - own_blocks AS first_block",
+            f"sum(own_blocks) {over(['shard'])} AS blocks",
+        )
+    )
+    rows = (
+        shards.groupBy("node")
+        .agg(*exprs("collect_list(shard) AS shards"))
+        .join(nodes.select("node", "ball", "copies", "unit"), "node")
+        .selectExpr("*", "explode(shards) AS shard")
+    )
+    blocks = lookup(rows, staged(layout), ["shard", "ball"])
+    return staged(blocks.selectExpr("*", "first_block + pmod(xxhash64(unit), own_blocks) AS block"))
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -225,15 +330,22 @@ def _search(blocks: DataFrame, cosine: float, settings: IndexSettings) -> DataFr
         one, other = np.nonzero(found[np.ix_(rows, columns)] & (exact >= cosine))
         return _summarise(tile, low[rows][one], high[columns][other]).cast(fields)
 
-    tiles = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other").selectExpr(
-        "* EXCEPT (other, blocks)", "least(block, other) AS low", "greatest(block, other) AS high"
+    outside = "transform(array_repeat(0, int(blocks - own_blocks)), (_, n) -> bigint(n))"
+    outside = f"transform({outside}, n -> if(n < first_block, n, n + own_blocks))"
+    others = f"explode(if(ball = {NO_BALL}, sequence(0, blocks - 1), {outside})) AS other"
+    tiles = blocks.selectExpr("*", others).selectExpr(
+        "*", "least(block, other) AS low", "greatest(block, other) AS high"
     )
     return _spread(tiles, "shard", "low", "high").applyInArrow(search, schema)
 
 
 def _summarise(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
     """Count a tile's links, each only in the first shard that both ends are in, and connect them."""
-    shards = pc.list_flatten(tile["shards"]).to_numpy().reshape(len(tile), -1)
+    lists = tile["shards"].combine_chunks()
+    bounds = lists.offsets.to_numpy()[:, None]
+    # A shorter list is padded with its last shard.
+    places = np.minimum(bounds[:-1] + np.arange(np.diff(bounds, axis=0).max()), bounds[1:] - 1)
+    shards = lists.values.to_numpy()[places]
     elsewhere = np.zeros(len(one), bool)
     for column in shards.T:
         earlier = column[one] < tile["shard"][0].as_py()

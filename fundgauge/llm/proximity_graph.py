@@ -10,15 +10,26 @@ from fundgauge.llm.text import ranges, sorted_set
 _CHUNK = 256
 
 
-def centroids(sample: np.ndarray, clusters: int, passes: int = 10) -> np.ndarray:
-    """Spherical k-means, started from the first rows of a shuffled ``sample``."""
-    centres = sample[:clusters].copy()
+def spread_out(points: np.ndarray, cosine: float) -> np.ndarray:
+    """The points that are not within ``cosine`` of an earlier one that was kept."""
+    close, kept = points @ points.T >= cosine, np.zeros(len(points), bool)
+    for point in range(len(points)):
+        kept[point] = not close[point, kept].any()
+    return points[kept]
+
+
+def centroids(sample: np.ndarray, clusters: int, apart: float, passes: int = 10) -> np.ndarray:
+    """Spherical k-means from the first rows of a shuffled ``sample``.
+
+    No two centres are within the cosine ``apart``, so a crowd of near copies is not cut up.
+    """
+    centres = spread_out(sample[:clusters], apart)
     for _ in range(passes):
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest(sample, centres, 1)[:, 0], sample)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
+    return spread_out(centres, apart)
 
 
 def nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:

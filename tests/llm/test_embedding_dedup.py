@@ -3,10 +3,10 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from fundgauge.llm import plain_sql, queries
-from fundgauge.llm.embedding_dedup import IndexSettings, link_embeddings
+from fundgauge.llm import embedding_dedup, plain_sql, queries
+from fundgauge.llm.embedding_dedup import NO_BALL, IndexSettings, link_embeddings
 from fundgauge.llm.proximity_graph import Graph, robust_edges
-from tests.builders import frame, tuples
+from tests.builders import column, frame, tuples
 from tests.compare import assert_same_rows
 from tests.llm.corpus import stated, with_clashing_columns
 
@@ -48,16 +48,32 @@ def test_the_graph_is_sparse_and_leads_from_the_medoid_to_unseen_queries():
 
 
 def test_small_shards_and_split_blocks_find_nearly_every_link_and_no_false_one(spark, cloud):
-    settings = IndexSettings(shard_size=256, block_size=400)
+    settings = IndexSettings(shard_size=256, block_size=400, fan_out=5)
     links = link_embeddings(embeddings(spark, enumerate((3 * cloud).tolist())), settings=settings)
     found, expected = links.vectors.orderBy("vec_id").toPandas(), true_links(cloud)
     assert (found.n_links <= expected).all()
     assert found.n_links[expected > 9].sum() >= 0.999 * expected[expected > 9].sum()
     assert found.n_links[expected <= 9].sum() >= 0.97 * expected[expected <= 9].sum()
-    assert links.recall == pytest.approx(found.n_links.sum() / expected.sum(), abs=0.005)
+    assert links.recall == pytest.approx((found.n_links / expected).mean(), abs=0.005)
     assert set(found.component_id[1350:2050]) == {300}
 
 
+def test_a_tight_crowd_is_counted_as_a_ball_and_still_meets_its_surroundings(spark, monkeypatch):
+    base = unit(np.random.default_rng(7).normal(size=(300, 32)))
+    cloud = np.vstack([base, turned(base[[0] * 3000], 0.995, 8), turned(base[[0] * 40], 0.955, 9)])
+    summarise = embedding_dedup._summarise
+
+    def never_within_the_ball(tile, one, other):
+        assert NO_BALL in tile["ball"].to_pylist()
+        return summarise(tile, one, other)
+
+    monkeypatch.setattr(embedding_dedup, "_summarise", never_within_the_ball)
+    rows = embeddings(spark, enumerate(cloud.tolist()))
+    found = link_embeddings(rows, settings=IndexSettings(block_size=400)).vectors
+    assert column(found, "n_links", "vec_id") == list(true_links(cloud))
+    assert found.where("kept").count() == 300
+
+
 def test_a_failed_audit_widens_the_search(spark, cloud, caplog):
     caplog.set_level("INFO", "fundgauge.llm.embedding_dedup")
     rows = embeddings(spark, enumerate(cloud[:1200].tolist()))
