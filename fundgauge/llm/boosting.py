@@ -13,7 +13,7 @@ _RIDGE = 5.0
 
 
 class BoostedTrees(NamedTuple):
-    """Complete trees, one per row. Node ``n`` has the children ``2n`` and, above its cut, ``2n + 1``."""
+    """Complete trees, one per row. Node n leads to 2n, or above its cut to 2n + 1."""
 
     features: np.ndarray
     cuts: np.ndarray

@@ -111,7 +111,7 @@ def _body(turn: Column, template: Template) -> Column:
 
 
 def _rendered(turns: str, template: Template) -> Column:
-    texts = F.transform(turns, lambda turn: F.concat(_header(turn, template), _body(turn, template)))
+    texts = F.transform(turns, lambda one: F.concat(_header(one, template), _body(one, template)))
     return F.array_join(texts, "")
 
 

@@ -73,7 +73,9 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -108,7 +110,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 
 class Forest(NamedTuple):
-    """Nodes in page order. Node ``i``'s subtree is ``i`` to ``end[i]``; a root is its own parent."""
+    """Nodes in page order. Node i's subtree ends before ``end[i]``; a root is its own parent."""
 
     parent: np.ndarray
     end: np.ndarray
@@ -125,7 +127,8 @@ class Forest(NamedTuple):
 
     def levels(self) -> list[np.ndarray]:
         """The nodes at each depth, the roots first."""
-        return np.split(np.argsort(self.depth, stable=True), np.cumsum(np.bincount(self.depth))[:-1])
+        ends = np.cumsum(np.bincount(self.depth))
+        return np.split(np.argsort(self.depth, stable=True), ends[:-1])
 
 
 def parse(pages: Iterable[str]) -> Forest:

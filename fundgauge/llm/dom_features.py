@@ -1,4 +1,4 @@
-"""What the extraction model sees of each DOM node, and how its scores become a consistent choice."""
+"""What the extraction model sees of each DOM node, and how its scores become one choice."""
 
 import numpy as np
 
@@ -112,7 +112,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
 
 def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:
-    """The nodes to keep: the choice of highest total logit in which no kept node lacks its parent."""
+    """The choice of nodes with the highest total logit in which none lacks its parent."""
     best, below_roots = logits.astype(float), forest.levels()[1:]
     for level in reversed(below_roots):
         np.add.at(best, forest.parent[level], np.maximum(best[level], 0))

@@ -179,7 +179,8 @@ def _with_balls(nodes: DataFrame, crowds: dict[int, np.ndarray], cosine: float)
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size, part in _chunks(batches):
             cosines = _matrix(part) @ centres.value.get(size, np.zeros((1, size))).T
-            balls = np.where(cosines.max(1) >= half_angle, (size << 32) + cosines.argmax(1), NO_BALL)
+            inside = cosines.max(axis=1) >= half_angle
+            balls = np.where(inside, (size << 32) + cosines.argmax(axis=1), NO_BALL)
             yield from part.append_column("ball", pa.array(balls)).to_batches()
 
     return staged(nodes.mapInArrow(assign, f"{nodes.schema.toDDL()}, ball long"))
@@ -247,7 +248,7 @@ def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFra
 
 
 def _blocks(nodes: DataFrame, shards: DataFrame, block_size: int) -> DataFrame:
-    """Each node once for every one of its ``shards``, with its ``block`` among the ``blocks`` there.
+    """Each node once for each of its ``shards``, with its ``block`` among the ``blocks`` there.
 
     A ball has blocks of its own, ``own_blocks`` in a row from ``first_block``.
     """
@@ -340,7 +341,7 @@ def _search(blocks: DataFrame, cosine: float, settings: IndexSettings) -> DataFr
 
 
 def _summarise(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Count a tile's links, each only in the first shard that both ends are in, and connect them."""
+    """Count and connect a tile's links, each only in the first shard that both ends are in."""
     lists = tile["shards"].combine_chunks()
     bounds = lists.offsets.to_numpy()[:, None]
     # A shorter list is padded with its last shard.

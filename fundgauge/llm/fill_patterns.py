@@ -54,7 +54,7 @@ class SumIndex:
         return None
 
     def _sums(self, total: int, terms: int, longest: int) -> Iterator[tuple[int, ...]]:
-        """Descending lengths that add up to ``total``. Even ones come first, to spare short ones."""
+        """Descending lengths that add up to ``total``; the most even first, to spare short ones."""
         if not self._ways[terms][total]:
             return
         if terms == 1:

@@ -52,7 +52,8 @@ def fit_extractor(
 
     pages = labelled.selectExpr(_HTML, "xxhash64(html) AS page").orderBy("page").limit(max_pages)
     pages = pages.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    nodes = map_texts(pages, lambda: describe, "page long, node long, features binary, label boolean")
+    schema = "page long, node long, features binary, label boolean"
+    nodes = map_texts(pages, lambda: describe, schema)
     sample = nodes.orderBy("page", "node").limit(max_nodes).select("features", "label").toArrow()
     if not len(sample):
         raise ValueError("There is no labelled page to learn from")

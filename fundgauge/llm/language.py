@@ -163,7 +163,7 @@ def _fit_features(labelled: DataFrame, documents: int, max_features: int) -> Fea
 
 
 def _sample(labelled: DataFrame, languages: list[str], sizes: list[int], bound: int) -> DataFrame:
-    """Thin the rows in the scan, then cut each language to ``bound`` and deal it over the shards."""
+    """Thin the rows in the scan, cut each language to ``bound`` and deal it over the shards."""
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([bound / size for size in sizes]), "label")
     return staged(

@@ -32,7 +32,9 @@ class _Site(Random):
         self.paragraph_tag = self.choices(("p", "div"), (6, 1))[0]
 
     def page(self) -> str:
-        top = self.some((0.3, self.notice), (0.6, self.header), (0.8, self.menu), (0.4, self.advert))
+        top = self.some(
+            (0.3, self.notice), (0.6, self.header), (0.8, self.menu), (0.4, self.advert)
+        )
         below = self.some((0.2, self.advert), (0.3, self.sidebar), (0.45, self.comments))
         middle = self.some((0.15, self.menu)) + self.article() + below + self.some((0.2, self.form))
         if self.chance(0.5):
@@ -72,8 +74,8 @@ class _Site(Random):
         return title + text + ending
 
     def story_block(self) -> str:
-        kind = self.choices(("text", "heading", "list", "quote", "code", "table"), (40, 4, 2, 2, 1, 1))
-        match kind[0]:
+        odds = {"text": 40, "heading": 4, "list": 2, "quote": 2, "code": 1, "table": 1}
+        match self.choices(list(odds), odds.values())[0]:
             case "heading":
                 return self.main_text("h2", 5)
             case "list":
@@ -147,7 +149,8 @@ class _Site(Random):
 
     def main_text(self, tag: str, words: int) -> str:
         link = self.link(2) * self.chance(0.15 if words > 10 else 0.02)
-        return f"<{tag} {LABEL_ATTRIBUTE}>{self.words(words)} {link}{'©' * self.chance(0.02)}</{tag}>"
+        text = f"{self.words(words)} {link}{'©' * self.chance(0.02)}"
+        return f"<{tag} {LABEL_ATTRIBUTE}>{text}</{tag}>"
 
     def heading(self) -> str:
         return f"<h3>{self.words(2)}</h3>"

@@ -94,7 +94,9 @@ class Graph:
             found.append(self._search(chunk, starts, cosine, beam))
         return np.concatenate(found)
 
-    def _search(self, queries: np.ndarray, seen: np.ndarray, cosine: float, beam: int) -> np.ndarray:
+    def _search(
+        self, queries: np.ndarray, seen: np.ndarray, cosine: float, beam: int
+    ) -> np.ndarray:
         found = np.zeros_like(seen)
         query, point = np.nonzero(seen)
         best = np.zeros(0, [("query", int), ("point", int), ("cosine", float), ("open", bool)])

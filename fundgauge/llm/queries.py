@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes in sequences of 2,048 tokens, with a checksum of its ids."""
+    """Where each piece of ``docs`` goes in sequences of 2,048 tokens, with its ids' checksum."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     pieces = token_pieces(docs, str(tokenizer))
     return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))

@@ -30,7 +30,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def words(seed: int, count: int) -> list[str]:
     """Invented words, which no other seed repeats in this order."""
     random = Random(seed)
-    return ["".join(random.choices("bcdfghjkpqvwxzéß", k=random.randint(2, 12))) for _ in range(count)]
+    letters = "bcdfghjkpqvwxzéß"
+    return ["".join(random.choices(letters, k=random.randint(2, 12))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

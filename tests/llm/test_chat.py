@@ -59,7 +59,7 @@ def test_pairs_equal_a_plain_rendering(spark, turns_per_row):
 
 def test_odd_rows(spark):
     long = "word " * 200_000
-    opening = [(None, 0, None, None), (None, 0, None, None), (None, 1, "u", "b"), (None, 1, "u", "a")]
+    opening = [*[(None, 0, None, None)] * 2, (None, 1, "u", "b"), (None, 1, "u", "a")]
     chosen = [*opening, (None, None, "assistant", long), (7, 0, "assistant", "alone")]
     rejected = [*opening, (None, 5, "assistant", "no")]
     formatted = format_preferences(turns(spark, chosen), turns(spark, rejected), PLAIN)

@@ -80,7 +80,8 @@ def test_a_failed_audit_widens_the_search(spark, cloud, caplog):
     links = link_embeddings(rows, settings=IndexSettings(overlap=1, shard_size=128))
     assert len(caplog.records) > 1
     found = links.vectors.toPandas().n_links.sum()
-    assert found / true_links(cloud[:1200]).sum() == pytest.approx(links.recall) and links.recall >= 0.98
+    assert found / true_links(cloud[:1200]).sum() == pytest.approx(links.recall)
+    assert links.recall >= 0.98
 
 
 def test_results_equal_plain_sql(spark, cloud, small):
@@ -96,7 +97,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
     rows = [(20, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (21, [1e-300, 1.1e-300])]
     rows += [(None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
-    assert tuples(link_embeddings(embeddings(spark, [*enumerate(unusable * 2), *rows])).vectors) == [
+    links = link_embeddings(embeddings(spark, [*enumerate(unusable * 2), *rows]))
+    assert tuples(links.vectors) == [
         (None, 3, 20, False),
         *((n, 0, n, True) for n in range(12)),
         (20, 3, 20, True),

@@ -21,12 +21,14 @@ def test_the_hash_is_minimal_and_perfect(count):
 
 def test_the_query_equals_plain_sql(spark, small):
     docs = queries.read_table(spark, small, "documents")
-    assert_same_rows(queries.exact_dedup(spark, small), stated(plain_sql.EXACT_DEDUP, documents=docs))
+    expected = stated(plain_sql.EXACT_DEDUP, documents=docs)
+    assert_same_rows(queries.exact_dedup(spark, small), expected)
 
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, "ab"), (3, "a\x0b b"), (2, " a\tb"), (4, "a\xa0b"), (5, None), (6, ""), (7, " \r\n")]
+    rows = [(1, "ab"), (3, "a\x0b b"), (2, " a\tb"), (4, "a\xa0b")]
+    rows += [(5, None), (6, ""), (7, " \r\n")]
     rows += [(8, "twice"), (8, "twice"), (8, "other"), (None, "twice"), (None, "alone")]
     docs = documents(spark, [*rows, (9, long), (10, long + " "), (11, long + "!")])
     assert tuples(exact_duplicates(docs), *DECISION) == [

@@ -22,10 +22,11 @@ COMMENT = f"<p>{NOISE * 4}</p>"
 
 # Hand-written sites, none of which the generator of training pages has produced.
 SITES = {
-    "semantic": f"""<header><h1>The Site</h1><p>{NOISE}</p></header><nav>{LINKS}</nav><main><article>
+    "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav>{LINKS}</nav><main><article>
         TITLE STORY</article><section id="comments"><h2>Replies</h2><article>{COMMENT}</article>
         </section></main><aside>{COMMENT}</aside><footer>&copy; {NOISE}</footer>""",
-    "named": f"""<div id="cookieBanner">{NOISE}<button>OK</button></div><div class="top-menu">{LINKS}
+    "named": f"""<div id="cookieBanner">{NOISE}<button>OK</button></div>
+        <div class="top-menu">{LINKS}
         </div><div class="wrap"><div class="left sidebar">{COMMENT}{LINKS}</div><div class="post">
         TITLE<div class="post-body">STORY</div></div><div class="comment">{COMMENT}</div>
         <div class="comment">{COMMENT}</div></div><div id="foot">{NOISE}</div>""",

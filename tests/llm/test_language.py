@@ -54,7 +54,8 @@ def test_odd_rows(spark, model):
     mostly_south = text_in("north", 1, 50_000) + text_in("south", 2, 1_000_000)
     rows = [(None, "文"), (1, None), (2, ""), (3, "12 + 3 😀"), (3, "12 + 3 😀"), (4, mostly_south)]
     found = identify_languages(documents(spark, [*rows, (5, "ж")]), model)
-    assert tuples(found.where("doc_id IS DISTINCT FROM 5").selectExpr("doc_id", "lang_pred", "ceil(score)")) == [
+    certain = found.where("doc_id IS DISTINCT FROM 5")
+    assert tuples(certain.selectExpr("doc_id", "lang_pred", "ceil(score)")) == [
         (None, "east", 1),
         *((n, "und", 0) for n in (1, 2, 3, 3)),
         (4, "south", 1),

@@ -21,7 +21,8 @@ def docs(spark):
 
 def test_sources_reach_their_weights_with_poisson_counts(docs):
     rates = source_rates(docs, {"web": 1, "books": 2, None: 1, "absent": 5}, epochs=1.5)
-    assert dict(tuples(rates, "source", "rate")) == pytest.approx({"web": 0.5, "books": 10 / 3, None: 15})
+    expected_rates = {"web": 0.5, "books": 10 / 3, None: 15}
+    assert dict(tuples(rates, "source", "rate")) == pytest.approx(expected_rates)
     mix = replicate(docs, rates).select("document.*").toPandas().fillna("null")
     assert dict(mix.source.value_counts()) == pytest.approx(
         {"web": 15_000, "books": 30_000, "null": 15_000}, rel=0.03

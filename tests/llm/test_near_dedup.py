@@ -45,7 +45,8 @@ def test_a_tight_crowd_needs_no_tiles(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long = words(3, 150_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "One TWO"), (5, "one\ttwo "), (6, "Été"), (7, "été")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "One TWO"), (5, "one\ttwo ")]
+    rows += [(6, "Été"), (7, "été")]
     rows += [(8, " ".join(long)), (9, edited(long, 1, 99)), (4, "One TWO"), (None, "one two")]
     docs = documents(spark, [*rows, (None, "nameless")])
     assert tuples(near_duplicates(docs), "doc_id", "component_id", "kept") == [

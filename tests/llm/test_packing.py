@@ -18,7 +18,7 @@ from fundgauge.llm.tokens import Encoder, token_pieces
 from tests.builders import frame, tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*"a1.é語😀\0 \n\t\x0b\x1c\x85\xa0 　", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*"a1.é語😀\0 \n\t\x0b\x1c\x85\xa0\u2003\u3000", "  ", "'s", "word", "<|endoftext|>"]
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9))
 repeatable = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
@@ -79,7 +79,7 @@ def test_the_query_packs_all_tokens_gaplessly_into_the_fewest_sequences(spark, s
     texts = tuples(queries.read_table(spark, small, "documents"), "doc_id", "text")
     ids = {doc: np.array(ids_of(text), "<u4") for doc, text in texts}
     pieces = queries.sequence_packing(spark, small).toPandas().sort_values(["doc_id", "piece"])
-    assert dict(pieces.groupby("doc_id").length.sum()) == {doc: len(own) for doc, own in ids.items()}
+    assert list(pieces.groupby("doc_id").length.sum()) == list(map(len, ids.values()))
     assert (pieces.start + pieces.length == pieces.groupby("doc_id").length.cumsum()).all()
     assert set(pieces[pieces.piece > 0].length) == {2048}
     for row in pieces.itertuples():
@@ -108,7 +108,8 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, ids_of):
 def test_other_columns_are_carried_and_impossible_lengths_are_refused(spark):
     pieces = with_clashing_columns(frame(spark, "doc_id long, piece int, offset int", [(1, 0, 9)]))
     pieces = pieces.drop("length").selectExpr("*", "5 AS length")
-    assert pack(pieces).first().asDict() == pieces.first().asDict() | {"sequence_id": 0, "offset": 0}
+    placed = pieces.first().asDict() | {"sequence_id": 0, "offset": 0}
+    assert pack(pieces).first().asDict() == placed
     with pytest.raises(ValueError, match="1 to 4 tokens"):
         pack(pieces, capacity=4)
 

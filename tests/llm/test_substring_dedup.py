@@ -13,7 +13,8 @@ def remaining_words(texts):
     for doc, text in sorted(texts.items()):
         tokens, first = text.encode().lower().split(), 0
         windows = [tuple(tokens[n : n + 50]) for n in range(len(tokens) - 49)]
-        removed[doc].update(n + k for n, own in enumerate(windows) if own in seen for k in range(50))
+        repeats = [n for n, window in enumerate(windows) if window in seen]
+        removed[doc].update(n + k for n in repeats for k in range(50))
         seen.update(windows)
         for line in text.split("\n"):
             if (count := len(line.encode().split())) >= 50:

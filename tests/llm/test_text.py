@@ -14,7 +14,8 @@ def test_shingle_hashes_are_equal_exactly_when_the_shingles_are(texts):
     words = Words(pa.array(["skipped", *texts], pa.string()).slice(1))
     hashed = [set(values) for values in words.shingle_sets(words.firsts, words.counts, 5)]
     plain = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_every_byte_of_a_long_word_counts():

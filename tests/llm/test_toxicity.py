@@ -22,7 +22,7 @@ def is_held_out(doc_id):
 
 
 @pytest.mark.parametrize(
-    "disguised", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "id!ot", "(lo$3r)"]
+    "disguised", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "id!ot", "(lo$3r)"]
 )
 def test_disguises_are_seen_through(disguised):
     assert evidence(f"you {disguised}") == evidence("you idiot") > 0
@@ -55,7 +55,8 @@ def test_a_stem_is_learned_but_nothing_from_held_out_labels(spark):
     def insults(n):
         return f"zorbl{n} zorblo{n}" if is_held_out(n) else f"grumpf{n} grumpfa{n}"
 
-    docs = documents(spark, [(n, f"clown {prose(n, 40)} {insults(n) * (n < 80)}") for n in range(400)])
+    texts = [f"clown {prose(n, 40)} {insults(n) * (n < 80)}" for n in range(400)]
+    docs = documents(spark, enumerate(texts))
     labels = [*((n, int(n < 80)) for n in range(400)), (None, 1), (399, None), (0, 1)]
     lexicon = fit_lexicon(docs, frame(spark, LABELS, labels))
     assert evidence("grumpfen grumpfig", lexicon) > lexicon.threshold
@@ -65,7 +66,7 @@ def test_a_stem_is_learned_but_nothing_from_held_out_labels(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    clean = [(None, "fine"), (1, None), (2, ""), (3, "!@|́"), (3, "!@|́"), (4, long)]
+    clean = [(None, "fine"), (1, None), (2, ""), (3, "!@|\u0301"), (3, "!@|\u0301"), (4, long)]
     docs = documents(spark, [*clean, (5, long + " moron" * 99), (None, "stupid moron")])
     scores = tuples(score_toxicity(docs).selectExpr("doc_id", "ceil(2 * score)"))
     assert scores == [(None, 0), (None, 2), (1, 0), (2, 0), (3, 0), (3, 0), (4, 0), (5, 2)]
@@ -75,7 +76,8 @@ def test_odd_rows(spark):
 
 def test_without_both_classes_the_given_lexicon_stands(spark):
     nothing, labels = documents(spark, []), frame(spark, LABELS, [(1, 1)])
-    assert fit_lexicon(nothing, labels) == fit_lexicon(documents(spark, [(1, "x")]), labels) == ENGLISH
+    for docs in (nothing, documents(spark, [(1, "x")])):
+        assert fit_lexicon(docs, labels) == ENGLISH
     assert score_toxicity(nothing).collect() == drop_toxic(nothing).collect() == []
 
 
