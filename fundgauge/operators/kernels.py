@@ -102,7 +102,8 @@ def angle_bounds(returns: pd.Series, market: pd.Series) -> pd.DataFrame:
             least_scatter = x @ x - largest(x**2) / np.maximum(1 - share, 0)
             low = np.where(trusted & (least_residual > 0), least_residual / (x @ x), 0)
             high = np.where(trusted & (least_scatter > 1e-9), residual.sum() / least_scatter, 1)
-        bounds.append([np.arcsin(np.sqrt(np.r_[v, end].clip(0, 1))) for v, end in ((low, 0), (high, 1))])
+        squared_sines = np.clip([[*low, 0], [*high, 1]], 0, 1)
+        bounds.append(list(np.arcsin(np.sqrt(squared_sines))))
     return pd.DataFrame(bounds, columns=["low", "high"])
 
 

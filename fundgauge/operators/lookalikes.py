@@ -124,7 +124,8 @@ def series_in_blocks(bars: DataFrame, funds: DataFrame, likeness: Likeness) -> D
             F.expr(f"size(filter({steps}, step -> step < size(market) - size(days))) AS gap_step"),
         )
     )
-    ordered = measured.selectExpr("*", f"gap_step = {len(GAP_STEPS)} AS sparse", "angles.low[0] angle")
+    sparse = f"gap_step = {len(GAP_STEPS)} AS sparse"
+    ordered = measured.selectExpr("*", sparse, "angles.low[0] AS angle")
     return with_position(ordered, ["category"], ["sparse", "angle", "symbol"]).selectExpr(
         *measured.columns, f"int(position DIV {likeness.block_funds}) AS block"
     )

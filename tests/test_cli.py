@@ -43,7 +43,7 @@ def test_from_an_empty_store_to_ratings(run, tiny, tmp_path):
     assert (tmp_path / "store" / "live_ratings").is_dir()
 
 
-def test_a_new_store_is_sized_by_the_tables_that_it_imports(spark, run, tiny, tmp_path, monkeypatch):
+def test_a_new_store_is_sized_by_the_tables_it_imports(spark, run, tiny, tmp_path, monkeypatch):
     monkeypatch.setattr("fundgauge.store.store.BYTES_PER_BUCKET", 10_000)
     run("setup", "--store", tmp_path, "--import-from", tiny)
     assert Store(spark, tmp_path).table(FUND_METRICS).buckets > 1

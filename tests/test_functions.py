@@ -59,7 +59,7 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, values):
 
 
 def test_half_cents_round_up_at_every_size_of_price(spark):
-    values = [sign * float(f"{int(1.01**n)}.{n % 100:02}5") for n in range(1850) for sign in (1, -1)]
+    values = [float(f"{sign}{int(1.01**n)}.{n % 100:02}5") for n in range(1850) for sign in "+-"]
     expected = [round_twice(value, PRICE) for value in values]
     assert evaluate(spark, numbers.rounded("x", PRICE), values) == expected
 
