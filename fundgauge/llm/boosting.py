@@ -27,10 +27,10 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
+    trees: int = 100,
     depth: int = 6,
-    rate: float = 0.35,
-    rows_per_tree: int = 8_000,
+    rate: float = 0.3,
+    rows_per_tree: int = 10_000,
 ) -> BoostedTrees:
     """Fit to a table of small whole numbers with one row per feature and one column per example."""
     random, logits, fitted = np.random.default_rng(0), np.zeros(len(labels)), []

@@ -66,6 +66,14 @@ def node_features(forest: Forest) -> np.ndarray:
     paragraphs = np.bincount(parent, has(Mark.PARAGRAPH.value), len(nodes))
     largest = np.zeros(len(nodes), int)
     np.maximum.at(largest, parent[~is_root], prose[~is_root])
+    # Comments and teasers come as entries: small boxes whose text has a short line before it.
+    is_run = np.flatnonzero(own_chars)
+    opening = np.r_[own_chars[is_run], 0][np.searchsorted(is_run, nodes)]
+    is_entry = (runs >= 2) & (runs <= 4) & (opening < 60) & (titles == 0) & ~is_root
+    entries, entry = np.bincount(parent, is_entry, len(nodes)), closest(is_entry)
+    direct_prose = np.bincount(container, own_chars - forest.link_chars, len(nodes))
+    most_direct = np.zeros(len(nodes))
+    np.maximum.at(most_direct, root, direct_prose)
 
     columns = [
         *(((marks | marks[block]) & mark.value) != 0 for mark in Mark if mark <= Mark.QUOTE),
@@ -88,18 +96,24 @@ def node_features(forest: Forest) -> np.ndarray:
         link_density[container],
         link_density[parent[container]],
         is_root[container],
+        _scale(entries[parent[entry]] * is_entry[entry]),
+        _share(direct_prose[container], most_direct[root]),
+        _share(direct_prose, most_direct[root]),
+        _share(direct_prose[story], prose[story]),
+        titles[container] > 0,
         # The nearest ancestors that say something about their content.
         ~is_root[apart],
         page_share[apart],
         (titles[apart] > 0) | is_root[apart],
         (articles[apart] > has(_CONTENT)[apart]) & ~is_root[apart],
-        article > apart,
+        np.sign(article - apart) + 1,
         page_share[article] * ~is_root[article],
         (titles[article] > 0) & ~is_root[article],
         ~is_root[header],
         header > np.maximum(article, worded),
         innermost_story[story],
         is_root[story],
+        page_share[story],
         np.minimum(forest.depth[block] - forest.depth[story] + 1, LEVELS - 1).clip(0),
         # The page as a whole.
         titles[root] > 0,

@@ -20,7 +20,7 @@ from fundgauge.llm.layouts import labelled_page
 _HTML = "coalesce(string(html), '') AS text"
 
 
-def generated_pages(spark: SparkSession, pages: int = 3_000) -> DataFrame:
+def generated_pages(spark: SparkSession, pages: int = 6_000) -> DataFrame:
     """The ``html`` of labelled pages in as many different made-up layouts."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +31,7 @@ def generated_pages(spark: SparkSession, pages: int = 3_000) -> DataFrame:
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = 3_000, max_nodes: int = 500_000
+    labelled: DataFrame, max_pages: int = 6_000, max_nodes: int = 500_000
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from ``html`` that marks it with ``data-main-text``.
 

@@ -9,8 +9,8 @@ from random import Random
 from fundgauge.llm.dom import LABEL_ATTRIBUTE, WORD_MARKS, Mark
 
 _NEUTRAL_NAMES = "block box c1 col container grid inner item page row unit wrap wrapper x7".split()
-# Names of page-wide wrappers that mention boilerplate without being any.
-_MISLEADING_NAMES = ("has-sidebar", "with-ads", "nav-closed", "comments-open", "layout side-right")
+# Names of wrappers and articles that mention boilerplate without being any.
+_MISLEADING_NAMES = ("has-sidebar", "with-ads", "nav-closed", "comments-open", "tag-social")
 _SEMANTIC_TAGS = {
     Mark.HEADER_WORD: "header",
     Mark.FOOTER: "footer",
@@ -27,9 +27,10 @@ def labelled_page(seed: int) -> str:
 class _Site(Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        self.style = self.choices(("semantic", "named", "bare"), (9, 8, 3))[0]
+        self.style = self.choices(("semantic", "named", "bare"), (8, 7, 5))[0]
         self.paragraph_words = self.choice((4, 15, 40, 40, 90, 200))
         self.paragraph_tag = self.choices(("p", "div"), (6, 1))[0]
+        self.entry_tag = self.choice(("article", "div", "div", "li"))
 
     def page(self) -> str:
         top = self.some(
@@ -52,17 +53,24 @@ class _Site(Random):
         return f"<form>{body}</form>" if self.chance(0.02) else self.wrapped(body)
 
     def article(self) -> str:
-        if self.chance(0.06):
+        if self.chance(0.1):
             return self.story()
-        return self.content_box(self.story(), self.choice(("article", "article", "main")))
+        names = self.sample(_MISLEADING_NAMES, self.choices((0, 1, 3), (30, 1, 1))[0])
+        article = self.content_box(self.story(), self.choice(("article", "main")), *names)
+        if self.style != "bare" and self.chance(0.08):
+            rest = "".join(self.story_block() for _ in range(self.count(4)))
+            article += self.advert() + self.content_box(rest, "article")
+        return article
 
     def story(self) -> str:
         title = self.main_text("h1" if self.chance(0.85) else "h2", 7) * self.chance(0.85)
         if title and self.style != "bare" and self.chance(0.15):
             title = self.box(Mark.HEADER_WORD, title)
         blocks = [self.story_block() for _ in range(self.count(5, 40))]
-        if self.chance(0.06):
+        if self.chance(0.1):
             lines = "<br><br>".join(self.words(self.paragraph_words) for _ in blocks)
+            if self.chance(0.5):
+                return f"<div {LABEL_ATTRIBUTE}>{title}{lines}</div>"
             blocks = [f"<div {LABEL_ATTRIBUTE}>{lines}</div>"]
         if self.style != "bare":
             for intruder in (self.advert, self.sidebar, self.notice, self.menu, self.form):
@@ -70,8 +78,8 @@ class _Site(Random):
         if self.chance(0.12):
             blocks = [f"<section>{''.join(half)}</section>" for half in (blocks[:3], blocks[3:])]
         text = self.content_box("".join(blocks), "div") if self.chance(0.3) else "".join(blocks)
-        ending = self.some((0.15, self.footer), (0.12, self.comments)) * (self.style != "bare")
-        return title + text + ending
+        closing = self.some((0.15, self.footer)) * (self.style != "bare")
+        return title + text + closing + self.some((0.15, self.comments))
 
     def story_block(self) -> str:
         odds = {"text": 40, "heading": 4, "list": 2, "quote": 2, "code": 1, "table": 1}
@@ -109,7 +117,8 @@ class _Site(Random):
         return self.box(Mark.SIDEBAR_WORD, parts or self.line(30))
 
     def comments(self) -> str:
-        entries = [self.entry(self.some((0.7, lambda: self.line(3)))) for _ in range(self.count(3))]
+        signed = self.chance(0.8)
+        entries = [self.entry(self.line(2) * signed) for _ in range(self.count(3))]
         if self.style != "bare" and self.chance(0.4):
             entries = [self.box(Mark.COMMENT_WORD, entry) for entry in entries]
             if self.chance(0.4):
@@ -125,7 +134,7 @@ class _Site(Random):
         return self.box(Mark.FOOTER, self.some((0.4, self.links), (0.2, self.line)) + closing)
 
     def entry(self, lead: str) -> str:
-        tag = self.choice(("article", "div", "li") if self.style == "semantic" else ("div", "li"))
+        tag = self.entry_tag
         text = self.line(self.choice((12, 40, 90)))
         return f"<{tag}>{lead}{self.content_box(text, 'div') if self.chance(0.3) else text}</{tag}>"
 
@@ -134,15 +143,15 @@ class _Site(Random):
         inner = self.wrapped(inner)
         if self.style == "semantic" and mark in _SEMANTIC_TAGS and self.chance(0.8):
             return f"<{_SEMANTIC_TAGS[mark]}>{inner}</{_SEMANTIC_TAGS[mark]}>"
-        named = self.style != "bare" and self.chance(0.93)
+        named = self.style != "bare" and self.chance(0.88)
         name = self.choice(WORD_MARKS[mark].split() if named else _NEUTRAL_NAMES)
         return f'<div class="{"post-" * (named and self.chance(0.15))}{name}">{inner}</div>'
 
-    def content_box(self, inner: str, semantic_tag: str) -> str:
+    def content_box(self, inner: str, semantic_tag: str, *more_names: str) -> str:
         tag = semantic_tag if self.style == "semantic" else "div"
         named = self.chance({"semantic": 0.3, "named": 0.85, "bare": 0}[self.style])
         name = self.choice(WORD_MARKS[Mark.CONTENT_WORD].split() if named else _NEUTRAL_NAMES)
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{" ".join((name, *more_names))}">{inner}</{tag}>'
 
     def wrapped(self, inner: str) -> str:
         return self.wrapped(f"<div>{inner}</div>") if self.chance(0.2) else inner
