@@ -37,6 +37,7 @@ class History:
         """Add ``since``: a date from which a fund has ``bars`` bars before its ``changed_from``.
 
         The first of them, or a bar before it, has a price. Failing that, it is the fund's start.
+        A quarter's bars count only if all lie before the change, so ask before storing a batch.
         """
         self._tally_old_rows()
         newest_first = over(["fund_symbol"], ["quarter_start DESC"], SO_FAR)

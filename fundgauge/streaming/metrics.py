@@ -111,11 +111,9 @@ def maintain_labels(store: Store, metrics: DataFrame) -> StreamJob:
     def apply(batch: DataFrame, once: Once) -> None:
         specs = (tables.LABEL_PRICES, tables.LABEL_PRICES_TALLY)
         prices = History(*map(store.table, specs), has_price="close_price IS NOT NULL")
+        funds = prices.with_context(first_changes(batch), HORIZON_BARS)
         prices.upsert(newest(batch, BAR_KEY, ["created_at"]), ("created_at",), once)
-        with (
-            cached(prices.with_context(first_changes(batch), HORIZON_BARS)) as funds,
-            cached(_revised_labels(prices.rows, funds)) as rows,
-        ):
+        with cached(funds), cached(_revised_labels(prices.rows, funds)) as rows:
             store.table(tables.LABELS).upsert(rows, delete_when="label IS NULL", once=once)
 
     needed = metrics.selectExpr(*tables.LABEL_PRICES.schema.names)

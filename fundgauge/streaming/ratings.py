@@ -68,12 +68,13 @@ def settle_outcomes(store: Store, recommendations: DataFrame, deliveries: DataFr
         bars = History(*map(store.table, specs), has_price=TRADABLE, is_bar=TRADABLE)
         new_ratings = settled_ratings(batch.selectExpr("rating.*"))
         new_bars = winning_deliveries(batch.selectExpr("delivery.*"))
+        changes = _changes(batch, bars)
         in_parallel(
             store.spark,
             partial(ratings.upsert, new_ratings, newer_by=RERUN_ORDER, once=once),
             partial(bars.upsert, new_bars, newer_by=DELIVERY_ORDER, once=once),
         )
-        with cached(_changes(batch, bars)) as changes:
+        with cached(changes):
             outcomes = rating_outcomes(ratings.read_since(changes), bars.rows.read_since(changes))
             with cached(outcomes.join(changes, "fund_symbol").where(_REACHES_CHANGE)) as revised:
                 waiting = "realized_return IS NULL"
