@@ -4,7 +4,7 @@ from fundgauge.model.scaling import Scaler
 from fundgauge.operators import features
 from fundgauge.operators.metrics import newest_metrics
 from fundgauge.schemas import FUND_METRICS
-from tests.builders import column, day, frame, funds_of, metric_rows, tuples
+from tests.builders import column, frame, funds_of, metric_rows, tuples
 
 
 def metrics_of(spark, **funds):
