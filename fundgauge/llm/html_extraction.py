@@ -1,6 +1,6 @@
 """The main text of web pages, by gradient-boosted trees over the nodes of their DOM.
 
-The trees judge every element and run of text, and a pass over each page's tree then finds the best
+The trees score every element and run of text, and a pass over each page's tree then finds the best
 choice in which nothing is kept inside a dropped element. Extraction is one scan without a shuffle.
 """
 
