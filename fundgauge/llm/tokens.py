@@ -1,17 +1,20 @@
 """Documents as pieces of token ids that are no longer than a training sequence."""
 
-from itertools import chain
+import re
+from collections.abc import Iterable
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fundgauge.llm.frames import DOC_ID, TEXT, Step, map_texts
 from fundgauge.llm.text import is_space, ranges, utf8_bytes
 
 REMEMBERED_WORDS = 500_000
+WORDS_PER_CALL = 200
 
 
 def token_pieces(
@@ -55,37 +58,30 @@ class Encoder:
     """Gives exactly a tokenizer's ids, but asks it only once about a word that recurs.
 
     The byte-level pre-tokenizer always ends a token between a visible character and white space,
-    so texts may be cut there. Any other kind of tokenizer is given whole texts.
+    and between a letter and a comma or full stop, so texts may be cut and joined there. Any other
+    kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-        )
         self._tokenizer = tokenizer
+        self._token_bytes = _token_bytes(tokenizer)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end."""
-        if not self._by_word or len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if self._token_bytes is None:
+            ids = [self._ids([text]) for text in texts.to_pylist()]
+            return np.concatenate(ids), np.cumsum(list(map(len, ids)))
         data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[2:-1] = is_space(data[2:]) & _ends_visible(data[:-2], data[1:-1])
+        is_cut = _cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
 
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_words(words.dictionary)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         codes = words.indices.to_numpy()
         counts = sizes[codes]
@@ -93,16 +89,59 @@ class Encoder:
         ends = np.r_[0, np.cumsum(counts)][np.searchsorted(cuts, bounds[1:])]
         return np.frombuffer(b"".join(encoded), "<u4")[places], ends
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        new = [word for word in words if word not in self._known]
-        ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in new]
-        packed, first = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for word, own in zip(new, ids):
-            self._known[word] = packed[first : first + 4 * len(own)]
-            first += 4 * len(own)
+    def _ids(self, texts: Iterable[str]) -> np.ndarray:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return np.fromiter(chain.from_iterable(ids), "<u4")
+
+    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+        """New words are tokenized many at a time, and their ids told apart by counting bytes."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        is_new = ~np.fromiter(map(self._known.__contains__, words), bool, len(words))
+        data, bounds = utf8_bytes(distinct)
+        lasts, sizes = bounds[1:] - 1, np.diff(bounds)
+        joinable = is_space(data[bounds[:-1]]) & _ends_visible(data[lasts - 1], data[lasts])
+        for word in compress(words, (is_new & ~joinable).tolist()):
+            self._known[word] = self._ids([word]).tobytes()
+        new = list(compress(words, (is_new & joinable).tolist()))
+        ids = self._ids(map("".join, batched(new, WORDS_PER_CALL)))
+        word_ends, token_ends = sizes[is_new & joinable].cumsum(), self._token_bytes[ids].cumsum()
+        ends = (4 * np.searchsorted(token_ends, word_ends, side="right")).tolist()
+        packed = ids.tobytes()
+        self._known.update(zip(new, [packed[first:end] for first, end in zip([0, *ends], ends)]))
         return list(map(self._known.__getitem__, words))
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for; None unless the tokenizer is plain byte BPE."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    vocabulary = tokenizer.get_vocab()
+    if not (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(tokenizer.model, models.BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in added)
+        and not any(re.search(r"[\s,.]", token.content) for token in added)
+    ):
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end of ``data``, whether a token is sure to end there."""
+    before, after = data[1:-1], data[2:]
+    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-1] = is_space(after) & _ends_visible(data[:-2], before)
+    is_cut[2:-1] |= after_letter & ((after == ord(",")) | (after == ord(".")))
+    return is_cut
+
+
 def _ends_visible(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Whether two bytes end in printable ASCII or in U+00C0 to U+07FF, none of which is a space."""
     return ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
