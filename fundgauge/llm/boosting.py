@@ -1,8 +1,8 @@
 """Gradient-boosted trees for a yes-or-no label, small enough to score inside a Python task.
 
 MLlib's trees score only in the JVM, which would mean a shuffle of every DOM node to bring a page's
-scores back together. These are fitted by Newton steps on histograms, each tree on rows drawn in
-proportion to their gradients (Ke et al., 2017).
+scores back together. Each of these trees is split on histograms of rows drawn in proportion to
+their gradients (Ke et al., 2017), and its leaves then take a Newton step on all rows.
 """
 
 from typing import NamedTuple
@@ -21,7 +21,7 @@ class BoostedTrees(NamedTuple):
 
     def logits(self, columns: np.ndarray) -> np.ndarray:
         """The log odds for each column of a table with one row per feature."""
-        return sum(_tree_values(columns, *tree) for tree in zip(*self))
+        return sum(leaves[_leaf_of(columns, *splits)] for *splits, leaves in zip(*self))
 
 
 def fit_trees(
@@ -39,17 +39,20 @@ def fit_trees(
         gradient, curvature = labels - chances, chances * (1 - chances)
         drawn = np.minimum(1, (abs(gradient) + 1e-4) * rows_per_tree / (abs(gradient) + 1e-4).sum())
         rows = np.flatnonzero(random.random(len(labels)) < drawn)
-        features, cuts, leaves = _fit_tree(
+        features, cuts = _best_splits(
             columns[:, rows], (gradient / drawn)[rows], (curvature / drawn)[rows], depth
         )
-        fitted.append((features, cuts, rate * leaves))
-        logits += _tree_values(columns, *fitted[-1])
+        leaf = _leaf_of(columns, features, cuts)
+        slope, bend = (np.bincount(leaf, values, len(cuts)) for values in (gradient, curvature))
+        leaves = rate * (slope / (bend + _RIDGE)).clip(-4, 4)
+        fitted.append((features, cuts, leaves))
+        logits += leaves[leaf]
     return BoostedTrees(*map(np.array, zip(*fitted)))
 
 
-def _fit_tree(
+def _best_splits(
     columns: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     bins, examples = int(columns.max(initial=0)) + 1, np.arange(columns.shape[1])
     features, cuts = np.zeros(1 << depth, int), np.zeros(1 << depth, np.uint8)
     node = np.ones(len(examples), int)
@@ -66,15 +69,12 @@ def _fit_tree(
         best = gains.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1)
         features[width : 2 * width], cuts[width : 2 * width] = np.divmod(best, bins)
         node = 2 * node + (columns[features[node], examples] > cuts[node])
-    slope, bend = (np.bincount(node - len(cuts), each, len(cuts)) for each in (gradient, curvature))
-    return features, cuts, (slope / (bend + _RIDGE)).clip(-4, 4)
+    return features, cuts
 
 
-def _tree_values(
-    columns: np.ndarray, features: np.ndarray, cuts: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
+def _leaf_of(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     examples = np.arange(columns.shape[1])
     flat, rows, node = columns.ravel(), features * len(examples), np.ones_like(examples)
-    for _ in range(len(leaves).bit_length() - 1):
+    for _ in range(len(cuts).bit_length() - 1):
         node = 2 * node + (flat[rows[node] + examples] > cuts[node])
-    return leaves[node - len(leaves)]
+    return node - len(cuts)

@@ -55,9 +55,11 @@ class _Site(Random):
     def article(self) -> str:
         if self.chance(0.1):
             return self.story()
+        story = self.story()
         names = self.sample(_MISLEADING_NAMES, self.choices((0, 1, 3), (30, 1, 1))[0])
-        article = self.content_box(self.story(), self.choice(("article", "main")), *names)
-        if self.style != "bare" and self.chance(0.08):
+        tag = self.choice(("article", "main"))
+        article = self.content_box(story, tag, *(names if "<h1" in story else ()))
+        if self.chance(0.08):
             rest = "".join(self.story_block() for _ in range(self.count(4)))
             article += self.advert() + self.content_box(rest, "article")
         return article
@@ -119,7 +121,9 @@ class _Site(Random):
     def comments(self) -> str:
         signed = self.chance(0.8)
         entries = [self.entry(self.line(2) * signed) for _ in range(self.count(3))]
-        if self.style != "bare" and self.chance(0.4):
+        if self.style != "bare" and self.chance(0.2):
+            entries = [f"<p>{self.words(50)}</p>" for _ in entries]
+        elif self.style != "bare" and self.chance(0.4):
             entries = [self.box(Mark.COMMENT_WORD, entry) for entry in entries]
             if self.chance(0.4):
                 return self.wrapped("".join(entries))
