@@ -5,6 +5,11 @@ class. A group too large for one block is split, and a few pivots are copied to
 members that reach the pivots are the group's core; they are connected and are never compared
 again, so any number of near copies costs linear work. The other members, the rim, then meet every
 block in tiles of two. No link is lost, and only the work for the rim grows faster than the group.
+
+What keeps the rim small is a member's oddness: how much of the difference allowed between similar
+sets is used up by values that nobody else has. Two members whose oddness adds up to over 1 cannot
+be similar. The least odd member is always a pivot, and whoever is too odd even for that one is left
+out. Texts made from one template therefore leave no rim, whether they are similar or not.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -29,8 +34,10 @@ BLOCK_MEMBERS = 1024
 # A set weighs as one more member for each so many values, which bounds the bytes of a block.
 VALUES_PER_MEMBER = 512
 PIVOTS = 16
+# A rim of up to so many blocks costs less to tile than to thin out.
+SMALL_RIM_BLOCKS = 4
 
-_CLASSES = "group long, node long, root long, size long, split boolean, core boolean"
+_WEIGHT = f"1 + size DIV {VALUES_PER_MEMBER}"
 
 
 def jaccard_at_least(threshold: float) -> Similarity:
@@ -46,57 +53,97 @@ def jaccard_at_least(threshold: float) -> Similarity:
     return prepare
 
 
-def link_within_groups(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, block: int = BLOCK_MEMBERS
-) -> DataFrame:
-    """``node, root`` for each node that is similar to another one in a group that both are in.
+def in_blocks(members: DataFrame, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """Deal groups of two or more over blocks of about ``block`` members, each with its pivots.
 
-    ``members`` has distinct rows of ``group``, ``node`` and the ``size`` of the node's set, and
-    ``sets`` has each ``node``'s sorted ``values``. ``root`` is the smallest node reachable by such
-    links. A task holds about ``block`` members at a time, or twice that in a tile.
+    ``members`` has one row per ``group`` and ``node``, with its set's ``size`` and ``oddness``.
     """
-    weight = f"1 + size DIV {VALUES_PER_MEMBER}"
     groups = (
         members.groupBy("group")
         .agg(
             *exprs(
                 "count(*) AS members",
+                "min(oddness) AS least_oddness",
+                "min_by(node, oddness) AS hub",
                 "min(node) AS first",
                 "bit_xor(xxhash64(node)) AS roster",
-                f"ceil(sum({weight}) / {block}) AS blocks",
+                f"ceil(sum({_WEIGHT}) / {block}) AS blocks",
             )
         )
         .where("members > 1")
         # Of groups with the very same members, one is enough.
         .groupBy("first", "members", "roster", "blocks")
-        .agg(*exprs("min(group) AS group"))
+        .agg(*exprs(*(f"min({name}) AS {name}" for name in ("group", "least_oddness", "hub"))))
     )
-    pivot = f"blocks > 1 AND pmod(xxhash64(node, group), members) < {min(PIVOTS, block // 2)}"
-    own_block = "array(pmod(xxhash64(node), blocks))"
-    blocks = lookup(members, staged(groups.drop("first", "roster")), ["group"]).selectExpr(
-        "group",
-        "node",
-        f"explode(if({pivot}, sequence(0, blocks - 1), {own_block})) AS tile",
-        "blocks > 1 AS split",
-        f"{pivot} AS leads",
+    drawn = f"pmod(xxhash64(node, group), members) < {min(PIVOTS, block // 2)}"
+    pivot = f"blocks > 1 AND (node = hub OR {drawn})"
+    own = "pmod(xxhash64(node), blocks)"
+    tiles = f"explode(if({pivot}, sequence(0, blocks - 1), array({own}))) AS tile"
+    return (
+        lookup(members, staged(groups.drop("first", "roster")), ["group"])
+        .where("oddness + least_oddness < 1.000001")
+        .selectExpr("*", tiles)
+        .selectExpr(
+            "group", "node", "tile", f"{pivot} AS leads", f"blocks > 1 AND tile = {own} AS split"
+        )
     )
+
+
+def link_blocks(
+    blocks: DataFrame,
+    sets: DataFrame,
+    threshold: float,
+    block: int = BLOCK_MEMBERS,
+    estimate: Similarity | None = None,
+) -> DataFrame:
+    """The components that similar members of the groups in ``blocks`` form.
+
+    ``sets`` has each ``node``'s sorted ``values`` and a unique ``label`` of any type that sorts.
+    The result has the label of each ``node`` that reaches a smaller one, and the smallest as
+    ``root``. Sets are similar from a Jaccard similarity of ``threshold`` on or, if they are only
+    sketches, by their ``estimate``. A task holds one block at a time, or two in a tile.
+    """
+    similarity = estimate or jaccard_at_least(threshold)
     classes = staged(_classify(blocks, sets, similarity, leaders_joined=False))
-    links = classes.select("node", "root")
-    if not classes.where("split AND NOT core").isEmpty():
-        tiles = _rim_tiles(classes.where("split"), weight, block)
-        more = staged(_classify(tiles, sets, similarity, leaders_joined=True))
-        links = links.union(more.select("node", "root"))
-    stars = connected_components(links)
-    return staged(stars.union(stars.selectExpr("root AS node", "root").distinct()))
+    links, rim = classes.select("label", "root"), classes.where("split AND NOT core").count()
+    if estimate is None and rim > SMALL_RIM_BLOCKS * block:
+        blocks = in_blocks(_with_oddness(classes.where("split"), sets, threshold), block)
+        classes = staged(_classify(blocks, sets, similarity, leaders_joined=False))
+        links = links.union(classes.select("label", "root"))
+        rim = classes.where("split AND NOT core").count()
+    if rim:
+        tiles = _rim_tiles(classes.where("split"), block)
+        more = _classify(tiles, sets, similarity, leaders_joined=True)
+        links = links.union(more.select("label", "root"))
+    return connected_components(links)
+
+
+def _with_oddness(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Measure oddness within each group. A member's own values are those that no other has.
+
+    Sets with r and s own values per other value have a similarity of at most 1 / (1 + r + s).
+    """
+    members = members.select("group", "node", "size")
+    own_values = (
+        members.join(sets.select("node", "values"), "node")
+        .selectExpr("group", "node", "explode(values) AS value")
+        .groupBy("group", "value")
+        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
+        .where("holders = 1")
+        .groupBy("group", "node")
+        .agg(*exprs("count(*) AS own"))
+    )
+    oddness = f"coalesce(own / greatest(size - own, 1), 0) / {max(1 / threshold - 1, 1e-9)}D"
+    measured = members.join(own_values, ["group", "node"], "left")
+    return staged(measured.selectExpr(*members.columns, f"{oddness} AS oddness"))
 
 
-def _rim_tiles(classes: DataFrame, weight: str, block: int) -> DataFrame:
+def _rim_tiles(members: DataFrame, block: int) -> DataFrame:
     """Deal the members of split groups so that each rim block meets every block once."""
-    members = staged(classes.groupBy("group", "node", "size").agg(*exprs("any(core) AS core")))
     groups = members.groupBy("group").agg(
         *exprs(
-            f"ceil(sum(if(core, 0, {weight})) / {block}) AS rims",
-            f"ceil(sum(if(core, {weight}, 0)) / {block}) AS cores",
+            f"ceil(sum(if(core, 0, {_WEIGHT})) / {block}) AS rims",
+            f"ceil(sum(if(core, {_WEIGHT}, 0)) / {block}) AS cores",
         )
     )
     return (
@@ -110,8 +157,8 @@ def _rim_tiles(classes: DataFrame, weight: str, block: int) -> DataFrame:
             "group",
             "node",
             "greatest(own, other) * rims + least(own, other) AS tile",
-            "true AS split",
             "core AS leads",
+            "false AS split",
         )
     )
 
@@ -120,31 +167,35 @@ def _classify(
     tiles: DataFrame, sets: DataFrame, similarity: Similarity, leaders_joined: bool
 ) -> DataFrame:
     """Each member's class within its tile, and whether that is the class of most leading rows."""
-    fields = arrow_schema(_CLASSES)
+    kind = sets.schema["label"].dataType.simpleString()
+    schema = (
+        f"group long, node long, size long, label {kind}, root {kind}, split boolean, core boolean"
+    )
+    fields = arrow_schema(schema)
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (group, _, split), tile in groupby(_rows(batches), itemgetter(0, 1, 2)):
-            *_, nodes, leads, values = zip(*tile)
+        for (group, _), tile in groupby(_rows(batches), itemgetter(0, 1)):
+            *_, nodes, labels, splits, leads, values = zip(*tile)
             leaders = sum(leads)
             joined = leaders if leaders_joined else 0
-            labels = _classes(values, similarity, joined)
-            core = None
+            firsts, core = _classes(values, similarity, joined).tolist(), None
             if leaders:
-                core = labels[np.bincount(_classes(values[:leaders], similarity, joined)).argmax()]
-            for node, label, own in zip(nodes, labels.tolist(), values):
-                if node != nodes[label] or (split and not leaders_joined):
-                    yield group, node, nodes[label], len(own), split, bool(label == core)
+                core = firsts[np.bincount(_classes(values[:leaders], similarity, joined)).argmax()]
+            for n, first in enumerate(firsts):
+                if n != first or splits[n]:
+                    member = group, nodes[n], len(values[n]), labels[n]
+                    yield *member, labels[first], splits[n], first == core
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(classified(batches), 10_000):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=fields)
 
     return (
-        tiles.join(sets, "node")
-        .select("group", "tile", "split", "node", "leads", "values")
+        tiles.join(sets.select("node", "label", "values"), "node")
+        .select("group", "tile", "node", "label", "split", "leads", "values")
         .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", *exprs("NOT leads"), "node")
-        .mapInArrow(run, _CLASSES)
+        .sortWithinPartitions("group", "tile", *exprs("NOT leads"), "label")
+        .mapInArrow(run, schema)
     )
 
 
@@ -159,20 +210,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _classes(sets: Sequence[np.ndarray], similarity: Similarity, joined: int) -> np.ndarray:
     """The first set of each set's class. The first ``joined`` sets are known to be one class."""
     similar, bits = similarity(sets), _shared_value_bits(sets)
-    labels = np.zeros(len(sets), np.int64)
+    firsts = np.zeros(len(sets), np.int64)
     reached, left = list(range(joined)), np.arange(joined, len(sets))
     while len(left):
         if not reached:
-            labels[left[0]] = left[0]
+            firsts[left[0]] = left[0]
             reached, left = [left[0]], left[1:]
             continue
         one = reached.pop()
         shared = np.bitwise_count(bits[left] & bits[one]).sum(axis=1, dtype=np.int64)
         linked = similar(one, left, shared)
-        labels[left[linked]] = labels[one]
+        firsts[left[linked]] = firsts[one]
         reached.extend(left[linked])
         left = left[~linked]
-    return labels
+    return firsts
 
 
 def _shared_value_bits(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -29,8 +29,9 @@ from fundgauge.llm.linking import (
     BLOCK_MEMBERS,
     Similarity,
     Test,
+    in_blocks,
     jaccard_at_least,
-    link_within_groups,
+    link_blocks,
 )
 from fundgauge.llm.text import Words
 from fundgauge.operators.skew import lookup
@@ -65,9 +66,6 @@ def near_duplicates(
             "sketch": [values[:sketch_size] for values in sets],
         }
 
-    def shingle(batch: pa.RecordBatch) -> dict:
-        return {"node": batch["node"], "group": batch["root"], "values": _shingle_sets(batch, width)}
-
     schema = f"{ROW_KEY_FIELD}, n_shingles long, digest binary, sketch array<long>"
     rows = map_texts(docs.selectExpr(ROW_KEY, TEXT), lambda: sketch, schema)
     rows = staged(rows.selectExpr("*", "monotonically_increasing_id() AS row_no"))
@@ -78,34 +76,34 @@ def near_duplicates(
         .agg(
             *exprs(
                 "min(row_no) AS node",
-                "min(row_key.doc_id) AS first_id",
-                "min(row_key) AS row_key",
+                "min(struct(row_key.doc_id IS NULL AS unnamed, row_key, row_no, digest)) AS label",
                 "first(sketch) AS values",
             )
         )
     )
 
     overlap = least_overlap(sketch_size, threshold, miss_rate)
-    neighbourhoods = link_within_groups(
-        _inverted_lists(nodes, overlap, threshold),
-        nodes.select("node", "values"),
-        _union_sketch_filter(sketch_size, overlap, threshold),
-        block,
-    )
-    wanted = nodes.select("node", "row_key").join(neighbourhoods, "node")
-    texts = with_texts(wanted, docs).dropDuplicates(["node"])
-    sets = staged(map_texts(texts, lambda: shingle, "node long, group long, values array<long>"))
-    components = link_within_groups(
-        sets.selectExpr("group", "node", "size(values) AS size"),
-        sets.select("node", "values"),
-        jaccard_at_least(threshold),
-        block,
+    lists = in_blocks(_inverted_lists(nodes, sketch_size, overlap, threshold), block)
+    estimate = _union_sketch_filter(sketch_size, overlap, threshold)
+    sets = _full_sets(link_blocks(lists, nodes, threshold, block, estimate), docs, width)
+    members = sets.selectExpr("group", "node", "size(values) AS size", "0D AS oddness")
+    components = link_blocks(in_blocks(members, block), sets, threshold, block)
+
+    names = components.selectExpr("node.digest", "root.row_key.doc_id AS smallest")
+    names = nodes.selectExpr("digest", "label.row_key.doc_id AS smallest").union(names)
+    names = staged(names.groupBy("digest").agg(*exprs("min(smallest) AS smallest")))
+    component = "coalesce(smallest, row_key.doc_id)"
+    return lookup(rows, names, ["digest"], "left").selectExpr(
+        "row_key.doc_id AS doc_id",
+        "n_shingles",
+        f"{component} AS component_id",
+        f"row_key.doc_id <=> {component} AS kept",
+        "row_key",
     )
-    return _name_components(rows, nodes, components)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each component of :func:`near_duplicates`, with all its columns."""
+    """The rows that :func:`near_duplicates` keeps, with all columns; a repeated row stays once."""
     return kept_rows(docs, near_duplicates(docs, **options))
 
 
@@ -123,22 +121,32 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return words.shingle_sets(words.firsts, words.counts, width)
 
 
-def _inverted_lists(nodes: DataFrame, overlap: int, threshold: float) -> DataFrame:
+def _inverted_lists(
+    nodes: DataFrame, sketch_size: int, overlap: int, threshold: float
+) -> DataFrame:
     """The nodes under each retained value that can be the rarest one that two of them share.
 
     Sketches that pass the filter share at least ``needed`` values, so each may leave out its
     ``needed - 1`` most frequent ones. That keeps common lines and passages out of the lists.
+    A node's oddness is how many of its own values come before the ``needed`` shared ones, as a
+    share of the places that a union's sketch has to spare.
     """
-    postings = nodes.selectExpr("node", "size(values) AS size", "explode(values) AS value")
+    postings = nodes.selectExpr("node", "size(values) AS size", "posexplode(values) (place, value)")
     shared = staged(postings.groupBy("value").count().where("count > 1"))
-    needed = f"least({overlap}, ceil({threshold} * size))"
+    needed = f"int(least({overlap}, ceil({threshold} * size)))"
     return staged(
         lookup(postings, shared, ["value"])
         .groupBy("node", "size")
-        .agg(*exprs("sort_array(collect_list(struct(count, value))).value AS by_rarity"))
+        .agg(*exprs("sort_array(collect_list(struct(count, value, place))) AS by_rarity"))
         .where(f"size(by_rarity) >= {needed}")
         .selectExpr(
-            "node", "size", f"explode(slice(by_rarity, 1, size(by_rarity) - {needed} + 1)) AS group"
+            "*", f"sort_array(by_rarity.place)[{needed} - 1] - ({needed} - 1) AS own_values"
+        )
+        .selectExpr(
+            "node",
+            "size",
+            f"own_values / {max(1, sketch_size - overlap)} AS oddness",
+            f"explode(slice(by_rarity.value, 1, size(by_rarity) - {needed} + 1)) AS group",
         )
     )
 
@@ -168,19 +176,20 @@ def _union_sketch_filter(sketch_size: int, overlap: int, threshold: float) -> Si
     return prepare
 
 
-def _name_components(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    placed = staged(
-        nodes.join(components, "node", "left").selectExpr(
-            "digest", "first_id", "coalesce(root, node) AS root"
-        )
+def _full_sets(neighbourhoods: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """All shingles of each node in a neighbourhood, which becomes its ``group``."""
+    members = neighbourhoods.selectExpr(
+        "explode(array(node, root)) AS label", "root.row_no AS group"
     )
-    smallest = staged(placed.groupBy("root").agg(*exprs("min(first_id) AS smallest")))
-    names = staged(lookup(placed, smallest, ["root"]).select("digest", "smallest"))
-    component = "coalesce(smallest, row_key.doc_id)"
-    return lookup(rows, names, ["digest"], "left").selectExpr(
-        "row_key.doc_id AS doc_id",
-        "n_shingles",
-        f"{component} AS component_id",
-        f"row_key.doc_id <=> {component} AS kept",
-        "row_key",
+    wanted = members.groupBy(*exprs("label.row_key AS row_key")).agg(
+        *exprs("min(label) AS label", "min(group) AS group")
     )
+
+    def shingle(batch: pa.RecordBatch) -> dict:
+        sets = _shingle_sets(batch, width)
+        return {"label": batch["label"], "group": batch["group"], "values": sets}
+
+    kind = wanted.schema["label"].dataType.simpleString()
+    texts = with_texts(wanted, docs).dropDuplicates(["row_key"])
+    sets = map_texts(texts, lambda: shingle, f"label {kind}, group long, values array<long>")
+    return staged(sets.selectExpr("*", "label.row_no AS node"))

@@ -26,13 +26,13 @@ from fundgauge.llm.frames import (
     staged,
     with_texts,
 )
-from fundgauge.llm.linking import BLOCK_MEMBERS, jaccard_at_least, link_within_groups
+from fundgauge.llm.linking import BLOCK_MEMBERS, in_blocks, link_blocks
 from fundgauge.llm.text import Words, mix, ranges
 from fundgauge.operators.skew import lookup
 
 
 def tune_bands(threshold: float, recall: float, max_bands: int) -> tuple[int, int]:
-    """The bands and most rows per band with which a pair at ``threshold`` collides by ``recall``."""
+    """The bands, and the most rows in each, that reach ``recall`` for pairs at ``threshold``."""
 
     def bands(rows: int) -> int:
         return math.ceil(math.log1p(-recall) / math.log1p(-(min(threshold, 0.99) ** rows)))
@@ -76,24 +76,21 @@ def remove_repeats(
         )
         .selectExpr("digest", "earliest.*", "last_rank", "monotonically_increasing_id() AS node")
     )
-    collisions = _band_collisions(nodes)
+    bands = nodes.selectExpr("node", "words AS size", "0D AS oddness", "explode(bands) AS group")
+    collisions = staged(in_blocks(bands, block))
 
     colliding = nodes.join(collisions.select("node"), "node", "left_semi")
+    paragraph = "struct(node, struct(rank, digest) AS label, first, words) AS paragraph"
     asked = (
-        colliding.selectExpr("row_key", "struct(node, first, words) AS paragraph")
+        colliding.selectExpr("row_key", paragraph)
         .unionByName(_window_collisions(signed), allowMissingColumns=True)
         .groupBy("row_key")
-        .agg(
-            *exprs(
-                "collect_list(paragraph) AS paragraphs",
-                "coalesce(first(minima, true), array()) AS minima",
-            )
-        )
+        .agg(*exprs("collect_list(paragraph) AS paragraphs", "collect_set(minimum) AS minima"))
     )
-    texts = _numbered(with_texts(staged(asked), docs).dropDuplicates(["row_key"]))
+    texts = _numbered(with_texts(asked, docs).dropDuplicates(["row_key"]))
 
     sets = staged(_paragraph_sets(texts, width))
-    components = link_within_groups(collisions, sets, jaccard_at_least(threshold), block)
+    components = link_blocks(collisions, sets, threshold, block)
     cuts = _later_paragraphs(paragraphs, nodes, components).union(_later_windows(texts, min_words))
     cuts = cuts.groupBy("row_key").agg(*exprs("collect_set(array(first, first + words)) AS cuts"))
     return _cut(docs, staged(cuts))
@@ -161,45 +158,31 @@ def _signatures(texts: DataFrame, min_words: int, width: int, bands: int, rows:
     return map_texts(texts, lambda: sign, schema)
 
 
-def _band_collisions(nodes: DataFrame) -> DataFrame:
-    bands = nodes.selectExpr("node", "words AS size", "explode(bands) AS group")
-    crowded = staged(bands.groupBy("group").count().where("count > 1").drop("count"))
-    return staged(lookup(bands, crowded, ["group"], "left_semi"))
-
-
 def _window_collisions(signed: DataFrame) -> DataFrame:
-    """``row_key, minima``: the MinHashes of a document's windows that another document has too."""
-    minima = signed.selectExpr("row_no", "rank", "explode(minima) AS minimum")
+    """``row_key, minimum``: the MinHashes of a document's windows that another document has too."""
+    minima = signed.selectExpr("row_key", "rank", "explode(minima) AS minimum")
     holders = minima.groupBy("minimum").agg(*exprs("min(rank) < max(rank) AS several"))
-    shared = lookup(minima.drop("rank"), staged(holders.where("several")), ["minimum"], "left_semi")
-    return (
-        shared.groupBy("row_no")
-        .agg(*exprs("collect_set(minimum) AS minima"))
-        .join(signed.select("row_no", "row_key"), "row_no")
-        .drop("row_no")
-    )
+    return lookup(minima.drop("rank"), staged(holders.where("several")), ["minimum"], "left_semi")
 
 
 def _paragraph_sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> dict:
         words, lists = Words(batch["text"]), batch["paragraphs"]
-        node, first, counts = (field.to_numpy() for field in lists.flatten().flatten())
-        firsts = np.repeat(words.firsts, lists.value_lengths().to_numpy()) + first
-        return {"node": node, "values": words.shingle_sets(firsts, counts, width)}
+        node, label, first, counts = lists.flatten().flatten()
+        firsts = np.repeat(words.firsts, lists.value_lengths()) + first.to_numpy()
+        sets = words.shingle_sets(firsts, counts.to_numpy(), width)
+        return {"node": node, "label": label, "values": sets}
 
     wanted = texts.where("size(paragraphs) > 0").select("paragraphs", "text")
-    return map_texts(wanted, lambda: shingle, "node long, values array<long>")
+    schema = "node long, label struct<rank: long, digest: binary>, values array<long>"
+    return map_texts(wanted, lambda: shingle, schema)
 
 
 def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """``row_key, first, words`` of the paragraphs outside their component's earliest document."""
-    repeated = staged(
-        nodes.join(components, "node", "left")
-        .where("root IS NOT NULL OR rank < last_rank")
-        .selectExpr("digest", "rank", "coalesce(root, node) AS root")
-    )
-    keepers = staged(repeated.groupBy("root").agg(*exprs("min(rank) AS keeper")))
-    keepers = staged(lookup(repeated, keepers, ["root"]).select("digest", "keeper"))
+    copied = nodes.where("rank < last_rank").select("digest", "rank")
+    holders = copied.union(components.select("node.digest", "root.rank"))
+    keepers = staged(holders.groupBy("digest").agg(*exprs("min(rank) AS keeper")))
     later = lookup(paragraphs, keepers, ["digest"]).where("rank > keeper")
     return later.select("row_key", "first", "words")
 

@@ -43,6 +43,14 @@ def test_a_tight_crowd_needs_no_tiles(spark, monkeypatch):
     assert assert_like_brute_force(spark, crowd, block=32) == 1
 
 
+def test_texts_made_from_one_template_need_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_rim_tiles", pytest.fail)
+    # No two filled-in texts are similar, but the shorter ones are similar to the bare template.
+    template = prose(1, 124)
+    filled = [f"{template} {prose(10 + n, 25 + n % 32)}" for n in range(320)]
+    assert assert_like_brute_force(spark, [*filled, template], block=16) == 1 + 160
+
+
 def test_odd_rows(spark):
     long = words(3, 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One TWO"), (5, "one\ttwo ")]
