@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from fundgauge.llm.frames import DOC_ID, TEXT, Step, map_texts
 from fundgauge.llm.text import is_space, ranges, utf8_bytes
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 WORDS_PER_CALL = 200
 
 
@@ -27,10 +27,15 @@ def token_pieces(
     be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. Every row is a document of its
     own, even with a null or repeated id. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker loads a broadcast once, so the encoder that it leaves there serves its later tasks.
+    definition = Path(tokenizer_file).read_text("utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def start() -> Step:
-        encoder = Encoder(Tokenizer.from_str(definition.value))
+        own = per_worker.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(Tokenizer.from_str(own["definition"]))
+        encoder = own["encoder"]
 
         def cut(batch: pa.RecordBatch) -> dict:
             ids, ends = encoder.encode(batch["text"])
