@@ -47,9 +47,58 @@ def format_preferences(
     is empty, and null is a ``conv_id`` like any other. A conversation on one side only has an empty
     prompt. Other columns are ignored, and empty tables give no rows.
     """
-    turns = staged(_turns(chosen, "chosen").union(_turns(rejected, "rejected")).distinct())
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    lengths = turns.groupBy("pair", "side").count()
+    long = staged(lengths.where(f"count > {turns_per_row}").select("pair"))
+    parts = _whole_pairs(lookup(turns, long, ["pair"], "left_anti"), trained_role)
+    if not long.isEmpty():
+        long_turns = lookup(turns, long, ["pair"], "left_semi")
+        parts = parts.unionByName(_pairs_in_parts(long_turns, trained_role, turns_per_row))
+    return parts.select(
+        "conv_id",
+        "part",
+        "shared_turns",
+        *(_rendered(name, template).alias(name) for name in ("prompt", *SIDES)),
+        *(_mask(side, template, trained_role).alias(f"{side}_mask") for side in SIDES),
+        "usable",
+    )
+
+
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    return conversations.selectExpr(
+        "struct(conv_id) AS pair",
+        f"'{side}' AS side",
+        "turn IS NULL AS unnumbered",
+        "turn",
+        "struct(coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS said",
+    )
+
+
+def _whole_pairs(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Pairs that fit one row. Their texts cross a single shuffle."""
+    turn = "struct(unnumbered, turn, said)"
+    sides = (f"sort_array(collect_set({turn}) FILTER (WHERE side = '{s}')).said {s}" for s in SIDES)
+    agree = "array_append(zip_with(chosen, rejected, (one, other) -> one <=> other), false)"
+    answered = [F.array_contains(F.col(side).role, trained_role) for side in SIDES]
+    return (
+        turns.groupBy("pair")
+        .agg(*exprs(*sides))
+        .selectExpr("*", f"array_position({agree}, false) - 1 AS shared_turns")
+        .selectExpr(
+            "pair.conv_id",
+            "0 AS part",
+            "shared_turns",
+            "filter(chosen, (said, n) -> n < shared_turns) AS prompt",
+            *(f"filter({side}, (said, n) -> n >= shared_turns) AS {side}" for side in SIDES),
+        )
+        .withColumn("usable", F.least(*answered))
+    )
+
+
+def _pairs_in_parts(turns: DataFrame, trained_role: str, turns_per_row: int) -> DataFrame:
+    """Pairs of any length. Their turns are numbered in slices and compared one by one."""
     aligned = staged(
-        with_position(turns, ["pair", "side"], ["unnumbered", "turn", "said"])
+        with_position(staged(turns.distinct()), ["pair", "side"], ["unnumbered", "turn", "said"])
         .groupBy("pair", "position")
         .agg(*exprs(*(f"max(said) FILTER (WHERE side = '{side}') AS {side}" for side in SIDES)))
     )
@@ -62,7 +111,7 @@ def format_preferences(
         F.expr(f"coalesce({first_difference}, count(*)) AS shared_turns"),
         F.least(*last_trained).alias("last_trained"),
     )
-    parts = (
+    return (
         lookup(aligned, staged(forks), ["pair"])
         .groupBy(
             *exprs(
@@ -77,24 +126,6 @@ def format_preferences(
             *(_in_order(side, "position >= shared_turns").alias(side) for side in SIDES),
         )
     )
-    return parts.select(
-        "conv_id",
-        "part",
-        "shared_turns",
-        *(_rendered(name, template).alias(name) for name in ("prompt", *SIDES)),
-        *(_mask(side, template, trained_role).alias(f"{side}_mask") for side in SIDES),
-        "usable",
-    )
-
-
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    return conversations.selectExpr(
-        "struct(conv_id) AS pair",
-        f"'{side}' AS side",
-        "turn IS NULL AS unnumbered",
-        "turn",
-        "struct(coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS said",
-    )
 
 
 def _in_order(side: str, test: str) -> Column:
