@@ -8,6 +8,9 @@ every one of them.
 
 A huge crowd of near copies would make that quadratic. Vectors within half the linking angle of a
 crowd's centre form a ball; the triangle inequality links them all, so they are only counted.
+
+Vectors are stored once and travel in the precision they came in. A task scales them to length 1 in
+double precision, and a vector is copied for its shards only on the way into their tasks.
 """
 
 import logging
@@ -74,52 +77,54 @@ def link_embeddings(
     a component only if that has no other id. Other columns are ignored, and an empty table gives
     no rows.
     """
-    rows = staged(_unit_vectors(embeddings))
+    rows = _usable_vectors(embeddings)
     # Equal vectors are one node, however many they are.
     nodes = staged(
-        rows.where("unit IS NOT NULL")
+        rows.where("vector IS NOT NULL")
         .groupBy("digest")
-        .agg(*exprs("first(unit) AS unit", "count(*) AS copies", "min(vec_id) AS first_id"))
+        .agg(*exprs("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first_id"))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
     true_links, crowds = _audit(nodes, cosine, settings)
     nodes = _with_balls(nodes, crowds, cosine)
     for _ in range(4):
-        blocks = _blocks(nodes, _shards(nodes, cosine, settings), settings.block_size)
-        found = staged(_search(_indexed(blocks, settings), cosine, settings))
+        places = _places(nodes, _shards(nodes, cosine, settings), settings.block_size)
+        found = staged(_search(_indexed(nodes, places, settings), cosine, settings))
         found = found.unionByName(_links_in_balls(nodes))
         recall = _recall(found, true_links)
         log.info("The recall is %.4f for %d audited vectors with links", recall, len(true_links))
         if recall >= settings.min_recall:
-            return Links(_per_vector(rows, nodes, found), recall)
+            return Links(_per_vector(staged(rows.drop("vector")), nodes, found), recall)
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RuntimeError(f"The graph search reached a recall of only {recall:.3f}")
 
 
-def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """Dividing by the largest component first keeps the squares from overflowing."""
-    usable = "forall(vector, x -> x IS NOT NULL) AND largest > 0 AND largest < double('inf')"
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id, vector, digest``, with a null vector where there is no direction to compare."""
+    single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    values = f"CAST(embedding AS array<{'float' if single else 'double'}>) AS values"
+    # NaN sorts above infinity, so it is the largest wherever it occurs.
+    largest = "greatest(array_max(values), -array_min(values)) AS largest"
+    usable = "forall(values, x -> x IS NOT NULL) AND largest > 0 AND largest < double('inf')"
     return (
-        embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) vector")
-        .selectExpr("*", "array_max(transform(vector, x -> abs(x))) AS largest")
-        .selectExpr("vec_id", f"if({usable}, transform(vector, x -> x / largest), NULL) AS scaled")
-        .selectExpr(
-            "vec_id",
-            "aggregate(scaled, 0D, (sum, x) -> sum + x * x, "
-            "sum -> transform(scaled, x -> x / sqrt(sum))) AS unit",
-        )
-        .selectExpr("*", "struct(xxhash64(unit) AS low, xxhash64(1, unit) AS high) AS digest")
+        embeddings.selectExpr("bigint(vec_id) AS vec_id", values)
+        .selectExpr("*", largest)
+        .selectExpr("vec_id", f"if({usable}, values, NULL) AS vector")
+        .selectExpr("*", "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high) AS digest")
     )
 
 
 def _by_dimension(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    dimensions = pc.list_value_length(table["unit"])
+    dimensions = pc.list_value_length(table["vector"])
     for dimension in sorted(dimensions.unique().to_pylist()):
         yield dimension, table.filter(pc.equal(dimensions, dimension))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return pc.list_flatten(table["unit"]).to_numpy().reshape(len(table), -1)
+    """The vectors at length 1. Dividing by the largest component first avoids overflow."""
+    points = pc.list_flatten(table["vector"]).to_numpy().astype(np.float64).reshape(len(table), -1)
+    points /= np.abs(points).max(axis=1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def _audit(
@@ -127,7 +132,7 @@ def _audit(
 ) -> tuple[dict[int, int], dict[int, np.ndarray]]:
     """By brute force: the links of sampled nodes, and per dimension the centres of their crowds."""
     chosen = F.broadcast(nodes.orderBy("digest").select("node").limit(settings.audit_sample))
-    sample = nodes.join(chosen, "node").select("node", "unit").toArrow()
+    sample = nodes.join(chosen, "node").select("node", "vector").toArrow()
     probes = nodes.sparkSession.sparkContext.broadcast(
         {size: (part["node"].to_numpy(), _matrix(part)) for size, part in _by_dimension(sample)}
     )
@@ -142,7 +147,7 @@ def _audit(
         for size, counts in links.items():
             yield pa.record_batch({"node": probes.value[size][0], "links": counts})
 
-    counts = nodes.select("node", "unit").mapInArrow(count, "node long, links long")
+    counts = nodes.select("node", "vector").mapInArrow(count, "node long, links long")
     true_links = dict(counts.where("links > 0").groupBy("node").sum("links").collect())
     crowds = {}
     for size, (ids, points) in probes.value.items():
@@ -217,10 +222,10 @@ def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFra
         rows = rows.append_column("child", [best.ravel()])
         return rows.append_column("closeness", [closeness.ravel()])
 
-    vectors = nodes.select("node", "unit")
-    rows = vectors.selectExpr("*", "bigint(size(unit)) AS shard")
+    vectors = nodes.select("node", "vector")
+    rows = vectors.selectExpr("*", "bigint(size(vector)) AS shard")
     for _ in range(levels):
-        rows = rows.selectExpr("*", f"{uniform('unit', 'shard')} AS lot")
+        rows = rows.selectExpr("*", f"{uniform('vector', 'shard')} AS lot")
         sizes = rows.groupBy("shard").agg(
             *exprs(
                 f"greatest(min(lot), {sampled} / count(*)) AS share",
@@ -234,7 +239,7 @@ def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFra
             .applyInArrow(fit, "shard long, parts long, centres binary")
         ).selectExpr("shard", "explode(sequence(0, parts - 1)) AS part", "centres")
         placed = staged(
-            rows.selectExpr("shard", "pmod(xxhash64(node), parts) AS part", "node", "unit")
+            rows.selectExpr("shard", "pmod(xxhash64(node), parts) AS part", "node", "vector")
             .groupBy("shard", "part")
             .cogroup(parents.groupBy("shard", "part"))
             .applyInArrow(descend, "node long, shard long, child long, closeness double")
@@ -247,12 +252,12 @@ def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFra
     return placed
 
 
-def _blocks(nodes: DataFrame, shards: DataFrame, block_size: int) -> DataFrame:
-    """Each node once for each of its ``shards``, with its ``block`` among the ``blocks`` there.
+def _places(nodes: DataFrame, shards: DataFrame, block_size: int) -> DataFrame:
+    """``node, places``: for each ``shard`` of a node, its ``block`` among the ``blocks`` there.
 
     A ball has blocks of its own, ``own_blocks`` in a row from ``first_block``.
     """
-    placed = shards.join(nodes.select("node", "ball"), "node")
+    placed = shards.join(nodes.select("node", "ball", "digest"), "node")
     layout = (
         placed.groupBy("shard", "ball")
         .agg(*exprs(f"ceil(count(*) / {block_size}) AS own_blocks"))
@@ -262,14 +267,10 @@ def _blocks(nodes: DataFrame, shards: DataFrame, block_size: int) -> DataFrame:
             f"sum(own_blocks) {over(['shard'])} AS blocks",
         )
     )
-    rows = (
-        shards.groupBy("node")
-        .agg(*exprs("collect_list(shard) AS shards"))
-        .join(nodes.select("node", "ball", "copies", "unit"), "node")
-        .selectExpr("*", "explode(shards) AS shard")
-    )
-    blocks = lookup(rows, staged(layout), ["shard", "ball"])
-    return staged(blocks.selectExpr("*", "first_block + pmod(xxhash64(unit), own_blocks) AS block"))
+    block = "first_block + pmod(digest.low, own_blocks) AS block"
+    places = f"collect_list(struct(shard, {block}, blocks, first_block, own_blocks)) AS places"
+    placed = lookup(placed, staged(layout), ["shard", "ball"])
+    return staged(placed.groupBy("node").agg(*exprs(places)))
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -277,8 +278,8 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _indexed(blocks: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Add each node's ``neighbours``: the union of its adjacency lists in all its blocks."""
+def _indexed(nodes: DataFrame, places: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Each node in each of its places, with ``neighbours``: its adjacency lists there, united."""
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
@@ -287,13 +288,17 @@ def _indexed(blocks: DataFrame, settings: IndexSettings) -> DataFrame:
         lists = ragged(block["node"].to_numpy()[targets], degrees)
         return pa.table({"node": block["node"], "neighbours": lists})
 
+    placed = nodes.select("node", "ball", "copies", "vector").join(places, "node")
+    blocks = placed.selectExpr("node", "vector", "inline(places)")
     adjacency = (
-        _spread(blocks.select("shard", "block", "node", "unit"), "shard", "block")
+        _spread(blocks.select("shard", "block", "node", "vector"), "shard", "block")
         .applyInArrow(build, "node long, neighbours array<long>")
         .groupBy("node")
         .agg(*exprs("array_distinct(flatten(collect_list(neighbours))) AS neighbours"))
     )
-    return blocks.join(staged(adjacency), "node")
+    return placed.join(staged(adjacency), "node").selectExpr(
+        "* EXCEPT (places)", "places.shard AS shards", "inline(places)"
+    )
 
 
 def _graph(block: pa.Table) -> Graph:

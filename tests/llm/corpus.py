@@ -14,7 +14,7 @@ from tests.builders import frame
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "row row_key row_no digest node root group size score kept copy rate length weight evidence "
-    "document rank position unit label pair side a.b"
+    "document rank position unit vector values places label pair side a.b"
 ).split()
 
 

@@ -108,5 +108,17 @@ def test_odd_rows(spark):
     ]
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    base = unit(np.random.default_rng(10).normal(size=(200, 32)))
+    # Rounding to single precision leaves each pair a hair above or below the threshold.
+    singles = np.vstack([base, turned(base, 0.95, 11)]).astype(np.float32)
+    expected = true_links(unit(singles.astype(np.float64)))
+    assert 100 < expected.sum() < 300
+    unusable = [[1.0, nan], [-inf, 1.0], [-0.0, 0.0], [None, 1.0]] * 2
+    rows = enumerate(singles.tolist() + unusable)
+    found = link_embeddings(frame(spark, "vec_id long, embedding array<float>", rows)).vectors
+    assert column(found, "n_links", "vec_id") == [*expected, *[0] * len(unusable)]
+
+
 def test_an_empty_table(spark):
     assert link_embeddings(embeddings(spark, [])).vectors.collect() == []
