@@ -25,13 +25,25 @@ CHATML = Template()
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    chosen: DataFrame, rejected: DataFrame, template: Template = CHATML, **options
+) -> DataFrame:
+    """:func:`format_sided_turns` for two tables of ``conv_id, turn, role, text``, one per side."""
+    chosen, rejected = (
+        rows.selectExpr("conv_id", f"'{side}' AS side", "turn", "role", "text")
+        for side, rows in zip(SIDES, (chosen, rejected))
+    )
+    return format_sided_turns(chosen.union(rejected), template, **options)
+
+
+def format_sided_turns(
+    conversations: DataFrame,
     template: Template = CHATML,
     trained_role: str = "assistant",
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of ``conv_id, turn, role, text`` by their ``conv_id``.
+    """Pair the two sides of each ``conv_id`` in a table of ``conv_id, side, turn, role, text``.
+
+    ``side`` is ``chosen`` or ``rejected``; a turn with any other side, or none, belongs to both.
 
     ``prompt`` renders the ``shared_turns`` with which both conversations begin, equal in role and
     text. ``chosen`` and ``rejected`` render what follows on each side. ``chosen_mask`` and
@@ -47,7 +59,7 @@ def format_preferences(
     is empty, and null is a ``conv_id`` like any other. A conversation on one side only has an empty
     prompt. Other columns are ignored, and empty tables give no rows.
     """
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    turns = _turns(conversations)
     lengths = turns.groupBy("pair", "side").count()
     long = staged(lengths.where(f"count > {turns_per_row}").select("pair"))
     parts = _whole_pairs(lookup(turns, long, ["pair"], "left_anti"), trained_role)
@@ -64,10 +76,10 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     return conversations.selectExpr(
         "struct(conv_id) AS pair",
-        f"'{side}' AS side",
+        f"explode(if(side IN {SIDES}, array(side), array{SIDES})) AS side",
         "turn IS NULL AS unnumbered",
         "turn",
         "struct(coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS said",
@@ -75,7 +87,10 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
 
 
 def _whole_pairs(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Pairs that fit one row. Their texts cross a single shuffle."""
+    """Pairs that fit one row. Their texts cross a single shuffle.
+
+    Sides that one task reads travel in one record, where compression takes out what they share.
+    """
     turn = "struct(unnumbered, turn, said)"
     sides = (f"sort_array(collect_set({turn}) FILTER (WHERE side = '{s}')).said {s}" for s in SIDES)
     agree = "array_append(zip_with(chosen, rejected, (one, other) -> one <=> other), false)"

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from fundgauge.llm.chat import Template, format_preferences
+from fundgauge.llm.chat import Template, format_preferences, format_sided_turns
 from tests.builders import frame, tuples
 from tests.llm.corpus import with_clashing_columns
 from tests.test_plans import nodes
@@ -69,5 +69,16 @@ def test_odd_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("turns_per_row", [1024, 2])
+def test_one_table_holds_both_sides_and_turns_of_neither_belong_to_both(spark, turns_per_row):
+    rows = [(1, None, 0, "system", "s"), (1, "prompt", 1, "user", "q")]
+    rows += [(1, side, 2, "user", "r") for side in ("chosen", "rejected")]
+    rows += [(1, "chosen", 3, "assistant", "yes"), (1, "rejected", 3, "assistant", "no")]
+    sided = frame(spark, "conv_id long, side string, turn long, role string, text string", rows)
+    parts = sorted(format_sided_turns(sided, PLAIN, turns_per_row=turns_per_row).collect())
+    texts = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
+    assert texts == ["[system]s.[user]q.[user]r.", "[assistant]yes.", "[assistant]no."]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
