@@ -27,7 +27,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so they outlive any executor.
 
     Nothing depends on the shuffle files of that write afterwards, so Spark frees them at once.
@@ -37,7 +37,7 @@ def staged(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,15 +1,18 @@
 """Paragraphs and passages that repeat across documents, and their removal.
 
 Paragraphs are matched by MinHash banding (Broder, 1997): those that collide in a band are compared
-by exact Jaccard similarity, and each component of links stays only in its earliest document.
+by exact Jaccard similarity, and a component of links is a repeat outside its earliest document.
 
 A passage pasted into the middle of other paragraphs is too small a part of them for that. So every
 sliding window of words has a MinHash too, of one row, which neighbouring windows mostly share
 (Schleimer et al., 2003). Equal windows always collide in it, and the colliding ones are compared.
+
+Paragraphs of every length are matched. The least length applies afterwards, to each run of
+adjoining repeats, so a passage of short paragraphs goes while a common line on its own stays.
 """
 
 import math
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ from fundgauge.llm.linking import BLOCK_MEMBERS, in_blocks, link_blocks
 from fundgauge.llm.text import Words, mix, ranges
 from fundgauge.operators.skew import lookup
 
+_RANK = f"coalesce(row_key.doc_id, {2**63 - 1}L) AS rank"
+
 
 def tune_bands(threshold: float, recall: float, max_bands: int) -> tuple[int, int]:
     """The bands, and the most rows in each, that reach ``recall`` for pairs at ``threshold``."""
@@ -52,22 +57,24 @@ def remove_repeats(
 ) -> DataFrame:
     """``doc_id, text, spans, removed_chars`` for each row of ``doc_id, text``.
 
-    A document loses what one with a smaller id also has: any run of ``min_words`` words, and any
-    paragraph (a line) of that many words whose ``width``-word shingles are linked to the other's
-    by similarities of ``threshold`` or more. ``recall`` is the chance to find a link that is
-    exactly at the threshold. White space and the case of A to Z do not matter, and repeats within
-    one document stay. ``spans`` are the cuts, as code points ``start`` to ``end`` of the old text.
+    A document repeats what one with a smaller id also has: any window of ``min_words`` words, and
+    any paragraph (a line), however short, whose ``width``-word shingles are linked to the other's
+    by similarities of ``threshold`` or more. It loses each run of adjoining or overlapping repeats
+    that has ``min_words`` words or more. ``recall`` is the chance to find a link that is exactly
+    at the threshold. White space and the case of A to Z do not matter, and repeats within one
+    document stay. ``spans`` are the cuts, as code points ``start`` to ``end`` of the old text.
 
     A null text stays null. Rows with one id are one document, and so are those with a null id,
     which ranks last. Other columns are ignored, and an empty table gives no rows.
     """
     banding = tune_bands(threshold, recall, max_bands)
-    signed = _signatures(docs.selectExpr(ROW_KEY, TEXT), min_words, width, *banding)
-    signed = _numbered(signed)
+    keyed = docs.selectExpr(ROW_KEY, TEXT)
+    signed = _numbered(_signatures(keyed, min_words, width))
     paragraphs = signed.selectExpr("row_key", "rank", "inline(paragraphs)")
-    # Paragraphs with equal shingle sets are one node, however many they are.
+    # Paragraphs with equal words are one node, however many they are.
     nodes = staged(
-        paragraphs.groupBy("digest")
+        _banded(keyed, width, *banding)
+        .groupBy("digest")
         .agg(
             *exprs(
                 "min(struct(rank, row_key, first, words, bands)) AS earliest",
@@ -93,13 +100,12 @@ def remove_repeats(
     components = link_blocks(collisions, sets, threshold, block)
     cuts = _later_paragraphs(paragraphs, nodes, components).union(_later_windows(texts, min_words))
     cuts = cuts.groupBy("row_key").agg(*exprs("collect_set(array(first, first + words)) AS cuts"))
-    return _cut(docs, staged(cuts))
+    return _cut(docs, staged(cuts), min_words)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add a unique ``row_no``, and the ``rank`` by which the smallest keeps what is shared."""
-    rank = f"coalesce(row_key.doc_id, {2**63 - 1}L) AS rank"
-    return staged(rows.selectExpr("*", rank, "monotonically_increasing_id() AS row_no"))
+    return staged(rows.selectExpr("*", _RANK, "monotonically_increasing_id() AS row_no"), "zstd")
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,36 +121,49 @@ def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.repeat(np.arange(len(windows)), windows), firsts, minima[firsts]
 
 
-def _signatures(texts: DataFrame, min_words: int, width: int, bands: int, rows: int) -> DataFrame:
-    """Each document's long paragraphs with their band keys, and the MinHashes of its windows."""
+def _paragraphs(words: Words, width: int) -> tuple[np.ndarray, dict, np.ndarray, np.ndarray]:
+    """Each paragraph's text, its ``first, words, digest``, all shingles and where its own start."""
+    line_ends = np.r_[words.bounds, np.flatnonzero(words.data == ord("\n"))]
+    edges = np.unique(np.searchsorted(words.starts, line_ends))
+    firsts, counts = edges[:-1], np.diff(edges)
+    owners = np.searchsorted(words.firsts, firsts, side="right") - 1
+    widths = np.minimum(counts, width)
+    sizes = counts - widths + 1
+    shingles = words.phrases(ranges(firsts, sizes), np.repeat(widths, sizes)).view(np.uint64)
+    bounds = np.r_[0, np.cumsum(sizes)]
+    digests = [xxhash.xxh3_128_digest(shingles[low:high]) for low, high in pairwise(bounds)]
+    columns = {
+        "first": firsts - words.firsts[owners],
+        "words": counts,
+        "digest": pa.array(digests, pa.binary()),
+    }
+    return owners, columns, shingles, bounds[:-1]
+
+
+def _banded(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """Every paragraph with its band keys, which are too large to store for each copy."""
     permutations = (mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | 1).reshape(bands, rows)
 
-    def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-        keys = np.zeros((bands, len(sets)), np.uint64)
-        values = np.concatenate([np.zeros(0, np.int64), *sets]).view(np.uint64)
-        starts = np.cumsum([0, *map(len, sets)])[:-1]
+    def band_keys(batch: pa.RecordBatch) -> dict:
+        owners, columns, shingles, starts = _paragraphs(Words(batch["text"]), width)
+        keys = np.zeros((bands, len(owners)), np.uint64)
         for key, band in zip(keys, permutations):
             for permutation in band:
-                key[:] = mix(key + np.minimum.reduceat(values * permutation, starts))
-        return keys.T.ravel().view(np.int64)
+                key[:] = mix(key + np.minimum.reduceat(shingles * permutation, starts))
+        lists = ragged(keys.T.ravel().view(np.int64), np.full(len(owners), bands))
+        return {"row_key": batch["row_key"].take(owners), **columns, "bands": lists}
+
+    schema = f"{ROW_KEY_FIELD}, first long, words long, digest binary, bands array<long>"
+    return map_texts(texts, lambda: band_keys, schema).selectExpr("*", _RANK)
+
+
+def _signatures(texts: DataFrame, min_words: int, width: int) -> DataFrame:
+    """Each document's paragraphs, and the MinHashes of its windows."""
 
     def sign(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
-        line_ends = np.r_[words.bounds, np.flatnonzero(words.data == ord("\n"))]
-        edges = np.unique(np.searchsorted(words.starts, line_ends))
-        long = np.diff(edges) >= min_words
-        firsts, counts = edges[:-1][long], np.diff(edges)[long]
-        owners = np.searchsorted(words.firsts, firsts, side="right") - 1
-        sets = words.shingle_sets(firsts, counts, width)
-        paragraphs = pa.StructArray.from_arrays(
-            [
-                firsts - words.firsts[owners],
-                counts,
-                pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),
-                ragged(band_keys(sets), np.full(len(sets), bands)),
-            ],
-            ["first", "words", "digest", "bands"],
-        )
+        owners, columns, *_ = _paragraphs(words, width)
+        paragraphs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
         text, _, minima = _windows(words, min_words)
         changed = (np.diff(text, prepend=-1) != 0) | (np.diff(minima, prepend=0) != 0)
         return {
@@ -153,7 +172,7 @@ def _signatures(texts: DataFrame, min_words: int, width: int, bands: int, rows:
             "minima": ragged(minima[changed], np.bincount(text[changed], minlength=len(batch))),
         }
 
-    paragraph = "struct<first: long, words: long, digest: binary, bands: array<long>>"
+    paragraph = "struct<first: long, words: long, digest: binary>"
     schema = f"{ROW_KEY_FIELD}, paragraphs array<{paragraph}>, minima array<long>"
     return map_texts(texts, lambda: sign, schema)
 
@@ -221,8 +240,8 @@ def _later_windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Merge each document's ranges of words and take them out of its text."""
+def _cut(docs: DataFrame, cuts: DataFrame, min_words: int) -> DataFrame:
+    """Merge each document's ranges of words and take out the runs of ``min_words`` or more."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].to_pylist()
@@ -232,6 +251,8 @@ def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
         for row, base, first_word in zip(affected, words.bounds, words.firsts):
             data, parts, byte, character = texts[row].encode(), [], 0, 0
             for first, end in _merged(batch["cuts"][row].as_py()):
+                if end - first < min_words:
+                    continue
                 low = words.starts[first_word + first] - base
                 high = words.ends[first_word + end - 1] - base
                 parts.append(data[byte:low].decode())

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from itertools import groupby
 
 from fundgauge.llm import queries
 from fundgauge.llm.substring_dedup import remove_repeats, tune_bands
@@ -8,7 +9,7 @@ from tests.llm.corpus import components, documents, edited, prose, shingles, sim
 
 
 def remaining_words(texts):
-    """By brute force, the words of each text that are in no repeated window or paragraph."""
+    """By brute force, the words of each text outside long runs of repeated windows and lines."""
     removed, seen, paragraphs = defaultdict(set), set(), {}
     for doc, text in sorted(texts.items()):
         tokens, first = text.encode().lower().split(), 0
@@ -17,11 +18,15 @@ def remaining_words(texts):
         removed[doc].update(n + k for n in repeats for k in range(50))
         seen.update(windows)
         for line in text.split("\n"):
-            if (count := len(line.encode().split())) >= 50:
+            if count := len(line.encode().split()):
                 paragraphs[doc, first, count] = shingles(line)
             first += count
     for (doc, first, count), (keeper, *_) in components(paragraphs, similar).items():
         removed[doc].update(range(first, first + count) if doc != keeper else ())
+    for places in removed.values():
+        for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            if len(run := [place for _, place in run]) < 50:
+                places.difference_update(run)
     return {
         doc: [word for n, word in enumerate(text.encode().split()) if n not in removed[doc]]
         for doc, text in texts.items()
@@ -62,6 +67,28 @@ def test_edited_paragraphs_and_embedded_passages_go_but_shorter_ones_stay(spark)
     assert 60 < assert_like_brute_force(found, dict(enumerate(texts))) < 108
 
 
+def test_short_paragraphs_go_where_adjoining_repeats_reach_the_least_length(spark):
+    # The texts and their edits are made up for the test.
+    lines = {count: prose(count, count) for count in (3, 24, 25, 26, 41, 42, 60)}
+    changed = {count: f"{line.rpartition(' ')[0]} edit" for count, line in lines.items()}
+    wrapped = [prose(100 + n, 12) for n in range(6)]
+    cases = [
+        (f"own\n{changed[41]}\n\n{changed[42]}\nend", "own\n\nend"),
+        (f"{changed[26]}\n{changed[24]}", ""),
+        ("\n".join(f"{line} edit" for line in wrapped), ""),
+        (f"{prose(200, 40)} {lines[60]}\n{changed[25]}", f"{prose(200, 40)} "),
+    ]
+    staying = [
+        f"{changed[25]}\n{changed[24]}",
+        f"{changed[41]}\nsomething new\n{changed[42]}",
+        f"{prose(201, 70)}\n{lines[3]}\n{prose(202, 70)}\n{lines[42]}",
+    ]
+    source = "\n".join([*lines.values(), "between", *wrapped])
+    texts, expected = zip((source, source), *cases, *zip(staying, staying))
+    found = remove_repeats(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 60), prose(2, 150_000)
     rows = [(1, None), (2, ""), (3, f"{passage}\n{passage}"), (3, f"{passage}\n{passage}")]
