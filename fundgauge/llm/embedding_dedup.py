@@ -39,7 +39,10 @@ NO_BALL = -1
 
 
 class IndexSettings(NamedTuple):
-    """The shape of the index. The two samples are bounded; every vector is indexed and searched."""
+    """The shape of the index and of its audit. Every vector is indexed and searched.
+
+    The audit draws ``audit_sample`` vectors at a time, until ``audit_linked`` of them have links.
+    """
 
     overlap: int = 3
     shard_size: int = 1024
@@ -51,6 +54,7 @@ class IndexSettings(NamedTuple):
     sample_per_centroid: int = 32
     audit_sample: int = 2_048
     min_recall: float = 0.98
+    audit_linked: int = 200
 
 
 class Links(NamedTuple):
@@ -68,9 +72,10 @@ def link_embeddings(
 ) -> Links:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
 
-    No link is made below ``cosine``. A sample of vectors is compared with all others by brute
-    force, and while that audit finds a recall under ``settings.min_recall``, the search is repeated
-    with twice the overlap and beam. After four attempts a ``RuntimeError`` is raised.
+    No link is made below ``cosine``. Drawn vectors are compared with all others by brute force,
+    until ``settings.audit_linked`` of them have links or none is left, so the rarer links are, the
+    more that audit costs. While it finds a recall under ``settings.min_recall``, the search is
+    repeated with twice the overlap and beam. After four attempts a ``RuntimeError`` is raised.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. A repeated row is another vector. A null id names
@@ -130,9 +135,40 @@ def _matrix(table: pa.Table) -> np.ndarray:
 def _audit(
     nodes: DataFrame, cosine: float, settings: IndexSettings
 ) -> tuple[dict[int, int], dict[int, np.ndarray]]:
-    """By brute force: the links of sampled nodes, and per dimension the centres of their crowds."""
-    chosen = F.broadcast(nodes.orderBy("digest").select("node").limit(settings.audit_sample))
-    sample = nodes.join(chosen, "node").select("node", "vector").toArrow()
+    """By brute force: the links of drawn nodes, and per dimension the centres of their crowds."""
+    true_links, linked = {}, []
+    for sample in _draws(nodes, settings.audit_sample):
+        if links := _true_links(nodes, sample, cosine):
+            true_links |= links
+            linked.append(sample.filter(pc.is_in(sample["node"], pa.array(list(links)))))
+            if len(true_links) >= settings.audit_linked:
+                break
+    crowds = {}
+    for size, part in _by_dimension(pa.concat_tables(linked)) if linked else ():
+        ids, points = part["node"].to_pylist(), _matrix(part)
+        crowded = points[[true_links[node] >= settings.block_size for node in ids]]
+        if len(crowded):
+            sums = (spread_out(crowded, cosine) @ points.T >= cosine) @ points
+            crowds[size] = spread_out(sums / np.linalg.norm(sums, axis=1, keepdims=True), cosine)
+    return true_links, crowds
+
+
+def _draws(nodes: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All nodes with their vectors, ``size`` at a time in the random order of their digests."""
+    left = nodes
+    while True:
+        chosen = F.broadcast(left.orderBy("digest").select("node").limit(size))
+        sample = nodes.join(chosen, "node").select("node", "vector", "digest.*").toArrow()
+        if len(sample):
+            yield sample
+        if len(sample) < size:
+            return
+        low, high = max(zip(sample["low"].to_pylist(), sample["high"].to_pylist()))
+        left = nodes.where(f"digest > struct({low}L AS low, {high}L AS high)")
+
+
+def _true_links(nodes: DataFrame, sample: pa.Table, cosine: float) -> dict[int, int]:
+    """The number of links of each node in ``sample`` that has any."""
     probes = nodes.sparkSession.sparkContext.broadcast(
         {size: (part["node"].to_numpy(), _matrix(part)) for size, part in _by_dimension(sample)}
     )
@@ -148,19 +184,15 @@ def _audit(
             yield pa.record_batch({"node": probes.value[size][0], "links": counts})
 
     counts = nodes.select("node", "vector").mapInArrow(count, "node long, links long")
-    true_links = dict(counts.where("links > 0").groupBy("node").sum("links").collect())
-    crowds = {}
-    for size, (ids, points) in probes.value.items():
-        crowded = points[[true_links.get(node, 0) >= settings.block_size for node in ids]]
-        if len(crowded):
-            sums = (spread_out(crowded, cosine) @ points.T >= cosine) @ points
-            crowds[size] = spread_out(sums / np.linalg.norm(sums, axis=1, keepdims=True), cosine)
-    return true_links, crowds
+    links = dict(counts.where("links > 0").groupBy("node").sum("links").collect())
+    probes.destroy()
+    return links
 
 
 def _recall(found: DataFrame, true_links: dict[int, int]) -> float:
     """The share of audited links found, or the mean share per vector if that is lower."""
     if not true_links:
+        # The audit has then compared every pair, so there is no link to miss.
         return 1.0
     audited = found.where(f"node IN ({', '.join(map(str, true_links))})")
     seen = dict(audited.groupBy("node").sum("linked_nodes").collect())

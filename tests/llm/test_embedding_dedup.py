@@ -84,6 +84,17 @@ def test_a_failed_audit_widens_the_search(spark, cloud, caplog):
     assert links.recall >= 0.98
 
 
+def test_the_audit_draws_until_it_has_enough_linked_vectors_or_has_seen_all(spark):
+    # Of twelve vectors in the order of drawing, only 4 and 5, and 10 and 11, are linked.
+    vectors = np.eye(12)
+    vectors[[5, 11]] += 9 * vectors[[4, 10]]
+    nodes = frame(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
+    nodes = nodes.selectExpr("*", "struct(node DIV 3 - 2 AS low, node AS high) AS digest")
+    settings = IndexSettings(audit_sample=4)
+    assert embedding_dedup._audit(nodes, 0.95, settings)[0] == {4: 1, 5: 1, 10: 1, 11: 1}
+    assert embedding_dedup._audit(nodes, 0.95, settings._replace(audit_linked=2))[0] == {4: 1, 5: 1}
+
+
 def test_results_equal_plain_sql(spark, cloud, small):
     rows = embeddings(spark, list(enumerate(cloud.tolist()))[::5])
     expected = stated(plain_sql.EMBEDDING_DEDUP, embeddings=rows)
