@@ -2,9 +2,9 @@
 
 Every vector descends a tree of k-means centroids and joins its nearest few shards. Each shard
 builds a graph, a vector's adjacency lists are united, and every vector then searches its shards'
-part of that graph. What it finds is verified in double precision and counted in the task, so pairs
-never become rows. A shard that is too large for one task is cut into blocks, and its vectors search
-every one of them.
+part of that graph. A shard that is too large for one task is cut into blocks, and its vectors
+search every one of them. What they find is verified in double precision. Those with a link then
+meet again, knowing where each found any, so a link is counted once and pairs never become rows.
 
 A huge crowd of near copies would make that quadratic. Vectors within half the linking angle of a
 crowd's centre form a ball; the triangle inequality links them all, so they are only counted.
@@ -94,8 +94,8 @@ def link_embeddings(
     nodes = _with_balls(nodes, crowds, cosine)
     for _ in range(4):
         places = _places(nodes, _shards(nodes, cosine, settings), settings.block_size)
-        found = staged(_search(_indexed(nodes, places, settings), cosine, settings))
-        found = found.unionByName(_links_in_balls(nodes))
+        hits = _search(_indexed(nodes, places, settings), cosine, settings)
+        found = staged(_links_among(hits, nodes, cosine)).unionByName(_links_in_balls(nodes))
         recall = _recall(found, true_links)
         log.info("The recall is %.4f for %d audited vectors with links", recall, len(true_links))
         if recall >= settings.min_recall:
@@ -328,9 +328,7 @@ def _indexed(nodes: DataFrame, places: DataFrame, settings: IndexSettings) -> Da
         .groupBy("node")
         .agg(*exprs("array_distinct(flatten(collect_list(neighbours))) AS neighbours"))
     )
-    return placed.join(staged(adjacency), "node").selectExpr(
-        "* EXCEPT (places)", "places.shard AS shards", "inline(places)"
-    )
+    return placed.join(staged(adjacency), "node").selectExpr("* EXCEPT (places)", "inline(places)")
 
 
 def _graph(block: pa.Table) -> Graph:
@@ -342,17 +340,26 @@ def _graph(block: pa.Table) -> Graph:
     return Graph(_matrix(block), degrees, targets.drop_null().to_numpy())
 
 
+def _tiles(rows: DataFrame) -> GroupedData:
+    """Group each shard's rows by the pair of their own ``block`` and the ``other`` one."""
+    rows = rows.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    return _spread(rows, "shard", "low", "high")
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of a tile's two blocks, which may be the same one."""
+    blocks = tile["block"].to_numpy()
+    return [np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low", "high")]
+
+
 def _search(blocks: DataFrame, cosine: float, settings: IndexSettings) -> DataFrame:
-    """Per tile of two blocks and linked node: its links there, and the smallest node it reaches."""
-    schema = "node long, linked_nodes long, linked_rows long, root long"
+    """``node, hits``: each ``shard``, own ``block`` and ``other`` block where a link was found."""
+    schema = "node long, shard long, block long, other long"
     fields = arrow_schema(schema)
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        low, high = (
-            np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy())
-            for side in ("low", "high")
-        )
+        low, high = _sides(tile)
         if not (len(low) and len(high)):
             return fields.empty_table()
         points, same = _matrix(tile), low[0] == high[0]
@@ -366,30 +373,55 @@ def _search(blocks: DataFrame, cosine: float, settings: IndexSettings) -> DataFr
         rows, columns = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
         exact = points[low[rows]] @ points[high[columns]].T
         one, other = np.nonzero(found[np.ix_(rows, columns)] & (exact >= cosine))
-        return _summarise(tile, low[rows][one], high[columns][other]).cast(fields)
+        ends = np.flatnonzero(np.bincount(np.r_[low[rows][one], high[columns][other]]))
+        return tile.select(fields.names).take(ends).cast(fields)
 
     outside = "transform(array_repeat(0, int(blocks - own_blocks)), (_, n) -> bigint(n))"
     outside = f"transform({outside}, n -> if(n < first_block, n, n + own_blocks))"
     others = f"explode(if(ball = {NO_BALL}, sequence(0, blocks - 1), {outside})) AS other"
-    tiles = blocks.selectExpr("*", others).selectExpr(
-        "*", "least(block, other) AS low", "greatest(block, other) AS high"
-    )
-    return _spread(tiles, "shard", "low", "high").applyInArrow(search, schema)
+    hits = _tiles(blocks.selectExpr("*", others)).applyInArrow(search, schema)
+    return hits.groupBy("node").agg(*exprs("collect_list(struct(shard, block, other)) AS hits"))
+
+
+def _links_among(hits: DataFrame, nodes: DataFrame, cosine: float) -> DataFrame:
+    """Per tile and node with a hit in it: its links to the others, and the smallest it reaches.
+
+    All links between those nodes are taken, so two nodes' hits tell which tiles have their link.
+    """
+    schema = "node long, linked_nodes long, linked_rows long, root long"
+    fields = arrow_schema(schema)
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        (low, high), points = _sides(tile), _matrix(tile)
+        linked = points[low] @ points[high].T >= cosine
+        one, other = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
+        return _summarise(tile, low[one], high[other]).cast(fields)
+
+    rows = nodes.select("node", "ball", "copies", "vector").join(staged(hits), "node")
+    return _tiles(rows.selectExpr("*", "inline(hits)")).applyInArrow(link, schema)
+
+
+def _found_earlier(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which links have both ends among the hits of one tile of an earlier shard."""
+    lists = tile["hits"].combine_chunks()
+    owners = np.repeat(np.arange(len(tile)), lists.value_lengths())
+    shards, blocks, others = (field.to_numpy() for field in lists.flatten().flatten())
+    earlier = np.zeros(len(one), bool)
+    for shard in np.unique(shards[shards < tile["shard"][0].as_py()]):
+        there = shards == shard
+        block = np.zeros(len(tile), np.int64)
+        block[owners[there]] = blocks[there]
+        hit = np.zeros((len(tile), max(block.max(), others[there].max()) + 1), bool)
+        hit[owners[there], others[there]] = True
+        earlier |= hit[one, block[other]] & hit[other, block[one]]
+    return earlier
 
 
 def _summarise(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Count and connect a tile's links, each only in the first shard that both ends are in."""
-    lists = tile["shards"].combine_chunks()
-    bounds = lists.offsets.to_numpy()[:, None]
-    # A shorter list is padded with its last shard.
-    places = np.minimum(bounds[:-1] + np.arange(np.diff(bounds, axis=0).max()), bounds[1:] - 1)
-    shards = lists.values.to_numpy()[places]
-    elsewhere = np.zeros(len(one), bool)
-    for column in shards.T:
-        earlier = column[one] < tile["shard"][0].as_py()
-        for partner in shards.T:
-            elsewhere |= earlier & (column[one] == partner[other])
-    one, other = one[~elsewhere], other[~elsewhere]
+    """Count and connect a tile's links, each only in the first shard that found it."""
+    new = ~_found_earlier(tile, one, other)
+    one, other = one[new], other[new]
     ends, partners = np.r_[one, other], np.r_[other, one]
     roots = np.arange(len(tile))
     while (roots[ends] != roots[partners]).any():

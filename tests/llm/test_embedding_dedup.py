@@ -74,6 +74,25 @@ def test_a_tight_crowd_is_counted_as_a_ball_and_still_meets_its_surroundings(spa
     assert found.where("kept").count() == 300
 
 
+def test_a_link_that_the_first_shard_misses_counts_once(spark, cloud, monkeypatch):
+    graph = embedding_dedup._graph
+
+    def in_three_shards(nodes, *_):
+        return nodes.selectExpr("node", "explode(array(1L, 2L, 3L)) AS shard")
+
+    def without_edges_in_the_first(block):
+        built = graph(block)
+        if block["shard"][0].as_py() == 1:
+            built.degrees[:] = 0
+        return built
+
+    monkeypatch.setattr(embedding_dedup, "_shards", in_three_shards)
+    monkeypatch.setattr(embedding_dedup, "_graph", without_edges_in_the_first)
+    rows = embeddings(spark, list(enumerate(cloud.tolist()))[::10])
+    links = link_embeddings(rows, settings=IndexSettings(block_size=80))
+    assert_same_rows(links.vectors, stated(plain_sql.EMBEDDING_DEDUP, embeddings=rows))
+
+
 def test_a_failed_audit_widens_the_search(spark, cloud, caplog):
     caplog.set_level("INFO", "fundgauge.llm.embedding_dedup")
     rows = embeddings(spark, enumerate(cloud[:1200].tolist()))
