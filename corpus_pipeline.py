@@ -7,33 +7,38 @@ are clean and equal to each other, so one of them stays. An empty table passes t
 from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.llm.exact_dedup import drop_exact_duplicates
-from fundgauge.llm.frames import staged
+from fundgauge.llm.frames import job, scratch_tables, staged
 from fundgauge.llm.mixing import mix_sources
 from fundgauge.llm.near_dedup import drop_near_duplicates
 from fundgauge.llm.queries import packed_pieces, read_table
 from fundgauge.llm.toxicity import drop_toxic, fit_lexicon
 
 
+@job
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon, fitted to the folder's labels for these documents, finds toxic."""
     return drop_toxic(docs, fit_lexicon(docs, read_table(spark, sf_dir, "labels")))
 
 
+@job
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the texts that are equal but for white space."""
     return drop_exact_duplicates(docs)
 
 
+@job
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     return drop_near_duplicates(docs)
 
 
+@job
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or skip documents so that sources weigh as the square roots of their sizes."""
     return mix_sources(docs)
 
 
+@job
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, and so of every copy in the mix, in full sequences."""
     return packed_pieces(docs)
@@ -48,9 +53,15 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
+
+    Only the last result remains there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_tables(spark) as keep:
+        for _, stage in STAGES[:-1]:
+            docs = staged(stage(spark, docs, sf_dir))
+        _, last_stage = STAGES[-1]
+        return keep(last_stage(spark, docs, sf_dir))

@@ -1,11 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,24 +26,63 @@ ROW_KEY_FIELD = "row_key struct<doc_id: long, text_hash: long>"
 # The fifth of all documents from which no model learns. Null for a null id.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+JOB_SETTINGS = {
+    # A staged table no longer needs the shuffles that made it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an entry point, which takes a session first, run under ``JOB_SETTINGS``.
+
+    Settings that the application has chosen stand, and the session is left as it was found.
+    Operators never change a setting, and no result depends on these.
+    """
+
+    @wraps(run)
+    def with_settings(spark: SparkSession, *arguments, **options) -> DataFrame:
+        unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, JOB_SETTINGS[key])
+        try:
+            return run(spark, *arguments, **options)
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+    return with_settings
 
 
 def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so they outlive any executor.
+    """Write ``rows`` to the shared folder and read them back, so they outlive any executor."""
+    return _written(rows, compression, _short_lived.get())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables that the block stages when it ends.
 
-    Nothing depends on the shuffle files of that write afterwards, so Spark frees them at once.
+    The block is given a function that stages a result for use after it.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    made, outside = [], _short_lived.get()
+    token = _short_lived.set(made)
     try:
-        rows.write.parquet(path, compression=compression)
+        yield lambda rows: _written(rows, None, outside)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        _short_lived.reset(token)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(rows: DataFrame, compression: str | None, made: list[str] | None) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "corpus")
+    rows.write.parquet(path, compression=compression)
+    if made is not None:
+        made.append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def uniform(*keys: object) -> str:
@@ -71,30 +113,30 @@ def ragged(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def map_texts(
-    rows: DataFrame, start: Callable[[], Step], schema: str, slice_bytes: int = 1 << 19
+    rows: DataFrame,
+    start: Callable[[], Step],
+    schema: str,
+    slice_bytes: int = 1 << 19,
+    column: str = "text",
 ) -> DataFrame:
-    """Map slices of about ``slice_bytes`` of the column ``text``; no text is ever cut.
+    """Map slices of about ``slice_bytes`` of a ``column`` without nulls; no text is ever cut.
 
     Each task calls ``start`` once for its step, which returns the columns of ``schema`` by name.
-    A session that has no limit of its own on the bytes of an Arrow batch is given a small one.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, "8m")
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
         for batch in batches:
             step = step or start()
-            for part in _slices(batch, slice_bytes):
+            for part in _slices(batch, column, slice_bytes):
                 yield pa.RecordBatch.from_pydict(step(part), schema=fields)
 
     return rows.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 128
+def _slices(batch: pa.RecordBatch, column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 128
     firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1]
     for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
         yield batch.slice(first, end - first)
