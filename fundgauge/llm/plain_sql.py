@@ -69,3 +69,81 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
 FROM reachable
 GROUP BY vec_id
 """
+
+VECTOR_COMPRESSION = """
+WITH RECURSIVE finite AS MATERIALIZED (
+    SELECT vec_id, label, row_number() OVER (ORDER BY vec_id) - 1 AS place,
+           list_transform(embedding, lambda x: floor(4096 * x::DOUBLE)::BIGINT) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT place, unnest(vector) AS x, generate_subscripts(vector, 1) - 1 AS axis,
+           len(vector) // 8 AS width
+    FROM finite
+), codebooks AS (
+    SELECT 0 AS pass, place AS entry, axis, axis // width AS part, x AS centre
+    FROM components WHERE place < 16
+    UNION ALL (
+        WITH assigned AS (
+            SELECT place, part, entry
+            FROM components JOIN codebooks USING (axis)
+            GROUP BY place, part, entry
+            QUALIFY row_number() OVER (
+                PARTITION BY place, part ORDER BY sum((x - centre) * (x - centre)), entry) = 1
+        ), means AS (
+            SELECT entry, axis, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM components JOIN assigned USING (place)
+            WHERE axis // width = part
+            GROUP BY entry, axis
+        )
+        SELECT pass + 1, entry, axis, part, coalesce(mean, centre)
+        FROM codebooks LEFT JOIN means USING (entry, axis)
+        WHERE pass < 6
+    )
+), nearest AS (
+    SELECT place, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM components JOIN codebooks USING (axis)
+    WHERE pass = 6
+    GROUP BY place, part, entry
+    QUALIFY row_number() OVER (PARTITION BY place, part ORDER BY distance, entry) = 1
+)
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre::TEXT, ',' ORDER BY part, entry, axis))
+        FROM codebooks WHERE pass = 6) AS codebooks_sha256
+FROM nearest JOIN finite USING (place)
+GROUP BY place, vec_id, label
+"""
+
+LEXICAL_SEARCH = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT doc_id) OVER () AS documents,
+           sum(count(*)) OVER () AS total_length
+    FROM terms WHERE doc_id IS NOT NULL
+    GROUP BY doc_id, term
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * tf
+               // (1000 * tf + 8 * (10 + 90 * length * documents // total_length))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL) JOIN postings USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

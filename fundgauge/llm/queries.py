@@ -1,23 +1,28 @@
 """Each operator applied to a whole table of an input folder."""
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundgauge.llm.byte_bpe import decode, encode
 from fundgauge.llm.embedding_dedup import link_embeddings
 from fundgauge.llm.exact_dedup import exact_duplicates
-from fundgauge.llm.frames import HELD_OUT
+from fundgauge.llm.frames import HELD_OUT, job
 from fundgauge.llm.html_extraction import extract_main_text
 from fundgauge.llm.language import fit_languages, identify_languages
+from fundgauge.llm.lexical_search import search
 from fundgauge.llm.mixing import replicate, source_rates
 from fundgauge.llm.near_dedup import near_duplicates
 from fundgauge.llm.packing import pack
 from fundgauge.llm.substring_dedup import remove_repeats
 from fundgauge.llm.tokens import token_pieces
 from fundgauge.llm.toxicity import fit_lexicon, score_toxicity
+from fundgauge.llm.vector_codes import compress, with_label_errors
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _HELD_OUT = f"coalesce({HELD_OUT}, false) AS held_out"
 
@@ -27,13 +32,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name)
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 2,048 tokens, with its ids' checksum."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    pieces = token_pieces(docs, str(tokenizer))
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
+@job
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space."""
     return exact_duplicates(read_table(spark, sf_dir, "documents")).selectExpr(
@@ -41,6 +51,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@job
 def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's article, without the menus, adverts, comments and markup around it."""
     pages = extract_main_text(read_table(spark, sf_dir, "pages"))
@@ -48,11 +59,13 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
+@job
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the long paragraphs and passages that an earlier one has too."""
     return remove_repeats(read_table(spark, sf_dir, "documents"))
 
 
+@job
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A shuffled mix in which each source's share follows the square root of its characters."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
@@ -60,11 +73,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.select("document.*", "copy", "target_weight", "rate", "shuffle_key")
 
 
+@job
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return packed_pieces(read_table(spark, sf_dir, "documents"))
 
 
+@job
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, by a lexicon fitted to the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -72,18 +87,53 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.selectExpr("doc_id", _HELD_OUT, "score", "int(score >= 0.5) AS predicted")
 
 
+@job
 def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest id among its near copies, direct or through others."""
     return near_duplicates(read_table(spark, sf_dir, "documents")).drop("row_key")
 
 
+@job
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector with its number of near copies and the smallest id among them."""
     return link_embeddings(read_table(spark, sf_dir, "embeddings")).vectors
 
 
+@job
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model fitted to the documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
     predictions = identify_languages(docs, fit_languages(docs.where(f"NOT ({HELD_OUT})")))
     return predictions.selectExpr("doc_id", _HELD_OUT, "lang_pred", "score")
+
+
+@job
+def vector_compression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every finite vector's code of eight parts, its error, and the error of its whole label."""
+    codes, codebooks = compress(read_table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    return with_label_errors(codes).selectExpr(
+        "row.vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{digest}' AS codebooks_sha256",
+    )
+
+
+@job
+def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    ranks = tokenizer_path(RANKS_FILE, tokenizer_dir)
+    return decode(encode(read_table(spark, sf_dir, "documents"), ranks), ranks).selectExpr(
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+@job
+def lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
