@@ -1,6 +1,7 @@
 """A slice of web pages as one flat forest of block elements and the runs of text inside them."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from enum import IntFlag, auto
 from html import unescape
@@ -19,6 +20,7 @@ class Mark(IntFlag):
     LIST = auto()
     TABLE = auto()
     QUOTE = auto()
+    SECTION = auto()
     ARTICLE = auto()
     MAIN = auto()
     HEADER = auto()
@@ -28,20 +30,25 @@ class Mark(IntFlag):
     FORM = auto()
     CONTENT_WORD = auto()
     HEADER_WORD = auto()
+    FOOTER_WORD = auto()
     MENU_WORD = auto()
     SIDEBAR_WORD = auto()
     ADVERT_WORD = auto()
     NOTICE_WORD = auto()
     COMMENT_WORD = auto()
+    # A word for boilerplate is in more than the id, and one is no everyday word.
+    BEYOND_ID = auto()
+    JARGON = auto()
 
 
 TAG_MARKS = {
     Mark.PARAGRAPH: "p",
     Mark.TITLE: "h1",
-    Mark.HEADING: "h2 h3 h4 h5 h6",
+    Mark.HEADING: "h2 h3 h4 h5 h6 summary",
     Mark.LIST: "dd dl dt li ol ul",
     Mark.TABLE: "caption table tbody td tfoot th thead tr",
     Mark.QUOTE: "blockquote figcaption figure pre",
+    Mark.SECTION: "details section",
     Mark.ARTICLE: "article",
     Mark.MAIN: "main",
     Mark.HEADER: "header",
@@ -55,7 +62,7 @@ TAG_MARKS = {
 WORD_MARKS = {
     Mark.CONTENT_WORD: "article articlebody body content entry main post prose story text",
     Mark.HEADER_WORD: "hd head header logo masthead tagline top topbar",
-    Mark.FOOTER: "bottom colophon contentinfo copyright foot footer ft legal",
+    Mark.FOOTER_WORD: "bottom colophon contentinfo copyright foot footer ft legal",
     Mark.MENU_WORD: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager "
     "pagination search share sharing skip social tags toolbar",
     Mark.SIDEBAR_WORD: "aside complementary more popular rail recommended related side sidebar "
@@ -68,14 +75,27 @@ WORD_MARKS = {
     "respond responses thread",
 }
 
-# Tags that continue a run of text, that have no content, and whose content is never shown as text.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
-)
+# Those of them that also occur in headings, from which the ids of sections are often made.
+EVERYDAY_WORDS = (
+    "advertising alert bottom complementary consent copyright dialog discussion feedback head "
+    "legal links more notice popular promotion rail recommended related respond responses search "
+    "share sharing side skip social thread top"
+).split()
+
+# Words that say nothing about content, but often complete the name of a piece of boilerplate.
+LAYOUT_WORDS = (
+    "area bar block box btn button buttons card col column container div form global grid inner "
+    "item items left list module outer page panel posts primary reader right row secondary section "
+    "site slot stories articles unit user wrap wrapper"
+).split()
+
+# Tags that end a run of text, that have no content, whose content is a fallback that is not shown,
+# and whose content is no markup. Any other tag continues its run, as in a browser.
+BLOCK_TAGS = frozenset(" ".join([*TAG_MARKS.values(), "center dir div hgroup search"]).split())
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+UNSHOWN_TAGS = frozenset("annotation annotation-xml audio canvas datalist object video".split())
 RAW_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -91,13 +111,14 @@ IMPLIED_ENDS = {
 
 # Labelled pages put this attribute on the elements whose own text is main text.
 LABEL_ATTRIBUTE = "data-main-text"
-# As in browsers, elements beyond this depth become siblings.
-MAX_DEPTH = 256
 
 _BY_TAG = {tag: mark.value for mark, tags in TAG_MARKS.items() for tag in tags.split()}
 _BY_WORD = {word: mark.value for mark, words in WORD_MARKS.items() for word in words.split()}
-_TEXT = Mark.TEXT.value
-_SETS_APART = (Mark.ADVERT_WORD | Mark.NOTICE_WORD).value
+_KNOWN_WORDS = frozenset([*_BY_WORD, *LAYOUT_WORDS])
+_TEXT, _CONTENT_WORD = Mark.TEXT.value, Mark.CONTENT_WORD.value
+_BEYOND_ID, _JARGON = Mark.BEYOND_ID.value, Mark.JARGON.value
+_CONTROLS = ("button", "label", "select")
+_SENTENCE_TAGS = frozenset("dd dt h1 h2 h3 h4 h5 h6 li p".split())
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -110,12 +131,17 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 
 class Forest(NamedTuple):
-    """Nodes in page order. Node i's subtree ends before ``end[i]``; a root is its own parent."""
+    """Nodes in page order. Node i's subtree ends before ``end[i]``; a root is its own parent.
+
+    ``name_share`` is the share of known words in the name that marks a node as boilerplate: 1 for
+    ``related-posts``, and 0.5 for ``related-work``.
+    """
 
     parent: np.ndarray
     end: np.ndarray
     depth: np.ndarray
     marks: np.ndarray
+    name_share: np.ndarray
     link_chars: np.ndarray
     labelled: np.ndarray
     texts: list[str]
@@ -125,14 +151,20 @@ class Forest(NamedTuple):
         running = np.r_[0, np.cumsum(values)]
         return running[self.end] - running[:-1]
 
-    def levels(self) -> list[np.ndarray]:
-        """The nodes at each depth, the roots first."""
-        ends = np.cumsum(np.bincount(self.depth))
-        return np.split(np.argsort(self.depth, stable=True), ends[:-1])
+    def path_sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over each node and its ancestors."""
+        return np.cumsum(values - np.bincount(self.end, values, len(values) + 1)[:-1])
+
+    def closest(self, is_marked: np.ndarray) -> np.ndarray:
+        """The node itself or its nearest ancestor that is marked, or else its root."""
+        found = np.where(is_marked, np.arange(len(is_marked)), self.parent)
+        while ((further := found[found]) != found).any():
+            found = further
+        return found
 
 
 def parse(pages: Iterable[str]) -> Forest:
-    """One tree per page. Unclosed, stray and cut-off tags are tolerated, in linear time."""
+    """One tree per page, of any depth, in linear time. Unclosed and stray tags are tolerated."""
     builder = _Builder()
     for html in pages:
         builder.add_page(html)
@@ -140,31 +172,65 @@ def parse(pages: Iterable[str]) -> Forest:
     return Forest(*map(np.array, numbers), list(texts))
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool, bool]:
-    """An element's word marks, whether it is hidden, and whether it is labelled as main text."""
+class _Traits(NamedTuple):
+    """What an element's attributes say."""
+
+    marks: int = 0
+    name_share: float = 0.0
+    hidden: bool = False
+    labelled: bool = False
+
+
+def _read_attributes(attributes: str) -> _Traits:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    marks = 0
-    for name in ("class", "id", "role", "itemprop"):
-        for word in _WORD.findall(values.get(name, "")):
-            marks |= _BY_WORD.get(word.lower(), 0)
+    marks, share = 0, 0.0
+    for attribute in ("class", "id", "is", "itemprop", "role"):
+        for name in values.get(attribute, "").split():
+            words = [word.lower() for word in _WORD.findall(name)]
+            for word in _BY_WORD.keys() & words:
+                marks |= _BY_WORD[word]
+                if _BY_WORD[word] != _CONTENT_WORD:
+                    marks |= _BEYOND_ID * (attribute != "id")
+                    marks |= _JARGON * (word not in EVERYDAY_WORDS)
+                    share = max(share, sum(map(_KNOWN_WORDS.__contains__, words)) / len(words))
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return marks, hidden, LABEL_ATTRIBUTE in values
+    return _Traits(marks, share, hidden, LABEL_ATTRIBUTE in values)
+
+
+class _Open(NamedTuple):
+    """An open element: the place, node and depth of its block, and what its content inherits."""
+
+    tag: str
+    block: int
+    node: int
+    depth: int
+    marks: int
+    name_share: float
+    hidden: bool
+    labelled: bool
 
 
 class _Builder:
-    """Collects rows in the field order of :class:`Forest`."""
+    """Collects rows in the field order of :class:`Forest`.
+
+    An inline element is no node, so it never cuts a sentence. Its marks go to the blocks inside
+    it, and to a run of text that it covers completely.
+    """
 
     def __init__(self):
         self.nodes: list[list] = []
-        self._attributes = {"": (0, False, False)}
-        self._tags: list[str] = []
-        self._open: list[tuple[int, bool, bool]] = []
+        self._traits = {"": _Traits()}
+        self._open: list[_Open] = []
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
+        self._run_marks, self._run_share = -1, 1.0
         self._link_chars = 0
         self._link_depth = 0
 
     def add_page(self, html: str) -> None:
-        self._start("", 0, False, False)
+        root = len(self.nodes)
+        self.nodes.append([root, None, 0, 0, 0.0, 0, False, ""])
+        self._push(_Open("#page", 0, root, 0, *_Traits()))
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -177,6 +243,8 @@ class _Builder:
             elif tag in _RAW_ENDS:
                 if not attributes.endswith("/"):
                     position = _RAW_ENDS[tag].search(html, position).end()
+            elif tag in VOID_TAGS:
+                self._run.append(" " if tag in ("br", "hr") else "")
             elif tag not in ("", "html", "head", "body"):
                 self._start_tag(tag, attributes)
         self._text(html[position:])
@@ -188,52 +256,84 @@ class _Builder:
         except ValueError:
             # A numeric character entity with thousands of digits.
             text = raw
+        inside = self._open[-1]
+        if inside.hidden:
+            return
         self._run.append(text)
         if self._link_depth:
             self._link_chars += len(text)
+        if text and not text.isspace():
+            self._run_marks &= inside.marks
+            self._run_share = min(self._run_share, inside.name_share)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if attributes not in self._attributes:
-            self._attributes[attributes] = _read_attributes(attributes)
-        marks, hidden, labelled = self._attributes[attributes]
         if tag == "a":
-            self._link_depth = len(self._tags) if "href" in attributes.lower() else 0
-        if tag in VOID_TAGS:
-            self._run.append("" if tag in INLINE_TAGS else " ")
-        elif tag not in INLINE_TAGS:
-            while self._tags[-1] == "p" or self._tags[-1] in IMPLIED_ENDS.get(tag, ()):
-                self._close_to(len(self._tags) - 1)
-            self._start(tag, marks | _BY_TAG.get(tag, 0), hidden, labelled)
-        elif hidden or marks & _SETS_APART:
-            self._start(tag, marks, hidden, labelled)
+            self._link_depth = self._open[-1].block + 1 if "href" in attributes.lower() else 0
+        is_block = tag in BLOCK_TAGS
+        if attributes.endswith("/") and not is_block:
+            return
+        if "-" in tag:
+            # A custom element is named by its tag, and is a box unless it stands in a sentence.
+            attributes = f"is={tag} {attributes}"
+            is_block = self._run_marks == -1 and self._block_tag() not in _SENTENCE_TAGS
+        if attributes not in self._traits:
+            self._traits[attributes] = _read_attributes(attributes)
+        marks, share, hidden, labelled = self._traits[attributes]
+        hidden = hidden or tag in UNSHOWN_TAGS
+        if is_block:
+            ended = () if tag in _CONTROLS else ("p", *IMPLIED_ENDS.get(tag, ()))
+            while self._block_tag() in ended:
+                self._close_to(self._open[-1].block)
+            self._end_run()
+        elif not (marks or hidden or self._places.get(tag)):
+            return
+
+        outer = self._open[-1]
+        marks, share = marks | outer.marks, max(share, outer.name_share)
+        hidden = hidden or outer.hidden
+        if is_block:
+            node, depth, marks = len(self.nodes), outer.depth + 1, marks | _BY_TAG.get(tag, 0)
+            self.nodes.append([outer.node, None, depth, marks, share, 0, False, ""])
+            self._push(_Open(tag, len(self._open), node, depth, 0, 0.0, hidden, labelled))
+        else:
+            self._push(outer._replace(tag=tag, marks=marks, name_share=share, hidden=hidden))
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if tag in self._tags:
-            self._close_to(len(self._tags) - 1 - self._tags[::-1].index(tag))
-        elif tag not in INLINE_TAGS:
-            self._run.append(" ")
-
-    def _start(self, tag: str, marks: int, hidden: bool, labelled: bool) -> None:
-        self._close_to(MAX_DEPTH)
-        node = len(self.nodes)
-        parent, parent_hidden, _ = self._open[-1] if self._open else (node, False, False)
-        self.nodes.append([parent, None, len(self._tags), marks, 0, False, ""])
-        self._tags.append(tag)
-        self._open.append((node, hidden or parent_hidden, labelled))
-
-    def _close_to(self, depth: int) -> None:
-        """End the current run of text, and all elements from ``depth`` on."""
-        if self._run:
-            parent, hidden, labelled = self._open[-1]
-            text = " ".join("".join(self._run).split())
-            if text and not hidden:
-                end, links = len(self.nodes) + 1, min(self._link_chars, len(text))
-                self.nodes.append([parent, end, len(self._tags), _TEXT, links, labelled, text])
-            self._run, self._link_chars = [], 0
-        while len(self._tags) > depth:
-            self._tags.pop()
-            self.nodes[self._open.pop()[0]][1] = len(self.nodes)
-        if self._link_depth > depth:
+        if not (places := self._places.get(tag)):
+            self._run.append(" " if tag in BLOCK_TAGS or tag == "br" else "")
+        elif self._open[places[-1]].block == places[-1]:
+            self._close_to(places[-1])
+        elif places[-1] > self._open[-1].block or self._open[places[-1]].hidden:
+            self._pop_to(places[-1])
+
+    def _block_tag(self) -> str:
+        return self._open[self._open[-1].block].tag
+
+    def _push(self, element: _Open) -> None:
+        self._places[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _pop_to(self, place: int) -> None:
+        while len(self._open) > place:
+            element = self._open.pop()
+            self._places[element.tag].pop()
+            self.nodes[element.node][1] = len(self.nodes)
+
+    def _close_to(self, place: int) -> None:
+        """End the current run of text, and all elements from a block's ``place`` on."""
+        self._end_run()
+        self._pop_to(place)
+        if self._link_depth > place:
             self._link_depth = 0
+
+    def _end_run(self) -> None:
+        if not self._run:
+            return
+        if text := " ".join("".join(self._run).split()):
+            inside, links = self._open[-1], min(self._link_chars, len(text))
+            place = [inside.node, len(self.nodes) + 1, inside.depth + 1]
+            naming = [_TEXT | self._run_marks, self._run_share]
+            self.nodes.append([*place, *naming, links, inside.labelled, text])
+        self._run, self._run_marks, self._run_share, self._link_chars = [], -1, 1.0, 0

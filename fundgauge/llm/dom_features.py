@@ -1,4 +1,8 @@
-"""What the extraction model sees of each DOM node, and how its scores become one choice."""
+"""What the extraction model sees of each DOM node, and how its scores become one choice.
+
+Nested nodes with the very same text form one box. Sizes, depths and siblings are those of boxes,
+so it makes no difference how many bare wrappers a site puts around something.
+"""
 
 import numpy as np
 
@@ -6,137 +10,202 @@ from fundgauge.llm.dom import Forest, Mark
 
 LEVELS = 32
 
-_CONTENT = (Mark.ARTICLE | Mark.MAIN).value
-_BOILERPLATE = (
-    Mark.FOOTER
-    | Mark.NAV
-    | Mark.ASIDE
-    | Mark.FORM
+_CONTENT = Mark.ARTICLE | Mark.MAIN
+_BOILERPLATE_TAG = Mark.FOOTER | Mark.NAV | Mark.ASIDE | Mark.FORM
+_BOILERPLATE_WORD = (
+    Mark.FOOTER_WORD
     | Mark.MENU_WORD
     | Mark.SIDEBAR_WORD
     | Mark.ADVERT_WORD
     | Mark.NOTICE_WORD
     | Mark.COMMENT_WORD
-).value
-_HEADER = (Mark.HEADER | Mark.HEADER_WORD).value
+)
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node, with values below ``LEVELS``."""
-    parent, marks, levels = forest.parent, forest.marks, forest.levels()
-    nodes = np.arange(len(parent))
-    is_root = parent == nodes
-
-    def closest(is_marked: np.ndarray) -> np.ndarray:
-        """The node itself or its nearest ancestor that is marked, or else its root."""
-        found = nodes.copy()
-        for level in levels[1:]:
-            found[level] = np.where(is_marked[level], level, found[parent[level]])
-        return found
-
-    def has(mask: int) -> np.ndarray:
-        return (marks & mask) != 0
-
-    root, inherited = closest(is_root), marks.copy()
-    for level in levels[1:]:
-        inherited[level] |= inherited[parent[level]]
-    own_chars = np.fromiter(map(len, forest.texts), int, len(nodes))
-    chars, links = forest.subtree_sums(own_chars), forest.subtree_sums(forest.link_chars)
-    runs = forest.subtree_sums(own_chars > 0)
-    prose = chars - links
-    page_share, link_density = _share(prose, prose[root]), _share(links, chars)
-    titles = forest.subtree_sums(has(Mark.TITLE.value))
-    articles = forest.subtree_sums(has(_CONTENT))
-    apart, article, header = (closest(has(mask)) for mask in (_BOILERPLATE, _CONTENT, _HEADER))
-    worded = closest(has(Mark.CONTENT_WORD.value))
-
-    plain = (own_chars - forest.link_chars) * is_root[apart]
-    plain_prose = forest.subtree_sums(plain)
-    article_prose = forest.subtree_sums(plain * ~is_root[article])
-    worded_prose = forest.subtree_sums(plain * ~is_root[worded])
-    title_chars = forest.subtree_sums(own_chars * ((inherited & (Mark.TITLE.value | _HEADER)) != 0))
-    story = closest((titles > 0) & (plain_prose > title_chars))
-    innermost_story = forest.subtree_sums(story == nodes) == 1
-    titles_so_far = np.cumsum(has(Mark.TITLE.value))
-
-    # A run of text that fills its element takes that element's place among the siblings.
-    block = np.where((own_chars > 0) & (chars[parent] == chars), parent, nodes)
-    container = parent[block]
-    children = np.bincount(parent[~is_root], minlength=len(nodes))
-    paragraphs = np.bincount(parent, has(Mark.PARAGRAPH.value), len(nodes))
-    largest = np.zeros(len(nodes), int)
-    np.maximum.at(largest, parent[~is_root], prose[~is_root])
-    # Comments and teasers come as entries: small boxes whose text has a short line before it.
-    is_run = np.flatnonzero(own_chars)
-    opening = np.r_[own_chars[is_run], 0][np.searchsorted(is_run, nodes)]
-    is_entry = (runs >= 2) & (runs <= 4) & (opening < 60) & (titles == 0) & ~is_root
-    entries, entry = np.bincount(parent, is_entry, len(nodes)), closest(is_entry)
-    direct_prose = np.bincount(container, own_chars - forest.link_chars, len(nodes))
-    most_direct = np.zeros(len(nodes))
-    np.maximum.at(most_direct, root, direct_prose)
-
-    columns = [
-        *(((marks | marks[block]) & mark.value) != 0 for mark in Mark if mark <= Mark.QUOTE),
-        *((inherited & mark.value) != 0 for mark in Mark if mark >= Mark.ARTICLE),
-        # The subtree's size and density.
-        _scale(chars),
-        _scale(runs),
-        _scale(chars / (forest.end - nodes)),
-        page_share,
-        link_density,
-        titles > 0,
-        article_prose > 0,
-        forest.subtree_sums(["©" in text for text in forest.texts]) > 0,
-        # Depth and siblings.
-        np.minimum(forest.depth, LEVELS - 1),
-        _scale(children[container]),
-        _share(paragraphs[container], children[container]),
-        _share(prose, largest[container]),
-        page_share[container],
-        link_density[container],
-        link_density[parent[container]],
-        is_root[container],
-        _scale(entries[parent[entry]] * is_entry[entry]),
-        _share(direct_prose[container], most_direct[root]),
-        _share(direct_prose, most_direct[root]),
-        _share(direct_prose[story], prose[story]),
-        titles[container] > 0,
-        # The nearest ancestors that say something about their content.
-        ~is_root[apart],
-        page_share[apart],
-        (titles[apart] > 0) | is_root[apart],
-        (articles[apart] > has(_CONTENT)[apart]) & ~is_root[apart],
-        np.sign(article - apart) + 1,
-        page_share[article] * ~is_root[article],
-        (titles[article] > 0) & ~is_root[article],
-        ~is_root[header],
-        header > np.maximum(article, worded),
-        innermost_story[story],
-        is_root[story],
-        page_share[story],
-        np.minimum(forest.depth[block] - forest.depth[story] + 1, LEVELS - 1).clip(0),
-        # The page as a whole.
-        titles[root] > 0,
-        titles_so_far - titles_so_far[root] < titles[root],
-        _share(article_prose[root], plain_prose[root]),
-        _share(worded_prose[root], plain_prose[root]),
-        (article_prose[root] > 0) & is_root[article] & (article_prose == 0),
-    ]
-    return np.array(columns, np.uint8)
+    pages = _Measures(forest)
+    groups = (pages.tokens, pages.density, pages.siblings, pages.names, pages.context)
+    return np.array([column for group in groups for column in group()], np.uint8)
 
 
-def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:
-    """The choice of nodes with the highest total logit in which none lacks its parent."""
-    best, below_roots = logits.astype(float), forest.levels()[1:]
-    for level in reversed(below_roots):
-        np.add.at(best, forest.parent[level], np.maximum(best[level], 0))
-    kept = forest.depth == 0
-    for level in below_roots:
-        kept[level] = kept[forest.parent[level]] & (best[level] > 0)
-    return kept
+def per_box(forest: Forest, logits: np.ndarray) -> np.ndarray:
+    """The ``logits`` weighted so that the nodes of a box count as one together."""
+    box = _boxes(forest, forest.subtree_sums(list(map(len, forest.texts))))
+    return logits / np.bincount(box)[box]
 
 
-def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:
+    """The choice of nodes with the highest total logit in which none lacks its parent."""
+    best, parents = logits.tolist(), forest.parent.tolist()
+    for node in reversed(range(len(best))):
+        if best[node] > 0:
+            best[parents[node]] += best[node]
+    return forest.path_sums((np.array(best) <= 0) & (forest.depth > 0)) == 0
+
+
+def _boxes(forest: Forest, chars: np.ndarray) -> np.ndarray:
+    """The outermost node of each node's box."""
+    return forest.closest((chars != chars[forest.parent]) | (forest.depth == 1))
+
+
+class _Measures:
+    """Sums over subtrees and notable ancestors, from which the groups of features are read."""
+
+    def __init__(self, forest: Forest):
+        self.forest, sums = forest, forest.subtree_sums
+        self.nodes, self.is_root = np.arange(len(forest.parent)), forest.depth == 0
+        self.root = forest.closest(self.is_root)
+        self.own_chars = np.fromiter(map(len, forest.texts), int, len(self.nodes))
+        self.own_prose = self.own_chars - forest.link_chars
+        self.chars, self.prose = sums(self.own_chars), sums(self.own_prose)
+        self.runs, self.titles = sums(self.own_chars > 0), sums(self.has(Mark.TITLE))
+        self.page_share = _share(self.prose, self.prose[self.root])
+        self.link_density = _share(self.chars - self.prose, self.chars)
+
+        self.box = _boxes(forest, self.chars)
+        self.is_box = (self.box == self.nodes) & (self.chars > 0) & ~self.is_root
+        self.container = self.box[forest.parent[self.box]]
+        self.direct_prose = np.bincount(self.container, self.own_prose, len(self.nodes))[self.box]
+
+        # A name is only a hint if it is an everyday phrase, or an id with other words in it.
+        jargon_class = self.has(Mark.JARGON) & self.has(Mark.BEYOND_ID)
+        self.is_firm = (forest.name_share == 1) | jargon_class
+        named = self.has(_BOILERPLATE_WORD)
+        self.apart = forest.closest(self.has(_BOILERPLATE_TAG) | (named & self.is_firm))
+        self.hinted = forest.closest((named | self.has(Mark.HEADER_WORD)) & ~self.is_firm)
+
+        # Sections open with a heading. Comments and teasers are small, and open with a short line
+        # or a link.
+        runs = np.flatnonzero(self.own_chars)
+        self.opening = np.r_[runs, 0][np.searchsorted(runs, self.nodes)]
+        is_part = self.is_box & (self.runs >= 2) & (self.titles == 0)
+        heading = self.within(self.has(Mark.HEADING)) & (self.own_prose > 0)
+        self.is_headed = is_part & heading[self.opening]
+        short_lead = (self.own_chars[self.opening] < 60) & (self.runs <= 5)
+        self.is_entry = is_part & short_lead & ~self.is_headed
+
+    def has(self, marks: Mark) -> np.ndarray:
+        return (self.forest.marks & marks.value) != 0
+
+    def within(self, is_marked: np.ndarray) -> np.ndarray:
+        return self.forest.path_sums(is_marked) > 0
+
+    def in_box(self, marks: Mark) -> np.ndarray:
+        return np.bincount(self.box, self.has(marks), len(self.nodes))[self.box] > 0
+
+    def children(self, counts: np.ndarray | bool) -> np.ndarray:
+        """How many of the boxes directly inside each node's box are those that count."""
+        return np.bincount(self.container, self.is_box & counts, len(self.nodes))[self.box]
+
+    def tokens(self) -> list[np.ndarray]:
+        """The tags of the box, and the tags and attribute words of all ancestors."""
+        words = _BOILERPLATE_WORD | Mark.HEADER_WORD
+        return [
+            self.has(Mark.TEXT),
+            *(self.in_box(mark) for mark in Mark if mark <= Mark.ARTICLE),
+            *(self.within(self.has(m)) for m in Mark if Mark.LIST <= m <= Mark.CONTENT_WORD),
+            *(self.within(self.has(mark) & self.is_firm) for mark in words),
+        ]
+
+    def density(self) -> list[np.ndarray]:
+        """The size and density of the subtree."""
+        boxes = self.forest.subtree_sums(self.is_box)[self.box]
+        return [
+            _scale(self.chars),
+            _scale(self.runs),
+            _scale(self.chars / np.maximum(boxes, 1)),
+            self.page_share,
+            self.link_density,
+            self.titles > 0,
+            self.forest.subtree_sums(["©" in text for text in self.forest.texts]) > 0,
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        """The other boxes in the container, and the nearest section and entry among theirs."""
+        container, direct_prose = self.container, self.direct_prose
+        children, paragraphs = self.children(True), self.children(self.in_box(Mark.PARAGRAPH))
+        largest, most_direct = np.zeros((2, len(self.nodes)))
+        np.maximum.at(largest, container, self.prose * self.is_box.astype(float))
+        np.maximum.at(most_direct, self.root, direct_prose)
+        entry, section = self.forest.closest(self.is_entry), self.forest.closest(self.is_headed)
+        entries, in_section = self.children(self.is_entry), self.is_headed[section]
+        return [
+            _scale(children[container]),
+            _share(paragraphs[container], children[container]),
+            _share(self.prose, largest[container]),
+            self.page_share[container],
+            self.link_density[container],
+            self.link_density[container[container]],
+            self.is_root[container],
+            self.titles[container] > 0,
+            _share(direct_prose[container], most_direct[self.root]),
+            _share(direct_prose, most_direct[self.root]),
+            _scale(entries[container[entry]] * self.is_entry[entry]),
+            _scale(self.children(self.is_headed)[container[section]] * in_section),
+            _scale(entries[section] * in_section),
+            self.in_box(Mark.SECTION)[section],
+            self.link_density[section] * in_section,
+            (self.titles[container[section]] > 0) & in_section,
+        ]
+
+    def names(self) -> list[np.ndarray]:
+        """How plainly the nearest marked ancestors are named, and whether they look the part."""
+        headed, entries = self.is_headed[self.box], self.forest.subtree_sums(self.is_entry)
+        traits = [
+            ~self.is_root,
+            _share(self.forest.name_share, 1),
+            self.has(Mark.BEYOND_ID),
+            self.has(Mark.JARGON),
+            self.has(Mark.COMMENT_WORD),
+            self.page_share,
+            self.link_density,
+            headed,
+            headed & self.in_box(Mark.SECTION),
+            self.in_box(Mark.HEADING | Mark.TITLE),
+            _scale(entries[self.box]),
+            _scale(self.children(self.is_headed)[self.container]),
+        ]
+        traits = [trait * ~self.is_root for trait in traits]
+        return [trait[ancestor] for ancestor in (self.apart, self.hinted) for trait in traits]
+
+    def context(self) -> list[np.ndarray]:
+        """Depth, the article and the title's surroundings, and the page as a whole."""
+        forest, sums, is_root = self.forest, self.forest.subtree_sums, self.is_root
+        apart, root, titles = self.apart, self.root, self.titles
+        is_header = self.has(Mark.HEADER) | (self.has(Mark.HEADER_WORD) & self.is_firm)
+        article, worded = (forest.closest(self.has(m)) for m in (_CONTENT, Mark.CONTENT_WORD))
+        header, plain = forest.closest(is_header), self.own_prose * is_root[apart]
+        plain_prose = sums(plain)
+        article_prose, worded_prose = (sums(plain * ~is_root[of]) for of in (article, worded))
+        title_chars = sums(self.own_chars * self.within(is_header | self.has(Mark.TITLE)))
+        is_story = (titles > 0) & (plain_prose > title_chars)
+        story = self.box[forest.closest(is_story)]
+        depth, titles_so_far = forest.path_sums(self.is_box), np.cumsum(self.has(Mark.TITLE))
+        return [
+            np.minimum(depth, LEVELS - 1),
+            article_prose > 0,
+            (titles[apart] > 0) | is_root[apart],
+            (sums(self.has(_CONTENT)) > self.has(_CONTENT))[apart] & ~is_root[apart],
+            np.sign(article - apart) + 1,
+            self.page_share[article] * ~is_root[article],
+            (titles[article] > 0) & ~is_root[article],
+            ~is_root[header],
+            header > np.maximum(article, worded),
+            sums(story == self.nodes)[story] == 1,
+            is_root[story],
+            self.page_share[story],
+            _share(self.direct_prose[story], self.prose[story]),
+            (depth - depth[story]).clip(0, LEVELS - 1),
+            titles[root] > 0,
+            titles_so_far - titles_so_far[root] < titles[root],
+            _share(article_prose[root], plain_prose[root]),
+            _share(worded_prose[root], plain_prose[root]),
+            (article_prose[root] > 0) & is_root[article] & (article_prose == 0),
+        ]
+
+
+def _share(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
     return np.ceil((LEVELS - 1) * np.minimum(part / np.maximum(whole, 1), 1)).astype(np.uint8)
 
 

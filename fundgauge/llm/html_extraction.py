@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundgauge.llm.boosting import BoostedTrees, fit_trees
 from fundgauge.llm.dom import parse
-from fundgauge.llm.dom_features import decode, node_features
+from fundgauge.llm.dom_features import decode, node_features, per_box
 from fundgauge.llm.frames import map_texts
 from fundgauge.llm.layouts import labelled_page
 
@@ -31,7 +31,7 @@ def generated_pages(spark: SparkSession, pages: int = 6_000) -> DataFrame:
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = 6_000, max_nodes: int = 500_000
+    labelled: DataFrame, max_pages: int = 6_000, max_nodes: int = 600_000
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from ``html`` that marks it with ``data-main-text``.
 
@@ -68,16 +68,17 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     Character entities are decoded, and white space inside a block becomes one blank. Scripts,
     styles and hidden elements are no text. Without a ``model``, one is fitted to generated pages.
 
-    A null or empty page has no blocks, and broken markup is read as far as it goes. Rows are read
-    one by one, also if they repeat or have a null id or URL. Other columns are ignored, and an
-    empty table gives no rows.
+    A null or empty page has no blocks, and broken markup is read as far as it goes. Neither length
+    nor nesting is limited. Rows are read one by one, also if they repeat or have a null id or URL.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = pages.sparkSession
     trees = spark.sparkContext.broadcast(tuple(model or fit_extractor(generated_pages(spark))))
 
     def extract(batch: pa.RecordBatch) -> dict:
         forest = parse(batch["text"].to_pylist())
-        kept = decode(forest, BoostedTrees(*trees.value).logits(node_features(forest)))
+        logits = BoostedTrees(*trees.value).logits(node_features(forest))
+        kept = decode(forest, per_box(forest, logits))
         texts = [text if keep else "" for text, keep in zip(forest.texts, kept.tolist())]
         roots = np.flatnonzero(forest.depth == 0)
         blocks = [list(filter(None, texts[root : forest.end[root]])) for root in roots]

@@ -1,19 +1,20 @@
 """Made-up pages whose main text is known, for training the extractor when no page is labelled.
 
 Each seed draws another site: semantic tags, named divisions, bare divisions or a table, with the
-usual kinds of boilerplate around and inside an article of any length.
+usual kinds of boilerplate around and inside an article of any length, with or without sections.
 """
 
 from random import Random
 
-from fundgauge.llm.dom import LABEL_ATTRIBUTE, WORD_MARKS, Mark
+from fundgauge.llm.dom import EVERYDAY_WORDS, LABEL_ATTRIBUTE, LAYOUT_WORDS, WORD_MARKS, Mark
 
 _NEUTRAL_NAMES = "block box c1 col container grid inner item page row unit wrap wrapper x7".split()
 # Names of wrappers and articles that mention boilerplate without being any.
 _MISLEADING_NAMES = ("has-sidebar", "with-ads", "nav-closed", "comments-open", "tag-social")
+_MARKED_WORDS = " ".join(WORD_MARKS.values()).split()
 _SEMANTIC_TAGS = {
     Mark.HEADER_WORD: "header",
-    Mark.FOOTER: "footer",
+    Mark.FOOTER_WORD: "footer",
     Mark.MENU_WORD: "nav",
     Mark.SIDEBAR_WORD: "aside",
 }
@@ -30,6 +31,10 @@ class _Site(Random):
         self.style = self.choices(("semantic", "named", "bare"), (8, 7, 5))[0]
         self.paragraph_words = self.choice((4, 15, 40, 40, 90, 200))
         self.paragraph_tag = self.choices(("p", "div"), (6, 1))[0]
+        self.section_tag = self.choices(("section", "div", "details", ""), (9, 5, 1, 3))[0]
+        self.section_attribute = self.choices(("id", "class", ""), (6, 2, 3))[0]
+        self.wraps_blocks = self.chance(0.08)
+        self.in_article = False
         self.entry_tag = self.choice(("article", "div", "div", "li"))
 
     def page(self) -> str:
@@ -62,42 +67,99 @@ class _Site(Random):
         if self.chance(0.08):
             rest = "".join(self.story_block() for _ in range(self.count(4)))
             article += self.advert() + self.content_box(rest, "article")
+        if self.style == "semantic":
+            return self.some((0.05, self.blurb)) + article + self.some((0.15, self.blurb))
         return article
 
+    def blurb(self) -> str:
+        """Prose beside an article, such as a note on its author, which only its place betrays."""
+        tag = self.choice(("section", "div"))
+        paragraphs = "".join(f"<p>{self.words(50)}</p>" for _ in range(self.count(1, 3)))
+        return f"<{tag}>{self.some((0.8, self.heading))}{paragraphs}</{tag}>"
+
     def story(self) -> str:
         title = self.main_text("h1" if self.chance(0.85) else "h2", 7) * self.chance(0.85)
         if title and self.style != "bare" and self.chance(0.15):
             title = self.box(Mark.HEADER_WORD, title)
-        blocks = [self.story_block() for _ in range(self.count(5, 40))]
+        blocks = [self.story_block() for _ in range(self.count(4, 40))]
         if self.chance(0.1):
             lines = "<br><br>".join(self.words(self.paragraph_words) for _ in blocks)
             if self.chance(0.5):
                 return f"<div {LABEL_ATTRIBUTE}>{title}{lines}</div>"
             blocks = [f"<div {LABEL_ATTRIBUTE}>{lines}</div>"]
+        if self.chance(0.4):
+            blocks = blocks * self.chance(0.85) + [self.section() for _ in range(self.count(2, 6))]
+        # Inside an article, only a name or a tag can tell a piece of prose from the article.
+        self.in_article = True
         if self.style != "bare":
             for intruder in (self.advert, self.sidebar, self.notice, self.menu, self.form):
-                blocks.insert(self.randint(0, len(blocks)), self.some((0.1, intruder)))
-        if self.chance(0.12):
+                blocks.insert(self.randint(0, len(blocks)), self.some((0.12, intruder)))
+        if self.chance(0.08):
             blocks = [f"<section>{''.join(half)}</section>" for half in (blocks[:3], blocks[3:])]
         text = self.content_box("".join(blocks), "div") if self.chance(0.3) else "".join(blocks)
         closing = self.some((0.15, self.footer)) * (self.style != "bare")
-        return title + text + closing + self.some((0.15, self.comments))
+        closing += self.some((0.15, self.comments))
+        self.in_article = False
+        return title + text + closing
+
+    def section(self, level: int = 2) -> str:
+        """A heading with its text. Its name may have words that also name boilerplate."""
+        tag, name = self.section_tag, self.topic(from_heading=True)
+        blocks = "".join(self.story_block() for _ in range(self.count(2, 6)))
+        if level == 2 and self.chance(0.1):
+            blocks += "".join(self.section(3) for _ in range(self.count(2, 3)))
+        heading_tag = "summary" if tag == "details" else f"h{level}"
+        if not tag or self.chance(0.15):
+            heading, name = self.main_text(heading_tag, 3, name), ""
+        else:
+            heading = self.main_text(heading_tag, 3)
+        if tag == "section" and self.chance(0.06):
+            heading = f"<header>{heading}</header>"
+        if self.chance(0.1):
+            blocks = self.content_box(blocks, "div")
+        return f"<{tag} {name}>{heading}{blocks}</{tag}>" if tag else heading + blocks
+
+    def topic(self, from_heading: bool = False) -> str:
+        words = ["topic"] * self.count(1, 4)
+        is_anchor = from_heading and self.section_attribute == "id"
+        if is_anchor and self.section_tag != "div" and self.chance(0.25):
+            words = [self.choice(EVERYDAY_WORDS), *self.sample(LAYOUT_WORDS, self.chance(0.2))]
+        elif self.chance(0.6):
+            any_word = is_anchor and self.chance(0.4)
+            words.append(self.choice(_MARKED_WORDS if any_word else EVERYDAY_WORDS))
+        return f'{self.section_attribute}="{"-".join(words)}"' * bool(self.section_attribute)
 
     def story_block(self) -> str:
-        odds = {"text": 40, "heading": 4, "list": 2, "quote": 2, "code": 1, "table": 1}
+        block = self.bare_block()
+        return f"<div>{block}</div>" if self.wraps_blocks else block
+
+    def bare_block(self) -> str:
+        odds = {"text": 60, "heading": 4, "list": 3, "steps": 1, "terms": 1, "quote": 3}
+        odds |= {"figure": 2, "code": 2, "table": 2, "group": 2}
+        text, few = self.main_text, range(self.count(2, 8))
         match self.choices(list(odds), odds.values())[0]:
             case "heading":
-                return self.main_text("h2", 5)
+                return text("h2", 5)
             case "list":
-                return f"<ul>{''.join(self.main_text('li', 9) for _ in range(self.count(3)))}</ul>"
+                words = self.choice((2, 9, 20))
+                return f"<ul>{''.join(text('li', words) for _ in (*few, 0))}</ul>"
+            case "steps":
+                return f"<ol>{''.join(f'<li>{text("h3", 3)}{text("p", 25)}' for _ in few)}</ol>"
+            case "terms":
+                return f"<dl>{''.join(text('dt', 2) + text('dd', 15) for _ in few)}</dl>"
             case "quote":
-                return f"<blockquote>{self.main_text('p', 25)}</blockquote>"
+                return f"<blockquote>{text('p', 25) * self.count(1, 3)}</blockquote>"
+            case "figure":
+                return f"<figure {self.topic()}><img>{text('figcaption', 10)}</figure>"
             case "code":
-                return self.main_text("pre", 20)
+                return text("pre", 20)
             case "table":
-                row = f"<tr>{self.main_text('td', 2)}{self.main_text('td', 5)}</tr>"
-                return f"<table>{row * self.count(2)}</table>"
-        return self.main_text(self.paragraph_tag, self.paragraph_words)
+                row = f"<tr>{text('td', 2)}{text('td', 3) * self.count(1, 4)}</tr>"
+                return f"<table>{text('caption', 5) * self.chance(0.3)}{row * len(few)}</table>"
+            case "group":
+                paragraphs = "".join(text("p", self.paragraph_words) for _ in few)
+                return f"<div {self.topic() * self.chance(0.3)}>{paragraphs}</div>"
+        return text(self.paragraph_tag, self.paragraph_words, self.topic() * self.chance(0.02))
 
     def header(self) -> str:
         name = self.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self.link_or_words(2))
@@ -119,8 +181,11 @@ class _Site(Random):
         return self.box(Mark.SIDEBAR_WORD, parts or self.line(30))
 
     def comments(self) -> str:
-        signed = self.chance(0.8)
-        entries = [self.entry(self.line(2) * signed) for _ in range(self.count(3))]
+        signed = self.chance(0.8) or (self.in_article and self.style == "bare")
+        lead = self.heading if self.style != "bare" and self.chance(0.15) else lambda: self.line(2)
+        entries = [self.entry(lead() * signed) for _ in range(self.count(3))]
+        if signed and lead != self.heading and len(entries) > 1 and self.chance(0.2):
+            return f"<div>{self.some((0.6, self.heading))}{''.join(entries)}</div>"
         if self.style != "bare" and self.chance(0.2):
             entries = [f"<p>{self.words(50)}</p>" for _ in entries]
         elif self.style != "bare" and self.chance(0.4):
@@ -135,7 +200,7 @@ class _Site(Random):
 
     def footer(self) -> str:
         closing = self.line(prefix="&copy; " * self.chance(0.6))
-        return self.box(Mark.FOOTER, self.some((0.4, self.links), (0.2, self.line)) + closing)
+        return self.box(Mark.FOOTER_WORD, self.some((0.4, self.links), (0.2, self.line)) + closing)
 
     def entry(self, lead: str) -> str:
         tag = self.entry_tag
@@ -147,9 +212,14 @@ class _Site(Random):
         inner = self.wrapped(inner)
         if self.style == "semantic" and mark in _SEMANTIC_TAGS and self.chance(0.8):
             return f"<{_SEMANTIC_TAGS[mark]}>{inner}</{_SEMANTIC_TAGS[mark]}>"
-        named = self.style != "bare" and self.chance(0.88)
-        name = self.choice(WORD_MARKS[mark].split() if named else _NEUTRAL_NAMES)
-        return f'<div class="{"post-" * (named and self.chance(0.15))}{name}">{inner}</div>'
+        if self.style == "bare" or not (self.in_article or self.chance(0.88)):
+            return f'<div class="{self.choice(_NEUTRAL_NAMES)}">{inner}</div>'
+        endings = [], ["post"], [self.choice(LAYOUT_WORDS)], ["brand"], ["brand", "box"]
+        words = [self.choice(WORD_MARKS[mark].split()), *self.choices(endings, (12, 2, 4, 2, 1))[0]]
+        tag = self.choices(("div", "section"), (3, 1 if self.style == "semantic" else 0))[0]
+        if "<" not in inner and self.chance(0.5):
+            tag = "p"
+        return f'<{tag} {self.choice(("class", "class", "id"))}="{"-".join(words)}">{inner}</{tag}>'
 
     def content_box(self, inner: str, semantic_tag: str, *more_names: str) -> str:
         tag = semantic_tag if self.style == "semantic" else "div"
@@ -160,10 +230,10 @@ class _Site(Random):
     def wrapped(self, inner: str) -> str:
         return self.wrapped(f"<div>{inner}</div>") if self.chance(0.2) else inner
 
-    def main_text(self, tag: str, words: int) -> str:
-        link = self.link(2) * self.chance(0.15 if words > 10 else 0.02)
+    def main_text(self, tag: str, words: int, name: str = "") -> str:
+        link = self.link(self.choice((2, 2, 6))) * self.chance(0.15 if words > 8 else 0.02)
         text = f"{self.words(words)} {link}{'©' * self.chance(0.02)}"
-        return f"<{tag} {LABEL_ATTRIBUTE}>{text}</{tag}>"
+        return f"<{tag} {name} {LABEL_ATTRIBUTE}>{text}</{tag}>"
 
     def heading(self) -> str:
         return f"<h3>{self.words(2)}</h3>"

@@ -14,6 +14,7 @@ from fundgauge.llm.html_extraction import extract_main_text, fit_extractor, gene
 from fundgauge.llm.layouts import labelled_page
 from tests.builders import column, frame, tuples
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.pages import WHOLE_PAGES, filled_in
 from tests.test_plans import nodes
 
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">World news</a><li><a href="/a">About</a></ul>'
@@ -44,6 +45,26 @@ SITES = {
     "nothing else": "<html><head><title>Tab</title></head><body>TITLE STORY",
 }
 
+SECTION = f"<h2>A heading</h2><p>{prose(1, 81)}</p><p>{prose(2, 81)}</p>"
+TOPICS = ("side-effects", "related-work", "legal-background", "social-impact", "search-strategy")
+ARTICLE_PARTS = {
+    "one section": f"<section>{SECTION}</section>",
+    "three sections": f"<section>{SECTION}</section>" * 3,
+    **{topic: f'<section id="{topic}">{SECTION}</section>' for topic in TOPICS},
+    "warning": '<p>Do <span class="alert">NOT</span> take more than two tablets.</p>',
+    "formula": "<p>The sum <math><mi>x</mi></math> is never negative.</p>",
+}
+
+
+def article_text(html):
+    article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    return " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+@pytest.fixture(scope="module")
+def sample_pages(spark, small):
+    return column(queries.read_table(spark, small, "pages"), "html", "page_id")
+
 
 @pytest.fixture(scope="module")
 def extract(spark):
@@ -68,6 +89,10 @@ def blocks_of(extract, pages):
         ("<a title='x > y' href=\"/\">a</a><!-- <p>no</p> --><SCRIPT>'</p>'</Script >b", ["ab"]),
         ('<p hidden>no</p><div style="display: none"><p>no</div></span>yes<p cla', ["yes"]),
         ("<svg/>a<style>p {}", ["a"]),
+        ('<p>Do <span class="alert">NOT</span> go<i hidden>no<i>no</i>no</i>!', ["Do NOT go!"]),
+        ("<p>If <math><mi>x</mi><mspace/><annotation>no</annotation></math>, so", ["If x, so"]),
+        ("<p>At <local-time>9</local-time>.</p><a-box>b</a-box><a-box>c", ["At 9.", "b", "c"]),
+        ("<b class=top><p>a</b>b</p><video>no<p>no</video>c<img>d", ["ab", "cd"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, texts):
@@ -100,21 +125,54 @@ def test_unseen_generated_layouts(extract):
     found = blocks_of(extract, [page.replace("data-main-text", "") for page in pages])
     trees = [parse([page]) for page in pages]
     wanted = [[text for text, main in zip(tree.texts, tree.labelled) if main] for tree in trees]
-    assert np.mean([one == other for one, other in zip(found, wanted)]) >= 0.8
+    assert np.mean([one == other for one, other in zip(found, wanted)]) >= 0.85
 
 
 def test_the_query_returns_each_sample_page_s_article(spark, small):
     pages = tuples(queries.read_table(spark, small, "pages"), "page_id", "url", "html")
-    articles = [re.search("<article>(.*)</article>", html, re.DOTALL)[1] for *_, html in pages]
-    texts = [" ".join(unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+    texts = [article_text(html) for *_, html in pages]
     expected = [(*page[:2], text, len(text)) for page, text in zip(pages, texts)]
     assert tuples(queries.html_extraction(spark, small)) == expected
 
 
+@pytest.mark.parametrize("addition", ARTICLE_PARTS)
+def test_what_is_added_to_every_sample_article_is_kept(extract, sample_pages, addition):
+    longer = f"{ARTICLE_PARTS[addition]}</article>"
+    pages = [html.replace("</article>", longer) for html in sample_pages]
+    assert list(map(" ".join, blocks_of(extract, pages))) == list(map(article_text, pages))
+
+
+@pytest.mark.parametrize("place", ["{}</article>", "</article>{}"])
+def test_boilerplate_shaped_like_a_section_still_goes(extract, sample_pages, place):
+    names = ('id="comments"', 'class="sidebar"', 'class="related-posts"', 'id="cookieNotice"')
+    boxes = place.format("".join(f"<section {name}>{SECTION}</section>" for name in names))
+    pages = [html.replace("</article>", boxes) for html in sample_pages]
+    assert list(map(" ".join, blocks_of(extract, pages))) == list(map(article_text, sample_pages))
+
+
+@pytest.mark.parametrize("name", WHOLE_PAGES)
+def test_whole_hand_written_pages(extract, name):
+    html, blocks = filled_in(WHOLE_PAGES[name])
+    assert blocks_of(extract, [html]) == [blocks]
+
+
+@pytest.mark.parametrize("depth", [1, 300, 10_000])
+def test_nesting_of_any_depth_changes_nothing(extract, depth):
+    def deep(html):
+        return "<div>" * depth + html + "</div>" * depth
+
+    story = ["A headline", prose(1, 60), prose(2, 60)]
+    article = f"<h1>{story[0]}</h1><p>{story[1]}</p>{deep(f'<p>{story[2]}</p>')}"
+    article += deep(f"<div hidden>{deep(COMMENT)}</div><aside>{deep(COMMENT)}</aside>")
+    page = deep(f"<nav>{LINKS}</nav><article>{article}</article><div class=comments>{COMMENT}</div>")
+    assert blocks_of(extract, [page]) == [story]
+
+
 def test_odd_rows(extract):
     paragraphs = [prose(n, 30) for n in range(5000)]
     long = f"<article><p>{'<p>'.join(paragraphs)}"
     hostile = ["<div>" * 50_000, "<a href='" * 50_000, "<!--" * 50_000, "</b>" * 50_000]
+    hostile.append("<div><b class=ad>" * 50_000 + "</section></i>" * 50_000)
     rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", long)]
     found = extract([*rows, *((3, "u", html) for html in hostile), (4, "u", "&#" + "9" * 5000)])
     assert "Exchange" not in nodes(found)
@@ -122,6 +180,6 @@ def test_odd_rows(extract):
         (None, None, []),
         *[(1, "u", [])] * 2,
         (2, "u", paragraphs),
-        *[(3, "u", [])] * 4,
+        *[(3, "u", [])] * 5,
     ]
     assert extract([]).collect() == []
