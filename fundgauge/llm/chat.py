@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs
 from fundgauge.llm.frames import staged
-from fundgauge.operators.ordered import with_position
 from fundgauge.operators.skew import lookup
 
 SIDES = ("chosen", "rejected")
@@ -36,10 +35,7 @@ def format_preferences(
 
 
 def format_sided_turns(
-    conversations: DataFrame,
-    template: Template = CHATML,
-    trained_role: str = "assistant",
-    turns_per_row: int = 1024,
+    conversations: DataFrame, template: Template = CHATML, trained_role: str = "assistant"
 ) -> DataFrame:
     """Pair the two sides of each ``conv_id`` in a table of ``conv_id, side, turn, role, text``.
 
@@ -51,101 +47,67 @@ def format_sided_turns(
     is taken: the content and end marker of each turn of ``trained_role``. A pair is ``usable`` if
     both completions have such a turn.
 
-    A pair with over ``turns_per_row`` turns continues in further rows, numbered by ``part``, whose
-    texts concatenate to the whole. No task ever holds a longer stretch of one conversation.
+    Every pair is one row, however many and long its turns are, so a pair has to fit into a row.
+    Its texts cross a single shuffle, before which each task has dropped its repeated turns.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; only that order matters, not
     the numbers. A row that is repeated whole counts once. A null role is ``unknown``, a null text
     is empty, and null is a ``conv_id`` like any other. A conversation on one side only has an empty
     prompt. Other columns are ignored, and empty tables give no rows.
     """
-    turns = _turns(conversations)
-    lengths = turns.groupBy("pair", "side").count()
-    long = staged(lengths.where(f"count > {turns_per_row}").select("pair"))
-    parts = _whole_pairs(lookup(turns, long, ["pair"], "left_anti"), trained_role)
-    if not long.isEmpty():
-        long_turns = lookup(turns, long, ["pair"], "left_semi")
-        parts = parts.unionByName(_pairs_in_parts(long_turns, trained_role, turns_per_row))
-    return parts.select(
+    turns = conversations.selectExpr(
         "conv_id",
-        "part",
-        "shared_turns",
-        *(_rendered(name, template).alias(name) for name in ("prompt", *SIDES)),
-        *(_mask(side, template, trained_role).alias(f"{side}_mask") for side in SIDES),
-        "usable",
-    )
-
-
-def _turns(conversations: DataFrame) -> DataFrame:
-    return conversations.selectExpr(
-        "struct(conv_id) AS pair",
         f"explode(if(side IN {SIDES}, array(side), array{SIDES})) AS side",
-        "turn IS NULL AS unnumbered",
-        "turn",
-        "struct(coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS said",
+        "struct(turn IS NULL AS unnumbered, turn, "
+        "struct(coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS said) AS turn",
     )
-
-
-def _whole_pairs(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Pairs that fit one row. Their texts cross a single shuffle.
-
-    Sides that one task reads travel in one record, where compression takes out what they share.
-    """
-    turn = "struct(unnumbered, turn, said)"
-    sides = (f"sort_array(collect_set({turn}) FILTER (WHERE side = '{s}')).said {s}" for s in SIDES)
+    sides = (f"sort_array(collect_set(turn) FILTER (WHERE side = '{s}')).said {s}" for s in SIDES)
     agree = "array_append(zip_with(chosen, rejected, (one, other) -> one <=> other), false)"
-    answered = [F.array_contains(F.col(side).role, trained_role) for side in SIDES]
-    return (
-        turns.groupBy("pair")
+    pairs = (
+        turns.groupBy("conv_id")
         .agg(*exprs(*sides))
         .selectExpr("*", f"array_position({agree}, false) - 1 AS shared_turns")
         .selectExpr(
-            "pair.conv_id",
-            "0 AS part",
+            "conv_id",
             "shared_turns",
             "filter(chosen, (said, n) -> n < shared_turns) AS prompt",
             *(f"filter({side}, (said, n) -> n >= shared_turns) AS {side}" for side in SIDES),
         )
-        .withColumn("usable", F.least(*answered))
+    )
+    answered = (F.array_contains(F.col(side).role, trained_role) for side in SIDES)
+    return pairs.select(
+        "conv_id",
+        "shared_turns",
+        *(_rendered(name, template).alias(name) for name in ("prompt", *SIDES)),
+        *(_mask(side, template, trained_role).alias(f"{side}_mask") for side in SIDES),
+        F.least(*answered).alias("usable"),
     )
 
 
-def _pairs_in_parts(turns: DataFrame, trained_role: str, turns_per_row: int) -> DataFrame:
-    """Pairs of any length. Their turns are numbered in slices and compared one by one."""
-    aligned = staged(
-        with_position(staged(turns.distinct()), ["pair", "side"], ["unnumbered", "turn", "said"])
-        .groupBy("pair", "position")
-        .agg(*exprs(*(f"max(said) FILTER (WHERE side = '{side}') AS {side}" for side in SIDES)))
-    )
-    first_difference = "min(position) FILTER (WHERE NOT chosen <=> rejected)"
-    last_trained = (
-        F.max(F.when(F.col(side).role == trained_role, F.col("position")).otherwise(-1))
-        for side in SIDES
-    )
-    forks = aligned.groupBy("pair").agg(
-        F.expr(f"coalesce({first_difference}, count(*)) AS shared_turns"),
-        F.least(*last_trained).alias("last_trained"),
-    )
-    return (
-        lookup(aligned, staged(forks), ["pair"])
-        .groupBy(
-            *exprs(
-                "pair.conv_id AS conv_id",
-                f"int(position DIV {turns_per_row}) AS part",
-                "shared_turns",
-                "last_trained >= shared_turns AS usable",
-            )
-        )
-        .agg(
-            _in_order("chosen", "position < shared_turns").alias("prompt"),
-            *(_in_order(side, "position >= shared_turns").alias(side) for side in SIDES),
-        )
-    )
+def sides_in_hindsight(log: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Give each row of an unrated log of ``conv_id, turn, role, text`` its ``side``.
 
+    The answer that ended a conversation is taken to be better than the one before it, which needed
+    a follow-up. That earlier answer and all up to the last are a detour, which only the
+    ``rejected`` side takes; every other turn is on ``both``. The chosen side thus gives the last
+    answer at once. No row is added or changed.
 
-def _in_order(side: str, test: str) -> Column:
-    turns = f"collect_list(struct(position, {side})) FILTER (WHERE {test} AND {side} IS NOT NULL)"
-    return F.expr(f"sort_array({turns}).{side}")
+    Answers are the rows of ``trained_role`` with a ``turn``, and those with one number are one
+    answer. With fewer than two the sides are equal. Null is a ``conv_id`` like any other, repeated
+    rows get one side, and texts are not read. Other columns are ignored, and an empty table gives
+    no rows.
+    """
+    turns = log.selectExpr("struct(conv_id) AS chat", "turn", "role", "text")
+    detours = (
+        turns.where(F.col("role") == trained_role)
+        .groupBy("chat")
+        .agg(*exprs("sort_array(collect_set(turn), false) AS answers"))
+        .where("size(answers) > 1")
+        .selectExpr("chat", "answers[1] AS detour", "answers[0] AS last_answer")
+    )
+    side = "if(turn >= detour AND turn < last_answer, 'rejected', 'both') AS side"
+    marked = lookup(turns, staged(detours), ["chat"], "left")
+    return marked.selectExpr("chat.conv_id", side, "turn", "role", "text")
 
 
 def _header(turn: Column, template: Template) -> Column:
@@ -162,12 +124,21 @@ def _rendered(turns: str, template: Template) -> Column:
 
 
 def _mask(turns: str, template: Template, trained_role: str) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far.end + F.length(_header(turn, template))
-        end = start + F.length(_body(turn, template))
-        extended = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn.role == trained_role, extended).otherwise(so_far.spans)
-        return F.struct(end.alias("end"), spans.alias("spans"))
-
-    nothing = "struct(0L AS end, CAST(array() AS array<struct<start: long, end: long>>) AS spans)"
-    return F.aggregate(turns, F.expr(nothing), advance, lambda done: done.spans)
+    def span(turn: Column, end: Column) -> Column:
+        start = end - F.length(_body(turn, template))
+        return F.when(turn.role == trained_role, F.struct(start.alias("start"), end.alias("end")))
+
+    def length(turn: Column) -> Column:
+        return (F.length(_header(turn, template)) + F.length(_body(turn, template))).cast("long")
+
+    return F.array_compact(F.zip_with(turns, _running_sums(F.transform(turns, length)), span))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sums over stretches that double in length, so that n numbers cost n log n steps."""
+
+    def doubled(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, n: own + F.coalesce(F.get(sums, n - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers, doubled)

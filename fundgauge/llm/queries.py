@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.llm.byte_bpe import decode, encode
+from fundgauge.llm.chat import format_sided_turns, sides_in_hindsight
 from fundgauge.llm.embedding_dedup import link_embeddings
 from fundgauge.llm.exact_dedup import exact_duplicates
 from fundgauge.llm.frames import HELD_OUT, job
@@ -93,6 +94,12 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, sf_dir, "documents")).drop("row_key")
 
 
+@job
+def preference_formatting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logged conversation as a prompt, its last answer, and the detour that led there."""
+    return format_sided_turns(sides_in_hindsight(read_table(spark, sf_dir, "conversations")))
+
+
 @job
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector with its number of near copies and the smallest id among them."""

@@ -1,11 +1,12 @@
 """All chat turns here are made up for the tests."""
 
-from itertools import takewhile
+from itertools import groupby, takewhile
 from random import Random
 
 import pytest
 
-from fundgauge.llm.chat import Template, format_preferences, format_sided_turns
+from fundgauge.llm import queries
+from fundgauge.llm.chat import Template, format_preferences, format_sided_turns, sides_in_hindsight
 from tests.builders import frame, tuples
 from tests.llm.corpus import with_clashing_columns
 from tests.test_plans import nodes
@@ -22,8 +23,20 @@ def rendered(conversation):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in conversation)
 
 
-@pytest.mark.parametrize("turns_per_row", [1024, 2])
-def test_pairs_equal_a_plain_rendering(spark, turns_per_row):
+def assert_plainly_rendered(row, pair):
+    shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
+    assert (row.shared_turns, row.prompt) == (shared, rendered(pair[0][:shared]))
+    answered = []
+    for side, conversation in zip(("chosen", "rejected"), pair):
+        assert row[side] == rendered(conversation[shared:])
+        masked = [row[side][start:end] for start, end in row[f"{side}_mask"]]
+        answers = [text for role, text in conversation[shared:] if role == "assistant"]
+        assert masked == [f"{text}<|im_end|>\n" for text in answers]
+        answered.append(bool(answers))
+    assert row.usable == all(answered)
+
+
+def test_pairs_equal_a_plain_rendering(spark):
     random = Random(1)
 
     def chat(most):
@@ -37,24 +50,24 @@ def test_pairs_equal_a_plain_rendering(spark, turns_per_row):
         [(n, step * k, *said) for n, pair in enumerate(pairs) for k, said in enumerate(pair[side])]
         for side, step in ((0, 1), (1, 10))
     ]
-    formatted = format_preferences(
-        *(turns(spark, rows[::-1]) for rows in sides), turns_per_row=turns_per_row
-    )
+    formatted = format_preferences(*(turns(spark, rows[::-1]) for rows in sides))
     assert not [node for node in nodes(formatted) if "Python" in node or "Arrow" in node]
+    assert nodes(formatted).count("Exchange") == 1
     rows = sorted(formatted.collect())
-    for n, pair in enumerate(pairs):
-        parts = [row for row in rows if row.conv_id == n]
-        shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
-        assert len(parts) == -(-max(map(len, pair)) // turns_per_row)
-        assert "".join(row.prompt for row in parts) == rendered(pair[0][:shared])
-        answered = []
-        for side, conversation in zip(("chosen", "rejected"), pair):
-            assert "".join(row[side] for row in parts) == rendered(conversation[shared:])
-            masked = [row[side][start:end] for row in parts for start, end in row[f"{side}_mask"]]
-            answers = [text for role, text in conversation[shared:] if role == "assistant"]
-            assert masked == [f"{text}<|im_end|>\n" for text in answers]
-            answered.append(bool(answers))
-        assert all((row.shared_turns, row.usable) == (shared, all(answered)) for row in parts)
+    for row, pair in zip(rows, filter(any, pairs), strict=True):
+        assert_plainly_rendered(row, pair)
+
+
+@pytest.mark.parametrize(("shared", "own"), [(1025, 1), (3, 40_000)])
+def test_a_pair_of_any_length_is_one_row(spark, shared, own):
+    def chat(side):
+        texts = [*map(str, range(shared)), *(f"{side} {n}" for n in range(own))]
+        return [(("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
+
+    pair = chat("good"), chat("bad")
+    sides = (turns(spark, [(1, n, *said) for n, said in enumerate(side)]) for side in pair)
+    (row,) = format_preferences(*sides).collect()
+    assert_plainly_rendered(row, pair)
 
 
 def test_odd_rows(spark):
@@ -69,16 +82,41 @@ def test_odd_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("turns_per_row", [1024, 2])
-def test_one_table_holds_both_sides_and_turns_of_neither_belong_to_both(spark, turns_per_row):
+def test_one_table_holds_both_sides_and_turns_of_neither_belong_to_both(spark):
     rows = [(1, None, 0, "system", "s"), (1, "prompt", 1, "user", "q")]
     rows += [(1, side, 2, "user", "r") for side in ("chosen", "rejected")]
     rows += [(1, "chosen", 3, "assistant", "yes"), (1, "rejected", 3, "assistant", "no")]
     sided = frame(spark, "conv_id long, side string, turn long, role string, text string", rows)
-    parts = sorted(format_sided_turns(sided, PLAIN, turns_per_row=turns_per_row).collect())
-    texts = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
+    (row,) = format_sided_turns(sided, PLAIN).collect()
+    texts = [row.prompt, row.chosen, row.rejected]
     assert texts == ["[system]s.[user]q.[user]r.", "[assistant]yes.", "[assistant]no."]
 
 
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
+    assert format_sided_turns(sides_in_hindsight(turns(spark, []))).collect() == []
+
+
+def test_the_query_sets_each_last_answer_against_its_detour(spark, small):
+    log = tuples(queries.read_table(spark, small, "conversations"), "conv_id", "turn", "role", "text")
+    formatted = queries.preference_formatting(spark, small)
+    assert not [node for node in nodes(formatted) if "Python" in node or "Arrow" in node]
+    rows = sorted(formatted.collect())
+    for row, (_, chat) in zip(rows, groupby(log, lambda turn: turn[0]), strict=True):
+        whole = [turn[2:] for turn in chat]
+        answers = [n for n, (role, _) in enumerate(whole) if role == "assistant"]
+        direct = whole[: answers[-2]] + whole[answers[-1] :] if len(answers) > 1 else whole
+        assert_plainly_rendered(row, (direct, whole))
+    assert sum(row.usable for row in rows) > len(rows) / 2
+
+
+def test_hindsight_on_odd_rows(spark):
+    both = [(None, 0, "user", None), (None, 5, "assistant", ""), (None, None, "assistant", "late")]
+    both += [(1, 1, "assistant", "tied"), (1, 1, "assistant", "word " * 200_000), (2, 0, None, "")]
+    detour = [*[(None, 1, "assistant", "twice")] * 2, (None, 1, "user", "tied"), (None, 2, None, "")]
+    expected = [("both", *row) for row in both] + [("rejected", *row) for row in detour]
+    sided = sides_in_hindsight(turns(spark, both + detour))
+    found = tuples(sided, "side", "conv_id", "turn", "role", "text")
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    usable = tuples(format_sided_turns(sided), "conv_id", "usable")
+    assert usable == [(None, True), (1, False), (2, False)]
