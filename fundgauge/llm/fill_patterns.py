@@ -2,14 +2,21 @@
 
 The histogram has at most one entry per token of a sequence, and a pattern is used as often as the
 counts allow. Work and result therefore depend on the sequence length, not on the corpus.
+
+An exact fill can be a bad bargain: it may use up short pieces that several other sequences need. So
+fills are made in rounds, and a round stands only if it and what it leaves need no more sequences.
 """
 
+from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
+ROUNDS = 64
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` each hold one piece for every entry of ``lengths``."""
@@ -68,21 +75,51 @@ class SumIndex:
 
 
 def fill_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once: exact fills first, then best fit for what is left."""
-    index = SumIndex(histogram, capacity)
-    patterns, residual = [], {}
-    for longest in sorted(histogram, reverse=True):
+    """Patterns that use every piece once: exact fills first, then best fit for what is left.
+
+    They never need more sequences than :func:`best_fit` alone. All fills are first tried as one
+    round, since some pay off only together, and in smaller rounds unless that wastes no sequence.
+    """
+    tokens = sum(length * pieces for length, pieces in histogram.items())
+    at_once = _in_rounds(Counter(histogram), capacity, 1)
+    if sequence_count(at_once) == -(-tokens // capacity):
+        return at_once
+    return min(at_once, _in_rounds(Counter(histogram), capacity, ROUNDS), key=sequence_count)
+
+
+def sequence_count(patterns: Iterable[Pattern]) -> int:
+    """How many sequences the patterns make."""
+    return sum(pattern.sequences for pattern in patterns)
+
+
+def _in_rounds(left: Counter, capacity: int, rounds: int) -> list[Pattern]:
+    exact, residual = [], best_fit(left, capacity)
+    for openers in batched(sorted(left, reverse=True), len(left) // rounds + 1):
+        fills, rest = _exact_fills(left, openers, capacity)
+        fitted = best_fit(rest, capacity) if fills else residual
+        if sequence_count(fills + fitted) <= sequence_count(residual):
+            exact, left, residual = exact + fills, rest, fitted
+    return exact + residual
+
+
+def _exact_fills(
+    left: Counter, openers: Sequence[int], capacity: int
+) -> tuple[list[Pattern], Counter]:
+    """The full sequences whose longest piece is one of ``openers``, and the pieces they leave."""
+    index = SumIndex({length: left[length] for length in left if length <= openers[0]}, capacity)
+    patterns, rest = [], left.copy()
+    for longest in openers:
         while index.counts[longest]:
             fill = _exact_fill(index, longest, capacity)
             if fill is None:
-                residual[longest] = int(index.counts[longest])
-                index.take(longest, residual[longest])
+                index.take(longest, index.counts[longest])
                 break
             sequences = int(min(index.counts[length] // used for length, used in fill.items()))
             for length, used in fill.items():
                 index.take(length, used * sequences)
+                rest[length] -= used * sequences
             patterns.append(Pattern(tuple(fill.elements()), sequences))
-    return patterns + best_fit(residual, capacity)
+    return patterns, +rest
 
 
 def _exact_fill(index: SumIndex, longest: int, capacity: int) -> Counter | None:
@@ -100,18 +137,20 @@ def _exact_fill(index: SumIndex, longest: int, capacity: int) -> Counter | None:
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Put each piece, longest first, into the fullest sequence that has room for it."""
-    by_gap = {capacity: [Pattern((), sum(histogram.values()))]}
+    by_gap, gaps = {capacity: [Pattern((), sum(histogram.values()))]}, [capacity]
     for length, waiting in sorted(histogram.items(), reverse=True):
         while waiting:
-            gap = min(room for room in by_gap if room >= length)
+            place = bisect_left(gaps, length)
+            gap = gaps[place]
             lengths, sequences = by_gap[gap].pop()
             each = min(gap // length, waiting)
             filled = min(sequences, waiting // each)
             if filled < sequences:
                 by_gap[gap].append(Pattern(lengths, sequences - filled))
             elif not by_gap[gap]:
-                del by_gap[gap]
-            grown = Pattern(lengths + (length,) * each, filled)
-            by_gap.setdefault(gap - each * length, []).append(grown)
+                del by_gap[gap], gaps[place]
+            if (room := gap - each * length) not in by_gap:
+                insort(gaps, room)
+            by_gap.setdefault(room, []).append(Pattern(lengths + (length,) * each, filled))
             waiting -= each * filled
     return [pattern for patterns in by_gap.values() for pattern in patterns if pattern.lengths]

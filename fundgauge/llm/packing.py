@@ -60,11 +60,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids, doc_ids, offsets``: packed pieces that carry ``ids``, put together."""
-    parts = "sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"
+    """``sequence_id, ids, doc_ids, offsets``: packed pieces that carry ``ids``, put together.
+
+    Pieces follow their offsets, and then their ids. A null ``doc_id`` is listed as null, and null
+    ``ids`` add nothing. A repeated row is added twice, and null is a ``sequence_id`` like any
+    other. Other columns are ignored, and an empty table gives no rows.
+    """
+    part = "struct(offset, doc_id, coalesce(ids, binary('')) AS ids)"
     return (
         packed.groupBy("sequence_id")
-        .agg(*exprs(parts))
+        .agg(*exprs(f"sort_array(collect_list({part})) AS parts"))
         .selectExpr(
             "sequence_id",
             "aggregate(parts.ids, binary(''), (joined, ids) -> concat(joined, ids)) AS ids",

@@ -25,7 +25,8 @@ def token_pieces(
     A document is its token ids followed by ``end_id``, so a null or empty text is that id alone.
     One that is longer than ``capacity`` is cut into pieces of that length, of which the first may
     be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. Every row is a document of its
-    own, even with a null or repeated id. Other columns are ignored.
+    own, even with a null or repeated id. Other columns are ignored, and an empty table gives no
+    rows.
     """
     # A worker loads a broadcast once, so the encoder that it leaves there serves its later tasks.
     definition = Path(tokenizer_file).read_text("utf-8")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fundgauge.llm import queries
-from fundgauge.llm.fill_patterns import SumIndex, best_fit, fill_patterns
+from fundgauge.llm.fill_patterns import SumIndex, best_fit, fill_patterns, sequence_count
 from fundgauge.llm.packing import pack, sequences
 from fundgauge.llm.tokens import Encoder, token_pieces
 from tests.builders import frame, tuples
@@ -75,6 +75,28 @@ def test_exact_complements_need_fewer_sequences_than_best_fit_alone():
     assert sum(pattern.sequences for pattern in best_fit(histogram, 100)) == 11 * 10**9
 
 
+@repeatable
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 60)))
+def test_no_histogram_needs_more_sequences_than_best_fit_piece_by_piece(histogram):
+    gaps = []
+    for length in sorted(Counter(histogram).elements(), reverse=True):
+        if not any(gap >= length for gap in gaps):
+            gaps.append(40)
+        gaps[gaps.index(min(gap for gap in gaps if gap >= length))] -= length
+    assert sequence_count(best_fit(histogram, 40)) == len(gaps)
+    assert sequence_count(fill_patterns(histogram, 40)) <= len(gaps)
+
+
+@pytest.mark.parametrize(("mean", "deviation"), [(750, 150), (900, 300), (600, 100), (500, 60)])
+def test_exact_fills_beat_best_fit_on_bell_shaped_lengths(mean, deviation):
+    lengths = np.random.default_rng(0).normal(mean, deviation, 20_000).clip(1, 2048).astype(int)
+    histogram = Counter(lengths.tolist())
+    patterns = fill_patterns(histogram, 2048)
+    assert sequence_count(patterns) < sequence_count(best_fit(histogram, 2048))
+    full = [pattern for pattern in patterns if sum(pattern.lengths) == 2048]
+    assert sequence_count(full) > 0.4 * sequence_count(patterns)
+
+
 def test_the_query_packs_all_tokens_gaplessly_into_the_fewest_sequences(spark, small, ids_of):
     texts = tuples(queries.read_table(spark, small, "documents"), "doc_id", "text")
     ids = {doc: np.array(ids_of(text), "<u4") for doc, text in texts}
@@ -114,5 +136,13 @@ def test_other_columns_are_carried_and_impossible_lengths_are_refused(spark):
         pack(pieces, capacity=4)
 
 
+def test_odd_pieces_are_put_together(spark):
+    rows = [(None, 1, None, b"b"), (None, 0, 7, b"a"), (None, 0, 7, b"a"), (None, 0, 6, None)]
+    packed = frame(spark, "sequence_id long, offset long, doc_id long, ids binary", rows)
+    joined = sequences(with_clashing_columns(packed))
+    assert tuples(joined) == [(None, b"aab", [6, 7, 7, None], [0, 0, 0, 1])]
+    assert sequences(packed.limit(0)).collect() == []
+
+
 def test_an_empty_table(spark):
     assert queries.packed_pieces(documents(spark, [])).collect() == []
