@@ -6,8 +6,8 @@ part of that graph. A shard that is too large for one task is cut into blocks, a
 search every one of them. What they find is verified in double precision. Those with a link then
 meet again, knowing where each found any, so a link is counted once and pairs never become rows.
 
-A huge crowd of near copies would make that quadratic. Vectors within half the linking angle of a
-crowd's centre form a ball; the triangle inequality links them all, so they are only counted.
+A huge crowd of near copies would make that quadratic, so :mod:`crowds` only counts its links.
+:mod:`recall_audit` measures what the search finds.
 
 Vectors are stored once and travel in the precision they came in. A task scales them to length 1 in
 double precision, and a vector is copied for its shards only on the way into their tasks.
@@ -15,18 +15,19 @@ double precision, and a vector is copied for its shards only on the way into the
 
 import logging
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs, over
-from fundgauge.llm.frames import arrow_schema, ragged, staged, uniform
-from fundgauge.llm.proximity_graph import Graph, centroids, nearest, robust_edges, spread_out
+from fundgauge.llm.crowds import NO_BALL, links_in_balls, with_balls
+from fundgauge.llm.frames import arrow_schema, ragged, scratch_tables, staged, uniform
+from fundgauge.llm.proximity_graph import Graph, centroids, nearest, robust_edges
+from fundgauge.llm.recall_audit import prepare_audit
+from fundgauge.llm.vectors import DIGEST, unit_matrix
 from fundgauge.operators.components import connected_components
 from fundgauge.operators.skew import lookup
 from fundgauge.session import shuffle_width
@@ -35,13 +36,12 @@ log = logging.getLogger(__name__)
 
 # The search goes on through points that are this much less similar than a link must be.
 RANGE_SLACK = 0.03
-NO_BALL = -1
 
 
 class IndexSettings(NamedTuple):
     """The shape of the index and of its audit. Every vector is indexed and searched.
 
-    The audit draws ``audit_sample`` vectors at a time, until ``audit_linked`` of them have links.
+    The audit compares ``audit_sample`` vectors with all others, and plants ``audit_probes``.
     """
 
     overlap: int = 3
@@ -54,14 +54,15 @@ class IndexSettings(NamedTuple):
     sample_per_centroid: int = 32
     audit_sample: int = 2_048
     min_recall: float = 0.98
-    audit_linked: int = 200
+    audit_probes: int = 1_024
 
 
 class Links(NamedTuple):
-    """Each vector's links and component, and the share of true links that the audit saw found."""
+    """Each vector's links and component, and the shares of true and of planted links found."""
 
     vectors: DataFrame
     recall: float
+    planted_recall: float
 
 
 DEFAULT_SETTINGS = IndexSettings()
@@ -72,10 +73,9 @@ def link_embeddings(
 ) -> Links:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
 
-    No link is made below ``cosine``. Drawn vectors are compared with all others by brute force,
-    until ``settings.audit_linked`` of them have links or none is left, so the rarer links are, the
-    more that audit costs. While it finds a recall under ``settings.min_recall``, the search is
-    repeated with twice the overlap and beam. After four attempts a ``RuntimeError`` is raised.
+    No link is made below ``cosine``. While the audit finds a recall under ``settings.min_recall``,
+    for true or for planted links, the search is repeated with twice the overlap and beam. After
+    four attempts a ``RuntimeError`` is raised.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. A repeated row is another vector. A null id names
@@ -83,25 +83,32 @@ def link_embeddings(
     no rows.
     """
     rows = _usable_vectors(embeddings)
-    # Equal vectors are one node, however many they are.
-    nodes = staged(
-        rows.where("vector IS NOT NULL")
-        .groupBy("digest")
-        .agg(*exprs("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first_id"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
-    )
-    true_links, crowds = _audit(nodes, cosine, settings)
-    nodes = _with_balls(nodes, crowds, cosine)
-    for _ in range(4):
-        places = _places(nodes, _shards(nodes, cosine, settings), settings.block_size)
-        hits = _search(_indexed(nodes, places, settings), cosine, settings)
-        found = staged(_links_among(hits, nodes, cosine)).unionByName(_links_in_balls(nodes))
-        recall = _recall(found, true_links)
-        log.info("The recall is %.4f for %d audited vectors with links", recall, len(true_links))
-        if recall >= settings.min_recall:
-            return Links(_per_vector(staged(rows.drop("vector")), nodes, found), recall)
-        settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"The graph search reached a recall of only {recall:.3f}")
+    with scratch_tables(embeddings.sparkSession) as keep:
+        # Equal vectors are one node, however many they are.
+        nodes = staged(
+            rows.where("vector IS NOT NULL")
+            .groupBy("digest")
+            .agg(*exprs("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first_id"))
+            .selectExpr("*", "monotonically_increasing_id() AS node")
+        )
+        audit = prepare_audit(nodes, cosine, settings.audit_sample, settings.audit_probes)
+        for _ in range(4):
+            found = _links(nodes.unionByName(audit.probes), cosine, settings)
+            recalls = audit.recalls(found)
+            log.info("The recall is %.4f, and %.4f for planted links", *recalls)
+            if min(recalls) >= settings.min_recall:
+                return Links(keep(_per_vector(staged(rows.drop("vector")), nodes, found)), *recalls)
+            settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
+    raise RuntimeError(f"The graph search reached a recall of only {min(recalls):.3f}")
+
+
+def _links(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFrame:
+    """``node, linked_nodes, linked_rows, root``, in rows that add up to each node's links."""
+    shards = _shards(nodes, cosine, settings)
+    nodes = with_balls(nodes, shards, cosine, settings.block_size)
+    places = _places(nodes, shards, settings.block_size)
+    hits = _search(_indexed(nodes, places, settings), cosine, settings)
+    return staged(_links_among(hits, nodes, cosine)).unionByName(links_in_balls(nodes))
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -115,120 +122,7 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
         embeddings.selectExpr("bigint(vec_id) AS vec_id", values)
         .selectExpr("*", largest)
         .selectExpr("vec_id", f"if({usable}, values, NULL) AS vector")
-        .selectExpr("*", "struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high) AS digest")
-    )
-
-
-def _by_dimension(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    dimensions = pc.list_value_length(table["vector"])
-    for dimension in sorted(dimensions.unique().to_pylist()):
-        yield dimension, table.filter(pc.equal(dimensions, dimension))
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    """The vectors at length 1. Dividing by the largest component first avoids overflow."""
-    points = pc.list_flatten(table["vector"]).to_numpy().astype(np.float64).reshape(len(table), -1)
-    points /= np.abs(points).max(axis=1, keepdims=True)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
-
-
-def _audit(
-    nodes: DataFrame, cosine: float, settings: IndexSettings
-) -> tuple[dict[int, int], dict[int, np.ndarray]]:
-    """By brute force: the links of drawn nodes, and per dimension the centres of their crowds."""
-    true_links, linked = {}, []
-    for sample in _draws(nodes, settings.audit_sample):
-        if links := _true_links(nodes, sample, cosine):
-            true_links |= links
-            linked.append(sample.filter(pc.is_in(sample["node"], pa.array(list(links)))))
-            if len(true_links) >= settings.audit_linked:
-                break
-    crowds = {}
-    for size, part in _by_dimension(pa.concat_tables(linked)) if linked else ():
-        ids, points = part["node"].to_pylist(), _matrix(part)
-        crowded = points[[true_links[node] >= settings.block_size for node in ids]]
-        if len(crowded):
-            sums = (spread_out(crowded, cosine) @ points.T >= cosine) @ points
-            crowds[size] = spread_out(sums / np.linalg.norm(sums, axis=1, keepdims=True), cosine)
-    return true_links, crowds
-
-
-def _draws(nodes: DataFrame, size: int) -> Iterator[pa.Table]:
-    """All nodes with their vectors, ``size`` at a time in the random order of their digests."""
-    left = nodes
-    while True:
-        chosen = F.broadcast(left.orderBy("digest").select("node").limit(size))
-        sample = nodes.join(chosen, "node").select("node", "vector", "digest.*").toArrow()
-        if len(sample):
-            yield sample
-        if len(sample) < size:
-            return
-        low, high = max(zip(sample["low"].to_pylist(), sample["high"].to_pylist()))
-        left = nodes.where(f"digest > struct({low}L AS low, {high}L AS high)")
-
-
-def _true_links(nodes: DataFrame, sample: pa.Table, cosine: float) -> dict[int, int]:
-    """The number of links of each node in ``sample`` that has any."""
-    probes = nodes.sparkSession.sparkContext.broadcast(
-        {size: (part["node"].to_numpy(), _matrix(part)) for size, part in _by_dimension(sample)}
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = {size: np.zeros(len(ids), np.int64) for size, (ids, _) in probes.value.items()}
-        for size, part in _chunks(batches):
-            if size in links:
-                ids, points = probes.value[size]
-                is_other = part["node"].to_numpy()[:, None] != ids
-                links[size] += ((_matrix(part) @ points.T >= cosine) & is_other).sum(axis=0)
-        for size, counts in links.items():
-            yield pa.record_batch({"node": probes.value[size][0], "links": counts})
-
-    counts = nodes.select("node", "vector").mapInArrow(count, "node long, links long")
-    links = dict(counts.where("links > 0").groupBy("node").sum("links").collect())
-    probes.destroy()
-    return links
-
-
-def _recall(found: DataFrame, true_links: dict[int, int]) -> float:
-    """The share of audited links found, or the mean share per vector if that is lower."""
-    if not true_links:
-        # The audit has then compared every pair, so there is no link to miss.
-        return 1.0
-    audited = found.where(f"node IN ({', '.join(map(str, true_links))})")
-    seen = dict(audited.groupBy("node").sum("linked_nodes").collect())
-    got, wanted = np.array([(seen.get(node, 0), links) for node, links in true_links.items()]).T
-    return float(min(1, got.sum() / wanted.sum(), (got / wanted).mean()))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    for batch in batches:
-        for first in range(0, len(batch), 1024):
-            yield from _by_dimension(pa.table(batch.slice(first, 1024)))
-
-
-def _with_balls(nodes: DataFrame, crowds: dict[int, np.ndarray], cosine: float) -> DataFrame:
-    """Add the ``ball`` of each node that is within half the linking angle of a crowd's centre."""
-    if not crowds:
-        return nodes.selectExpr("*", f"{NO_BALL}L AS ball")
-    centres = nodes.sparkSession.sparkContext.broadcast(crowds)
-    half_angle = math.sqrt((1 + cosine) / 2) + 1e-12
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for size, part in _chunks(batches):
-            cosines = _matrix(part) @ centres.value.get(size, np.zeros((1, size))).T
-            inside = cosines.max(axis=1) >= half_angle
-            balls = np.where(inside, (size << 32) + cosines.argmax(axis=1), NO_BALL)
-            yield from part.append_column("ball", pa.array(balls)).to_batches()
-
-    return staged(nodes.mapInArrow(assign, f"{nodes.schema.toDDL()}, ball long"))
-
-
-def _links_in_balls(nodes: DataFrame) -> DataFrame:
-    members = nodes.where(f"ball != {NO_BALL}").select("ball", "node", "copies")
-    totals = exprs("count(*) AS nodes", "sum(copies) AS rows", "min(node) AS root")
-    # There is at most one ball for each audited vector.
-    return members.join(F.broadcast(members.groupBy("ball").agg(*totals)), "ball").selectExpr(
-        "node", "nodes - 1 AS linked_nodes", "rows - copies AS linked_rows", "root"
+        .selectExpr("*", DIGEST)
     )
 
 
@@ -240,13 +134,13 @@ def _shards(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFra
     sampled = children * settings.sample_per_centroid
 
     def fit(sample: pa.Table) -> pa.Table:
-        centres = centroids(_matrix(sample.sort_by("lot")), children, 2 * cosine**2 - 1)
+        centres = centroids(unit_matrix(sample.sort_by("lot")), children, 2 * cosine**2 - 1)
         return sample.select(["shard", "parts"])[:1].append_column("centres", [[centres.tobytes()]])
 
     def descend(rows: pa.Table, parent: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.table({})
-        points = _matrix(rows)
+        points = unit_matrix(rows)
         centres = np.frombuffer(parent["centres"][0].as_py()).reshape(-1, points.shape[1])
         best = nearest(points, centres, settings.overlap)
         closeness = np.einsum("pd,pcd->pc", points, centres[best])
@@ -315,7 +209,7 @@ def _indexed(nodes: DataFrame, places: DataFrame, settings: IndexSettings) -> Da
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        sources, targets = robust_edges(_matrix(block), settings.degree, settings.alpha)
+        sources, targets = robust_edges(unit_matrix(block), settings.degree, settings.alpha)
         degrees = np.bincount(sources, minlength=len(block))
         lists = ragged(block["node"].to_numpy()[targets], degrees)
         return pa.table({"node": block["node"], "neighbours": lists})
@@ -337,7 +231,7 @@ def _graph(block: pa.Table) -> Graph:
     targets = pc.index_in(lists.flatten(), block["node"].combine_chunks())
     sources = np.repeat(np.arange(len(block)), lists.value_lengths())[targets.is_valid()]
     degrees = np.bincount(sources, minlength=len(block))
-    return Graph(_matrix(block), degrees, targets.drop_null().to_numpy())
+    return Graph(unit_matrix(block), degrees, targets.drop_null().to_numpy())
 
 
 def _tiles(rows: DataFrame) -> GroupedData:
@@ -362,7 +256,7 @@ def _search(blocks: DataFrame, cosine: float, settings: IndexSettings) -> DataFr
         low, high = _sides(tile)
         if not (len(low) and len(high)):
             return fields.empty_table()
-        points, same = _matrix(tile), low[0] == high[0]
+        points, same = unit_matrix(tile), low[0] == high[0]
 
         def in_range(queries: np.ndarray, among: np.ndarray) -> np.ndarray:
             graph = _graph(tile.take(among))
@@ -393,7 +287,7 @@ def _links_among(hits: DataFrame, nodes: DataFrame, cosine: float) -> DataFrame:
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        (low, high), points = _sides(tile), _matrix(tile)
+        (low, high), points = _sides(tile), unit_matrix(tile)
         linked = points[low] @ points[high].T >= cosine
         one, other = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
         return _summarise(tile, low[one], high[other]).cast(fields)
@@ -419,16 +313,20 @@ def _found_earlier(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> np.nda
 
 
 def _summarise(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Count and connect a tile's links, each only in the first shard that found it."""
-    new = ~_found_earlier(tile, one, other)
+    """Count and connect a tile's links, each only in the first shard that found it.
+
+    A probe notes the link to the vector beside which it was planted, and connects nothing.
+    """
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    probes = np.minimum(one, other)[nodes[one] + nodes[other] == -1]
+    new = (nodes[one] >= 0) & (nodes[other] >= 0) & ~_found_earlier(tile, one, other)
     one, other = one[new], other[new]
     ends, partners = np.r_[one, other], np.r_[other, one]
     roots = np.arange(len(tile))
     while (roots[ends] != roots[partners]).any():
         np.minimum.at(roots, ends, roots[partners])
         roots = roots[roots]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(ends, minlength=len(tile))
+    links = np.bincount(np.r_[ends, probes], minlength=len(tile))
     columns = {
         "node": nodes,
         "linked_nodes": links,

@@ -3,8 +3,9 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from fundgauge.llm import embedding_dedup, plain_sql, queries
-from fundgauge.llm.embedding_dedup import NO_BALL, IndexSettings, link_embeddings
+from fundgauge.llm import embedding_dedup, plain_sql, queries, recall_audit
+from fundgauge.llm.crowds import NO_BALL
+from fundgauge.llm.embedding_dedup import IndexSettings, link_embeddings
 from fundgauge.llm.proximity_graph import Graph, robust_edges
 from tests.builders import column, frame, tuples
 from tests.compare import assert_same_rows
@@ -69,7 +70,7 @@ def test_a_tight_crowd_is_counted_as_a_ball_and_still_meets_its_surroundings(spa
 
     monkeypatch.setattr(embedding_dedup, "_summarise", never_within_the_ball)
     rows = embeddings(spark, enumerate(cloud.tolist()))
-    found = link_embeddings(rows, settings=IndexSettings(block_size=400)).vectors
+    found = link_embeddings(rows, settings=IndexSettings(block_size=400, audit_sample=0)).vectors
     assert column(found, "n_links", "vec_id") == list(true_links(cloud))
     assert found.where("kept").count() == 300
 
@@ -103,24 +104,34 @@ def test_a_failed_audit_widens_the_search(spark, cloud, caplog):
     assert links.recall >= 0.98
 
 
-def test_the_audit_draws_until_it_has_enough_linked_vectors_or_has_seen_all(spark):
-    # Of twelve vectors in the order of drawing, only 4 and 5, and 10 and 11, are linked.
-    vectors = np.eye(12)
-    vectors[[5, 11]] += 9 * vectors[[4, 10]]
-    nodes = frame(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
-    nodes = nodes.selectExpr("*", "struct(node DIV 3 - 2 AS low, node AS high) AS digest")
-    settings = IndexSettings(audit_sample=4)
-    assert embedding_dedup._audit(nodes, 0.95, settings)[0] == {4: 1, 5: 1, 10: 1, 11: 1}
-    assert embedding_dedup._audit(nodes, 0.95, settings._replace(audit_linked=2))[0] == {4: 1, 5: 1}
-
-
-def test_results_equal_plain_sql(spark, cloud, small):
-    rows = embeddings(spark, list(enumerate(cloud.tolist()))[::5])
-    expected = stated(plain_sql.EMBEDDING_DEDUP, embeddings=rows)
-    assert_same_rows(link_embeddings(rows).vectors, expected)
-    rows = queries.read_table(spark, small, "embeddings")
-    expected = stated(plain_sql.EMBEDDING_DEDUP, embeddings=rows)
-    assert_same_rows(queries.embedding_dedup(spark, small), expected)
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_a_table_without_links_is_audited_in_one_scan_and_by_planted_probes(
+    spark, monkeypatch, count
+):
+    scans, scan = [], recall_audit._true_links
+    monkeypatch.setattr(
+        recall_audit, "_true_links", lambda *given: scans.append(len(given[1])) or scan(*given)
+    )
+    rows = embeddings(spark, enumerate(np.random.default_rng(1).normal(size=(count, 32)).tolist()))
+    links = link_embeddings(rows, settings=IndexSettings(audit_sample=300, audit_probes=200))
+    assert scans == [300]
+    assert links.recall == links.planted_recall >= 0.98
+    assert tuples(links.vectors) == [(n, 0, n, True) for n in range(count)]
+
+
+def test_a_crippled_search_fails_the_audit_even_without_any_true_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "robust_edges", lambda *_: np.zeros((2, 0), int))
+    with pytest.raises(RuntimeError, match="recall of only 0.0"):
+        link_embeddings(embeddings(spark, enumerate(np.eye(40).tolist())))
+
+
+def test_the_query_equals_plain_sql_with_and_without_links(spark, cloud, small, tmp_path):
+    planted = embeddings(spark, list(enumerate(cloud.tolist()))[::5])
+    planted.write.parquet(str(tmp_path / "embeddings.parquet"))
+    for folder in (str(tmp_path), small):
+        rows = queries.read_table(spark, folder, "embeddings")
+        expected = stated(plain_sql.EMBEDDING_DEDUP, embeddings=rows)
+        assert_same_rows(queries.embedding_dedup(spark, folder), expected)
 
 
 def test_odd_rows(spark):
