@@ -3,13 +3,13 @@
 A task takes one bounded block of a group and emits a link per member, to the first member of its
 class. A group too large for one block is split, and a few pivots are copied to every block. The
 members that reach the pivots are the group's core; they are connected and are never compared
-again, so any number of near copies costs linear work. The other members, the rim, then meet every
-block in tiles of two. No link is lost, and only the work for the rim grows faster than the group.
+again, so any number of near copies costs linear work.
 
-What keeps the rim small is a member's oddness: how much of the difference allowed between similar
-sets is used up by values that nobody else has. Two members whose oddness adds up to over 1 cannot
-be similar. The least odd member is always a pivot, and whoever is too odd even for that one is left
-out. Texts made from one template therefore leave no rim, whether they are similar or not.
+The other members are the rim. If that is large, the split groups are formed anew from each set's
+rarest values (Xiao et al., 2008). Under each of them a member has an oddness: how much of the
+difference allowed between similar sets is used up by its still rarer values. Two members whose
+oddness adds up to over 1 cannot be similar, so whoever is too odd for the least odd one is left
+out. What rim remains then meets the other blocks in tiles of two. No link is lost on the way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fundgauge.functions.sql import exprs
+from fundgauge.functions.sql import exprs, over
 from fundgauge.llm.frames import arrow_schema, staged
 from fundgauge.operators.components import connected_components
 from fundgauge.operators.skew import lookup
@@ -34,9 +34,11 @@ BLOCK_MEMBERS = 1024
 # A set weighs as one more member for each so many values, which bounds the bytes of a block.
 VALUES_PER_MEMBER = 512
 PIVOTS = 16
-# A rim of up to so many blocks costs less to tile than to thin out.
+# A rim of up to so many blocks costs less to tile than to regroup.
 SMALL_RIM_BLOCKS = 4
 
+# A little over 1, so that rounding rules out no pair that is exactly at the threshold.
+_MOST_ODDNESS = 1.000001
 _WEIGHT = f"1 + size DIV {VALUES_PER_MEMBER}"
 
 
@@ -58,56 +60,58 @@ def in_blocks(members: DataFrame, block: int = BLOCK_MEMBERS) -> DataFrame:
 
     ``members`` has one row per ``group`` and ``node``, with its set's ``size`` and ``oddness``.
     """
-    groups = (
-        members.groupBy("group")
-        .agg(
-            *exprs(
-                "count(*) AS members",
-                "min(oddness) AS least_oddness",
-                "min_by(node, oddness) AS hub",
-                "min(node) AS first",
-                "bit_xor(xxhash64(node)) AS roster",
-                f"ceil(sum({_WEIGHT}) / {block}) AS blocks",
-            )
-        )
-        .where("members > 1")
-        # Of groups with the very same members, one is enough.
-        .groupBy("first", "members", "roster", "blocks")
-        .agg(*exprs(*(f"min({name}) AS {name}" for name in ("group", "least_oddness", "hub"))))
-    )
     drawn = f"pmod(xxhash64(node, group), members) < {min(PIVOTS, block // 2)}"
     pivot = f"blocks > 1 AND (node = hub OR {drawn})"
     own = "pmod(xxhash64(node), blocks)"
-    tiles = f"explode(if({pivot}, sequence(0, blocks - 1), array({own}))) AS tile"
     return (
-        lookup(members, staged(groups.drop("first", "roster")), ["group"])
-        .where("oddness + least_oddness < 1.000001")
-        .selectExpr("*", tiles)
+        _plausible(members, block)
+        .selectExpr("*", f"explode(if({pivot}, sequence(0, blocks - 1), array({own}))) AS tile")
         .selectExpr(
-            "group", "node", "tile", f"{pivot} AS leads", f"blocks > 1 AND tile = {own} AS split"
+            "group",
+            "node",
+            "tile",
+            f"{pivot} AS leads",
+            f"blocks > 1 AND tile = {own} AS split",
+            f"2 * oddness > {_MOST_ODDNESS} AS remote",
         )
     )
 
 
+def candidate_groups(
+    lists: DataFrame, sketches: DataFrame, estimate: Similarity, block: int = BLOCK_MEMBERS
+) -> DataFrame:
+    """``group, node``, so that two members of a list whose ``estimate`` passes share a group.
+
+    ``lists`` are members as for :func:`in_blocks`, and ``sketches`` has each ``node``'s ``values``.
+    A list longer than a block is thinned by oddness alone, since its estimates would be quadratic.
+    """
+    members = _plausible(lists, block)
+    flags = (f"false AS {name}" for name in ("leads", "split", "remote"))
+    short = members.where("blocks = 1").selectExpr("group", "node", "0L AS tile", *flags)
+    labelled = sketches.selectExpr("node", "node AS label", "values")
+    passed = _classify(short, labelled, estimate, leaders_joined=False).select("node", "root")
+    edges = passed.union(members.where("blocks > 1 AND node != hub").select("node", "hub"))
+    ends = edges.selectExpr("root AS hub", "explode(array(node, root)) AS node")
+    return _around_hubs(ends.selectExpr("*", "0 AS size", "0D AS oddness")).select("group", "node")
+
+
 def link_blocks(
-    blocks: DataFrame,
-    sets: DataFrame,
-    threshold: float,
-    block: int = BLOCK_MEMBERS,
-    estimate: Similarity | None = None,
+    blocks: DataFrame, sets: DataFrame, threshold: float, block: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """The components that similar members of the groups in ``blocks`` form.
 
     ``sets`` has each ``node``'s sorted ``values`` and a unique ``label`` of any type that sorts.
     The result has the label of each ``node`` that reaches a smaller one, and the smallest as
-    ``root``. Sets are similar from a Jaccard similarity of ``threshold`` on or, if they are only
-    sketches, by their ``estimate``. A task holds one block at a time, or two in a tile.
+    ``root``. Sets are similar from a Jaccard similarity of ``threshold`` on. A task holds one block
+    at a time, or two in a tile.
     """
-    similarity = estimate or jaccard_at_least(threshold)
+    similarity = jaccard_at_least(threshold)
     classes = staged(_classify(blocks, sets, similarity, leaders_joined=False))
     links, rim = classes.select("label", "root"), classes.where("split AND NOT core").count()
-    if estimate is None and rim > SMALL_RIM_BLOCKS * block:
-        blocks = in_blocks(_with_oddness(classes.where("split"), sets, threshold), block)
+    if rim > SMALL_RIM_BLOCKS * block:
+        unsettled = sets.join(classes.where("split"), "node", "left_semi")
+        lists = staged(_by_rarest_values(unsettled, threshold))
+        blocks = in_blocks(_around_hubs(_plausible(lists, block)), block)
         classes = staged(_classify(blocks, sets, similarity, leaders_joined=False))
         links = links.union(classes.select("label", "root"))
         rim = classes.where("split AND NOT core").count()
@@ -118,47 +122,86 @@ def link_blocks(
     return connected_components(links)
 
 
-def _with_oddness(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Measure oddness within each group. A member's own values are those that no other has.
+def _plausible(members: DataFrame, block: int) -> DataFrame:
+    """The members that may have a partner, with their group's ``members, blocks`` and ``hub``."""
+    groups = (
+        members.groupBy("group")
+        .agg(
+            *exprs(
+                "count(*) AS members",
+                "min(oddness) AS least_oddness",
+                "coalesce(min(node) FILTER (WHERE oddness = 0), min_by(node, oddness)) AS hub",
+                "min(node) AS first",
+                "bit_xor(xxhash64(node, oddness)) AS roster",
+                f"ceil(sum({_WEIGHT}) / {block}) AS blocks",
+            )
+        )
+        .where(f"members > 1 AND 2 * least_oddness <= {_MOST_ODDNESS}")
+        # Of groups with the very same members, equally odd, one is enough.
+        .groupBy("first", "members", "roster", "blocks")
+        .agg(*exprs(*(f"min({name}) AS {name}" for name in ("group", "least_oddness", "hub"))))
+    )
+    known = lookup(members, staged(groups.drop("first", "roster")), ["group"])
+    return known.where(f"oddness + least_oddness <= {_MOST_ODDNESS}")
+
 
-    Sets with r and s own values per other value have a similarity of at most 1 / (1 + r + s).
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """Unite the groups around one ``hub`` with those around the smallest hub that it belongs to.
+
+    A tight cluster becomes one group, so its sets travel once. As this is a single step and no
+    closure, a chain of overlapping sets stays a row of small groups.
+    """
+    least = exprs("min(oddness) AS oddness")
+    members = staged(members.groupBy("hub", "node", "size").agg(*least))
+    onward = members.groupBy("node").agg(*exprs("min(hub) AS group")).toDF("hub", "group")
+    return staged(lookup(members, onward, ["hub"]).groupBy("group", "node", "size").agg(*least))
+
+
+def _by_rarest_values(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set under the values that can be the rarest it shares with a similar one.
+
+    Values with the same holders are one group. Sets with r and s rarer values per value from that
+    one on have a similarity of at most 1 / (1 + r + s).
     """
-    members = members.select("group", "node", "size")
-    own_values = (
-        members.join(sets.select("node", "values"), "node")
-        .selectExpr("group", "node", "explode(values) AS value")
-        .groupBy("group", "value")
-        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
-        .where("holders = 1")
-        .groupBy("group", "node")
-        .agg(*exprs("count(*) AS own"))
+    postings = sets.selectExpr("node", "size(values) AS size", "explode(values) AS value")
+    holders = exprs("count(*) AS holders", "bit_xor(xxhash64(node)) AS group")
+    shared = staged(postings.groupBy("value").agg(*holders).where("holders > 1"))
+    commonest_first = over(["node"], ["holders DESC", "group"])
+    oddness = f"(size / rest - 1) / {max(1 / threshold - 1, 1e-9)}D AS oddness"
+    return (
+        lookup(postings, shared, ["value"])
+        .groupBy("node", "size", "holders", "group")
+        .count()
+        .selectExpr("*", f"sum(count) {commonest_first} AS rest")
+        .selectExpr("group", "node", "size", oddness)
+        .where(f"oddness <= {_MOST_ODDNESS}")
     )
-    oddness = f"coalesce(own / greatest(size - own, 1), 0) / {max(1 / threshold - 1, 1e-9)}D"
-    measured = members.join(own_values, ["group", "node"], "left")
-    return staged(measured.selectExpr(*members.columns, f"{oddness} AS oddness"))
 
 
 def _rim_tiles(members: DataFrame, block: int) -> DataFrame:
-    """Deal the members of split groups so that each rim block meets every block once."""
-    groups = members.groupBy("group").agg(
-        *exprs(
-            f"ceil(sum(if(core, 0, {_WEIGHT})) / {block}) AS rims",
-            f"ceil(sum(if(core, {_WEIGHT}, 0)) / {block}) AS cores",
-        )
-    )
+    """Deal the members of split groups so that the blocks that may have a new link meet once.
+
+    A block is of one of four kinds. Two of the core are connected, and two remote ones too odd.
+    """
+    members = members.selectExpr("*", "int(core) + 2 * int(remote) AS kind")
+    blocks = ", ".join(f"ceil(sum(if(kind = {kind}, {_WEIGHT}, 0)) / {block})" for kind in range(4))
+    groups = members.groupBy("group").agg(*exprs(f"array({blocks}) AS blocks"))
     return (
-        lookup(members, staged(groups.where("rims > 0")), ["group"])
+        lookup(members, staged(groups.where("blocks[0] + blocks[2] > 0")), ["group"])
         .selectExpr(
             "*",
-            "if(core, rims + pmod(xxhash64(node), cores), pmod(xxhash64(node), rims)) AS own",
-            "explode(sequence(0, if(core, rims, rims + cores) - 1)) AS other",
+            "4 * pmod(xxhash64(node), blocks[kind]) + kind AS own",
+            "posexplode(blocks) AS (other_kind, others)",
         )
+        .where("others > 0 AND kind & other_kind = 0")
+        .selectExpr("*", "explode(sequence(other_kind, 4 * others - 1, 4)) AS other")
         .selectExpr(
             "group",
             "node",
-            "greatest(own, other) * rims + least(own, other) AS tile",
+            "shiftleft(greatest(own, other), 32) + least(own, other) AS tile",
             "core AS leads",
             "false AS split",
+            "remote",
         )
     )
 
@@ -168,14 +211,13 @@ def _classify(
 ) -> DataFrame:
     """Each member's class within its tile, and whether that is the class of most leading rows."""
     kind = sets.schema["label"].dataType.simpleString()
-    schema = (
-        f"group long, node long, size long, label {kind}, root {kind}, split boolean, core boolean"
-    )
+    flags = "split boolean, remote boolean, core boolean"
+    schema = f"group long, node long, size long, label {kind}, root {kind}, {flags}"
     fields = arrow_schema(schema)
 
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (group, _), tile in groupby(_rows(batches), itemgetter(0, 1)):
-            *_, nodes, labels, splits, leads, values = zip(*tile)
+            *_, nodes, labels, splits, remote, leads, values = zip(*tile)
             leaders = sum(leads)
             joined = leaders if leaders_joined else 0
             firsts, core = _classes(values, similarity, joined).tolist(), None
@@ -184,7 +226,7 @@ def _classify(
             for n, first in enumerate(firsts):
                 if n != first or splits[n]:
                     member = group, nodes[n], len(values[n]), labels[n]
-                    yield *member, labels[first], splits[n], first == core
+                    yield *member, labels[first], splits[n], remote[n], first == core
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(classified(batches), 10_000):
@@ -192,7 +234,7 @@ def _classify(
 
     return (
         tiles.join(sets.select("node", "label", "values"), "node")
-        .select("group", "tile", "node", "label", "split", "leads", "values")
+        .select("group", "tile", "node", "label", "split", "remote", "leads", "values")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", *exprs("NOT leads"), "label")
         .mapInArrow(run, schema)

@@ -2,8 +2,8 @@
 
 One hash function orders all shingles, and a document retains its k smallest. Inverted lists of the
 retained values bring overlapping sketches together, the union of two sketches estimates their
-similarity, and what passes forms neighbourhoods. Only their texts are shingled a second time, once
-each, to confirm links on the full sets.
+similarity, and the pairs that pass are candidates. Only their texts are shingled a second time.
+Candidates around one document are confirmed together on the full sets; they are never chained.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from fundgauge.llm.frames import (
     TEXT,
     kept_rows,
     map_texts,
+    scratch_tables,
     staged,
     with_texts,
 )
@@ -29,6 +30,7 @@ from fundgauge.llm.linking import (
     BLOCK_MEMBERS,
     Similarity,
     Test,
+    candidate_groups,
     in_blocks,
     jaccard_at_least,
     link_blocks,
@@ -56,50 +58,17 @@ def near_duplicates(
     rows get the same answer. A null id names a component only if that has no other id. Other
     columns are ignored, and an empty table gives no rows.
     """
-
-    def sketch(batch: pa.RecordBatch) -> dict:
-        sets = _shingle_sets(batch, width)
-        return {
-            "row_key": batch["row_key"],
-            "n_shingles": [len(values) for values in sets],
-            "digest": [xxhash.xxh3_128_digest(values.tobytes()) for values in sets],
-            "sketch": [values[:sketch_size] for values in sets],
-        }
-
-    schema = f"{ROW_KEY_FIELD}, n_shingles long, digest binary, sketch array<long>"
-    rows = map_texts(docs.selectExpr(ROW_KEY, TEXT), lambda: sketch, schema)
-    rows = staged(rows.selectExpr("*", "monotonically_increasing_id() AS row_no"))
-    # Documents with equal sets are one node from here on, however many they are.
-    nodes = staged(
-        rows.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(
-            *exprs(
-                "min(row_no) AS node",
-                "min(struct(row_key.doc_id IS NULL AS unnamed, row_key, row_no, digest)) AS label",
-                "first(sketch) AS values",
-            )
-        )
-    )
-
     overlap = least_overlap(sketch_size, threshold, miss_rate)
-    lists = in_blocks(_inverted_lists(nodes, sketch_size, overlap, threshold), block)
     estimate = _union_sketch_filter(sketch_size, overlap, threshold)
-    sets = _full_sets(link_blocks(lists, nodes, threshold, block, estimate), docs, width)
-    members = sets.selectExpr("group", "node", "size(values) AS size", "0D AS oddness")
-    components = link_blocks(in_blocks(members, block), sets, threshold, block)
-
-    names = components.selectExpr("node.digest", "root.row_key.doc_id AS smallest")
-    names = nodes.selectExpr("digest", "label.row_key.doc_id AS smallest").union(names)
-    names = staged(names.groupBy("digest").agg(*exprs("min(smallest) AS smallest")))
-    component = "coalesce(smallest, row_key.doc_id)"
-    return lookup(rows, names, ["digest"], "left").selectExpr(
-        "row_key.doc_id AS doc_id",
-        "n_shingles",
-        f"{component} AS component_id",
-        f"row_key.doc_id <=> {component} AS kept",
-        "row_key",
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        rows = staged(_sketches(docs, width, sketch_size))
+        nodes = staged(_distinct_sets(rows))
+        lists = _inverted_lists(nodes, sketch_size, overlap, threshold)
+        groups = candidate_groups(lists, nodes, estimate, block)
+        sets = _full_sets(nodes.join(groups, "node", "left_semi"), docs, width)
+        sizes = sets.selectExpr("node", "size(values) AS size", "0D AS oddness")
+        blocks = in_blocks(staged(groups.join(sizes, "node")), block)
+        return keep(_decisions(rows, nodes, link_blocks(blocks, sets, threshold, block)))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -121,6 +90,28 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return words.shingle_sets(words.firsts, words.counts, width)
 
 
+def _sketches(docs: DataFrame, width: int, sketch_size: int) -> DataFrame:
+    def sketch(batch: pa.RecordBatch) -> dict:
+        sets = _shingle_sets(batch, width)
+        return {
+            "row_key": batch["row_key"],
+            "n_shingles": [len(values) for values in sets],
+            "digest": [xxhash.xxh3_128_digest(values.tobytes()) for values in sets],
+            "sketch": [values[:sketch_size] for values in sets],
+        }
+
+    schema = f"{ROW_KEY_FIELD}, n_shingles long, digest binary, sketch array<long>"
+    rows = map_texts(docs.selectExpr(ROW_KEY, TEXT), lambda: sketch, schema)
+    return rows.selectExpr("*", "monotonically_increasing_id() AS row_no")
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Documents with equal sets are one node, however many they are."""
+    label = "min(struct(row_key.doc_id IS NULL AS unnamed, row_key, row_no, digest)) AS label"
+    parts = exprs("min(row_no) AS node", label, "first(sketch) AS values")
+    return rows.where("n_shingles > 0").groupBy("digest").agg(*parts)
+
+
 def _inverted_lists(
     nodes: DataFrame, sketch_size: int, overlap: int, threshold: float
 ) -> DataFrame:
@@ -176,20 +167,27 @@ def _union_sketch_filter(sketch_size: int, overlap: int, threshold: float) -> Si
     return prepare
 
 
-def _full_sets(neighbourhoods: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """All shingles of each node in a neighbourhood, which becomes its ``group``."""
-    members = neighbourhoods.selectExpr(
-        "explode(array(node, root)) AS label", "root.row_no AS group"
-    )
-    wanted = members.groupBy(*exprs("label.row_key AS row_key")).agg(
-        *exprs("min(label) AS label", "min(group) AS group")
-    )
+def _full_sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``node, label, values`` with all shingles of each of these nodes."""
 
     def shingle(batch: pa.RecordBatch) -> dict:
         sets = _shingle_sets(batch, width)
-        return {"label": batch["label"], "group": batch["group"], "values": sets}
+        return {"node": batch["node"], "label": batch["label"], "values": sets}
+
+    texts = with_texts(nodes.select("node", "label", "label.row_key"), docs)
+    schema = f"node long, label {nodes.schema['label'].dataType.simpleString()}, values array<long>"
+    return staged(map_texts(texts.dropDuplicates(["row_key"]), lambda: shingle, schema))
 
-    kind = wanted.schema["label"].dataType.simpleString()
-    texts = with_texts(wanted, docs).dropDuplicates(["row_key"])
-    sets = map_texts(texts, lambda: shingle, f"label {kind}, group long, values array<long>")
-    return staged(sets.selectExpr("*", "label.row_no AS node"))
+
+def _decisions(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    names = components.selectExpr("node.digest", "root.row_key.doc_id AS smallest")
+    names = nodes.selectExpr("digest", "label.row_key.doc_id AS smallest").union(names)
+    names = staged(names.groupBy("digest").agg(*exprs("min(smallest) AS smallest")))
+    component = "coalesce(smallest, row_key.doc_id)"
+    return lookup(rows, names, ["digest"], "left").selectExpr(
+        "row_key.doc_id AS doc_id",
+        "n_shingles",
+        f"{component} AS component_id",
+        f"row_key.doc_id <=> {component} AS kept",
+        "row_key",
+    )

@@ -51,6 +51,31 @@ def test_texts_made_from_one_template_need_no_tiles(spark, monkeypatch):
     assert assert_like_brute_force(spark, [*filled, template], block=16) == 1 + 160
 
 
+def test_overlapping_chunks_cost_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_rim_tiles", pytest.fail)
+    shipped, classify = [], linking._classify
+
+    def counted(tiles, *arguments, **options):
+        shipped[-1] += tiles.count()
+        return classify(tiles, *arguments, **options)
+
+    monkeypatch.setattr(linking, "_classify", counted)
+    for count in (300, 1200):
+        shipped.append(0)
+        # Neighbours have a similarity of 0.67, and only the last chunk is a near copy.
+        text = words(1, 20 * count + 104)
+        chunks = [" ".join(text[first : first + 104]) for first in [*range(0, 20 * count, 20), 41]]
+        assert assert_like_brute_force(spark, chunks, block=64) == count
+    assert shipped[1] < 4.4 * shipped[0]
+
+
+def test_two_crowds_that_are_nearly_similar_need_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_rim_tiles", pytest.fail)
+    versions = [words(1, 240) + words(seed, 60) for seed in (2, 3)]
+    crowds = [edited(versions[seed % 2], seed, 1) for seed in range(600)]
+    assert assert_like_brute_force(spark, crowds, block=32) == 2
+
+
 def test_odd_rows(spark):
     long = words(3, 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One TWO"), (5, "one\ttwo ")]
