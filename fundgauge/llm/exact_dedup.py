@@ -9,10 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs
-from fundgauge.llm.frames import DOC_ID, ROW_KEY, TEXT, arrow_schema, kept_rows, staged, with_texts
+from fundgauge.llm.frames import (
+    DOC_ID,
+    ROW_KEY,
+    TEXT,
+    arrow_schema,
+    kept_rows,
+    scratch_tables,
+    staged,
+    with_texts,
+)
 from fundgauge.llm.perfect_hash import PerfectHash, as_keys
 from fundgauge.operators.skew import lookup
 from fundgauge.session import shuffle_width
@@ -39,41 +49,48 @@ class History(NamedTuple):
 
 def build_index(docs: DataFrame) -> DataFrame:
     """The perfect hash over the distinct normalised texts of ``docs``, one row per shard."""
-    return _index(_distinct_digests(_fingerprints(docs)))
+    with scratch_tables(docs.sparkSession) as keep:
+        return keep(_index(_fingerprints(docs)))
 
 
 def exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept, digest, row_key`` for each row of ``doc_id, text``.
+    """``doc_id, keep_id, group_size, kept, digest, in_history, row_key`` for each ``doc_id, text``.
 
     Texts are equal if they are identical without their ASCII white space; null counts as empty.
     Of equal texts the longest original wins, then the smallest id, with null ids last. A repeat of
     a text in ``history`` yields to the winner there, and all other texts are grouped among
-    themselves. Without a history, ``docs`` are their own: they are indexed, then looked up.
+    themselves. Without a history, the rows of at least the mean length serve as one: a group that
+    reaches that length has its winner among them.
 
-    ``group_size`` counts the equal rows of ``docs``. Of a row that is repeated whole, at most one
-    is kept. Other columns are ignored, and an empty table gives no rows.
+    ``group_size`` counts the equal rows of ``docs``, whose texts may have any length. Of a row that
+    is repeated whole, at most one is kept. Other columns are ignored, and an empty table gives no
+    rows.
     """
-    rows = staged(_fingerprints(docs))
-    digests = _distinct_digests(rows)
-    found = staged(_look_up(digests, history.index if history else _index(digests)))
-    rows = staged(lookup(rows, found, ["digest"]))
-
-    has_rival = "copies > 1 OR member" if history else "copies > 1"
-    alone = rows.where(f"NOT ({has_rival})").selectExpr(
-        "row_key.doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest", "row_key"
-    )
-    rivals = with_texts(rows.where(has_rival).distinct(), docs)
-    rivals = staged(
-        rivals.selectExpr(
-            *rows.columns, f"{NORMALISED} AS content", "monotonically_increasing_id() AS row_no"
+    with scratch_tables(docs.sparkSession) as keep:
+        rows = staged(_fingerprints(docs))
+        index = history.index if history else staged(_index(_longer_rows(rows)))
+        found = staged(_look_up(_distinct_digests(rows), index))
+        rows = staged(lookup(rows, found, ["digest"]))
+
+        elsewhere = "member" if history else "false"
+        alone = rows.where(f"copies = 1 AND NOT {elsewhere}").selectExpr(
+            "row_key.doc_id AS keep_id",
+            "1L AS group_size",
+            "true AS kept",
+            "digest",
+            "member AS in_history",
+            "row_key",
         )
-    )
-    if history:
-        winners = _located(found.where("member"), history.docs)
-    else:
-        winners = rivals.where("row_key.doc_id <=> locator")
-    originals = staged(winners.groupBy("digest").agg(*exprs("min(content) AS original")))
-    return alone.union(_settle(rivals, originals)).selectExpr("row_key.doc_id AS doc_id", "*")
+        rivals = with_texts(rows.where(f"copies > 1 OR {elsewhere}").distinct(), docs)
+        content = f"{NORMALISED} AS content", "monotonically_increasing_id() AS row_no"
+        rivals = staged(rivals.selectExpr(*rows.columns, *content))
+        winners = rivals.where(f"row_key.doc_id <=> locator AND NOT {elsewhere}")
+        winners = winners.select("digest", "content")
+        if history:
+            winners = winners.union(_located(found.where("member"), history.docs))
+        originals = staged(winners.groupBy("digest").agg(*exprs("min(content) AS original")))
+        decisions = alone.union(_settle(rivals, originals))
+        return keep(decisions.selectExpr("row_key.doc_id AS doc_id", "*"))
 
 
 def drop_exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFrame:
@@ -86,9 +103,14 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return texts.selectExpr("row_key", "length(text) AS chars", f"{DIGEST} AS digest")
 
 
+def _longer_rows(rows: DataFrame) -> DataFrame:
+    (mean,) = rows.agg(*exprs("sum(chars) DIV nullif(count(*), 0)")).first()
+    return rows.where(f"chars >= {mean or 0}")
+
+
 def _distinct_digests(rows: DataFrame) -> DataFrame:
     winner = f"min(struct({_PRECEDENCE})).doc_id AS winner"
-    return staged(rows.groupBy("digest").agg(*exprs("count(*) AS copies", winner)))
+    return rows.groupBy("digest").agg(*exprs("count(*) AS copies", winner))
 
 
 def _in_shards(digests: DataFrame, shards: int) -> DataFrame:
@@ -99,7 +121,8 @@ def _keys(table: pa.Table) -> np.ndarray:
     return as_keys(b"".join(table["digest"].to_pylist()))
 
 
-def _index(digests: DataFrame) -> DataFrame:
+def _index(rows: DataFrame) -> DataFrame:
+    digests = staged(_distinct_digests(rows))
     shards = max(4 * shuffle_width(digests.sparkSession), digests.count() // DIGESTS_PER_SHARD + 1)
     fields = arrow_schema(_INDEX)
 
@@ -115,11 +138,11 @@ def _index(digests: DataFrame) -> DataFrame:
         }
         return pa.Table.from_pylist([row], fields)
 
-    return staged(_in_shards(digests, shards).groupBy("shard").applyInArrow(build, _INDEX))
+    return _in_shards(digests, shards).groupBy("shard").applyInArrow(build, _INDEX)
 
 
 def _look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
-    """Whether each digest is the one in its slot, and if so the slot's locator."""
+    """Whether each digest is the one in its slot, and the slot's locator or else its own winner."""
     fields = arrow_schema(_LOOKUPS)
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -130,6 +153,7 @@ def _look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
             slots = function.slots(keys).clip(0)
             member = (as_keys(shard["digests"][0].as_py())[slots] == keys).all(axis=1)
             locators = shard["locators"][0].values.take(pa.array(slots, mask=~member))
+        locators = pc.if_else(member, locators, asked["winner"])
         return pa.table([asked["digest"], asked["copies"], member, locators], schema=fields)
 
     any_shard = index.select("shards").first()
@@ -144,7 +168,7 @@ def _located(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _settle(rivals: DataFrame, originals: DataFrame) -> DataFrame:
-    """Group true repeats by their slot, and the rest by their own bytes."""
+    """Group true repeats by their locator, and the rest by their own bytes."""
     repeat = "content <=> original"
     checked = staged(
         lookup(rivals, originals, ["digest"], "left").selectExpr(
@@ -162,5 +186,6 @@ def _settle(rivals: DataFrame, originals: DataFrame) -> DataFrame:
         "group_size",
         f"row_no = winner.row_no AND row_key.doc_id <=> {keep_id} AS kept",
         "digest",
+        "member AND repeat AS in_history",
         "row_key",
     )

@@ -10,7 +10,9 @@ SELECT doc_id,
        first(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY content) AS group_size,
        doc_id = keep_id AS kept,
-       sha256(content) AS text_sha256
+       sha256(content) AS text_sha256,
+       max(chars) OVER (PARTITION BY content)
+           >= sum(chars) OVER () // count(*) OVER () AS in_history
 FROM normalised
 """
 
@@ -137,7 +139,8 @@ WITH texts AS (
 ), scores AS (
     SELECT item_id, doc_id,
            sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * tf
-               // (1000 * tf + 8 * (10 + 90 * length * documents // total_length))))::BIGINT AS score
+               // (1000 * tf + 8 * (10 + 90 * length * documents // total_length)))
+           )::BIGINT AS score
     FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL) JOIN postings USING (term)
     GROUP BY item_id, doc_id
 )

@@ -46,9 +46,12 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 @job
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with the one that stays of those equal to it but for white space."""
+    """Every document with the one that stays of those equal to it but for white space.
+
+    The longer documents are indexed as the history, in which all documents are then looked up.
+    """
     return exact_duplicates(read_table(spark, sf_dir, "documents")).selectExpr(
-        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256", "in_history"
     )
 
 

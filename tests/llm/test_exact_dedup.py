@@ -22,7 +22,20 @@ def test_the_hash_is_minimal_and_perfect(count):
 def test_the_query_equals_plain_sql(spark, small):
     docs = queries.read_table(spark, small, "documents")
     expected = stated(plain_sql.EXACT_DEDUP, documents=docs)
-    assert_same_rows(queries.exact_dedup(spark, small), expected)
+    found = queries.exact_dedup(spark, small)
+    assert_same_rows(found, expected)
+    assert len(set(tuples(found, "in_history", "kept"))) == 4
+
+
+def test_a_short_repeat_finds_its_padded_winner_in_the_history(spark):
+    rows = [(1, "ab"), (2, "a" + " " * 50 + "b"), (3, "cd"), (4, "c d"), (5, "e" * 40)]
+    assert tuples(exact_duplicates(documents(spark, rows)), *DECISION, "in_history") == [
+        (1, 2, 2, False, True),
+        (2, 2, 2, True, True),
+        (3, 4, 2, False, False),
+        (4, 4, 2, True, False),
+        (5, 5, 1, True, True),
+    ]
 
 
 def test_odd_rows(spark):
