@@ -26,6 +26,7 @@ from fundgauge.llm.frames import (
     TEXT,
     map_texts,
     ragged,
+    scratch_tables,
     staged,
     with_texts,
 )
@@ -68,6 +69,20 @@ def remove_repeats(
     which ranks last. Other columns are ignored, and an empty table gives no rows.
     """
     banding = tune_bands(threshold, recall, max_bands)
+    with scratch_tables(docs.sparkSession) as keep:
+        cuts = keep(_repeats(docs, min_words, threshold, width, banding, block))
+    return _cut(docs, cuts, min_words)
+
+
+def _repeats(
+    docs: DataFrame,
+    min_words: int,
+    threshold: float,
+    width: int,
+    banding: tuple[int, int],
+    block: int,
+) -> DataFrame:
+    """``row_key, cuts``: the ranges of words in which a document repeats an earlier one."""
     keyed = docs.selectExpr(ROW_KEY, TEXT)
     signed = _numbered(_signatures(keyed, min_words, width))
     paragraphs = signed.selectExpr("row_key", "rank", "inline(paragraphs)")
@@ -99,8 +114,7 @@ def remove_repeats(
     sets = staged(_paragraph_sets(texts, width))
     components = link_blocks(collisions, sets, threshold, block)
     cuts = _later_paragraphs(paragraphs, nodes, components).union(_later_windows(texts, min_words))
-    cuts = cuts.groupBy("row_key").agg(*exprs("collect_set(array(first, first + words)) AS cuts"))
-    return _cut(docs, staged(cuts), min_words)
+    return cuts.groupBy("row_key").agg(*exprs("collect_set(array(first, first + words)) AS cuts"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -207,7 +221,10 @@ def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, components: DataF
 
 
 def _later_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``row_key, first, words`` of the runs of windows that an earlier document has too."""
+    """``row_key, first, words`` of the runs of windows that an earlier document has too.
+
+    Windows are equal if both their MinHash and the hash of all their words are, 128 bits together.
+    """
 
     def colliding(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
@@ -218,19 +235,21 @@ def _later_windows(texts: DataFrame, size: int) -> DataFrame:
             "row_no": batch["row_no"].take(text),
             "rank": batch["rank"].take(text),
             "first": (firsts - words.firsts[text]).astype(np.int32),
+            "minimum": minima[shared],
             "phrase": words.phrases(firsts, size),
         }
 
     wanted = texts.where("size(minima) > 0").select("row_no", "rank", "minima", "text")
-    schema = "row_no long, rank long, first int, phrase long"
+    schema = "row_no long, rank long, first int, minimum long, phrase long"
     windows = staged(map_texts(wanted, lambda: colliding, schema))
-    keepers = windows.groupBy("phrase").agg(*exprs("min(rank) AS keeper", "max(rank) AS last"))
+    key = ["minimum", "phrase"]
+    keepers = windows.groupBy(*key).agg(*exprs("min(rank) AS keeper", "max(rank) AS last"))
     keepers = staged(keepers.where("keeper < last").drop("last"))
     run_starts = "filter(firsts, (first, i) -> NOT get(firsts, i - 1) <=> first - 1)"
     run_ends = "filter(firsts, (first, i) -> NOT get(firsts, i + 1) <=> first + 1)"
     run = f"struct(bigint(first) AS first, bigint(last - first + {size}) AS words)"
     return (
-        lookup(windows, keepers, ["phrase"])
+        lookup(windows, keepers, key)
         .where("rank > keeper")
         .groupBy("row_no")
         .agg(*exprs("sort_array(collect_list(first)) AS firsts"))

@@ -1,9 +1,12 @@
 import re
 from collections import defaultdict
-from itertools import groupby
+from itertools import groupby, product
 
-from fundgauge.llm import queries
+import pytest
+
+from fundgauge.llm import linking, queries, substring_dedup
 from fundgauge.llm.substring_dedup import remove_repeats, tune_bands
+from fundgauge.llm.text import Words
 from tests.builders import tuples
 from tests.llm.corpus import components, documents, edited, prose, shingles, similar, words
 
@@ -89,6 +92,26 @@ def test_short_paragraphs_go_where_adjoining_repeats_reach_the_least_length(spar
     assert tuples(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_loose_bucket_is_regrouped_by_rare_shingles_and_needs_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_rim_tiles", pytest.fail)
+    # All share one opening, and each ending comes in three versions that are similar.
+    texts = [f"{prose(1, 50)} {prose(n, 25)} {last}" for n, last in product(range(2, 152), "abc")]
+    found = remove_repeats(documents(spark, enumerate(texts)), min_words=60, block=16)
+    assert tuples(found, "doc_id", "text") == [(n, t * (n % 3 == 0)) for n, t in enumerate(texts)]
+
+
+def test_windows_whose_hashes_collide_by_chance_are_not_cut(spark, monkeypatch):
+    class WithCollisions(Words):
+        def phrases(self, firsts, lengths):
+            is_window = isinstance(lengths, int) and lengths == 50
+            return Words.phrases(self, firsts, lengths) * (not is_window)
+
+    monkeypatch.setattr(substring_dedup, "Words", WithCollisions)
+    texts = [prose(1, 50), prose(2, 50)]
+    found = remove_repeats(documents(spark, enumerate(texts * 2)))
+    assert tuples(found, "doc_id", "text") == list(enumerate([*texts, "", ""]))
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 60), prose(2, 150_000)
     rows = [(1, None), (2, ""), (3, f"{passage}\n{passage}"), (3, f"{passage}\n{passage}")]
