@@ -61,7 +61,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 def decode(
     encoded: DataFrame, ranks_file: str, start: Column | int = 0, end: Column | int | None = None
 ) -> DataFrame:
-    """``doc_id, ids, decoded``: the tokens of each row's bytes ``start`` to ``end``, and those bytes.
+    """``doc_id, ids, decoded``: the bytes ``start`` to ``end`` of each row, with their tokens.
 
     ``encoded`` has ``doc_id, ids, offsets``. The offsets locate the tokens that overlap the span,
     and only these are looked up. Ids that come without offsets, such as a model's output, may have

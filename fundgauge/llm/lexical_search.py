@@ -142,7 +142,7 @@ def _search_batch(
 
 
 def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """``doc_id, length, terms, counts`` of the documents with any term, in the vocabulary or not."""
+    """``doc_id, length, terms, counts`` of the documents with any term, be it asked for or not."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batch: pa.RecordBatch) -> dict:

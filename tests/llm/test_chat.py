@@ -98,7 +98,8 @@ def test_empty_tables(spark):
 
 
 def test_the_query_sets_each_last_answer_against_its_detour(spark, small):
-    log = tuples(queries.read_table(spark, small, "conversations"), "conv_id", "turn", "role", "text")
+    conversations = queries.read_table(spark, small, "conversations")
+    log = tuples(conversations, "conv_id", "turn", "role", "text")
     formatted = queries.preference_formatting(spark, small)
     assert not [node for node in nodes(formatted) if "Python" in node or "Arrow" in node]
     rows = sorted(formatted.collect())
@@ -113,7 +114,7 @@ def test_the_query_sets_each_last_answer_against_its_detour(spark, small):
 def test_hindsight_on_odd_rows(spark):
     both = [(None, 0, "user", None), (None, 5, "assistant", ""), (None, None, "assistant", "late")]
     both += [(1, 1, "assistant", "tied"), (1, 1, "assistant", "word " * 200_000), (2, 0, None, "")]
-    detour = [*[(None, 1, "assistant", "twice")] * 2, (None, 1, "user", "tied"), (None, 2, None, "")]
+    detour = [(None, 1, "assistant", "twice")] * 2 + [(None, 1, "user", "tie"), (None, 2, None, "")]
     expected = [("both", *row) for row in both] + [("rejected", *row) for row in detour]
     sided = sides_in_hindsight(turns(spark, both + detour))
     found = tuples(sided, "side", "conv_id", "turn", "role", "text")

@@ -164,8 +164,8 @@ def test_nesting_of_any_depth_changes_nothing(extract, depth):
     story = ["A headline", prose(1, 60), prose(2, 60)]
     article = f"<h1>{story[0]}</h1><p>{story[1]}</p>{deep(f'<p>{story[2]}</p>')}"
     article += deep(f"<div hidden>{deep(COMMENT)}</div><aside>{deep(COMMENT)}</aside>")
-    page = deep(f"<nav>{LINKS}</nav><article>{article}</article><div class=comments>{COMMENT}</div>")
-    assert blocks_of(extract, [page]) == [story]
+    page = f"<nav>{LINKS}</nav><article>{article}</article><div class=comments>{COMMENT}</div>"
+    assert blocks_of(extract, [deep(page)]) == [story]
 
 
 def test_odd_rows(extract):
