@@ -108,3 +108,39 @@ def backtest(outcomes: DataFrame) -> DataFrame:
     }
     peak = f"greatest(max(buy_growth) OVER (ORDER BY week_start {SO_FAR}), 1D)"
     return weeks.withColumns(growth).selectExpr("*", f"buy_growth / {peak} - 1 AS buy_drawdown")
+
+
+def rating_trades(ratings: DataFrame, bars: DataFrame) -> DataFrame:
+    """The trades of someone who buys on a buy rating and keeps the fund until a sell rating.
+
+    A rating is acted on at its entry bar, and ignored without one. A trade that is still open is
+    valued at the fund's newest bar. Ratings and bars are merged in one sort, a day's bar first, so
+    no trade is ever paired with its fund's whole history.
+    """
+    prices = bars.where(TRADABLE).selectExpr(*BAR_KEY, "struct(date, close) AS bar")
+    signals = ratings.where(f"{IS_BUY} OR {IS_SELL}").selectExpr(
+        "fund_symbol", "week_start AS date", f"{IS_BUY} AS buys"
+    )
+    so_far, before = (
+        over(["fund_symbol"], ["date", "buys NULLS FIRST"], frame)
+        for frame in (SO_FAR, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    )
+    return (
+        prices.unionByName(signals, allowMissingColumns=True)
+        .selectExpr(*BAR_KEY, "buys", f"last(bar, true) {so_far} AS bar")
+        .where(f"datediff(date, bar.date) <= {MAX_ENTRY_AGE_DAYS}")
+        .selectExpr("*", f"last(buys, true) {before} AS held")
+        .where("held OR buys")
+        .selectExpr("*", f"last(if(held, NULL, date), true) {so_far} AS opened_week")
+        .groupBy("fund_symbol", "opened_week")
+        .agg(
+            *exprs(
+                "max(date) FILTER (WHERE NOT buys) AS closed_week",
+                "min(bar).date AS buy_date",
+                "max(bar).date AS end_date",
+                "int(count_if(buys IS NULL)) AS bars_held",
+                f"{relative_change('max(bar).close', 'min(bar).close')} AS trade_return",
+                f"{relative_change('min(bar.close)', 'min(bar).close')} AS worst_return",
+            )
+        )
+    )

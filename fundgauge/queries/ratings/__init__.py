@@ -97,3 +97,9 @@ def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def rating_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """What holding the buy-rated funds each week would have earned, against all rated funds."""
     return outcomes.backtest(recommendation_outcomes(spark, folder))
+
+
+def rating_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade of someone who buys on a buy rating and sells on a sell, and how it went."""
+    bars = settled_bars(read_input(spark, folder, "price_bars"))
+    return outcomes.rating_trades(_ratings(spark, folder), bars)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.operators import risk
+from fundgauge.operators.allocation import equal_risk_weights
 from fundgauge.operators.bars import settled_bars
+from fundgauge.operators.factors import factor_loadings
 from fundgauge.operators.ratings import settled_ratings
 from fundgauge.queries.workspace import BENCHMARK_FUND
 from fundgauge.sources.inputs import read_input, read_inputs
@@ -34,3 +36,14 @@ def buy_list_risk(spark: SparkSession, folder: str) -> DataFrame:
     """What each run's buy-rated funds, held together, could lose in a week."""
     recommendations, metrics = read_inputs(spark, folder, "recommendations", "fund_metrics")
     return risk.buy_list_risk(settled_ratings(recommendations), metrics)
+
+
+def buy_list_allocation(spark: SparkSession, folder: str, shrinkage: float = 0.1) -> DataFrame:
+    """Weights for each run's buy-rated funds under which all carry the same share of the risk."""
+    recommendations, metrics = read_inputs(spark, folder, "recommendations", "fund_metrics")
+    return equal_risk_weights(settled_ratings(recommendations), metrics, shrinkage)
+
+
+def return_factors(spark: SparkSession, folder: str, factors: int = 3) -> DataFrame:
+    """The strongest common movements in daily returns, and how much each fund follows them."""
+    return factor_loadings(_bars(spark, folder), read_input(spark, folder, "funds"), factors)

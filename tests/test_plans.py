@@ -37,6 +37,7 @@ def nodes(rows):
         (ratings.predictions_with_fund, 0),
         (ratings.latest_recommendations, 0),
         (ratings.rating_periods, 2),
+        (ratings.rating_trades, 3),
         (risk.fund_drawdowns, 2),
         (stored.metrics_by_symbol, 0),
         (stored.training_window, 0),
