@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage but the last returns rows of its input, with all their columns. Null and empty texts
-are clean and equal to each other, so one of them stays. An empty table passes through empty.
+Every stage reads whole texts of any length, and gives no rows for an empty table. All but the last
+return rows of their input with all its columns, whatever those are named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +16,52 @@ from fundgauge.llm.toxicity import drop_toxic, fit_lexicon
 
 @job
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon, fitted to the folder's labels for these documents, finds toxic."""
+    """Drop what a lexicon, fitted to the folder's labels for these documents, finds toxic.
+
+    A score of exactly 0.5 is toxic. Null and empty texts stay, and a very long text is scored for
+    its length. Rows are judged one by one, also if they repeat or have a null id.
+    """
     return drop_toxic(docs, fit_lexicon(docs, read_table(spark, sf_dir, "labels")))
 
 
 @job
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space."""
+    """Keep one row of the texts that are equal but for white space.
+
+    The longest stays, then the one with the smallest id, nulls last. Null, empty and blank texts
+    are equal, very long ones are compared to their last byte, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 @job
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null id counts as the largest, and rows that tie for the smallest stay if their texts differ.
+    Texts without words stay, very long ones are compared whole, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 @job
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or skip documents so that sources weigh as the square roots of their sizes."""
+    """Repeat or skip documents so that sources weigh as the square roots of their sizes.
+
+    Null is a source of its own. A null text has size 0, a very long one counts in full, and a
+    source of size 0 supplies nothing. Rows with the same id, text and source get as many copies.
+    """
     return mix_sources(docs)
 
 
 @job
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, and so of every copy in the mix, in full sequences."""
+    """Place the pieces of every row, and so of every copy in the mix, in full sequences.
+
+    A null or empty text is its end token alone, and a very long one is cut into many pieces. Pieces
+    of equal length are placed in the order of their ids. A repeated row is packed again, a null id
+    stays null, and other columns are ignored.
+    """
     return packed_pieces(docs)
 
 

@@ -31,7 +31,8 @@ def source_rates(
     ``epochs`` times as large as ``docs``. ``size`` is the SQL that measures a document.
 
     A null size counts as 0, and null is a source of its own. A source that is absent or has no
-    size can supply nothing, so the others share its weight.
+    size can supply nothing, so the others share its weight. A repeated row counts again, other
+    columns are ignored, and an empty table gives no rows.
     """
     if not all(0 <= value < math.inf for value in [epochs, *(weights or {}).values()]):
         raise ValueError("weights and epochs must be finite and not negative")

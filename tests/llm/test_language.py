@@ -1,9 +1,10 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
-from fundgauge.llm import queries
+from fundgauge.llm import language, queries
 from fundgauge.llm.frames import HELD_OUT
 from fundgauge.llm.language import Ftrl, fit_languages, identify_languages
 from tests.builders import frame, tuples
@@ -13,8 +14,8 @@ from tests.llm.corpus import documents, with_clashing_columns
 ALPHABETS = {"north": "aaabbcde ", "south": "abcddeee ", "east": "語言文字 "}
 
 
-def text_in(language, seed, length):
-    return "".join(Random(seed).choices(ALPHABETS[language], k=length))
+def text_in(name, seed, length):
+    return "".join(Random(seed).choices(ALPHABETS[name], k=length))
 
 
 def labelled(spark, seeds):
@@ -36,6 +37,55 @@ def test_scores_are_calibrated_on_unseen_ambiguous_texts(spark, model):
         assert band.score.mean() == pytest.approx(band.right.mean(), abs=0.05)
 
 
+def test_the_fit_equals_dense_tf_idf_and_ftrl(spark, monkeypatch):
+    # With this many bits, no two of the n-grams share a feature.
+    monkeypatch.setattr(language, "HASH_BITS", 24)
+    docs, names, ftrl = labelled(spark, range(120)), sorted(ALPHABETS), Ftrl()
+    texts = [text for _, text in tuples(docs, "doc_id", "text")]
+    padded = [f" {' '.join(text.split())} " for text in texts]
+    grams = [
+        Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1))
+        for text in padded
+    ]
+    counts = np.array([[own[gram] for gram in sorted(set().union(*grams))] for own in grams])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    dense = (counts > 0) * (1 + np.log(counts.clip(1))) * idf
+    dense = np.c_[dense / np.linalg.norm(dense, axis=1, keepdims=True), np.full(len(texts), 0.1)]
+
+    def leader(linear, squares):
+        rate = (ftrl.beta + np.sqrt(squares)) / ftrl.alpha + ftrl.l2
+        return np.where(np.abs(linear) > ftrl.l1, (np.sign(linear) * ftrl.l1 - linear) / rate, 0)
+
+    def softmax(logits):
+        return np.exp(logits - np.logaddexp.reduce(logits, axis=-1, keepdims=True))
+
+    sample = language._sample(docs, names, [40] * 3, 2000).where("NOT calibrates")
+    examples = tuples(sample, "shard", "place", "label", "text")
+    state = np.zeros((2, dense.shape[1], 3))
+    for _ in range(ftrl.passes):
+        shards = np.array([state] * language.SHARDS)
+        for shard, _, label, text in examples:
+            (linear, squares), row = shards[shard], dense[texts.index(text)]
+            weights = leader(linear, squares)
+            gradient = np.outer(row, softmax(row @ weights) - np.eye(3)[label])
+            pull = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / ftrl.alpha
+            shards[shard] += gradient - pull * weights, gradient**2
+        state = shards.mean(axis=0)
+
+    fitted = fit_languages(docs)
+    assert len(fitted.features.idf) == len(idf)
+    chances = softmax(dense @ leader(*state) / fitted.temperature)
+    _, predicted, scores = zip(*tuples(identify_languages(docs, fitted)))
+    assert list(predicted) == [names[best] for best in chances.argmax(axis=1)]
+    assert scores == pytest.approx(chances.max(axis=1), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = model._replace(weights=model.weights * 0)
+    found = identify_languages(documents(spark, [(1, "abc")]), undecided)
+    assert tuples(found) == [(1, "east", pytest.approx(1 / 3))]
+
+
 def test_a_stronger_penalty_leaves_fewer_weights(spark, model):
     sparse = fit_languages(labelled(spark, range(6000)), ftrl=Ftrl(l1=0.5))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 3

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from fundgauge.llm import queries
 from fundgauge.llm.mixing import mix_sources, replicate, source_rates
@@ -35,6 +36,28 @@ def test_sources_reach_their_weights_with_poisson_counts(docs):
     assert (mix.doc_id.diff() == 0).mean() < 0.001
 
 
+def test_the_query_gives_each_document_its_poisson_quantile(spark, small):
+    def hashed(*parts):
+        state = 42
+        for part in parts:
+            data = part.encode() if isinstance(part, str) else part.to_bytes(8, "little")
+            state = xxhash.xxh64_intdigest(data, state)
+        return state
+
+    rows = tuples(queries.read_table(spark, small, "documents"), "doc_id", "text", "source")
+    sizes, expected = Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text)
+    for doc, text, source in rows:
+        share = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        rate = share * sizes.total() / sizes[source]
+        left, copy = (hashed(hashed(0, doc, text)) >> 11) / 2**53, 0
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            expected.append((doc, copy))
+            copy += 1
+    assert tuples(queries.source_mix(spark, small), "doc_id", "copy") == expected
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(docs):
     mix = mix_sources(docs).collect()
     assert sorted(mix_sources(docs.repartition(3)).collect()) == sorted(mix)
@@ -56,6 +79,7 @@ def test_odd_rows(spark):
     assert set(tuples(mix)) == set(tuples(docs.where("source = 'a'")))
     assert mix.where("doc_id = 3").count() % 2 == 0
     assert mix_sources(docs.limit(0)).collect() == mix_sources(docs, weights={}).collect() == []
+    assert source_rates(docs.limit(0)).collect() == []
     with pytest.raises(ValueError, match="negative"):
         source_rates(docs, {"a": -1})
 

@@ -35,6 +35,27 @@ def test_every_stage_takes_effect(spark, folder):
     assert ids["sequence_packing"] == ids["source_mix"]
 
 
+def test_each_stage_on_odd_rows(spark, folder):
+    long = prose(1, 120_000)
+    rows = [(1, long, "a"), (2, f"{long} ", "a"), (3, f"{long} end", "a"), (4, None, "a")]
+    rows += [(5, "", "a"), (6, "tie", "a"), (None, "tie", "a"), *[(7, "twice", "a")] * 2]
+    rows += [(7, "Twice", "a"), (8, None, None)]
+    docs, stages = with_clashing_columns(frame(spark, DOCUMENTS, rows)), corpus_pipeline.STAGES
+    found = {name: stage(spark, docs, folder) for name, stage in stages}
+    ids = {name: [doc for (doc,) in tuples(rows, "doc_id")] for name, rows in found.items()}
+    assert ids["toxicity"] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 7, 8]
+    assert ids["exact_dedup"] == [2, 3, 4, 6, 7, 7]
+    assert ids["near_dedup"] == [1, 4, 5, 6, 7, 7, 8]
+    assert 8 not in ids["source_mix"]
+    assert found["source_mix"].where("text = 'twice'").count() % 2 == 0
+    for name, _ in stages[:-1]:
+        assert set(tuples(found[name])) <= set(tuples(docs))
+    pieces = Counter(ids["sequence_packing"])
+    assert [pieces[doc] for doc in (None, 4, 5, 6, 7, 8)] == [1, 1, 1, 1, 3, 1]
+    tokens = dict(tuples(found["sequence_packing"].groupBy("doc_id").sum("length")))
+    assert tokens[4] == tokens[5] == 1 and tokens[2] == tokens[3] == tokens[1] + 1 > 120_000
+
+
 def test_the_sample_documents_end_in_full_sequences(spark, tiny):
     filled = corpus_pipeline.run(spark, tiny).groupBy("sequence_id").sum("length").toPandas()
     assert 2000 < filled["sum(length)"].mean() <= filled["sum(length)"].max() == 2048

@@ -3,6 +3,8 @@
 import zlib
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fundgauge.llm import queries
 from fundgauge.llm.lexicon import Lexicon, fold, folding_table, weigher
@@ -11,6 +13,9 @@ from tests.builders import frame, tuples
 from tests.llm.corpus import documents, prose
 
 LABELS = "doc_id long, toxic int"
+WORD = st.text("ab", min_size=1, max_size=2)
+PHRASE = st.lists(WORD, min_size=1, max_size=3).map(" ".join)
+TERM = PHRASE | PHRASE.map("{}*".format)
 
 
 def evidence(text, lexicon=ENGLISH):
@@ -41,6 +46,25 @@ def test_the_heaviest_term_at_a_word_counts_and_longer_texts_dilute_it():
     assert evidence("blargle", Lexicon({})) == 0
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(WORD, min_size=8), st.dictionaries(TERM, st.integers(1, 9)), st.lists(TERM))
+def test_the_automaton_equals_trying_every_term_at_every_word(words, weights, exceptions):
+    text = f" {' '.join(words)} "
+
+    def spans(term):
+        wanted = f" {term} ".replace("* ", "")
+        return [(n, n + len(wanted)) for n in range(len(text)) if text.startswith(wanted, n)]
+
+    excused, heaviest = [span for phrase in exceptions for span in spans(phrase)], {}
+    for term in sorted(weights, key=weights.get):
+        for start, end in spans(term):
+            if not any(first <= start and end <= last for first, last in excused):
+                heaviest[start] = weights[term]
+    expected = sum(heaviest.values()) / (len(words) + 25) ** 0.5
+    disguised = text.replace("a", "4").replace("b", "В")
+    assert evidence(disguised, Lexicon(weights, exceptions)) == pytest.approx(expected)
+
+
 def test_held_out_documents_are_judged_well(spark, small):
     labels = queries.read_table(spark, small, "labels")
     scored = queries.toxicity(spark, small).join(labels, "doc_id", "left").toPandas()
