@@ -1,7 +1,9 @@
 """Pair merging for the slices of a text: always the pair of lowest rank, the leftmost of equals."""
 
 import heapq
+from array import array
 from base64 import b64decode
+from functools import cached_property
 from itertools import compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -115,23 +117,28 @@ class Merger:
         edges = 4 * np.r_[0, np.cumsum(is_token)][bounds]
         return [packed[first:end] for first, end in pairwise(edges.tolist())]
 
+    @cached_property
+    def _merges(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
+
     def _by_heap(self, piece: bytes) -> bytes:
         """Merge in a linked list of tokens, in time n log n."""
-        singles = self._byte_ids[np.frombuffer(piece, np.uint8)]
-        ids, end = singles.tolist(), len(piece)
-        ranks = [*self._ranks(singles[:-1], singles[1:]).tolist(), _NO_MERGE]
-        following, previous = list(range(1, end + 1)), list(range(-1, end))
-        heap = sorted((rank, place) for place, rank in enumerate(ranks) if rank != _NO_MERGE)
+        singles, end = self._byte_ids[np.frombuffer(piece, np.uint8)], len(piece)
+        first_ranks = np.append(self._ranks(singles[:-1], singles[1:]), _NO_MERGE)
+        heap = np.sort((first_ranks << 32 | np.arange(end))[first_ranks != _NO_MERGE]).tolist()
+        ids, ranks = array("q", singles.tobytes()), array("q", first_ranks.tobytes())
+        following, previous = array("i", range(1, end + 1)), array("i", range(-1, end))
         while heap:
-            rank, left = heapq.heappop(heap)
+            rank, left = divmod(heapq.heappop(heap), 1 << 32)
             if ranks[left] != rank:
                 continue
             right = following[left]
-            ids[left], ids[right], ranks[right] = rank, None, _NO_MERGE
+            ids[left], ids[right], ranks[right] = rank, -1, _NO_MERGE
             following[left], previous[following[right]] = following[right], left
             for place in (left, previous[left]) if left else (left,):
-                ranks[place], other = _NO_MERGE, following[place]
-                if other < end and (pair := ids[place] << 32 | ids[other]) in self._pairs:
-                    ranks[place] = int(self._merged[self._pairs.get_loc(pair)])
-                    heapq.heappush(heap, (ranks[place], place))
-        return np.array([token for token in ids if token is not None], "<u4").tobytes()
+                pair = ids[place] << 32 | ids[following[place]] if following[place] < end else None
+                ranks[place] = self._merges.get(pair, _NO_MERGE)
+                if ranks[place] != _NO_MERGE:
+                    heapq.heappush(heap, ranks[place] << 32 | place)
+        merged = np.asarray(ids)
+        return merged[merged >= 0].astype("<u4").tobytes()
