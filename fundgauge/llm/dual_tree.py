@@ -64,12 +64,13 @@ class _Pairs(NamedTuple):
 class Search:
     """Each item's ``k`` best documents in all the trees that have been searched so far.
 
-    ``best`` is sorted by item, descending score, and then by the documents' ``unnamed`` and ``id``.
+    ``best`` has a row per item, by descending ``score`` and then by the documents' ``unnamed`` and
+    ``id``. A place that is still free has a score of 0.
     """
 
     def __init__(self, items: list[Level], k: int):
-        self._items, self._k = items, k
-        self.best = np.zeros(0, [("item", int), ("score", int), ("unnamed", bool), ("id", int)])
+        self._items = items
+        self.best = np.zeros((items[0].nodes, k), [("score", int), ("unnamed", bool), ("id", int)])
         self._floors = [np.ones(level.nodes, np.int64) for level in items]
         self.scored_pairs = 0
 
@@ -86,8 +87,8 @@ class Search:
                 waiting += self._below(_Pairs(item_level, doc_level, items, nodes), docs)
             else:
                 self.scored_pairs += len(bounds)
-                found = [items, bounds[hopeful], unnamed[nodes], ids[nodes]]
-                self._offer(np.rec.fromarrays(found, self.best.dtype))
+                found = [bounds[hopeful], unnamed[nodes], ids[nodes]]
+                self._offer(items, np.rec.fromarrays(found, self.best.dtype))
 
     def _below(self, pairs: _Pairs, docs: list[Level]) -> list[_Pairs]:
         """Descend one side. Items go ahead, since a node of them adds up all their terms."""
@@ -103,12 +104,14 @@ class Search:
         portions = zip(np.split(items, cuts), np.split(nodes, cuts))
         return [_Pairs(item_level, doc_level, *some) for some in portions if len(some[0])]
 
-    def _offer(self, found: np.ndarray) -> None:
-        best = np.concatenate([self.best, found])
-        best = best[np.lexsort((best["id"], best["unnamed"], -best["score"], best["item"]))]
-        places = np.arange(len(best)) - np.searchsorted(best["item"], best["item"])
-        self.best, last = best[places < self._k], best[places == self._k - 1]
-        self._floors[0][last["item"]] = last["score"]
+    def _offer(self, items: np.ndarray, found: np.ndarray) -> None:
+        changed, k = np.unique(items), self.best.shape[1]
+        items = np.r_[np.repeat(changed, k), items]
+        found = np.concatenate([self.best[changed].ravel(), found])
+        order = np.lexsort((found["id"], found["unnamed"], -found["score"], items))
+        firsts = np.searchsorted(items[order], changed)
+        self.best[changed] = found[order[firsts[:, None] + np.arange(k)]]
+        self._floors[0][changed] = self.best["score"][changed, -1].clip(1)
         for below, above in zip(self._floors, self._floors[1:]):
             above[:] = np.minimum.reduceat(below, np.arange(0, len(below), FAN_OUT))
 

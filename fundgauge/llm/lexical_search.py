@@ -131,9 +131,10 @@ def _search_batch(
         for batch in batches:
             for first in range(0, len(batch), docs_per_tree):
                 visit(found, batch.slice(first, docs_per_tree))
-        item, score, unnamed, ids = (found.best[field].copy() for field in found.best.dtype.names)
+        taken = np.nonzero(found.best["score"])
+        score, unnamed, ids = (found.best[field][taken] for field in found.best.dtype.names)
         ids = pa.array(ids, mask=unnamed)
-        yield pa.record_batch({"item": names[item], "doc_id": ids, "score": score})
+        yield pa.record_batch({"item": names[taken[0]], "doc_id": ids, "score": score})
 
     # Documents that favour the same term and are about as long get the same ancestors.
     favourite = "element_at(terms, int(array_position(counts, array_max(counts)))) AS favourite"

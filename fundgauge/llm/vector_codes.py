@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs
@@ -130,7 +130,7 @@ def _whole_numbers(embeddings: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def _commonest_shape(rows: DataFrame, parts: int):
+def _commonest_shape(rows: DataFrame, parts: int) -> Row | None:
     """The commonest usable ``length``, with the typical ``low`` and ``high`` of such a vector."""
     return (
         rows.where(f"size(vector) > 0 AND size(vector) % {parts} = 0")

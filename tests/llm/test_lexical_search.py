@@ -62,7 +62,7 @@ def test_the_trees_prune_most_pairs_and_lose_no_result(monkeypatch, portion):
     for ids in np.arange(1500).reshape(-1, 3).T:
         found.visit(tree(docs[ids]), np.zeros(len(ids), bool), ids)
     expected = np.argsort(-items @ docs.T, axis=1, stable=True)[:, :5]
-    assert (found.best["id"].reshape(-1, 5) == expected).all()
+    assert (found.best["id"] == expected).all()
     assert found.scored_pairs < 0.5 * len(items) * len(docs)
 
 
