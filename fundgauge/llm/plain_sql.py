@@ -50,6 +50,38 @@ FROM reachable JOIN sizes USING (doc_id)
 GROUP BY doc_id, n
 """
 
+PREFERENCE_FORMATTING = """
+WITH answers AS (
+    SELECT conv_id, max(turn, 2) AS last_two FROM conversations WHERE role = 'assistant' GROUP BY 1
+), sided AS (
+    SELECT conv_id, side, role, text || '<|im_end|>' || chr(10) AS body,
+           '<|im_start|>' || role || chr(10) || body AS rendered,
+           row_number() OVER (PARTITION BY conv_id, side ORDER BY turn) AS place
+    FROM conversations LEFT JOIN answers USING (conv_id), (VALUES ('chosen'), ('rejected')) s(side)
+    WHERE side = 'rejected' OR (turn >= last_two[2] AND turn < last_two[1]) IS NOT TRUE
+), compared AS (
+    SELECT *, count(*) OVER (PARTITION BY conv_id, place, rendered) = 2 AS agreed FROM sided
+), parted AS (
+    SELECT *, if(bool_and(agreed) OVER (PARTITION BY conv_id ORDER BY place), 'prompt', side) part
+    FROM compared
+    QUALIFY part != 'prompt' OR side = 'chosen'
+), spanned AS (
+    SELECT *, (sum(length(rendered)) OVER (PARTITION BY conv_id, part ORDER BY place))::BIGINT upto,
+           {'start': upto - length(body), 'end': upto} AS span,
+           if(role = 'assistant', part, NULL) AS trained
+    FROM parted
+)
+SELECT conv_id, count(*) FILTER (part = 'prompt') AS shared_turns,
+       string_agg(if(part = 'prompt', rendered, ''), '' ORDER BY place) AS prompt,
+       string_agg(if(part = 'chosen', rendered, ''), '' ORDER BY place) AS chosen,
+       string_agg(if(part = 'rejected', rendered, ''), '' ORDER BY place) AS rejected,
+       coalesce(list(span ORDER BY place) FILTER (trained = 'chosen'), []) AS chosen_mask,
+       coalesce(list(span ORDER BY place) FILTER (trained = 'rejected'), []) AS rejected_mask,
+       len(chosen_mask) > 0 AND len(rejected_mask) > 0 AS usable
+FROM spanned
+GROUP BY conv_id
+"""
+
 EMBEDDING_DEDUP = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector

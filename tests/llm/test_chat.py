@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
-from fundgauge.llm import queries
+from fundgauge.llm import plain_sql, queries
 from fundgauge.llm.chat import Template, format_preferences, format_sided_turns, sides_in_hindsight
 from tests.builders import frame, tuples
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import stated, with_clashing_columns
 from tests.test_plans import nodes
 
 PLAIN = Template("[", "]", ".")
@@ -109,6 +109,8 @@ def test_the_query_sets_each_last_answer_against_its_detour(spark, small):
         direct = whole[: answers[-2]] + whole[answers[-1] :] if len(answers) > 1 else whole
         assert_plainly_rendered(row, (direct, whole))
     assert sum(row.usable for row in rows) > len(rows) / 2
+    expected = stated(plain_sql.PREFERENCE_FORMATTING, conversations=conversations)
+    assert [row.asDict(True) for row in rows] == expected.sort_by("conv_id").to_pylist()
 
 
 def test_hindsight_on_odd_rows(spark):
