@@ -2,7 +2,8 @@
 
 MLlib's trees score only in the JVM, which would mean a shuffle of every DOM node to bring a page's
 scores back together. Each of these trees is split on histograms of rows drawn in proportion to
-their gradients (Ke et al., 2017), and its leaves then take a Newton step on all rows.
+their gradients (Ke et al., 2017) and on half of the features, and its leaves then take a Newton
+step on all rows.
 """
 
 from typing import NamedTuple
@@ -27,10 +28,10 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 100,
-    depth: int = 6,
-    rate: float = 0.3,
-    rows_per_tree: int = 10_000,
+    trees: int = 150,
+    depth: int = 7,
+    rate: float = 0.25,
+    rows_per_tree: int = 20_000,
 ) -> BoostedTrees:
     """Fit to a table of small whole numbers with one row per feature and one column per example."""
     random, logits, fitted = np.random.default_rng(0), np.zeros(len(labels)), []
@@ -39,9 +40,10 @@ def fit_trees(
         gradient, curvature = labels - chances, chances * (1 - chances)
         drawn = np.minimum(1, (abs(gradient) + 1e-4) * rows_per_tree / (abs(gradient) + 1e-4).sum())
         rows = np.flatnonzero(random.random(len(labels)) < drawn)
-        features, cuts = _best_splits(
-            columns[:, rows], (gradient / drawn)[rows], (curvature / drawn)[rows], depth
-        )
+        offered = random.permutation(len(columns))[: (len(columns) + 1) // 2]
+        weighted = (values[rows] / drawn[rows] for values in (gradient, curvature))
+        chosen, cuts = _best_splits(columns[np.ix_(offered, rows)], *weighted, depth)
+        features = offered[chosen]
         leaf = _leaf_of(columns, features, cuts)
         slope, bend = (np.bincount(leaf, values, len(cuts)) for values in (gradient, curvature))
         leaves = rate * (slope / (bend + _RIDGE)).clip(-4, 4)

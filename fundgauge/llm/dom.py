@@ -52,7 +52,7 @@ TAG_MARKS = {
     Mark.ARTICLE: "article",
     Mark.MAIN: "main",
     Mark.HEADER: "header",
-    Mark.FOOTER: "address footer",
+    Mark.FOOTER: "footer",
     Mark.NAV: "menu nav",
     Mark.ASIDE: "aside dialog",
     Mark.FORM: "button fieldset form label legend option select",
@@ -77,21 +77,21 @@ WORD_MARKS = {
 
 # Those of them that also occur in headings, from which the ids of sections are often made.
 EVERYDAY_WORDS = (
-    "advertising alert bottom complementary consent copyright dialog discussion feedback head "
-    "legal links more notice popular promotion rail recommended related respond responses search "
-    "share sharing side skip social thread top"
+    "advertising alert bottom complementary consent cookies copyright dialog discussion feedback "
+    "head legal links more notice popular promotion rail recommended related respond responses "
+    "search share sharing side skip social thread top"
 ).split()
 
 # Words that say nothing about content, but often complete the name of a piece of boilerplate.
 LAYOUT_WORDS = (
-    "area bar block box btn button buttons card col column container div form global grid inner "
-    "item items left list module outer page panel posts primary reader right row secondary section "
-    "site slot stories articles unit user wrap wrapper"
+    "area articles bar block box btn button buttons card col column container div form global grid "
+    "inner item items left list module note outer page panel posts primary reader reading right "
+    "row secondary section site slot stories this unit us user wrap wrapper"
 ).split()
 
 # Tags that end a run of text, that have no content, whose content is a fallback that is not shown,
 # and whose content is no markup. Any other tag continues its run, as in a browser.
-BLOCK_TAGS = frozenset(" ".join([*TAG_MARKS.values(), "center dir div hgroup search"]).split())
+BLOCK_TAGS = frozenset(" ".join([*TAG_MARKS.values(), "address center div hgroup search"]).split())
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -184,6 +184,8 @@ class _Traits(NamedTuple):
 def _read_attributes(attributes: str) -> _Traits:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     marks, share = 0, 0.0
+    # A spoken label is one more name of the whole element, as its id is.
+    values["id"] = f"{values.get('id', '')} {'-'.join(values.get('aria-label', '').split())}"
     for attribute in ("class", "id", "is", "itemprop", "role"):
         for name in values.get(attribute, "").split():
             words = [word.lower() for word in _WORD.findall(name)]

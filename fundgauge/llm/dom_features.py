@@ -68,9 +68,9 @@ class _Measures:
         self.container = self.box[forest.parent[self.box]]
         self.direct_prose = np.bincount(self.container, self.own_prose, len(self.nodes))[self.box]
 
-        # A name is only a hint if it is an everyday phrase, or an id with other words in it.
-        jargon_class = self.has(Mark.JARGON) & self.has(Mark.BEYOND_ID)
-        self.is_firm = (forest.name_share == 1) | jargon_class
+        # A name is firm on two of three grounds. Otherwise it may well come from a heading.
+        grounds = [forest.name_share == 1, self.has(Mark.JARGON), self.has(Mark.BEYOND_ID)]
+        self.is_firm = np.sum(grounds, axis=0) >= 2
         named = self.has(_BOILERPLATE_WORD)
         self.apart = forest.closest(self.has(_BOILERPLATE_TAG) | (named & self.is_firm))
         self.hinted = forest.closest((named | self.has(Mark.HEADER_WORD)) & ~self.is_firm)
@@ -142,9 +142,12 @@ class _Measures:
             _share(direct_prose[container], most_direct[self.root]),
             _share(direct_prose, most_direct[self.root]),
             _scale(entries[container[entry]] * self.is_entry[entry]),
+            _share(entries, children)[container[entry]] * self.is_entry[entry],
             _scale(self.children(self.is_headed)[container[section]] * in_section),
             _scale(entries[section] * in_section),
+            self.in_box(Mark.ARTICLE)[entry] & self.is_entry[entry],
             self.in_box(Mark.SECTION)[section],
+            (self.prose == self.own_prose[self.opening])[section] & in_section,
             self.link_density[section] * in_section,
             (self.titles[container[section]] > 0) & in_section,
         ]
@@ -157,7 +160,6 @@ class _Measures:
             _share(self.forest.name_share, 1),
             self.has(Mark.BEYOND_ID),
             self.has(Mark.JARGON),
-            self.has(Mark.COMMENT_WORD),
             self.page_share,
             self.link_density,
             headed,

@@ -20,7 +20,7 @@ from fundgauge.llm.layouts import labelled_page
 _HTML = "coalesce(string(html), '') AS text"
 
 
-def generated_pages(spark: SparkSession, pages: int = 6_000) -> DataFrame:
+def generated_pages(spark: SparkSession, pages: int = 12_000) -> DataFrame:
     """The ``html`` of labelled pages in as many different made-up layouts."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,12 +31,12 @@ def generated_pages(spark: SparkSession, pages: int = 6_000) -> DataFrame:
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = 6_000, max_nodes: int = 600_000
+    labelled: DataFrame, max_pages: int = 12_000, max_nodes: int = 450_000
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from ``html`` that marks it with ``data-main-text``.
 
-    At most ``max_pages`` pages, chosen by a hash, and ``max_nodes`` of their nodes are used. The
-    attribute is never a feature. Without any page a ``ValueError`` is raised.
+    At most ``max_pages`` pages and ``max_nodes`` of their nodes are used, both chosen by a hash.
+    The attribute is never a feature. Without any page a ``ValueError`` is raised.
     """
 
     def describe(batch: pa.RecordBatch) -> dict:
@@ -54,7 +54,8 @@ def fit_extractor(
     pages = pages.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     schema = "page long, node long, features binary, label boolean"
     nodes = map_texts(pages, lambda: describe, schema)
-    sample = nodes.orderBy("page", "node").limit(max_nodes).select("features", "label").toArrow()
+    drawn = nodes.selectExpr("xxhash64(page, node) AS lot", "features", "label")
+    sample = drawn.orderBy("lot").limit(max_nodes).toArrow()
     if not len(sample):
         raise ValueError("There is no labelled page to learn from")
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8)

@@ -12,6 +12,7 @@ _NEUTRAL_NAMES = "block box c1 col container grid inner item page row unit wrap
 # Names of wrappers and articles that mention boilerplate without being any.
 _MISLEADING_NAMES = ("has-sidebar", "with-ads", "nav-closed", "comments-open", "tag-social")
 _MARKED_WORDS = " ".join(WORD_MARKS.values()).split()
+_SECTION_TAGS = {"section": 9, "div": 5, "": 3, "details": 1, "article": 1}
 _SEMANTIC_TAGS = {
     Mark.HEADER_WORD: "header",
     Mark.FOOTER_WORD: "footer",
@@ -31,8 +32,10 @@ class _Site(Random):
         self.style = self.choices(("semantic", "named", "bare"), (8, 7, 5))[0]
         self.paragraph_words = self.choice((4, 15, 40, 40, 90, 200))
         self.paragraph_tag = self.choices(("p", "div"), (6, 1))[0]
-        self.section_tag = self.choices(("section", "div", "details", ""), (9, 5, 1, 3))[0]
+        self.section_tag = self.choices(list(_SECTION_TAGS), _SECTION_TAGS.values())[0]
         self.section_attribute = self.choices(("id", "class", ""), (6, 2, 3))[0]
+        self.top_level = self.choices((1, 2), (1, 9))[0]
+        self.links_headings = self.section_tag != "article" and self.chance(0.12)
         self.wraps_blocks = self.chance(0.08)
         self.in_article = False
         self.entry_tag = self.choice(("article", "div", "div", "li"))
@@ -102,17 +105,15 @@ class _Site(Random):
         self.in_article = False
         return title + text + closing
 
-    def section(self, level: int = 2) -> str:
+    def section(self, depth: int = 0) -> str:
         """A heading with its text. Its name may have words that also name boilerplate."""
         tag, name = self.section_tag, self.topic(from_heading=True)
         blocks = "".join(self.story_block() for _ in range(self.count(2, 6)))
-        if level == 2 and self.chance(0.1):
-            blocks += "".join(self.section(3) for _ in range(self.count(2, 3)))
-        heading_tag = "summary" if tag == "details" else f"h{level}"
-        if not tag or self.chance(0.15):
-            heading, name = self.main_text(heading_tag, 3, name), ""
-        else:
-            heading = self.main_text(heading_tag, 3)
+        if not depth and self.chance(0.1):
+            blocks += "".join(self.section(1) for _ in range(self.count(2, 3)))
+        heading_tag = "summary" if tag == "details" else f"h{self.top_level + depth}"
+        own_name, name = (name, "") if not tag or self.chance(0.15) else ("", name)
+        heading = self.main_text(heading_tag, 3, own_name, self.links_headings)
         if tag == "section" and self.chance(0.06):
             heading = f"<header>{heading}</header>"
         if self.chance(0.1):
@@ -135,7 +136,7 @@ class _Site(Random):
 
     def bare_block(self) -> str:
         odds = {"text": 60, "heading": 4, "list": 3, "steps": 1, "terms": 1, "quote": 3}
-        odds |= {"figure": 2, "code": 2, "table": 2, "group": 2}
+        odds |= {"figure": 2, "code": 2, "table": 2, "group": 2, "link": 1, "outline": 1}
         text, few = self.main_text, range(self.count(2, 8))
         match self.choices(list(odds), odds.values())[0]:
             case "heading":
@@ -143,8 +144,15 @@ class _Site(Random):
             case "list":
                 words = self.choice((2, 9, 20))
                 return f"<ul>{''.join(text('li', words) for _ in (*few, 0))}</ul>"
+            case "link":
+                return text("p", self.paragraph_words) + text("p", 5, linked=True)
+            case "outline":
+                details = f"<ul>{text('li', 8) * self.count(2, 4)}</ul>"
+                return f"<ul>{''.join(text('li', 3).replace('</li>', details) for _ in few)}</ul>"
             case "steps":
-                return f"<ol>{''.join(f'<li>{text("h3", 3)}{text("p", 25)}' for _ in few)}</ol>"
+                lead, tag = self.choice(("h3", "p")), self.choice(("li", "div", "section"))
+                steps = "".join(f"<{tag}>{text(lead, 5)}{text('p', 35)}</{tag}>" for _ in (*few, 0))
+                return f"<ol>{steps}</ol>" if tag == "li" else steps
             case "terms":
                 return f"<dl>{''.join(text('dt', 2) + text('dd', 15) for _ in few)}</dl>"
             case "quote":
@@ -154,7 +162,8 @@ class _Site(Random):
             case "code":
                 return text("pre", 20)
             case "table":
-                row = f"<tr>{text('td', 2)}{text('td', 3) * self.count(1, 4)}</tr>"
+                key = text("td", 2, linked=self.chance(0.25))
+                row = f"<tr>{key}{text('td', 3) * self.count(1, 4)}</tr>"
                 return f"<table>{text('caption', 5) * self.chance(0.3)}{row * len(few)}</table>"
             case "group":
                 paragraphs = "".join(text("p", self.paragraph_words) for _ in few)
@@ -166,7 +175,9 @@ class _Site(Random):
         return self.box(Mark.HEADER_WORD, name + self.some((0.4, self.line), (0.4, self.menu)))
 
     def menu(self) -> str:
-        return self.box(Mark.MENU_WORD, self.links())
+        if self.chance(0.15):
+            return f"<div>{self.some((0.3, self.heading))}{self.links()}</div>"
+        return self.box(Mark.MENU_WORD, self.words(2) * self.chance(0.2) + self.links())
 
     def advert(self) -> str:
         return self.box(Mark.ADVERT_WORD, self.line() + self.some((0.2, self.line)))
@@ -182,10 +193,12 @@ class _Site(Random):
 
     def comments(self) -> str:
         signed = self.chance(0.8) or (self.in_article and self.style == "bare")
-        lead = self.heading if self.style != "bare" and self.chance(0.15) else lambda: self.line(2)
+        lead = self.heading if self.style != "bare" and self.chance(0.15) else self.signature
         entries = [self.entry(lead() * signed) for _ in range(self.count(3))]
-        if signed and lead != self.heading and len(entries) > 1 and self.chance(0.2):
-            return f"<div>{self.some((0.6, self.heading))}{''.join(entries)}</div>"
+        telling = signed and lead != self.heading and len(entries) > 1 and self.entry_tag != "li"
+        if telling and self.chance(0.5 if self.entry_tag == "article" else 0.2):
+            tag = self.choice(("div", "section")) if self.style == "semantic" else "div"
+            return f"<{tag}>{self.some((0.6, self.heading))}{''.join(entries)}</{tag}>"
         if self.style != "bare" and self.chance(0.2):
             entries = [f"<p>{self.words(50)}</p>" for _ in entries]
         elif self.style != "bare" and self.chance(0.4):
@@ -194,6 +207,10 @@ class _Site(Random):
                 return self.wrapped("".join(entries))
         return self.box(Mark.COMMENT_WORD, self.some((0.6, self.heading)) + "".join(entries))
 
+    def signature(self) -> str:
+        in_footer = self.entry_tag == "article" and self.style == "semantic" and self.chance(0.5)
+        return f"<footer>{self.line(2)}</footer>" if in_footer else self.line(2)
+
     def form(self) -> str:
         fields = f"<label>{self.words(2)}</label><input><button>{self.words(1)}</button>"
         return f"<form>{self.some((0.3, self.heading), (0.5, self.line))}{fields}</form>"
@@ -216,7 +233,9 @@ class _Site(Random):
             return f'<div class="{self.choice(_NEUTRAL_NAMES)}">{inner}</div>'
         endings = [], ["post"], [self.choice(LAYOUT_WORDS)], ["brand"], ["brand", "box"]
         words = [self.choice(WORD_MARKS[mark].split()), *self.choices(endings, (12, 2, 4, 2, 1))[0]]
-        tag = self.choices(("div", "section"), (3, 1 if self.style == "semantic" else 0))[0]
+        # Inside an article, a section of prose with an everyday name is a part of it.
+        is_topic = self.in_article and words[0] in EVERYDAY_WORDS and "<a " not in inner
+        tag = "section" if self.style == "semantic" and not is_topic and self.chance(0.3) else "div"
         if "<" not in inner and self.chance(0.5):
             tag = "p"
         return f'<{tag} {self.choice(("class", "class", "id"))}="{"-".join(words)}">{inner}</{tag}>'
@@ -230,10 +249,10 @@ class _Site(Random):
     def wrapped(self, inner: str) -> str:
         return self.wrapped(f"<div>{inner}</div>") if self.chance(0.2) else inner
 
-    def main_text(self, tag: str, words: int, name: str = "") -> str:
+    def main_text(self, tag: str, words: int, name: str = "", linked: bool = False) -> str:
         link = self.link(self.choice((2, 2, 6))) * self.chance(0.15 if words > 8 else 0.02)
         text = f"{self.words(words)} {link}{'©' * self.chance(0.02)}"
-        return f"<{tag} {name} {LABEL_ATTRIBUTE}>{text}</{tag}>"
+        return f"<{tag} {name} {LABEL_ATTRIBUTE}>{self.link(words) if linked else text}</{tag}>"
 
     def heading(self) -> str:
         return f"<h3>{self.words(2)}</h3>"

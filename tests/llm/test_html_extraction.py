@@ -53,6 +53,10 @@ ARTICLE_PARTS = {
     **{topic: f'<section id="{topic}">{SECTION}</section>' for topic in TOPICS},
     "warning": '<p>Do <span class="alert">NOT</span> take more than two tablets.</p>',
     "formula": "<p>The sum <math><mi>x</mi></math> is never negative.</p>",
+    "linked heading": f'<section><h2><a href="#more">A heading</a></h2><p>{prose(1, 50)}</section>',
+    "linked line": '<p><a href="/report">Read the whole report here</a></p>',
+    "outline": f"<ul>{f'<li>A main point<ul><li>{prose(1, 8)}<li>{prose(2, 8)}</ul>' * 4}</ul>",
+    "questions": f"<div><p><b>Why is that so important?</b></p><p>{prose(1, 50)}</p></div>" * 4,
 }
 
 
