@@ -13,16 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs
-from fundgauge.llm.frames import (
-    DOC_ID,
-    ROW_KEY,
-    TEXT,
-    arrow_schema,
-    kept_rows,
-    scratch_tables,
-    staged,
-    with_texts,
-)
+from fundgauge.llm.fetching import KeyFilter, kept_rows, with_texts
+from fundgauge.llm.frames import DOC_ID, ROW_KEY, TEXT, arrow_schema, scratch_tables, staged
 from fundgauge.llm.perfect_hash import PerfectHash, as_keys
 from fundgauge.operators.skew import lookup
 from fundgauge.session import shuffle_width
@@ -163,7 +155,9 @@ def _look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
 
 def _located(members: DataFrame, docs: DataFrame) -> DataFrame:
     """The normalised ``content`` of the documents to which the members' slots point."""
-    texts = docs.selectExpr(DOC_ID, TEXT).join(members, *exprs("doc_id <=> locator"))
+    located = KeyFilter(members.selectExpr("locator AS doc_id"), "doc_id")
+    texts = located.passed(docs.selectExpr(DOC_ID, TEXT))
+    texts = texts.join(members, *exprs("doc_id <=> locator"))
     return texts.where(f"{DIGEST} = digest").selectExpr("digest", f"{NORMALISED} AS content")
 
 

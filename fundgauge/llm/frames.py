@@ -19,9 +19,11 @@ Step = Callable[[pa.RecordBatch], Mapping[str, object]]
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT = "coalesce(string(text), '') AS text"
 
-# Finds a row again even if its id is null or shared with another text.
-ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(string(text))) AS row_key"
-ROW_KEY_FIELD = "row_key struct<doc_id: long, text_hash: long>"
+# Finds a row again even if its id is null or shared with another text. The cast gives it the very
+# type that it has when read back, without which a join on it would need a shuffle of its own.
+_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+ROW_KEY = f"CAST(struct(doc_id, xxhash64(string(text))) AS {_KEY_TYPE}) AS row_key"
+ROW_KEY_FIELD = f"row_key {_KEY_TYPE}"
 
 # The fifth of all documents from which no model learns. Null for a null id.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
@@ -90,18 +92,6 @@ def uniform(*keys: object) -> str:
     return f"(shiftrightunsigned(xxhash64({', '.join(map(str, keys))}), 11) / {2**53}D)"
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to rows with a unique ``row_key``, once for each document row with that key."""
-    return docs.selectExpr(ROW_KEY, TEXT).join(wanted.hint("shuffle_hash"), "row_key")
-
-
-def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` that ``decisions`` marks as ``kept``."""
-    keys = decisions.where("kept").select("row_key").hint("shuffle_hash")
-    rows = docs.selectExpr(ROW_KEY, "struct(*) AS row").join(keys, "row_key", "left_semi")
-    return rows.dropDuplicates(["row_key"]).select("row.*")
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -16,16 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs
-from fundgauge.llm.frames import (
-    ROW_KEY,
-    ROW_KEY_FIELD,
-    TEXT,
-    kept_rows,
-    map_texts,
-    scratch_tables,
-    staged,
-    with_texts,
-)
+from fundgauge.llm.fetching import KeyFilter, kept_rows, with_texts
+from fundgauge.llm.frames import ROW_KEY, ROW_KEY_FIELD, TEXT, map_texts, scratch_tables, staged
 from fundgauge.llm.linking import (
     BLOCK_MEMBERS,
     Similarity,
@@ -126,7 +118,7 @@ def _inverted_lists(
     shared = staged(postings.groupBy("value").count().where("count > 1"))
     needed = f"int(least({overlap}, ceil({threshold} * size)))"
     return staged(
-        lookup(postings, shared, ["value"])
+        lookup(KeyFilter(shared, "value").passed(postings), shared, ["value"])
         .groupBy("node", "size")
         .agg(*exprs("sort_array(collect_list(struct(count, value, place))) AS by_rarity"))
         .where(f"size(by_rarity) >= {needed}")

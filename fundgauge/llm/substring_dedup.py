@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs
+from fundgauge.llm.fetching import KeyFilter, with_texts
 from fundgauge.llm.frames import (
     ROW_KEY,
     ROW_KEY_FIELD,
@@ -28,7 +29,6 @@ from fundgauge.llm.frames import (
     ragged,
     scratch_tables,
     staged,
-    with_texts,
 )
 from fundgauge.llm.linking import BLOCK_MEMBERS, in_blocks, link_blocks
 from fundgauge.llm.text import Words, mix, ranges
@@ -82,7 +82,7 @@ def _repeats(
     banding: tuple[int, int],
     block: int,
 ) -> DataFrame:
-    """``row_key, cuts``: the ranges of words in which a document repeats an earlier one."""
+    """``row_key, cuts``: the ranges of words that repeat earlier documents, if they are enough."""
     keyed = docs.selectExpr(ROW_KEY, TEXT)
     signed = _numbered(_signatures(keyed, min_words, width))
     paragraphs = signed.selectExpr("row_key", "rank", "inline(paragraphs)")
@@ -114,7 +114,8 @@ def _repeats(
     sets = staged(_paragraph_sets(texts, width))
     components = link_blocks(collisions, sets, threshold, block)
     cuts = _later_paragraphs(paragraphs, nodes, components).union(_later_windows(texts, min_words))
-    return cuts.groupBy("row_key").agg(*exprs("collect_set(array(first, first + words)) AS cuts"))
+    totals = exprs("collect_set(array(first, first + words)) AS cuts", "sum(words) AS words")
+    return cuts.groupBy("row_key").agg(*totals).where(f"words >= {min_words}").drop("words")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -281,11 +282,13 @@ def _cut(docs: DataFrame, cuts: DataFrame, min_words: int) -> DataFrame:
             texts[row] = "".join(parts) + data[byte:].decode()
         return {"doc_id": batch["doc_id"], "absent": batch["absent"], "text": texts, "spans": spans}
 
+    with_cuts = KeyFilter(cuts, "row_key")
     rows = docs.selectExpr(ROW_KEY, "text IS NULL AS absent", TEXT)
-    rows = rows.join(cuts.hint("shuffle_hash"), "row_key", "left")
+    whole = with_cuts.stopped(rows).selectExpr("row_key.doc_id", "absent", "text", "array()")
+    rows = with_cuts.passed(rows).join(cuts.hint("shuffle_hash"), "row_key", "left")
     schema = "doc_id long, absent boolean, text string, spans array<struct<start: long, end: long>>"
     result = map_texts(rows.select("row_key.doc_id", "absent", "text", "cuts"), lambda: cut, schema)
-    return result.selectExpr(
+    return result.union(whole).selectExpr(
         "doc_id",
         "if(absent, NULL, text) AS text",
         "spans",
