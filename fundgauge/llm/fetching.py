@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.functions.sql import exprs
-from fundgauge.llm.frames import ROW_KEY, TEXT, staged
+from fundgauge.llm.frames import ROW_KEY, TEXT, staged, summary
 
 WORDS_PER_BLOCK = 8
 KEYS_PER_BLOCK = 32
@@ -27,7 +27,7 @@ class KeyFilter:
             for n in range(WORDS_PER_BLOCK)
         }
         words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in bits.items()))
-        self._table = staged(keys.groupBy(*exprs(f"{block} AS filter_block")).agg(*words))
+        self._table = summary(keys.groupBy(*exprs(f"{block} AS filter_block")).agg(*words))
         tests = [f"filter_block = {block}", *(f"{word} & {bit} != 0" for word, bit in bits.items())]
         self._passes = " AND ".join(tests)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundgauge.session import scratch_path
+from fundgauge.session import scratch_path, shuffle_width
 
 Step = Callable[[pa.RecordBatch], Mapping[str, object]]
 
@@ -63,6 +63,16 @@ def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _written(rows, compression, _short_lived.get())
 
 
+def summary(rows: DataFrame) -> DataFrame:
+    """Stage a small aggregate, of which a file per shuffle partition would hold only crumbs.
+
+    A task takes up to sixteen partitions, as long as that leaves no core idle.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-shuffle_width(spark) // 16))
+    return staged(rows.coalesce(tasks))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Delete the tables that the block stages when it ends.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs, over
-from fundgauge.llm.frames import arrow_schema, staged
+from fundgauge.llm.frames import arrow_schema, staged, summary
 from fundgauge.operators.components import connected_components
 from fundgauge.operators.skew import lookup
 
@@ -141,7 +141,7 @@ def _plausible(members: DataFrame, block: int) -> DataFrame:
         .groupBy("first", "members", "roster", "blocks")
         .agg(*exprs(*(f"min({name}) AS {name}" for name in ("group", "least_oddness", "hub"))))
     )
-    known = lookup(members, staged(groups.drop("first", "roster")), ["group"])
+    known = lookup(members, summary(groups.drop("first", "roster")), ["group"])
     return known.where(f"oddness + least_oddness <= {_MOST_ODDNESS}")
 
 
@@ -152,9 +152,9 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     closure, a chain of overlapping sets stays a row of small groups.
     """
     least = exprs("min(oddness) AS oddness")
-    members = staged(members.groupBy("hub", "node", "size").agg(*least))
-    onward = members.groupBy("node").agg(*exprs("min(hub) AS group")).toDF("hub", "group")
-    return staged(lookup(members, onward, ["hub"]).groupBy("group", "node", "size").agg(*least))
+    members = summary(members.groupBy("hub", "node", "size").agg(*least))
+    onward = summary(members.groupBy("node").agg(*exprs("min(hub)")).toDF("hub", "group"))
+    return summary(lookup(members, onward, ["hub"]).groupBy("group", "node", "size").agg(*least))
 
 
 def _by_rarest_values(sets: DataFrame, threshold: float) -> DataFrame:
@@ -187,7 +187,7 @@ def _rim_tiles(members: DataFrame, block: int) -> DataFrame:
     blocks = ", ".join(f"ceil(sum(if(kind = {kind}, {_WEIGHT}, 0)) / {block})" for kind in range(4))
     groups = members.groupBy("group").agg(*exprs(f"array({blocks}) AS blocks"))
     return (
-        lookup(members, staged(groups.where("blocks[0] + blocks[2] > 0")), ["group"])
+        lookup(members, summary(groups.where("blocks[0] + blocks[2] > 0")), ["group"])
         .selectExpr(
             "*",
             "4 * pmod(xxhash64(node), blocks[kind]) + kind AS own",

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 
 from fundgauge.functions.sql import exprs
 from fundgauge.llm.fetching import KeyFilter, kept_rows, with_texts
-from fundgauge.llm.frames import ROW_KEY, ROW_KEY_FIELD, TEXT, map_texts, scratch_tables, staged
+from fundgauge.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_FIELD,
+    TEXT,
+    map_texts,
+    scratch_tables,
+    staged,
+    summary,
+)
 from fundgauge.llm.linking import (
     BLOCK_MEMBERS,
     Similarity,
@@ -174,7 +182,7 @@ def _full_sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 def _decisions(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     names = components.selectExpr("node.digest", "root.row_key.doc_id AS smallest")
     names = nodes.selectExpr("digest", "label.row_key.doc_id AS smallest").union(names)
-    names = staged(names.groupBy("digest").agg(*exprs("min(smallest) AS smallest")))
+    names = summary(names.groupBy("digest").agg(*exprs("min(smallest) AS smallest")))
     component = "coalesce(smallest, row_key.doc_id)"
     return lookup(rows, names, ["digest"], "left").selectExpr(
         "row_key.doc_id AS doc_id",

@@ -29,6 +29,7 @@ from fundgauge.llm.frames import (
     ragged,
     scratch_tables,
     staged,
+    summary,
 )
 from fundgauge.llm.linking import BLOCK_MEMBERS, in_blocks, link_blocks
 from fundgauge.llm.text import Words, mix, ranges
@@ -216,7 +217,7 @@ def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, components: DataF
     """``row_key, first, words`` of the paragraphs outside their component's earliest document."""
     copied = nodes.where("rank < last_rank").select("digest", "rank")
     holders = copied.union(components.select("node.digest", "root.rank"))
-    keepers = staged(holders.groupBy("digest").agg(*exprs("min(rank) AS keeper")))
+    keepers = summary(holders.groupBy("digest").agg(*exprs("min(rank) AS keeper")))
     later = lookup(paragraphs, keepers, ["digest"]).where("rank > keeper")
     return later.select("row_key", "first", "words")
 
