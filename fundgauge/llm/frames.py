@@ -74,7 +74,7 @@ def summary(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Delete the tables that the block stages when it ends.
 
     The block is given a function that stages a result for use after it.
@@ -82,7 +82,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     made, outside = [], _short_lived.get()
     token = _short_lived.set(made)
     try:
-        yield lambda rows: _written(rows, None, outside)
+        yield lambda rows, compression=None: _written(rows, compression, outside)
     finally:
         _short_lived.reset(token)
         for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):

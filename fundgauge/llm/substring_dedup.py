@@ -29,7 +29,6 @@ from fundgauge.llm.frames import (
     ragged,
     scratch_tables,
     staged,
-    summary,
 )
 from fundgauge.llm.linking import BLOCK_MEMBERS, in_blocks, link_blocks
 from fundgauge.llm.text import Words, mix, ranges
@@ -71,70 +70,70 @@ def remove_repeats(
     """
     banding = tune_bands(threshold, recall, max_bands)
     with scratch_tables(docs.sparkSession) as keep:
-        cuts = keep(_repeats(docs, min_words, threshold, width, banding, block))
+        texts, paragraphs = _match_paragraphs(docs, min_words, threshold, width, banding, block)
+        repeats = paragraphs.union(_later_windows(texts, min_words)).groupBy("row_key")
+        totals = exprs("collect_set(array(first, first + words)) AS cuts", "sum(words) AS words")
+        cuts = keep(repeats.agg(*totals).where(f"words >= {min_words}").drop("words"))
     return _cut(docs, cuts, min_words)
 
 
-def _repeats(
+def _match_paragraphs(
     docs: DataFrame,
     min_words: int,
     threshold: float,
     width: int,
     banding: tuple[int, int],
     block: int,
-) -> DataFrame:
-    """``row_key, cuts``: the ranges of words that repeat earlier documents, if they are enough."""
+) -> tuple[DataFrame, DataFrame]:
+    """The texts with any collision, and ``row_key, first, words`` of the repeated paragraphs."""
     keyed = docs.selectExpr(ROW_KEY, TEXT)
-    signed = _numbered(_signatures(keyed, min_words, width))
-    paragraphs = signed.selectExpr("row_key", "rank", "inline(paragraphs)")
-    # Paragraphs with equal words are one node, however many they are.
-    nodes = staged(
-        _banded(keyed, width, *banding)
-        .groupBy("digest")
-        .agg(
-            *exprs(
-                "min(struct(rank, row_key, first, words, bands)) AS earliest",
-                "max(rank) AS last_rank",
-            )
+    with scratch_tables(docs.sparkSession) as keep:
+        signed = staged(_signatures(keyed, min_words, width).selectExpr("*", _RANK), "zstd")
+        # Paragraphs with equal words are one node, however many they are.
+        earliest = "min(struct(rank, row_key, first, words, bands)) AS earliest"
+        nodes = staged(
+            _banded(keyed, width, *banding)
+            .groupBy("digest")
+            .agg(*exprs(earliest, "max(rank) AS last_rank"))
+            .select("digest", "earliest.*", "last_rank")
+            .selectExpr("*", "monotonically_increasing_id() AS node")
         )
-        .selectExpr("digest", "earliest.*", "last_rank", "monotonically_increasing_id() AS node")
-    )
-    bands = nodes.selectExpr("node", "words AS size", "0D AS oddness", "explode(bands) AS group")
-    collisions = staged(in_blocks(bands, block))
-
-    colliding = nodes.join(collisions.select("node"), "node", "left_semi")
-    paragraph = "struct(node, struct(rank, digest) AS label, first, words) AS paragraph"
-    asked = (
-        colliding.selectExpr("row_key", paragraph)
-        .unionByName(_window_collisions(signed), allowMissingColumns=True)
-        .groupBy("row_key")
-        .agg(*exprs("collect_list(paragraph) AS paragraphs", "collect_set(minimum) AS minima"))
-    )
-    texts = _numbered(with_texts(asked, docs).dropDuplicates(["row_key"]))
-
-    sets = staged(_paragraph_sets(texts, width))
-    components = link_blocks(collisions, sets, threshold, block)
-    cuts = _later_paragraphs(paragraphs, nodes, components).union(_later_windows(texts, min_words))
-    totals = exprs("collect_set(array(first, first + words)) AS cuts", "sum(words) AS words")
-    return cuts.groupBy("row_key").agg(*totals).where(f"words >= {min_words}").drop("words")
+        bands = nodes.selectExpr("node", "words AS size", "0D AS oddness", "explode(bands) group")
+        collisions = staged(in_blocks(bands, block))
+
+        colliding = nodes.join(collisions.select("node"), "node", "left_semi")
+        paragraph = "struct(node, struct(rank, digest) AS label, first, words) AS paragraph"
+        asked = (
+            colliding.selectExpr("row_key", paragraph)
+            .unionByName(_window_collisions(signed), allowMissingColumns=True)
+            .groupBy("row_key")
+            .agg(*exprs("collect_list(paragraph) AS paragraphs", "collect_set(minimum) AS minima"))
+        )
+        texts = with_texts(asked, docs).dropDuplicates(["row_key"])
+        texts = keep(texts.selectExpr("*", _RANK), "zstd")
 
+        sets = staged(_paragraph_sets(texts, width))
+        components = link_blocks(collisions, sets, threshold, block)
+        paragraphs = signed.selectExpr("row_key", "rank", "inline(paragraphs)")
+        return texts, keep(_later_paragraphs(paragraphs, nodes, components))
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add a unique ``row_no``, and the ``rank`` by which the smallest keeps what is shared."""
-    return staged(rows.selectExpr("*", _RANK, "monotonically_increasing_id() AS row_no"), "zstd")
 
+def _stretches(words: Words, size: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows of ``size`` words with one smallest phrase hash, their MinHash.
 
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first word and smallest phrase hash of every window of ``size`` words."""
+    Each has its text, its first word, its number of windows and that minimum.
+    """
     phrase_words = (size + 2) // 3
     phrases_per_window = size - phrase_words + 1
     windows = np.maximum(words.counts - size + 1, 0)
-    firsts = ranges(words.firsts, windows)
+    text, firsts = np.repeat(np.arange(len(windows)), windows), ranges(words.firsts, windows)
     minima, span = words.phrases(np.arange(len(words.starts) - phrase_words + 1), phrase_words), 1
     while span < phrases_per_window:
         step = min(span, phrases_per_window - span)
         minima, span = np.minimum(minima[:-step], minima[step:]), span + step
-    return np.repeat(np.arange(len(windows)), windows), firsts, minima[firsts]
+    minima = minima[firsts]
+    starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(minima, prepend=0) != 0))
+    return text[starts], firsts[starts], np.diff(starts, append=len(text)), minima[starts]
 
 
 def _paragraphs(words: Words, width: int) -> tuple[np.ndarray, dict, np.ndarray, np.ndarray]:
@@ -180,12 +179,11 @@ def _signatures(texts: DataFrame, min_words: int, width: int) -> DataFrame:
         words = Words(batch["text"])
         owners, columns, *_ = _paragraphs(words, width)
         paragraphs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-        text, _, minima = _windows(words, min_words)
-        changed = (np.diff(text, prepend=-1) != 0) | (np.diff(minima, prepend=0) != 0)
+        text, *_, minima = _stretches(words, min_words)
         return {
             "row_key": batch["row_key"],
             "paragraphs": ragged(paragraphs, np.bincount(owners, minlength=len(batch))),
-            "minima": ragged(minima[changed], np.bincount(text[changed], minlength=len(batch))),
+            "minima": ragged(minima, np.bincount(text, minlength=len(batch))),
         }
 
     paragraph = "struct<first: long, words: long, digest: binary>"
@@ -217,48 +215,59 @@ def _later_paragraphs(paragraphs: DataFrame, nodes: DataFrame, components: DataF
     """``row_key, first, words`` of the paragraphs outside their component's earliest document."""
     copied = nodes.where("rank < last_rank").select("digest", "rank")
     holders = copied.union(components.select("node.digest", "root.rank"))
-    keepers = summary(holders.groupBy("digest").agg(*exprs("min(rank) AS keeper")))
+    keepers = staged(holders.groupBy("digest").agg(*exprs("min(rank) AS keeper")))
     later = lookup(paragraphs, keepers, ["digest"]).where("rank > keeper")
     return later.select("row_key", "first", "words")
 
 
 def _later_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``row_key, first, words`` of the runs of windows that an earlier document has too.
+    """``row_key, first, words`` of the windows that an earlier document has too.
 
-    Windows are equal if both their MinHash and the hash of all their words are, 128 bits together.
+    A stretch that an earlier document has whole needs no closer look, so only distinct stretches
+    are compared window by window. Either comparison is on the MinHash and a hash of all the words,
+    128 bits together.
     """
+    stretches, key = staged(_colliding_stretches(texts, size)), ["minimum", "whole"]
+    holders = exprs("min(rank) AS earliest", "max(rank) AS latest", "first(phrases) AS phrases")
+    distinct = staged(stretches.groupBy(*key).agg(*holders))
+
+    windows = distinct.selectExpr(*key, "earliest", "posexplode(phrases) AS (place, phrase)")
+    holders = exprs("min(earliest) AS keeper", "max(earliest) AS last")
+    keepers = staged(windows.groupBy("minimum", "phrase").agg(*holders).where("keeper < last"))
+    in_part = (
+        lookup(KeyFilter(keepers, "phrase").passed(windows), keepers, ["minimum", "phrase"])
+        .where("earliest > keeper")
+        .groupBy(*key)
+        .agg(*exprs("collect_list(place) AS places"))
+    )
+    repeated = distinct.drop("phrases").join(in_part, key, "left")
+    repeated = staged(repeated.where("earliest < latest OR places IS NOT NULL"))
+    singly = f"transform(places, place -> struct(first + place AS first, {size}L AS words))"
+    spans = f"inline(if(rank > earliest, array(struct(first, words)), {singly}))"
+    return lookup(stretches.drop("phrases"), repeated, key).selectExpr("row_key", spans)
+
+
+def _colliding_stretches(texts: DataFrame, size: int) -> DataFrame:
+    """The stretches with one of the ``minima``, hashed as a ``whole`` and by window."""
 
     def colliding(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
-        text, firsts, minima = _windows(words, size)
-        shared = np.isin(minima, batch["minima"].flatten().to_numpy())
-        text, firsts = text[shared], firsts[shared]
+        columns = _stretches(words, size)
+        shared = np.isin(columns[-1], batch["minima"].flatten().to_numpy())
+        text, firsts, windows, minima = (column[shared] for column in columns)
         return {
-            "row_no": batch["row_no"].take(text),
-            "rank": batch["rank"].take(text),
-            "first": (firsts - words.firsts[text]).astype(np.int32),
-            "minimum": minima[shared],
-            "phrase": words.phrases(firsts, size),
+            "row_key": batch["row_key"].take(text),
+            "first": firsts - words.firsts[text],
+            "words": windows + size - 1,
+            "minimum": minima,
+            "whole": words.phrases(firsts, windows + size - 1),
+            "phrases": ragged(words.phrases(ranges(firsts, windows), size), windows),
         }
 
-    wanted = texts.where("size(minima) > 0").select("row_no", "rank", "minima", "text")
-    schema = "row_no long, rank long, first int, minimum long, phrase long"
-    windows = staged(map_texts(wanted, lambda: colliding, schema))
-    key = ["minimum", "phrase"]
-    keepers = windows.groupBy(*key).agg(*exprs("min(rank) AS keeper", "max(rank) AS last"))
-    keepers = staged(keepers.where("keeper < last").drop("last"))
-    run_starts = "filter(firsts, (first, i) -> NOT get(firsts, i - 1) <=> first - 1)"
-    run_ends = "filter(firsts, (first, i) -> NOT get(firsts, i + 1) <=> first + 1)"
-    run = f"struct(bigint(first) AS first, bigint(last - first + {size}) AS words)"
-    return (
-        lookup(windows, keepers, key)
-        .where("rank > keeper")
-        .groupBy("row_no")
-        .agg(*exprs("sort_array(collect_list(first)) AS firsts"))
-        .selectExpr("row_no", f"inline(zip_with({run_starts}, {run_ends}, (first, last) -> {run}))")
-        .join(texts.select("row_no", "row_key"), "row_no")
-        .select("row_key", "first", "words")
-    )
+    wanted = texts.where("size(minima) > 0").select("row_key", "minima", "text")
+    hashes = "minimum long, whole long, phrases array<long>"
+    schema = f"{ROW_KEY_FIELD}, first long, words long, {hashes}"
+    return map_texts(wanted, lambda: colliding, schema).selectExpr("*", _RANK)
 
 
 def _cut(docs: DataFrame, cuts: DataFrame, min_words: int) -> DataFrame:
@@ -271,7 +280,7 @@ def _cut(docs: DataFrame, cuts: DataFrame, min_words: int) -> DataFrame:
         words = Words(batch["text"].take(affected))
         for row, base, first_word in zip(affected, words.bounds, words.firsts):
             data, parts, byte, character = texts[row].encode(), [], 0, 0
-            for first, end in _merged(batch["cuts"][row].as_py()):
+            for first, end in _merged(batch["cuts"][row].values.flatten().to_numpy()):
                 if end - first < min_words:
                     continue
                 low = words.starts[first_word + first] - base
@@ -297,9 +306,9 @@ def _cut(docs: DataFrame, cuts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _merged(cuts: list[list[int]]) -> list[list[int]]:
+def _merged(edges: np.ndarray) -> list[list[int]]:
     merged = []
-    for first, end in sorted(cuts):
+    for first, end in sorted(edges.reshape(-1, 2).tolist()):
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
