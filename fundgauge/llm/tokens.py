@@ -2,15 +2,16 @@
 
 import re
 from collections.abc import Iterable
-from itertools import batched, chain, compress
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fundgauge.llm.frames import DOC_ID, TEXT, Step, map_texts
+from fundgauge.llm.frames import DOC_ID, TEXT, Step, map_texts, ragged
 from fundgauge.llm.text import is_space, ranges, utf8_bytes
 
 REMEMBERED_WORDS = 1_200_000
@@ -65,7 +66,8 @@ class Encoder:
 
     The byte-level pre-tokenizer always ends a token between a visible character and white space,
     and between a letter and a comma or full stop, so texts may be cut and joined there. Any other
-    kind of tokenizer is given whole texts.
+    kind of tokenizer is given whole texts. Words are remembered in Arrow arrays, which take
+    far less memory than a dictionary.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -73,7 +75,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._token_bytes = _token_bytes(tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end."""
@@ -87,36 +89,44 @@ class Encoder:
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
 
-        encoded = self._encode_words(words.dictionary)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = words.indices.to_numpy()
-        counts = sizes[codes]
-        places = ranges((np.cumsum(sizes) - sizes)[codes], counts)
-        ends = np.r_[0, np.cumsum(counts)][np.searchsorted(cuts, bounds[1:])]
-        return np.frombuffer(b"".join(encoded), "<u4")[places], ends
+        lists = self._encode_words(words.dictionary).take(words.indices)
+        ends = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+        return lists.flatten().to_numpy(), ends.astype(np.int64)
+
+    def _forget(self) -> None:
+        self._words = pa.chunked_array([], pa.large_string())
+        self._their_ids = pa.array([], pa.list_(pa.uint32()))
 
     def _ids(self, texts: Iterable[str]) -> np.ndarray:
         ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
         return np.fromiter(chain.from_iterable(ids), "<u4")
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
+        if len(self._words) > REMEMBERED_WORDS:
+            self._forget()
+        asked, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid().to_numpy())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        if len(new):
+            self._learn(distinct.take(new))
+        return self._their_ids.take(places)
+
+    def _learn(self, words: pa.Array) -> None:
         """New words are tokenized many at a time, and their ids told apart by counting bytes."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        is_new = ~np.fromiter(map(self._known.__contains__, words), bool, len(words))
-        data, bounds = utf8_bytes(distinct)
-        lasts, sizes = bounds[1:] - 1, np.diff(bounds)
+        data, bounds = utf8_bytes(words)
+        lasts = bounds[1:] - 1
         joinable = is_space(data[bounds[:-1]]) & _ends_visible(data[lasts - 1], data[lasts])
-        for word in compress(words, (is_new & ~joinable).tolist()):
-            self._known[word] = self._ids([word]).tobytes()
-        new = list(compress(words, (is_new & joinable).tolist()))
-        ids = self._ids(map("".join, batched(new, WORDS_PER_CALL)))
-        word_ends, token_ends = sizes[is_new & joinable].cumsum(), self._token_bytes[ids].cumsum()
-        ends = (4 * np.searchsorted(token_ends, word_ends, side="right")).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(new, [packed[first:end] for first, end in zip([0, *ends], ends)]))
-        return list(map(self._known.__getitem__, words))
+        texts = words.to_numpy(zero_copy_only=False)
+        joined = map("".join, batched(texts[joinable].tolist(), WORDS_PER_CALL))
+        ids = self._ids(chain(texts[~joinable], joined))
+        order = np.argsort(joinable, stable=True)
+        word_ends, token_ends = np.diff(bounds)[order].cumsum(), self._token_bytes[ids].cumsum()
+        counts = np.diff(np.searchsorted(token_ends, word_ends, side="right"), prepend=0)
+        lists = ragged(ids, counts).take(np.argsort(order))
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._their_ids = pa.concat_arrays([self._their_ids, lists])
+        pa.default_memory_pool().release_unused()
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:

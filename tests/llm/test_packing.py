@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fundgauge.llm import queries
+from fundgauge.llm import queries, tokens
 from fundgauge.llm.fill_patterns import SumIndex, best_fit, fill_patterns, sequence_count
 from fundgauge.llm.packing import pack, sequences
 from fundgauge.llm.tokens import Encoder, token_pieces
@@ -34,7 +34,8 @@ def ids_of():
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_words_changes_no_id(monkeypatch, name):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 300)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer)
 
