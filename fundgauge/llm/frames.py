@@ -131,6 +131,9 @@ def map_texts(
             step = step or start()
             for part in _slices(batch, column, slice_bytes):
                 yield pa.RecordBatch.from_pydict(step(part), schema=fields)
+        # A worker is reused, and would otherwise hold on to all that any of its tasks has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
