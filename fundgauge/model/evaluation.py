@@ -101,7 +101,7 @@ def tune_forest(
     spark = rows.sparkSession
     with cached(rows):
         train, test = split_at(rows, test_start)
-        examples = None if test.isEmpty() else Examples.prepare(train)
+        examples = None if test.isEmpty() else Examples.prepare(train, settings.max_bins)
         simplest_first = product(sorted(depths), sorted(leaf_rows, reverse=True))
         jobs = [partial(trial, *shape) for shape in simplest_first] if examples else []
         trials = in_parallel(spark, *jobs)
