@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType
 
 from fundgauge.functions.ratings import CLASSES, brier_score
 from fundgauge.functions.sql import literal
-from fundgauge.model.forest import DEFAULT_FOREST, Examples, ForestSettings, RatingModel, fit_model
+from fundgauge.model.forest import DEFAULT_FOREST, Examples, ForestSettings, RatingModel
 from fundgauge.model.saved import SavedModel
 from fundgauge.schemas import DATE, DOUBLE, INT, LONG, struct
 from fundgauge.session import cached, in_parallel
@@ -69,16 +69,20 @@ def walk_forward(
 ) -> DataFrame:
     """Refit before each fold and test on its ``months``; skip a fold that lacks either set."""
 
-    def run_fold(start: date) -> tuple | None:
-        train, later = split_at(rows, start)
-        test = later.where(f"date < add_months({literal(start)}, {months})")
-        model = None if test.isEmpty() else fit_model(train, settings)
-        return None if model is None else (start, *evaluate(model, model.score(test)))
+    def run_fold(start: date, examples: Examples, test: DataFrame) -> tuple:
+        model = examples.fit(settings)
+        return start, *evaluate(model, model.score(test))
 
-    spark = rows.sparkSession
+    spark, jobs = rows.sparkSession, []
     with cached(rows):
-        folds = in_parallel(spark, *(partial(run_fold, start) for start in fold_starts))
-    return small_frame(spark, filter(None, folds), struct(fold_start=DATE, **SCORE_TYPES))
+        # One fold at a time, since each holds a copy of its training rows while it is prepared.
+        for start in fold_starts:
+            train, later = split_at(rows, start)
+            test = later.where(f"date < add_months({literal(start)}, {months})")
+            if not test.isEmpty() and (examples := Examples.prepare(train, settings.max_bins)):
+                jobs.append(partial(run_fold, start, examples, test))
+        folds = in_parallel(spark, *jobs)
+    return small_frame(spark, folds, struct(fold_start=DATE, **SCORE_TYPES))
 
 
 def tune_forest(

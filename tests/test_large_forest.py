@@ -81,3 +81,9 @@ def test_both_ways_of_growing_predict_equally_well(spark, monkeypatch):
     by_counts = fit_model(train, settings)
     expected, found = (evaluation.evaluate(m, m.score(test)).brier for m in (by_rows, by_counts))
     assert found == pytest.approx(expected, abs=0.02)
+
+
+def test_walking_forward_on_many_rows_keeps_nothing_per_row_and_tree(spark, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("fitted row by row"))
+    (fold,) = evaluation.walk_forward(planted(spark, 120_000), [day(191)], SMALL_FOREST).collect()
+    assert (fold.train_rows, fold.test_rows) == (111_000, 6000) and fold.accuracy > 0.9
