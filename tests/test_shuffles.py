@@ -2,10 +2,12 @@
 
 import pytest
 
+from fundgauge.operators.bars import settled_bars
 from fundgauge.plans import collection
 from fundgauge.schemas import PRICE_BARS
+from fundgauge.sources.inputs import input_path
 from fundgauge.store import tables
-from tests.builders import LONG_AGO, day, frame
+from tests.builders import LONG_AGO, day, frame, listings_of, metric_rows, write_tables
 from tests.work import shuffled
 
 # Made-up prices: 300 bars for each of ten funds.
@@ -28,3 +30,15 @@ def test_a_refresh_shuffles_only_the_indicators_that_it_changes(spark, store, de
     assert (changes.count(), store.read(tables.RAW_INDICATORS).count()) == (300, len(BARS))
     assert built.rows == 2 * len(BARS)
     assert refreshed.rows < 2 * len(BARS)
+
+
+def test_a_collection_shuffles_only_metrics_that_may_be_stored(spark, store, deliveries, tmp_path):
+    rows = [row for s in ("F0", "GONE") for row in metric_rows(s, close_price=[1] * 50)]
+    metrics = store.table(tables.FUND_METRICS)
+    metrics.attach(input_path(write_tables(tmp_path, fund_metrics=rows), "fund_metrics"))
+    listings = listings_of(spark, *SYMBOLS)
+    with shuffled(spark) as total:
+        collection.collect_metrics(store, listings, settled_bars(deliveries), day(300))
+    assert metrics.read().count() == 10 * 295 + 5 + 50
+    assert metrics.read().where(f"year(created_at) = {LONG_AGO.year}").count() == 100
+    assert total.rows < 2.5 * len(BARS)
