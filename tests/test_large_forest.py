@@ -87,3 +87,9 @@ def test_walking_forward_on_many_rows_keeps_nothing_per_row_and_tree(spark, monk
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("fitted row by row"))
     (fold,) = evaluation.walk_forward(planted(spark, 120_000), [day(191)], SMALL_FOREST).collect()
     assert (fold.train_rows, fold.test_rows) == (111_000, 6000) and fold.accuracy > 0.9
+
+
+@pytest.mark.parametrize("rows", [10**5, 10**7, 10**9])
+def test_a_task_s_packed_rows_are_bounded_at_any_size(rows):
+    row_bytes = histograms._row_type(len(FEATURES), ForestSettings().max_bins).itemsize
+    assert rows / histograms.task_count(rows, cores=12) * row_bytes <= 64e6
