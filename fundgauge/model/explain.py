@@ -1,5 +1,6 @@
 """What the model's answers depend on, found by scoring altered copies of its input rows."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,11 @@ from fundgauge.functions.sql import exprs, literal, over
 from fundgauge.model.forest import RatingModel, importance_ranks
 from fundgauge.operators.ordered import with_position
 from fundgauge.schemas import BAR_KEY, DOUBLE, FEATURES, INT, LONG, STRING, struct
+from fundgauge.session import cached
 from fundgauge.sources.inputs import small_frame
 
+MAX_ROWS_PER_TASK = 250_000
+
 PERMUTATION_SCHEMA = struct(
     feature=STRING,
     test_rows=LONG,
@@ -33,9 +37,11 @@ EXPLANATION_SCHEMA = struct(
 )
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """One partition per core. Spark would merge so few bytes, blind to the scoring ahead."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *BAR_KEY)
+def _spread(rows: DataFrame, count: int = 1) -> DataFrame:
+    """A partition per core, or more for a large ``count``. Spark is blind to the scoring ahead."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(count / (MAX_ROWS_PER_TASK * cores)), 1)
+    return rows.repartition(waves * cores, *BAR_KEY)
 
 
 def with_shuffled_features(rows: DataFrame, seed: int) -> DataFrame:
@@ -61,11 +67,11 @@ def permutation_importance(model: RatingModel | None, test: DataFrame, seed: int
         return small_frame(spark, [], PERMUTATION_SCHEMA)
     names = ", ".join(f"'{name}'" for name in ("intact", *FEATURES))
     values = [f"if(variant = '{name}', shuffled.{name}, {name}) AS {name}" for name in FEATURES]
-    variants = (
-        _spread(with_shuffled_features(test, seed))
-        .selectExpr("*", f"explode(array({names})) AS variant")
-        .selectExpr("variant", "label", *values)
-    )
+    with cached(test):
+        count = test.count()
+        paired = _spread(with_shuffled_features(test, seed), count)
+    copies = paired.selectExpr("*", f"explode(array({names})) AS variant")
+    variants = copies.selectExpr("variant", "label", *values)
     # Decimal sums do not depend on their order, so a feature without effect scores exactly 0.
     error = f"cast({brier_score('probabilities', 'label')} AS decimal(18,16))"
     totals = (

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from fundgauge.model import evaluation, forest, histograms
+from fundgauge.model import evaluation, explain, forest, histograms
 from fundgauge.model.forest import ForestSettings, fit_model
 from fundgauge.model.saved import SavedModel
 from fundgauge.schemas import BAR_KEY, FEATURES
@@ -93,3 +93,10 @@ def test_walking_forward_on_many_rows_keeps_nothing_per_row_and_tree(spark, monk
 def test_a_task_s_packed_rows_are_bounded_at_any_size(rows):
     row_bytes = histograms._row_type(len(FEATURES), ForestSettings().max_bins).itemsize
     assert rows / histograms.task_count(rows, cores=12) * row_bytes <= 64e6
+
+
+def test_many_test_rows_are_scored_in_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(explain, "MAX_ROWS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    spread = explain._spread(planted(spark, 300 * cores), 300 * cores)
+    assert spread.rdd.getNumPartitions() == 3 * cores
