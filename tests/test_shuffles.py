@@ -42,3 +42,11 @@ def test_a_collection_shuffles_only_metrics_that_may_be_stored(spark, store, del
     assert metrics.read().count() == 10 * 295 + 5 + 50
     assert metrics.read().where(f"year(created_at) = {LONG_AGO.year}").count() == 100
     assert total.rows < 2.5 * len(BARS)
+
+
+def test_a_backfill_shuffles_bars_but_no_metrics(spark, store, deliveries):
+    collection.register_funds(store, listings_of(spark, *SYMBOLS))
+    with shuffled(spark) as total:
+        collection.backfill_metrics(store, deliveries)
+    assert store.read(tables.FUND_METRICS).count() == 10 * 295
+    assert total.rows < 2.5 * len(BARS)
