@@ -48,7 +48,7 @@ def merge_price_sources(
     merged = merge_sources(deliveries, fetched_bars(fetches), file_bars)
     in_parallel(
         store.spark,
-        partial(store.table(tables.MERGED_PRICES).replace, merged),
+        partial(store.table(tables.MERGED_PRICES).replace, merged, in_place=True),
         partial(store.quarantine, "price_bars", rejected_deliveries(deliveries)),
         partial(store.quarantine, "price_lines", rejected_lines(parsed)),
     )

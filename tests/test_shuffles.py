@@ -4,7 +4,7 @@ import pytest
 
 from fundgauge.operators.bars import settled_bars
 from fundgauge.plans import collection
-from fundgauge.schemas import PRICE_BARS
+from fundgauge.schemas import PRICE_BARS, PRICE_FETCHES, PRICE_LINES
 from fundgauge.sources.inputs import input_path
 from fundgauge.store import tables
 from tests.builders import LONG_AGO, day, frame, listings_of, metric_rows, write_tables
@@ -50,3 +50,11 @@ def test_a_backfill_shuffles_bars_but_no_metrics(spark, store, deliveries):
         collection.backfill_metrics(store, deliveries)
     assert store.read(tables.FUND_METRICS).count() == 10 * 295
     assert total.rows < 2.5 * len(BARS)
+
+
+def test_merged_prices_are_written_where_they_were_settled(spark, store, deliveries):
+    sources = (deliveries, frame(spark, PRICE_FETCHES, []), frame(spark, PRICE_LINES, []))
+    with shuffled(spark) as total:
+        collection.collect_from_feed(store, listings_of(spark, *SYMBOLS), *sources, day(300))
+    assert store.read(tables.MERGED_PRICES).count() == len(BARS)
+    assert total.rows < 2.5 * len(BARS)
