@@ -5,18 +5,21 @@ weight times its deviation, and p the portfolio's series, the sum of all y u. Wi
 fund's risk contribution is y (s y + (1 - s) u . p). Setting that to 1 gives y from p, which leaves
 one equation in p alone, with as many unknowns as there are dates. Newton's method solves it.
 
-A run's funds are dealt over bounded blocks. Each block first solves the equation as if all were
+A run's funds are worked on in bounded blocks. Each block first solves the equation as if all were
 like it, which is exact for a run of one block. A larger run goes on from their mean, by steps for
-which Spark sums the terms of all its funds.
+which Spark sums the terms of all its funds. Every task sends a matrix of dates by dates for each of
+its runs, so a run is kept in as few tasks as hold its funds, and spare cores take other runs.
 """
 
+import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +28,23 @@ from fundgauge.functions.sql import exprs
 from fundgauge.operators.ratings import IS_BUY
 from fundgauge.operators.return_series import (
     FUNDS_PER_BLOCK,
-    IS_MEASURABLE,
     MATRIX_ROWS,
+    MIN_RETURNS,
     as_matrix,
     as_rows,
-    blocks,
     calendar,
     series_of,
     summed,
     unit_rows,
 )
-from fundgauge.session import materialize, shuffle_width
+from fundgauge.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_STEPS = 500
 # After a step this small, relative to the portfolio's series, only rounding is left.
 LAST_STEP = 1e-10
+BLOCKS_PER_TASK = 16
 
 Portfolios = dict[int, np.ndarray]
 
@@ -58,15 +61,15 @@ def equal_risk_weights(
     if not 0 < shrinkage <= 1:
         raise ValueError("The shrinkage must be above 0 and at most 1")
     positions = materialize(_positions(ratings.where(IS_BUY), metrics, block))
-    measurable = positions.where(IS_MEASURABLE)
+    measurable = positions.where("size(runs) > 0").drop("left_out")
     days = calendar(measurable)
-    solved, estimated = _by_blocks(measurable, days, shrinkage)
+    solved, estimated = _by_blocks(measurable, days, shrinkage, block)
     solved |= _newton(estimated, lambda trials: _steps(measurable, days, trials, shrinkage))
 
     stakes = materialize(_stakes(measurable, days, solved, shrinkage))
     totals = stakes.groupBy("run").agg(*exprs("sum(stake) AS total", "count(*) AS funds"))
-    left_out = positions.where(f"NOT {IS_MEASURABLE}")
-    stakes = stakes.union(left_out.selectExpr("run", "fund_symbol", "size(series)", "0D"))
+    left_out = positions.selectExpr("fund_symbol", "inline(left_out)")
+    stakes = stakes.union(left_out.selectExpr("run", "fund_symbol", "return_count", "0D"))
     # There is one total per run date, so the calendar bounds this broadcast.
     return stakes.join(F.broadcast(totals), "run", "left").selectExpr(
         "date_from_unix_date(run) AS week_start",
@@ -78,13 +81,37 @@ def equal_risk_weights(
 
 
 def _positions(buys: DataFrame, metrics: DataFrame, block: int) -> DataFrame:
-    """``run, fund_symbol``, the ``series`` known by then, and the run's number of ``blocks``."""
+    """Each bought fund's ``series``, the ``runs`` that can measure it and those ``left_out``."""
     histories = metrics.groupBy("fund_symbol").agg(*exprs(series_of("returns_1w")))
-    buys = buys.selectExpr("unix_date(week_start) AS run", "fund_symbol")
-    sizes = buys.groupBy("run").agg(*exprs(f"ceil(count(*) / {block}) AS blocks"))
-    known = "coalesce(filter(series, point -> point.day <= run), array()) AS series"
-    rows = buys.join(histories, "fund_symbol", "left").join(F.broadcast(sizes), "run")
-    return rows.selectExpr("run", "fund_symbol", "blocks", known).sortWithinPartitions("run")
+    bought = materialize(
+        buys.groupBy("fund_symbol").agg(*exprs("collect_list(unix_date(week_start)) AS runs"))
+    )
+    funds, total = bought.selectExpr("count(*)", "sum(size(runs))").first()
+    cores = buys.sparkSession.sparkContext.defaultParallelism
+    fund_groups = math.ceil((funds or 1) / (BLOCKS_PER_TASK * block))
+    run_groups = math.ceil(min(cores / fund_groups, (total or 1) / block))
+    task = F.expr(f"pmod(hash(fund_symbol), {fund_groups}) * {run_groups} + run_group")
+    own_runs = f"filter(runs, run -> pmod(hash(run), {run_groups}) = run_group) AS runs"
+    measures = "coalesce(run >= long_from AND run >= varied_from, false)"
+    known = "struct(run AS run, size(filter(series, point -> point.day <= run)) AS return_count)"
+    return (
+        bought.join(histories, "fund_symbol", "left")
+        .selectExpr("*", f"explode(sequence(0, {run_groups - 1})) AS run_group")
+        .selectExpr("fund_symbol", "run_group", own_runs, "coalesce(series, array()) AS series")
+        .where("size(runs) > 0")
+        .repartitionById(fund_groups * run_groups, task)
+        .selectExpr(
+            "*",
+            f"get(series, {MIN_RETURNS - 1}).day AS long_from",
+            "get(filter(series, point -> point.value != series[0].value), 0).day AS varied_from",
+        )
+        .selectExpr(
+            "fund_symbol",
+            "series",
+            f"filter(runs, run -> {measures}) AS runs",
+            f"transform(filter(runs, run -> NOT {measures}), run -> {known}) AS left_out",
+        )
+    )
 
 
 def _exposures(units: np.ndarray, portfolio: np.ndarray, shrinkage: float) -> np.ndarray:
@@ -126,34 +153,60 @@ def _newton(trials: Portfolios, steps: Callable[[Portfolios], dict[int, tuple]])
 
 
 def _by_blocks(
-    positions: DataFrame, days: np.ndarray, shrinkage: float
+    positions: DataFrame, days: np.ndarray, shrinkage: float, block: int
 ) -> tuple[Portfolios, Portfolios]:
     """The portfolios of the runs with one block, and estimates for those with more."""
+    sizes = dict(positions.selectExpr("explode(runs) AS run").groupBy("run").count().collect())
 
-    def solve(funds: pa.Table) -> pa.Table:
-        units, copies = unit_rows(funds.sort_by("fund_symbol"), days)[0], funds["blocks"][0].as_py()
+    def alone(units: np.ndarray, copies: float) -> np.ndarray:
         # The portfolio lies in the span of its funds, which is smaller if they are few.
         basis, reduced = np.linalg.qr(units.T)
 
         def steps(trials: Portfolios) -> dict:
             return {0: _step(copies * _terms(reduced.T, trials[0], shrinkage), trials[0])}
 
-        portfolio = basis @ _newton({0: np.zeros(len(reduced))}, steps)[0]
-        return pa.table(as_rows(portfolio[None] / copies, funds["run"][0].as_py()))
-
-    dealt = positions.selectExpr("*", "pmod(xxhash64(fund_symbol), blocks) AS block")
-    dealt = dealt.repartition(shuffle_width(positions.sparkSession), "run", "block")
-    means = summed(dealt.groupBy("run", "block").applyInArrow(solve, MATRIX_ROWS)).collect()
-    portfolios = {row.matrix: np.array(row.cells) for row in means}
-    split = positions.where("blocks > 1").select("run").distinct().collect()
-    return portfolios, {run: portfolios.pop(run) for (run,) in split}
-
-
-def _by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for block in blocks(batches):
-        runs = block["run"].to_numpy()
-        for run in np.unique(runs).tolist():
-            yield run, block.filter(runs == run)
+        return basis @ _newton({0: np.zeros(len(reduced))}, steps)[0]
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, funds in _by_run(batches, block=block):
+            units, copies = unit_rows(funds, days[days <= run])[0], sizes[run] / len(funds)
+            # The last cell counts the run's blocks.
+            yield as_rows(np.append(alone(units, copies) / copies, 1)[None], run)
+
+    solved, estimated = {}, {}
+    for run, _, (*mean, blocks) in summed(positions.mapInArrow(solve, MATRIX_ROWS)).collect():
+        (solved if blocks == 1 else estimated)[run] = np.array(mean)
+    return solved, estimated
+
+
+def _by_run(
+    batches: Iterator[pa.RecordBatch],
+    wanted: Container[int] | None = None,
+    block: int = FUNDS_PER_BLOCK,
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The funds of a task run by run, in even blocks."""
+    if not (batches := list(batches)):
+        return
+    funds = pa.concat_batches(batches).sort_by("fund_symbol")
+    batches.clear()
+    runs = pc.list_flatten(funds["runs"]).to_numpy()
+    owners = pc.list_parent_indices(funds["runs"]).to_numpy()
+    for run in np.unique(runs).tolist():
+        if wanted is None or run in wanted:
+            bought = owners[runs == run]
+            blocks = math.ceil(len(bought) / block)
+            for first in range(blocks):
+                yield run, _known_by(funds.take(bought[first::blocks]), run)
+
+
+def _known_by(funds: pa.RecordBatch, run: int) -> pa.RecordBatch:
+    """The funds with their ``series`` up to the day of the run."""
+    points = pc.list_flatten(funds["series"])
+    known = pc.struct_field(points, "day").to_numpy() <= run
+    holders = pc.list_parent_indices(funds["series"]).to_numpy()[known]
+    firsts = np.searchsorted(holders, np.arange(len(funds) + 1)).astype(np.int32)
+    series = pa.ListArray.from_arrays(firsts, points.filter(known))
+    return pa.record_batch({"fund_symbol": funds["fund_symbol"], "series": series})
 
 
 def _steps(positions: DataFrame, days: np.ndarray, trials: Portfolios, shrinkage: float) -> dict:
@@ -161,16 +214,16 @@ def _steps(positions: DataFrame, days: np.ndarray, trials: Portfolios, shrinkage
     shared = positions.sparkSession.sparkContext.broadcast(trials)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, parts in groupby(_by_run(batches), itemgetter(0)):
-            units = (unit_rows(funds, days)[0] for _, funds in parts)
-            yield as_rows(sum(_terms(some, shared.value[run], shrinkage) for some in units), run)
+        for run, funds in _by_run(batches, shared.value):
+            units = unit_rows(funds, days[days <= run])[0]
+            yield as_rows(_terms(units, shared.value[run], shrinkage), run)
 
     def solve(terms: pa.Table) -> pa.Table:
         run = terms["matrix"][0].as_py()
         gap, step = _step(as_matrix(terms), shared.value[run])
         return pa.table({"run": [run], "gap": [gap], "step": [step]})
 
-    terms = summed(positions.where(F.col("run").isin(*trials)).mapInArrow(add_up, MATRIX_ROWS))
+    terms = summed(positions.mapInArrow(add_up, MATRIX_ROWS))
     steps = terms.groupBy("matrix").applyInArrow(solve, "run long, gap double, step array<double>")
     return {run: (gap, np.array(step)) for run, gap, step in steps.collect()}
 
@@ -183,9 +236,9 @@ def _stakes(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, funds in _by_run(batches):
-            units, deviations = unit_rows(funds, days)
+            units, deviations = unit_rows(funds, days[days <= run])
             columns = {
-                "run": funds["run"],
+                "run": np.full(len(funds), run, np.int32),
                 "fund_symbol": funds["fund_symbol"],
                 "return_count": funds["series"].value_lengths(),
                 "stake": _exposures(units, shared.value[run], shrinkage) / deviations,

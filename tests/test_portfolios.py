@@ -9,6 +9,7 @@ from fundgauge.operators.outcomes import rating_trades
 from fundgauge.queries import risk
 from tests.builders import bars_of, day, frame, funds_of, tuples
 from tests.compare import duck, stated
+from tests.work import shuffled
 
 RATINGS = "fund_symbol string, week_start date, rated_class int"
 RETURNS = "fund_symbol string, date date, returns_1w double"
@@ -65,6 +66,17 @@ def test_twins_opposites_and_gaps_are_weighted_alike_in_one_block_or_many(spark,
     assert_equal_risk(found, returns.toPandas(), 0.02)
 
 
+def test_a_run_s_matrix_is_not_shuffled_by_every_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    funds = spark.range(300, numPartitions=8).selectExpr("string(id) AS fund_symbol")
+    days = funds.selectExpr("*", f"explode(sequence(DATE '{day(1)}', DATE '{day(200)}')) AS date")
+    returns = days.selectExpr("*", "hash(*) / 1e11 + hash(date) / 1e11 AS returns_1w")
+    ratings = funds.selectExpr("*", f"DATE '{day(200)}' AS week_start", "3 AS rated_class")
+    with shuffled(spark) as total:
+        assert equal_risk_weights(ratings, returns, block=100).where("weight > 0").count() == 300
+    assert total.size < 25 * 200 * 200 * 8
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_factors_equal_a_singular_value_decomposition(spark, request, tables):
     folder = request.getfixturevalue(tables)
