@@ -14,7 +14,7 @@ from fundgauge.operators.bars import (
 )
 from fundgauge.operators.features import labelled_metrics
 from fundgauge.operators.indicators import CONTEXT_BARS, with_indicators
-from fundgauge.operators.series import ALL_DATES
+from fundgauge.operators.series import ALL_DATES, history_tasks
 from fundgauge.operators.skew import newest
 from fundgauge.operators.validation import (
     accepted,
@@ -52,14 +52,14 @@ def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
             "close AS close_price",
             "returns_1w IS NULL AS warming_up",
         )
-        metrics = store.table(tables.FUND_METRICS)
+        upsert = partial(store.table(tables.FUND_METRICS).upsert, in_place=True)
         quarantine = store.table(tables.quarantine_of("fund_metrics"))
         unfit, cleared = "warming_up OR reason IS NOT NULL", "warming_up OR reason IS NULL"
         with cached(check_metrics(rows)) as checked:
             findings = checked.selectExpr("* EXCEPT (origin)", f"{origin_of(BAR_KEY)} AS origin")
             in_parallel(
                 store.spark,
-                partial(metrics.upsert, _created_now(checked), delete_when=unfit, once=once),
+                partial(upsert, _created_now(checked), delete_when=unfit, once=once),
                 partial(quarantine.upsert, findings, delete_when=cleared, once=once),
             )
 
@@ -71,7 +71,8 @@ def collect_continuously(store: Store, deliveries: DataFrame) -> StreamJob:
             cached(bars.with_context(first_changes(arrived), CONTEXT_BARS)) as funds,
         ):
             stored = bars.rows.read_since(funds)
-            store_metrics(revised_histories(stored, arrived, DELIVERY_ORDER), once)
+            histories = revised_histories(stored, arrived, DELIVERY_ORDER, history_tasks(batch))
+            store_metrics(histories, once)
             # The bars go last: until they are stored, a replay finds the same changes again.
             bars.upsert(arrived, DELIVERY_ORDER, once)
 

@@ -5,8 +5,9 @@ import pytest
 from fundgauge.operators.bars import settled_bars
 from fundgauge.plans import collection
 from fundgauge.schemas import PRICE_BARS, PRICE_FETCHES, PRICE_LINES
-from fundgauge.sources.inputs import input_path
+from fundgauge.sources.inputs import input_path, stream_input
 from fundgauge.store import tables
+from fundgauge.streaming.metrics import collect_continuously
 from tests.builders import LONG_AGO, day, frame, listings_of, metric_rows, write_tables
 from tests.work import shuffled
 
@@ -58,3 +59,12 @@ def test_merged_prices_are_written_where_they_were_settled(spark, store, deliver
         collection.collect_from_feed(store, listings_of(spark, *SYMBOLS), *sources, day(300))
     assert store.read(tables.MERGED_PRICES).count() == len(BARS)
     assert total.rows < 2.5 * len(BARS)
+
+
+def test_a_stream_shuffles_bars_but_no_new_metrics(spark, store, tmp_path):
+    collection.register_funds(store, listings_of(spark, *SYMBOLS))
+    stream = stream_input(spark, write_tables(tmp_path / "in", price_bars=BARS), "price_bars")
+    with shuffled(spark) as total:
+        collect_continuously(store, stream).catch_up()
+    assert store.read(tables.FUND_METRICS).count() == 10 * 295
+    assert total.rows < 3.5 * len(BARS)
