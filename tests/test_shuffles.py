@@ -1,7 +1,10 @@
 """Jobs that store long histories must not send them through one shuffle after another."""
 
+from datetime import timedelta
+
 import pytest
 
+from fundgauge.operators.as_known import latest_as_known
 from fundgauge.operators.bars import settled_bars
 from fundgauge.plans import collection
 from fundgauge.schemas import PRICE_BARS, PRICE_FETCHES, PRICE_LINES
@@ -68,3 +71,12 @@ def test_a_stream_shuffles_bars_but_no_new_metrics(spark, store, tmp_path):
         collect_continuously(store, stream).catch_up()
     assert store.read(tables.FUND_METRICS).count() == 10 * 295
     assert total.rows < 3.5 * len(BARS)
+
+
+def test_audits_are_not_shuffled_once_for_each_of_their_bars(spark, deliveries):
+    rows = [(s, day(n), LONG_AGO + timedelta(n)) for s in SYMBOLS for n in range(60, 300, 7)]
+    audits = frame(spark, "fund_symbol string, week_start date, known_at timestamp_ntz", rows)
+    with shuffled(spark) as total:
+        found = latest_as_known(deliveries, audits).collect()
+    assert sorted((r.fund_symbol, day(r.known_bars)) for r in found) == [row[:2] for row in rows]
+    assert total.rows < 6 * len(BARS) + 20 * len(rows)
