@@ -6,12 +6,13 @@ import pytest
 
 from fundgauge.operators.as_known import latest_as_known
 from fundgauge.operators.bars import settled_bars
+from fundgauge.operators.indicators import with_indicators
 from fundgauge.plans import collection
 from fundgauge.schemas import PRICE_BARS, PRICE_FETCHES, PRICE_LINES
 from fundgauge.sources.inputs import input_path, stream_input
-from fundgauge.store import tables
+from fundgauge.store import table, tables
 from fundgauge.streaming.metrics import collect_continuously
-from tests.builders import LONG_AGO, day, frame, listings_of, metric_rows, write_tables
+from tests.builders import LONG_AGO, day, frame, listings_of, metric_rows, tuples, write_tables
 from tests.work import shuffled
 
 # Made-up prices: 300 bars for each of ten funds.
@@ -36,6 +37,17 @@ def test_a_refresh_shuffles_only_the_indicators_that_it_changes(spark, store, de
     assert refreshed.rows < 2 * len(BARS)
 
 
+def test_unchanged_rows_of_large_partitions_are_copied(spark, store, deliveries, monkeypatch):
+    monkeypatch.setattr(table, "SMALL_PARTITION_BYTES", 0)
+    collection.build_indicator_table(store, deliveries)
+    late = [(len(BARS) + n, "F0", day(n), 9.0, 1, LONG_AGO) for n in (20, 301)]
+    with shuffled(spark) as refreshed:
+        collection.refresh_indicator_table(store, frame(spark, PRICE_BARS, late))
+    recomputed = with_indicators(settled_bars(frame(spark, PRICE_BARS, BARS + late)))
+    assert tuples(store.read(tables.RAW_INDICATORS)) == tuples(recomputed)
+    assert refreshed.rows < len(BARS)
+
+
 def test_a_collection_shuffles_only_metrics_that_may_be_stored(spark, store, deliveries, tmp_path):
     rows = [row for s in ("F0", "GONE") for row in metric_rows(s, close_price=[1] * 50)]
     metrics = store.table(tables.FUND_METRICS)
