@@ -100,3 +100,13 @@ def test_many_test_rows_are_scored_in_more_tasks_than_cores(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     spread = explain._spread(planted(spark, 300 * cores), 300 * cores)
     assert spread.rdd.getNumPartitions() == 3 * cores
+
+
+def test_a_large_forest_scores_in_batches_exactly_as_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    noise = "int(pmod(hash(*), 4)) AS label"
+    rows = planted(spark, 3000).selectExpr("* EXCEPT (label)", noise)
+    model = fit_model(rows, ForestSettings(trees=4, min_leaf_rows=2))
+    expected = replace(model, scorer=None).score(rows).collect()
+    monkeypatch.setattr(model.forest, "transform", lambda *_: pytest.fail("scored row by row"))
+    assert model.score(rows).collect() == expected
