@@ -110,3 +110,13 @@ def test_a_large_forest_scores_in_batches_exactly_as_row_by_row(spark, monkeypat
     expected = replace(model, scorer=None).score(rows).collect()
     monkeypatch.setattr(model.forest, "transform", lambda *_: pytest.fail("scored row by row"))
     assert model.score(rows).collect() == expected
+
+
+def test_a_loaded_large_forest_scores_in_batches_as_the_fitted_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    rows, saved = planted(spark, 3000), SavedModel(spark, tmp_path)
+    fitted = fit_model(rows, ForestSettings(trees=4, min_leaf_rows=2, features_per_split=1))
+    saved.save(fitted)
+    loaded = saved.load()
+    monkeypatch.setattr(loaded.forest, "transform", lambda *_: pytest.fail("scored row by row"))
+    assert loaded.score(rows).collect() == replace(fitted, scorer=None).score(rows).collect()
