@@ -118,7 +118,7 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register funds and upsert the indicators of a period of prices."""
     store = _store(spark, args)
     inputs = collection.collection_inputs(store, args.input)
-    collection.collect_metrics(store, *inputs, args.as_of, args.period)
+    collection.collect_metrics(store, *inputs, args.as_of, args.period, dealt=True)
     return store.read(tables.COLLECTED_ROWS).orderBy("fund_symbol")
 
 

@@ -45,7 +45,8 @@ def collect_metrics(
 ) -> DataFrame:
     """The stored metrics after funds are registered and a period of raw prices is collected."""
     store = scratch_store(spark, folder, FUNDS, FUND_METRICS, run_time=run_time)
-    collection.collect_metrics(store, *collection.collection_inputs(store, folder), as_of, period)
+    inputs = collection.collection_inputs(store, folder)
+    collection.collect_metrics(store, *inputs, as_of, period, dealt=True)
     return store.read(FUND_METRICS)
 
 
@@ -68,7 +69,8 @@ def collection_summary(
 ) -> DataFrame:
     """How many metric rows a collection stores per fund and, without a symbol, in total."""
     store = scratch_store(spark, folder, FUNDS)
-    collection.collect_metrics(store, *collection.collection_inputs(store, folder), as_of, period)
+    inputs = collection.collection_inputs(store, folder)
+    collection.collect_metrics(store, *inputs, as_of, period, dealt=True)
     return store.read(COLLECTED_ROWS)
 
 

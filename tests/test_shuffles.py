@@ -4,8 +4,9 @@ from datetime import timedelta
 
 import pytest
 
+from fundgauge.operators import series, skew
 from fundgauge.operators.as_known import latest_as_known
-from fundgauge.operators.bars import settled_bars
+from fundgauge.operators.bars import settled_bars, settled_histories
 from fundgauge.operators.indicators import with_indicators
 from fundgauge.plans import collection
 from fundgauge.schemas import PRICE_BARS, PRICE_FETCHES, PRICE_LINES
@@ -92,3 +93,27 @@ def test_audits_are_not_shuffled_once_for_each_of_their_bars(spark, deliveries):
         found = latest_as_known(deliveries, audits).collect()
     assert sorted((r.fund_symbol, day(r.known_bars)) for r in found) == [row[:2] for row in rows]
     assert total.rows < 6 * len(BARS) + 20 * len(rows)
+
+
+def test_a_folder_s_deliveries_are_shuffled_once(spark, store, configure, tmp_path, monkeypatch):
+    # As for large tables: several tasks, and a catalogue that is not broadcast.
+    monkeypatch.setattr(series, "MIN_BYTES_PER_TASK", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listings = tuples(listings_of(spark, *SYMBOLS))
+    folder = write_tables(tmp_path / "in", price_bars=BARS, fund_listings=listings)
+    with shuffled(spark) as total:
+        inputs = collection.collection_inputs(store, folder)
+        collection.collect_metrics(store, *inputs, day(300), dealt=True)
+    assert store.read(tables.FUND_METRICS).count() == 10 * 295
+    assert total.rows < 1.2 * len(BARS)
+
+
+def test_a_fund_that_floods_the_feed_is_settled_before_it_is_dealt(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1000)
+    flood = [(len(BARS) + n, "F0", day(1 + n % 2), 1.0 + n, 1, LONG_AGO) for n in range(9000)]
+    deliveries = frame(spark, PRICE_BARS, BARS + flood)
+    with shuffled(spark) as total:
+        found = tuples(settled_histories(deliveries))
+    assert found == tuples(settled_bars(deliveries))
+    assert total.rows < 1.2 * len(BARS)
