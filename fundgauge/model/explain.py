@@ -119,10 +119,14 @@ def explain_ratings(model: RatingModel | None, rows: DataFrame) -> DataFrame:
         return small_frame(rows.sparkSession, [], EXPLANATION_SCHEMA)
     weights = _reveal_weights()
     masks = sorted({mask for weight in weights for mask in weight})
-    copies = _spread(rows).selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask")
+    # The rating comes first, so that only its own class's probability is gathered from each blend.
+    copies = model.score(_spread(rows)).selectExpr(
+        *rows.columns, "predicted_label", f"explode(array({', '.join(map(str, masks))})) AS mask"
+    )
     blends = copies.selectExpr(
         "fund_symbol",
         "mask",
+        "predicted_label AS rated",
         *(
             f"if(getbit(mask, {bit}) = 1, {name}, {literal(mean)}) AS {name}"
             for bit, (name, mean) in enumerate(zip(FEATURES, model.scaler.means, strict=True))
@@ -135,14 +139,10 @@ def explain_ratings(model: RatingModel | None, rows: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 f"max_by({own_row}, mask) AS own",
-                "sort_array(collect_list(struct(mask, probabilities))) AS blends",
+                "sort_array(collect_list(struct(mask, probabilities[rated] AS p))) AS blends",
             )
         )
-        .selectExpr(
-            "fund_symbol",
-            "own.*",
-            "transform(blends, b -> b.probabilities[own.predicted_label]) AS p",
-        )
+        .selectExpr("fund_symbol", "own.*", "blends.p AS p")
     )
     cells = ", ".join(
         f"struct('{name}' AS feature, {name} AS feature_value,"
